@@ -4,128 +4,144 @@
 look the same. The functions here therefore walk a document together with its *shape*: the same
 JSON with every string value emptied. In the shape, a string reads as empty text and every other
 value reads as itself.
+
+The expressions grow with the schema, so they are composed as SQL text, which reaches Spark in one
+call. Arguments are SQL expressions too, usually column names.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.names import literal, quoted
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
 
 
-def shape_of(text: Column) -> Column:
+def shape_of(text: str) -> Column:
     """Well-formed JSON with its string values emptied and its member names kept."""
-    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    return F.expr(_shape(text))
 
 
-def typed_value(text: Column, shape: Column, data_type: T.DataType) -> Column:
+def typed_value(text: str, shape: str, data_type: T.DataType) -> Column:
     """A JSON value as ``data_type``, with null for each part that does not fit.
 
     A string field takes any other value as its JSON text. A quoted number is not a number, and a
     number with a fraction or an exponent is not whole.
     """
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.ArrayType):
-        element_type = data_type.elementType
-        return F.zip_with(
-            _elements(text), _elements(shape), lambda t, s: typed_value(t, s, element_type)
-        )
-    if isinstance(data_type, T.StructType):
+    return F.expr(_typed(text, shape, data_type))
 
-        def fields(texts: Column, shapes: Column) -> Column:
-            return F.struct(
-                *(
-                    typed_value(texts[f.name], shapes[f.name], f.dataType).alias(f.name)
-                    for f in data_type
-                )
-            )
 
-        value = _once(_members(text, data_type), _members(shape, data_type), fields)
-        return F.when(shape.startswith("{"), value)
-    return _scalar(shape, data_type)
+def has_misfit(text: str, shape: str, data_type: T.DataType) -> Column:
+    """Whether a JSON value, or any declared value inside it, does not fit its type."""
+    return F.expr(_misfit(text, shape, data_type))
 
 
-def misfits(shape: Column, data_type: T.DataType) -> Column:
-    """Whether a JSON value, or any declared value inside it, does not fit its type."""
+def string_member(text: str, name: str) -> Column:
+    """The member of an object with exactly this name if it is a JSON string, else null."""
+    schema = T.StructType().add(name, T.StringType())
+    return F.expr(f"if({_members(_shape(text), schema)}.m0 = '', {_members(text, schema)}.m0, NULL)")
+
+
+def unexpected_members(text: str, schema: T.StructType, may_misfit: str = "true") -> Column:
+    """A JSON object of the non-null members that ``schema`` lacks or that misfit; else null.
+
+    Of a repeated name the last counts. Declared members are examined only where ``may_misfit``.
+    """
+    misfits = " ".join(
+        f"WHEN m.name = {literal(field.name)} "
+        f"THEN {may_misfit} AND {_misfit('m.text', 'm.shape', field.dataType)}"
+        for field in schema
+    )
+    is_unexpected = f"CASE WHEN m.text IS NULL THEN false {misfits} ELSE true END"
+    is_last = "array_position(reverse(map_keys(texts)), m.name) = size(texts) - place"
+    members = (
+        "CAST(arrays_zip(map_keys(texts), map_values(texts), map_values(shapes)) "
+        "AS array<struct<name: string, text: string, shape: string>>)"
+    )
+    chosen = f"filter({members}, (m, place) -> {is_unexpected} AND {is_last})"
+    pair = f"{_json_string('m.name')} || ':' || if(m.shape = '', {_json_string('m.text')}, m.text)"
+    as_object = f"'{{' || array_join(transform({chosen}, m -> {pair}), ',') || '}}'"
+    maps = (f"from_json({json}, 'map<string,string>')" for json in (text, _shape(text)))
+    return F.expr(f"get(array_remove({_once(*maps, f'(texts, shapes) -> {as_object}')}, '{{}}'), 0)")
+
+
+def _shape(text: str) -> str:
+    return f"regexp_replace({text}, {literal(_NAME_OR_STRING)}, '$1$2$3')"
+
+
+def _typed(text: str, shape: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.ArrayType):
+        return _each_element(text, shape, _typed("t", "s", data_type.elementType))
+    if isinstance(data_type, T.StructType) and data_type.fields:
+        fields = ", ".join(
+            f"{literal(field.name)}, {_typed(f't.m{i}', f's.m{i}', field.dataType)}"
+            for i, field in enumerate(data_type)
+        )
+        value = _with_members(text, shape, data_type, f"named_struct({fields})")
+    elif isinstance(data_type, T.StructType):
+        value = "named_struct()"
+    else:
+        value = f"try_cast({text} AS {data_type.simpleString()})"
+    return text if isinstance(data_type, T.StringType) else f"if({_is_kind(shape, data_type)}, {value}, NULL)"
+
+
+def _misfit(text: str, shape: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
-        return F.lit(False)
+        return "false"
     if isinstance(data_type, T.ArrayType):
-        inside = F.exists(_elements(shape), lambda s: misfits(s, data_type.elementType))
-        wrong = ~shape.startswith("[") | inside
+        verdicts = _each_element(text, shape, _misfit("t", "s", data_type.elementType))
+        inside = f"array_contains({verdicts}, true)"
     elif isinstance(data_type, T.StructType):
-        inside = F.exists(
-            F.array(_members(shape, data_type)),
-            lambda s: reduce(operator.or_, (misfits(s[f.name], f.dataType) for f in data_type)),
-        )
-        wrong = ~shape.startswith("{") | inside
+        verdicts = [_misfit(f"t.m{i}", f"s.m{i}", f.dataType) for i, f in enumerate(data_type)]
+        verdict = " OR ".join(verdict for verdict in verdicts if verdict != "false")
+        inside = _with_members(text, shape, data_type, verdict) if verdict else "false"
     else:
-        wrong = _scalar(shape, data_type).isNull()
-    return shape.isNotNull() & wrong
+        inside = f"{_typed(text, shape, data_type)} IS NULL"
+    return f"({shape} IS NOT NULL AND (NOT {_is_kind(shape, data_type)} OR {inside}))"
 
 
-def unexpected_members(text: Column, shape: Column, schema: T.StructType, check: Column) -> Column:
-    """A JSON object of the non-null members that ``schema`` lacks or that misfit; else null.
+def _is_kind(shape: str, data_type: T.DataType) -> str:
+    """Whether a value is the kind of JSON that can hold ``data_type``."""
+    patterns = {
+        T.StructType: "^[{]",
+        T.ArrayType: r"^\[",
+        T.BooleanType: "^(true|false)$",
+        T.IntegralType: r"^-?\d+$",
+        T.FractionalType: r"^-?\d",
+        T.DateType | T.TimestampType: "^$",
+    }
+    for kind, pattern in patterns.items():
+        if isinstance(data_type, kind):
+            return f"rlike({shape}, {literal(pattern)})"
+    raise TypeError(f"JSON has no {data_type.simpleString()}; declare it as a string")
 
-    Of a repeated name the last counts. Declared members are examined only where ``check`` holds.
-    """
 
-    def is_unexpected(name: Column, value_shape: Column) -> Column:
-        verdict = F.when(value_shape.isNull(), False).when(~name.isin(schema.names), True)
-        verdict = verdict.when(~check, False)
-        for field in schema:
-            verdict = verdict.when(name == field.name, misfits(value_shape, field.dataType))
-        return verdict
-
-    def as_object(texts: Column, shapes: Column) -> Column:
-        names = F.map_keys(texts)
-
-        def member(name: Column, place: Column) -> Column:
-            value, value_shape = F.map_values(texts)[place], F.map_values(shapes)[place]
-            is_last = F.array_position(F.reverse(names), name) == F.size(names) - place
-            written = F.when(value_shape == "", _json_string(value)).otherwise(value)
-            pair = F.concat(_json_string(name), F.lit(":"), written)
-            return F.when(is_unexpected(name, value_shape) & is_last, pair)
-
-        return F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}"))
-
-    as_map = "map<string,string>"
-    members = _once(F.from_json(text, as_map), F.from_json(shape, as_map), as_object)
-    return F.get(F.array_remove(F.array(members), "{}"), 0)
-
-
-def _scalar(shape: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.BooleanType):
-        pattern = r"\A(?:true|false)\z"
-    elif isinstance(data_type, T.IntegralType):
-        pattern = r"\A-?\d+\z"
-    elif isinstance(data_type, T.FractionalType):
-        pattern = r"\A-?\d"
-    else:
-        raise TypeError(f"JSON has no {data_type.simpleString()}; declare it as a string")
-    return F.when(shape.rlike(pattern), shape.try_cast(data_type))
+def _each_element(text: str, shape: str, body: str) -> str:
+    """``body`` for each element of an array, with its text as ``t`` and its shape as ``s``."""
+    texts, shapes = (f"from_json({json}, 'array<string>')" for json in (text, shape))
+    return f"zip_with({texts}, {shapes}, (t, s) -> {body})"
 
 
-def _elements(array_text: Column) -> Column:
-    return F.from_json(array_text, "array<string>")
+def _with_members(text: str, shape: str, schema: T.StructType, body: str) -> str:
+    """``body`` with the texts of an object's members as ``t`` and their shapes as ``s``."""
+    return _once(_members(text, schema), _members(shape, schema), f"(t, s) -> {body}") + "[0]"
 
 
-def _members(object_text: Column, schema: T.StructType) -> Column:
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    return F.from_json(object_text, as_text)
+def _members(json: str, schema: T.StructType) -> str:
+    """The declared members as text, named by position so that names may differ only in case."""
+    declared = ", ".join(f"{quoted(name)}: string" for name in schema.names)
+    positional = ", ".join(f"m{i}: string" for i in range(len(schema)))
+    return f"CAST(from_json({json}, {literal(f'struct<{declared}>')}) AS struct<{positional}>)"
 
 
-def _json_string(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def _once(first: str, second: str, function: str) -> str:
+    """A one-element array of ``function``'s result, for which each argument is evaluated once."""
+    return f"zip_with(array({first}), array({second}), {function})"
 
 
-def _once(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use(first, second)``, evaluating each argument once however often ``use`` mentions it."""
-    return F.zip_with(F.array(first), F.array(second), use)[0]
+def _json_string(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"

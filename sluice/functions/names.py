@@ -13,6 +13,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as an SQL string literal."""
+    # Spark would replace ${...} in a statement by a setting's value.
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name; a dot in it does not reach into a struct."""
     return F.col(quoted(name))

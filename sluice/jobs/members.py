@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import now, utc_date
 from sluice.sources.datasets import MEMBER_SCHEMA
-from sluice.sources.json_lines import CORRUPT, RESCUED
 from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, Landing
+from sluice.sources.records import CORRUPT, RESCUED
 from sluice.streaming.drift import NewColumns, SchemaRules
 from sluice.streaming.files import follow_appends
 from sluice.streaming.ingest import Ingest

@@ -29,8 +29,9 @@ from sluice.jobs.upkeep import UpkeepReport, run_upkeep
 from sluice.operators.reshape import stack
 from sluice.session import cached, side_by_side
 from sluice.sources.datasets import ORDER_LINE_SCHEMA, ORDER_SCHEMA
-from sluice.sources.json_lines import CORRUPT, parse_json_lines
+from sluice.sources.json_lines import parse_json_lines
 from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, with_arrival
+from sluice.sources.records import CORRUPT
 from sluice.sources.topics import message_lines
 from sluice.streaming.files import follow
 from sluice.streaming.run import (

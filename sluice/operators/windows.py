@@ -258,6 +258,8 @@ class SplitWindow:
 
     def _split_rows(self) -> DataFrame:
         """The rows of the groups that may span several pieces."""
+        if not self._cuts.values:
+            return self._rows.limit(0)
         piece = F.col(_PIECE)
         # A filter would be pushed below the slice search and repeat it for each mention.
         kept = F.when(piece % _PIECES_PER_SLICE != _WHOLE_GROUPS, F.array(piece))

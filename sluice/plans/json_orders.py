@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.json_text import shape_of
+from sluice.functions.json_text import string_member
 from sluice.jobs.orders import item_count, order_time, total_quantity
 from sluice.plans.feed_sql import WEB_ORDERS
 from sluice.plans.workspace import Workspace, backlog
 from sluice.sources.datasets import ORDER_SCHEMA, load
 from sluice.sources.inference import field_paths, infer_json_schema
-from sluice.sources.json_lines import CORRUPT, RESCUED, parse_json_lines
+from sluice.sources.json_lines import parse_json_lines
+from sluice.sources.records import CORRUPT, RESCUED
 from sluice.sources.rows import from_rows
 from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules
 from sluice.streaming.ingest import Ingest
@@ -60,13 +61,11 @@ def _ingest_orders(work: Workspace, new_columns: NewColumns) -> DataFrame:
 def json_drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders with their undeclared and ill-typed members rescued, and recover the coupon."""
     orders = _ingest_orders(Workspace(spark, data_dir), NewColumns.RESCUE)
-    rescued = F.col(RESCUED)
-    coupon, shape = (F.from_json(t, "coupon string")["coupon"] for t in (rescued, shape_of(rescued)))
     return orders.select(
         "file_name",
         "order_id",
         "customer.customer_id",
-        F.array_join(F.sort_array(F.json_object_keys(rescued)), ",").alias("rescued_names"),
-        F.when(shape == "", coupon).alias("coupon"),
-        rescued,
+        F.array_join(F.sort_array(F.json_object_keys(RESCUED)), ",").alias("rescued_names"),
+        string_member(RESCUED, "coupon").alias("coupon"),
+        RESCUED,
     )

@@ -12,8 +12,8 @@ from sluice.plans.feed_sql import fitted, member_uploads
 from sluice.plans.workspace import CLOCK, RESTART_DAY, Workspace, backlog
 from sluice.sources.datasets import MEMBER_SCHEMA
 from sluice.sources.inference import pin_csv_schema, text_schema
-from sluice.sources.json_lines import CORRUPT, RESCUED
 from sluice.sources.landing import ARRIVAL, FILE, Landing, file_name
+from sluice.sources.records import CORRUPT, RESCUED
 from sluice.sources.rows import from_rows
 from sluice.streaming.drift import BadRecords, FileRefused, NewColumns, SchemaRules
 from sluice.streaming.ingest import Ingest

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.delimited import is_blank, parse_field, split_fields
-from sluice.functions.names import storable_names
-from sluice.sources.json_lines import CORRUPT, RESCUED
 from sluice.sources.landing import ARRIVAL, with_arrival
+from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import from_rows
 
-# The columns that ingestion adds. A header name that is among them is stored with a suffix.
-_RESERVED = (ARRIVAL, CORRUPT, RESCUED, "file_name", "is_corrupt", "ingestion_time", "ingestion_date")
 _BINDING = (
     "file_name string, header_block bigint, header_row bigint, width int, "
     "places array<int>, unknown array<struct<name: string, place: int>>"
@@ -63,15 +60,12 @@ class CsvFiles:
         )
         self.headers = [Header(*place, names or ()) for *place, names in sorted(found.collect())]
 
-    def records(self, schema: T.StructType, rescue: bool = False) -> DataFrame:
+    def records(self, schema: T.StructType, misfits: Misfits = Misfits.CORRUPT) -> DataFrame:
         """One row per record: the columns of ``schema``, ``file_name`` and ``_corrupt_record``.
 
         ``_arrival`` is the record's place in arrival order. Empty fields and columns that a file
         lacks are null. A record is corrupt, with all columns null, if its quoting is broken or
-        its field count is not its header's.
-
-        A value that does not fit its type is null. It makes the record corrupt, unless ``rescue``
-        keeps it in ``_rescued_data``: a JSON object that also takes the values of unknown columns.
+        its field count is not its header's. A value that does not fit its type is null.
         """
         bindings = [_binding(header, schema) for header in self.headers]
         # No hint: Spark broadcasts this table while its known size allows, and shuffles beyond.
@@ -91,21 +85,21 @@ class CsvFiles:
         places = range(len(schema))
         texts = {f"text_{i}": _field(fields, F.col("places")[i]) for i in places}
         values = {f"value_{i}": parse_field(F.col(f"text_{i}"), schema[i].dataType) for i in places}
-        misfits = {
+        unfit = {
             schema[i].name: F.when(F.isnull(f"value_{i}"), F.col(f"text_{i}"))
             for i in places
             if not isinstance(schema[i].dataType, T.StringType)
         }
         is_corrupt, rescued = fields.isNull(), []
-        if rescue:
-            rescued = [_rescued(fields, F.col("unknown"), misfits).alias(RESCUED)]
-        elif misfits:
-            is_corrupt |= F.coalesce(*misfits.values()).isNotNull()
+        if misfits is Misfits.RESCUE:
+            rescued = [_rescued(fields, F.col("unknown"), unfit).alias(RESCUED)]
+        elif misfits is Misfits.CORRUPT and unfit:
+            is_corrupt |= F.coalesce(*unfit.values()).isNotNull()
         return (
             split.withColumns(texts)
             .withColumns(values)
             .select(
-                *(F.col(value).alias(name) for value, name in zip(values, column_names(schema))),
+                *(F.col(value).alias(name) for value, name in zip(values, stored_schema(schema).names)),
                 *rescued,
                 "file_name",
                 ARRIVAL,
@@ -114,11 +108,6 @@ class CsvFiles:
         )
 
 
-def column_names(schema: T.StructType) -> list[str]:
-    """The names under which a schema's header names are stored."""
-    return storable_names(schema.names, _RESERVED)
-
-
 def _binding(header: Header, schema: T.StructType) -> tuple:
     """A row that tells where a file keeps each column, or -1, and where its other columns."""
     place = {name: index for index, name in reversed(list(enumerate(header.names)))}

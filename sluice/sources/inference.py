@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 from sluice.functions.delimited import parse_field
 from sluice.functions.names import named
 from sluice.session import scoped_settings
-from sluice.sources.csv_lines import CsvFiles, column_names
+from sluice.sources.csv_lines import CsvFiles
 from sluice.sources.json_lines import whole_object
 from sluice.sources.landing import Landing, stable_splits
+from sluice.sources.records import stored_schema
 from sluice.sources.rows import as_schema
 from sluice.sources.schema_store import SavedSchema, SchemaStore
 
@@ -49,7 +50,7 @@ def profile_csv(files: CsvFiles) -> list[ColumnProfile]:
         return []
     schema, text = text_schema(list(n_files)), F.col("text")
     values = files.records(schema).select(
-        F.posexplode(F.array(*map(named, column_names(schema)))).alias("place", "text")
+        F.posexplode(F.array(*map(named, stored_schema(schema).names))).alias("place", "text")
     )
     narrowest = F.coalesce(
         *(F.when(parse_field(text, t).isNotNull(), index) for index, t in enumerate(_CSV_TYPES))

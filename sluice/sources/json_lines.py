@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.delimited import is_blank
-from sluice.functions.json_text import shape_of, typed_value, unexpected_members
+from sluice.functions.json_text import has_misfit, shape_of, typed_value, unexpected_members
 from sluice.functions.names import named
+from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import as_schema
 
-CORRUPT = "_corrupt_record"
-RESCUED = "_rescued_data"
-
 _END = "_sluice_end_of_line"
+_END_MARKER = f'{{"{_END}":true}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,14 +24,16 @@ _STRICT = {
 
 
 def parse_json_lines(
-    lines: DataFrame, schema: T.StructType | str, column: str = "value", rescue: bool = False
+    lines: DataFrame,
+    schema: T.StructType | str,
+    column: str = "value",
+    misfits: Misfits = Misfits.NULL,
 ) -> DataFrame:
     """Replace a column of JSON lines by the fields of ``schema``, in a batch or a stream.
 
     Blank lines give no row. A line that is not one whole JSON object gives null fields and its
     text in ``_corrupt_record``. A value that does not fit its type is null and leaves the rest of
-    its record alone. With ``rescue``, ``_rescued_data`` keeps, as a JSON object, each top-level
-    member that is undeclared or holds such a value.
+    its record alone. To rescue it is to keep the whole top-level member that holds it.
 
     A line that fits throughout is parsed once. Only the others are taken apart value by value.
     """
@@ -41,44 +44,50 @@ def parse_json_lines(
         lines.where(~is_blank(line))
         .withColumn("_clean", _fitting_record(line, schema))
         .withColumn("_text", F.when(clean.isNull(), whole_object(line)))
-        .withColumn("_shape", shape_of(text))
+        .withColumn("_shape", shape_of("_text"))
     )
-    outputs = [
-        F.coalesce(clean, typed_value(text, F.col("_shape"), schema)).alias("_record"),
-        F.when(clean.isNull() & text.isNull(), line).alias(CORRUPT),
-    ]
-    if rescue:
-        whole = F.when(clean.isNotNull(), line).otherwise(text)
-        outputs += [unexpected_members(whole, shape_of(whole), schema, clean.isNull()).alias(RESCUED)]
+    record = F.coalesce(clean, typed_value("_text", "_shape", schema)).cast(stored_schema(schema))
+    is_corrupt, rescued = clean.isNull() & text.isNull(), []
+    if misfits is Misfits.CORRUPT:
+        is_corrupt |= has_misfit("_text", "_shape", schema)
+    if misfits is Misfits.RESCUE:
+        parsed = parsed.withColumn("_whole", F.when(clean.isNotNull(), line).otherwise(text))
+        rescued = [unexpected_members("_whole", schema, may_misfit="_text IS NOT NULL").alias(RESCUED)]
+    outputs = F.struct(record.alias("_record"), F.when(is_corrupt, line).alias(CORRUPT), *rescued)
     # A generator stops later filters from being pushed below it, where each would parse again.
-    records = parsed.select(*kept, F.inline(F.array(F.struct(*outputs))))
-    return records.select(*kept, "_record.*", CORRUPT, *([RESCUED] if rescue else []))
+    records = parsed.select(*kept, F.inline(F.array(outputs)))
+    return records.select(*kept, "_record.*", CORRUPT, *([RESCUED] if rescued else []))
 
 
 def whole_object(line: Column) -> Column:
     """The line as compact JSON if it is exactly one JSON object, else null."""
-    values = _enclosed(line, T.StringType(), lambda last: last == f'{{"{_END}":true}}')
-    return F.when(line.rlike(r"\A\s*\{"), values)
+    value = _only_value(line, T.StringType(), lambda last: last == _END_MARKER)
+    return F.when(line.rlike(r"\A\s*\{"), value)
 
 
 def _fitting_record(line: Column, schema: T.StructType) -> Column:
     """The line as a struct if it is one JSON object in which every declared value fits."""
     marked = T.StructType([*schema, T.StructField(_END, T.BooleanType())])
-    return _enclosed(line, marked, lambda last: last[_END], lambda first: first.dropFields(_END))
+    return _only_value(line, marked, lambda last: last[_END], lambda first: first.dropFields(_END))
 
 
-def _enclosed(line: Column, value_type: T.DataType, is_end, finish=lambda value: value) -> Column:
+def _only_value(
+    line: Column,
+    value_type: T.DataType,
+    is_marker: Callable[[Column], Column],
+    finish: Callable[[Column], Column] = lambda value: value,
+) -> Column:
     """Parse the line as the first of two array elements, of which the second is an end marker.
 
     ``from_json`` stops after one value and would accept any text behind it. Inside an array,
     such text either breaks the syntax or displaces the marker.
     """
     envelope = T.StructType().add("values", T.ArrayType(value_type)).add("error", T.StringType())
-    text = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END}":true}}]}}'))
+    text = F.concat(F.lit('{"values":['), line, F.lit(f",{_END_MARKER}]}}"))
 
-    def only_value(parsed: Column) -> Column:
+    def checked(parsed: Column) -> Column:
         values = parsed["values"]
-        is_whole = parsed["error"].isNull() & (F.size(values) == 2) & is_end(F.get(values, 1))
+        is_whole = parsed["error"].isNull() & (F.size(values) == 2) & is_marker(F.get(values, 1))
         return F.when(is_whole, finish(F.get(values, 0)))
 
-    return F.transform(F.array(F.from_json(text, envelope, _STRICT)), only_value)[0]
+    return F.transform(F.array(F.from_json(text, envelope, _STRICT)), checked)[0]

@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named
 from sluice.session import cached, side_by_side
-from sluice.sources.csv_lines import CsvFiles, column_names
+from sluice.sources.csv_lines import CsvFiles
 from sluice.sources.inference import infer_json_schema, profile_csv, with_hints
-from sluice.sources.json_lines import CORRUPT, RESCUED, parse_json_lines, whole_object
+from sluice.sources.json_lines import parse_json_lines, whole_object
 from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, Landing, with_arrival
+from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
 from sluice.streaming.drift import (
@@ -81,13 +82,13 @@ class Ingest:
     def read_columns(self, names: Sequence[str]) -> DataFrame:
         """``file_name`` and the stored columns with exactly these header names; null if unseen."""
         schema = self.rules.open(self.table.spark).schema()
-        stored = dict(zip(schema.names, map(named, column_names(schema))))
+        stored = dict(zip(schema.names, map(named, stored_schema(schema).names)))
         absent = F.lit(None).cast("string")
         return self.table.read().select(*(stored.get(n, absent).alias(n) for n in names), "file_name")
 
     @property
-    def _rescues(self) -> bool:
-        return self.rules.new_columns == NewColumns.RESCUE
+    def _misfits(self) -> Misfits:
+        return Misfits.RESCUE if self.rules.new_columns == NewColumns.RESCUE else Misfits.CORRUPT
 
     def _write_csv(self, store: SchemaStore, separator: str, batch: Batch) -> None:
         files = CsvFiles(batch.rows, separator)
@@ -100,7 +101,7 @@ class Ingest:
                 for header in files.headers
                 if (new := header.beyond(schema.names))
             ]
-        self._store(files.records(schema, self._rescues), batch.write_id, stops)
+        self._store(files.records(schema, self._misfits), batch.write_id, stops)
 
     def _csv_schema(self, store: SchemaStore, files: CsvFiles) -> T.StructType:
         """Save a version for each header that may add columns, before any of its rows is stored."""
@@ -123,7 +124,7 @@ class Ingest:
             members = F.json_object_keys(whole_object(F.col("value")))
             new = F.array_except(members, F.lit(schema.names).cast("array<string>"))
             stops = _first_stop(lines, F.when(F.size(new) > 0, new), UnknownColumns)
-        self._store(parse_json_lines(lines, schema, rescue=self._rescues), batch.write_id, stops)
+        self._store(parse_json_lines(lines, schema, misfits=self._misfits), batch.write_id, stops)
 
     def _json_schema(self, store: SchemaStore, lines: DataFrame) -> T.StructType:
         """Save a version if this batch may add columns and has some, before its rows are stored."""
@@ -132,8 +133,6 @@ class Ingest:
             found = infer_json_schema(lines, infer_types=self.rules.infer_types)
             if new := [f for f in with_hints(found, self.rules.hints) if f.name not in schema.names]:
                 schema = T.StructType([*schema, *new])
-                if column_names(schema) != schema.names:
-                    raise ValueError(f"Some of these members cannot be columns: {schema.names}")
                 store.save(schema)
         return schema
 
@@ -168,10 +167,10 @@ class Ingest:
 
     def _create_tables(self, schema: T.StructType) -> None:
         """Let the tables be read even before the first file has landed."""
-        rescued = f"{RESCUED} string," if self._rescues else ""
+        rescued = f"{RESCUED} string," if self._misfits is Misfits.RESCUE else ""
         added = as_schema(f"{rescued} file_name string, {ARRIVAL} {ARRIVAL_TYPE}, {CORRUPT} string")
-        fields = [T.StructField(name, f.dataType) for name, f in zip(column_names(schema), schema)]
-        records = self.finish(from_rows(self.table.spark, [], T.StructType([*fields, *added])))
+        columns = T.StructType([*stored_schema(schema), *added])
+        records = self.finish(from_rows(self.table.spark, [], columns))
         self.table.create(records.drop(CORRUPT).schema)
         if self.rejects is not None:
             self.rejects.create(records.schema)

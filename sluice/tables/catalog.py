@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.names import quoted
+from sluice.functions.names import literal, quoted
 from sluice.sources.rows import from_rows
 from sluice.storage import Location
 
@@ -17,7 +17,7 @@ _STATISTICS = ("col_name", "data_type", "num_nulls", "distinct_count", "min", "m
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
     """Create a database if it is absent, in ``folder`` or else in the session's warehouse."""
-    location = f"LOCATION {_literal(folder)}" if folder else ""
+    location = f"LOCATION {literal(folder)}" if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {location}")
 
 
@@ -44,11 +44,11 @@ def register(
     else:
         if "." in name:
             create_database(spark, name.rpartition(".")[0])
-        clauses = [f"LOCATION {_literal(path)}"]
+        clauses = [f"LOCATION {literal(path)}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         if properties:
-            pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+            pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         columns = schema.toDDL()
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {' '.join(clauses)}")
@@ -117,7 +117,3 @@ def _scalar_columns(spark: SparkSession, name: str) -> list[str]:
 
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from sluice.session import local_session
+from sluice.streaming.run import StreamSettings
+from sluice.tables.catalog import create_database
+from tests.awkward import write_awkward_datasets, write_empty_datasets
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -35,3 +39,34 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def table_name(spark, tmp_path) -> str:
+    """A qualified name in a database that no other test uses."""
+    database = f"test_{uuid.uuid4().hex}"
+    create_database(spark, database, str(tmp_path / "warehouse"))
+    return f"{database}.rows"
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty landing folder."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def stream_settings(tmp_path) -> StreamSettings:
+    return StreamSettings(str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(spark, tmp_path_factory, request) -> str:
+    """A folder with all datasets: the smallest sample, a made-up odd one, or one without rows."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.001")
+    folder = tmp_path_factory.mktemp(request.param)
+    (write_awkward_datasets if request.param == "awkward" else write_empty_datasets)(folder)
+    return str(folder)

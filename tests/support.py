@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def tuples(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
@@ -52,6 +54,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def share_of_rows_scanned(rows: DataFrame, file: str, column: str) -> float:
+    """The share of rows in files whose range holds a value, averaged over the column's values."""
+    values = sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
+    files = rows.groupBy(file).agg(F.min(column), F.max(column), F.count("*")).collect()
+    scanned = sum(
+        n_rows * (bisect_right(values, high) - bisect_left(values, low))
+        for _, low, high, n_rows in files
+        if low is not None
+    )
+    return scanned / len(values) / sum(n_rows for *_, n_rows in files)
+
+
 def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=UTC)
 
