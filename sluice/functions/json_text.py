@@ -66,7 +66,10 @@ def unexpected_members(text: str, schema: T.StructType, may_misfit: str = "true"
     pair = f"{_json_string('m.name')} || ':' || if(m.shape = '', {_json_string('m.text')}, m.text)"
     as_object = f"'{{' || array_join(transform({chosen}, m -> {pair}), ',') || '}}'"
     maps = (f"from_json({json}, 'map<string,string>')" for json in (text, _shape(text)))
-    return F.expr(f"get(array_remove({_once(*maps, f'(texts, shapes) -> {as_object}')}, '{{}}'), 0)")
+    rescued = f"get(array_remove({_once(*maps, f'(texts, shapes) -> {as_object}')}, '{{}}'), 0)"
+    # Listing the names is far cheaper than the above, and settles the usual record.
+    undeclared = f"array_except(json_object_keys({text}), array({', '.join(map(literal, schema.names))}))"
+    return F.expr(f"if({may_misfit} OR size({undeclared}) > 0, {rescued}, NULL)")
 
 
 def _shape(text: str) -> str:

@@ -29,7 +29,7 @@ def parse_instant(text: Column) -> Column:
     return with_offset.try_cast("timestamp")
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 

@@ -35,8 +35,8 @@ class MemberLayers:
 
     def __init__(self, spark: SparkSession, folder: str, clock: datetime | None = None):
         self._spark, self._folder, self._clock = spark, folder, clock
-        self.bronze = Table(spark, f"{folder}/bronze", ["ingestion_date"])
-        self.rejects = Table(spark, f"{folder}/rejects", ["ingestion_date"])
+        self.bronze = Table(spark, f"{folder}/bronze", ["ingestion_date"], rebalance_appends=False)
+        self.rejects = Table(spark, f"{folder}/rejects", ["ingestion_date"], rebalance_appends=False)
         self.silver = Table(spark, f"{folder}/silver")
         self.gold = Table(spark, f"{folder}/gold")
 

@@ -138,7 +138,7 @@ class OrderLoad:
         return self.appended.append(lines, batch.write_id, add_columns=True)
 
     def _merge_lines(self, batch: Batch) -> list[str] | None:
-        lines = mergeable_lines(batch.rows, F.col(ARRIVAL), self.clock)
+        lines = mergeable_lines(batch.rows, ARRIVAL, self.clock)
         return merge(self.merged, lines, LINE_KEY, SEQUENCE, batch.write_id)
 
     def _quarantine(self, batch: Batch) -> list[str] | None:

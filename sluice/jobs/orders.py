@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.names import quoted
 from sluice.functions.nested import last_value_of, sum_elements
 from sluice.functions.rules import all_present
 from sluice.functions.times import now, parse_instant, utc_date
@@ -45,46 +46,43 @@ def line_totals() -> Column:
 
 
 def order_lines(
-    orders: DataFrame, clock: datetime | None = None, arrival: Column | None = None
+    orders: DataFrame, clock: datetime | None = None, arrival: str | None = None
 ) -> DataFrame:
     """One flat row per item, even a null one, of orders that have a ``file_name`` column.
 
-    With the orders' ``arrival``, the lines also get ``_sequence``, which sorts them by it and then
-    by their place in the order.
+    If ``arrival`` names the column by which orders sort, the lines also get ``_sequence``, which
+    sorts them by it and then by their place in the order.
     """
     # Order-level values are worked out before the items multiply the rows.
-    per_order = orders.withColumns(
-        {
-            "order_timestamp": order_time(),
-            "campaign": last_value_of(F.col("metadata"), "campaign"),
-            "channel": last_value_of(F.col("metadata"), "channel"),
-            "processed_at": now(clock),
-        }
-    )
-    per_item = per_order.select("*", F.posexplode("items").alias("place", "item"))
-    sequence = [] if arrival is None else [F.struct(arrival.alias("arrival"), "place").alias(SEQUENCE)]
-    return per_item.select(
+    metadata = F.col("metadata")
+    per_order = orders.select(
+        "*",
+        order_time(),
+        now(clock).alias("processed_at"),
+        *(last_value_of(metadata, key).alias(key) for key in ("campaign", "channel")),
+    ).withColumns({"order_date": utc_date("order_timestamp"), "processing_date": utc_date("processed_at")})
+    return per_order.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
         "order_id",
         "order_timestamp",
-        utc_date(F.col("order_timestamp")).alias("order_date"),
+        "order_date",
         "customer.customer_id",
-        F.col("customer.name").alias("customer_name"),
-        F.col("customer.email").alias("customer_email"),
+        "customer.name AS customer_name",
+        "customer.email AS customer_email",
         "customer.address.*",
         "item.*",
-        (F.col("item.quantity") * F.col("item.price")).alias("line_total"),
-        F.col("payment.method").alias("payment_method"),
+        "item.quantity * item.price AS line_total",
+        "payment.method AS payment_method",
         "payment.transaction_id",
         "campaign",
         "channel",
         "processed_at",
-        utc_date(F.col("processed_at")).alias("processing_date"),
+        "processing_date",
         "file_name",
-        *sequence,
+        *([f"struct({quoted(arrival)} AS arrival, place) AS {SEQUENCE}"] if arrival else []),
     )
 
 
-def mergeable_lines(orders: DataFrame, arrival: Column, clock: datetime | None = None) -> DataFrame:
+def mergeable_lines(orders: DataFrame, arrival: str, clock: datetime | None = None) -> DataFrame:
     """The lines of valid orders that have a whole key, each with its ``_sequence``."""
     return order_lines(orders.where(is_valid()), clock, arrival).where(F.isnotnull("item_id"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.names import named
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(

@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from sluice.functions.names import named
 
 MAX_SLICES = 50_000
+MAX_SAMPLES = 500_000
 SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,23 @@ class Cuts:
     key_type: T.DataType
 
     @classmethod
-    def from_sample(cls, rows: DataFrame, key: Column, slices: int, n_rows: int) -> Cuts:
-        """Choose cuts from a sample. Luck decides how even the slices are, and nothing else."""
-        wanted = SAMPLES_PER_SLICE * min(slices, MAX_SLICES)
+    def from_sample(
+        cls,
+        rows: DataFrame,
+        key: Column,
+        slices: int,
+        n_rows: int,
+        samples_per_slice: int = SAMPLES_PER_SLICE,
+    ) -> Cuts:
+        """Cuts for at most ``slices`` slices. Luck decides how even those are, and nothing else."""
+        slices = min(slices, MAX_SLICES)
+        wanted = min(samples_per_slice * slices, MAX_SAMPLES)
         keys = rows.select(key.alias("key"))
-        sample = keys.sample(min(1.0, wanted / max(n_rows, 1)), seed=0).orderBy("key").limit(wanted)
-        values = [value for (value,) in sample.select(F.to_json("key")).collect()]
-        key_type = keys.schema.toNullable()["key"].dataType
-        return cls(values[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE], key_type)
+        sample = keys.sample(min(1.0, wanted / max(n_rows, 1)), seed=0)
+        found = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+        slices = min(slices, len(found))
+        values = [found[n * len(found) // slices][0] for n in range(1, slices)]
+        return cls(values, keys.schema.toNullable()["key"].dataType)
 
     def at(self, index: Column) -> Column:
         """The cut with this index, counting from 0; null beyond either end."""
@@ -82,6 +93,16 @@ class Cuts:
         return F.from_json(F.lit(f"[{','.join(values)}]"), T.ArrayType(self.key_type))
 
 
+def into_ranges(rows: DataFrame, key: Column, tasks: int, n_rows: int) -> DataFrame:
+    """Shuffle rows to at most ``tasks`` tasks that hold consecutive ranges of a struct key.
+
+    ``repartitionByRange`` reads every column once more to choose its ranges; this reads the key.
+    """
+    cuts = Cuts.from_sample(rows, key, tasks, n_rows, _SAMPLES_PER_TASK)
+    located = cuts.locate(rows, key, "_range_key", "_range").drop("_range_key")
+    return located.repartitionById(len(cuts.values) + 1, "_range").drop("_range")
+
+
 def _plain(value: Column, data_type: T.DataType) -> tuple[Column, T.DataType]:
     """A number or byte string that sorts like ``value``."""
     if isinstance(data_type, T.StringType | T.BinaryType):

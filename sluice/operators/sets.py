@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.names import named
+from sluice.session import shuffle_tasks
 
 COPIES_PER_TASK = 100_000
 
@@ -29,9 +30,8 @@ def surplus(left: DataFrame, right: DataFrame, copies_per_task: int = COPIES_PER
         .withColumn("_lot", F.explode(F.sequence(F.lit(0), left_over - 1, F.lit(copies_per_task))))
         .select(*columns, "_lot", (left_over - F.col("_lot")).alias("_copies"))
     )
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.least("_copies", F.lit(copies_per_task)).cast("int")
-    spread = lots.repartition(tasks, *columns, "_lot")
+    spread = lots.repartition(shuffle_tasks(left.sparkSession), *columns, "_lot")
     return spread.withColumn("_lot", F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)
 
 

@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from enum import Enum
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sluice.functions.names import named
+from sluice.functions.names import named, quoted
 from sluice.operators.ordering import Cuts, SortKey, ascending_key, sort_columns
+from sluice.session import shuffle_tasks
 
 MIN_SLICE_ROWS = 100
 MAX_SLICE_ROWS = 2_000_000
@@ -39,6 +40,8 @@ _KEY, _SLICE, _PIECE, _GROUP, _TIE, _CONTINUES = (
 _LOWER_TIE, _LOWER_GROUP, _WHOLE_GROUPS, _UPPER_GROUP, _UPPER_TIE = range(5)
 _PIECES_PER_SLICE = 5
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class Frame(Enum):
     """The rows of its group that a row's aggregate covers."""
@@ -49,8 +52,23 @@ class Frame(Enum):
     GROUP = "all rows"
 
 
+class _Requests:
+    """The columns that one step of the plan is to compute, each once however often it is asked for."""
+
+    def __init__(self, step: str):
+        self._step, self._names = step, {}
+        self.columns: list[Column] = []
+
+    def __call__(self, column: Column) -> Column:
+        key = repr(column)
+        if key not in self._names:
+            self._names[key] = f"_window_{self._step}_{len(self._names)}"
+            self.columns.append(column.alias(self._names[key]))
+        return F.col(self._names[key])
+
+
 class SplitWindow:
-    """A window over ``rows``. Ask it for columns, then pass those to its ``select``.
+    """A window over ``rows``. Apply its functions to column names, and ``select`` the results.
 
     Rows that are equal in ``order_by`` tie. ``tie_break`` orders them further for the functions
     that count rows, and lets a large tie be split, so it should make the order unique::
@@ -76,171 +94,177 @@ class SplitWindow:
         n_rows = rows.count()
         self._cuts = Cuts.from_sample(rows, key, slices or _slice_count(rows, n_rows), n_rows)
         self._rows = self._cuts.locate(rows, key, _KEY, _SLICE).withColumn(_PIECE, self._piece())
-        self._whole = Window.partitionBy(_PIECE, *map(named, partition_by))
-        self._by_tie = self._whole.orderBy(*sort_columns(order_by))
-        self._by_row = self._whole.orderBy(*sort_columns([*order_by, *tie_break]))
-        self._summaries: list[Column] = []
-        self._carried: list[Column] = []
+        piece = Window.partitionBy(_PIECE, *map(named, partition_by))
+        self._by_tie = piece.orderBy(*sort_columns(order_by))
+        self._by_row = piece.orderBy(*sort_columns([*order_by, *tie_break]))
+
+        # Aggregates of each piece, what pieces learn from those, and windows within a piece.
+        self._summary, self._carry = _Requests("summary"), _Requests("carried")
+        self._in_rows, self._in_ties = _Requests("in_rows"), _Requests("in_ties")
         self._edges: list[DataFrame] = []
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Evaluate input columns, ``"*"`` for all of them, and columns of this window."""
-        pieces = list(self._edges)
-        if self._summaries:
-            summaries = self._located(self._split_rows().groupBy(_PIECE).agg(*self._summaries))
-            pieces.append(summaries.select(_PIECE, *self._carried))
-        rows = reduce(lambda a, b: a.join(F.broadcast(b), _PIECE, "left"), pieces, self._rows)
+        learnt = list(self._edges)
+        if self._carry.columns:
+            summaries = self._split_rows().groupBy(_PIECE).agg(*self._summary.columns)
+            learnt.append(self._located(summaries).select(_PIECE, *self._carry.columns))
+        # The finer order goes first, so that one sort serves both.
+        rows = self._rows.select("*", *self._in_rows.columns).select("*", *self._in_ties.columns)
+        for pieces in learnt:
+            rows = rows.join(F.broadcast(pieces), _PIECE, "left")
         wanted = []
         for column in columns:
             is_star = isinstance(column, str) and column == "*"
-            wanted += map(named, self._columns) if is_star else [column]
+            wanted += map(quoted, self._columns) if is_star else [column]
         return rows.select(*wanted)
 
     def row_number(self) -> Column:
         """The position in the group, from 1."""
-        return _add(self._count_over(_before(_GROUP)), F.row_number().over(self._by_row))
+        return self._rows_before + self._row_in_piece
 
     def rank(self) -> Column:
         """One more than the number of rows that sort strictly before this one."""
-        before = self._count_over(_before(_GROUP)) - self._count_over(_before(_GROUP, _TIE))
-        return before + F.rank().over(self._by_tie)
+        tied_before = self._rows_in(_before(_GROUP, _TIE))
+        return self._rows_before - tied_before + self._in_ties(F.rank().over(self._by_tie))
 
     def dense_rank(self) -> Column:
         """One more than the number of distinct values that sort before this row's."""
         continues = F.col(_CONTINUES)
-        begun = self._summary(F.count_distinct(F.col(_KEY)["tie"])) - continues
+        begun = self._summary(F.count_distinct(f"{_KEY}.tie")) - continues
         before = F.coalesce(F.sum(begun).over(_before(_GROUP)), F.lit(0)) - continues
-        return _add(self._carry(before), F.dense_rank().over(self._by_tie))
+        return _add(self._carry(before), self._in_ties(F.dense_rank().over(self._by_tie)))
 
     def percent_rank(self) -> Column:
         """``(rank - 1) / (rows - 1)``, and 0 for a lone row."""
-        return (self.rank() - 1) / F.greatest(self.group_size() - 1, F.lit(1))
+        return (self.rank() - 1) / F.greatest(self._group_size - 1, F.lit(1))
 
     def ntile(self, buckets: int) -> Column:
         """The bucket, from 1, when the group is cut into near-equal ones, larger ones first."""
-        place, rows = self.row_number() - 1, self.group_size()
+        place, rows = self.row_number() - 1, self._group_size
         size, larger = _divide(rows, F.lit(buckets)), rows % buckets
         if_larger = _divide(place, size + 1)
         if_smaller = _divide(place - larger, F.greatest(size, F.lit(1)))
         return (F.greatest(if_larger, if_smaller) + 1).cast("int")
 
-    def group_size(self) -> Column:
-        """The number of rows in the group."""
-        elsewhere = self._count_over(Window.partitionBy(_GROUP))
-        return F.greatest(elsewhere, F.count("*").over(self._whole))
-
-    def count(self, value: Column | str, frame: Frame = Frame.THROUGH_ROW) -> Column:
+    def count(self, value: str, frame: Frame = Frame.THROUGH_ROW) -> Column:
         """The number of non-null values in the frame."""
-        return self.sum(F.isnotnull(value).cast("int"), frame, empty=0)
+        return F.coalesce(self.sum(F.isnotnull(value).cast("int"), frame), F.lit(0))
 
-    def sum(
-        self, value: Column | str, frame: Frame = Frame.THROUGH_ROW, empty: int | None = None
-    ) -> Column:
-        """The sum of the non-null values in the frame; ``empty`` without any."""
-        total = self._over(frame, F.sum, value, _add)
-        return total if empty is None else F.coalesce(total, F.lit(empty))
+    def sum(self, value: str, frame: Frame = Frame.THROUGH_ROW) -> Column:
+        """The sum of the non-null values in the frame; null without any."""
+        return self._over(frame, F.sum, value, _add)
 
-    def mean(self, value: Column | str, frame: Frame = Frame.THROUGH_ROW) -> Column:
+    def mean(self, value: str, frame: Frame = Frame.THROUGH_ROW) -> Column:
         """The mean of the non-null values in the frame."""
         return F.try_divide(self.sum(value, frame), self.count(value, frame))
 
-    def min(self, value: Column | str, frame: Frame = Frame.THROUGH_ROW) -> Column:
+    def min(self, value: str, frame: Frame = Frame.THROUGH_ROW) -> Column:
         """The least non-null value in the frame."""
         return self._over(frame, F.min, value, F.least)
 
-    def max(self, value: Column | str, frame: Frame = Frame.THROUGH_ROW) -> Column:
+    def max(self, value: str, frame: Frame = Frame.THROUGH_ROW) -> Column:
         """The greatest non-null value in the frame."""
         return self._over(frame, F.max, value, F.greatest)
 
-    def first(self, value: Column | str, frame: Frame = Frame.GROUP) -> Column:
+    def first(self, value: str, frame: Frame = Frame.GROUP) -> Column:
         """The first non-null value in the frame."""
-        in_piece = F.min_by(value, F.when(F.isnotnull(value), F.col(_KEY)))
-        return self._over(frame, lambda v: F.first(v, True), value, F.coalesce, in_piece)
+        of_piece = F.min_by(value, F.when(F.isnotnull(value), F.col(_KEY)))
+        return self._over(frame, lambda v: F.first(v, True), value, F.coalesce, of_piece)
 
-    def last(self, value: Column | str, frame: Frame = Frame.GROUP) -> Column:
+    def last(self, value: str, frame: Frame = Frame.GROUP) -> Column:
         """The last non-null value in the frame."""
-        in_piece = F.max_by(value, F.when(F.isnotnull(value), F.col(_KEY)))
+        of_piece = F.max_by(value, F.when(F.isnotnull(value), F.col(_KEY)))
         return self._over(
-            frame, lambda v: F.last(v, True), value, lambda a, b: F.coalesce(b, a), in_piece
+            frame, lambda v: F.last(v, True), value, lambda a, b: F.coalesce(b, a), of_piece
         )
 
-    def lag(self, value: Column | str, offset: int = 1) -> Column:
+    def lag(self, value: str, offset: int = 1) -> Column:
         """The value ``offset`` rows earlier in the group, or null."""
-        rows_before = F.row_number().over(self._by_row) - 1
-        outside = F.get(self._beyond(value, offset, earlier=True), offset - rows_before - 1)
-        return F.coalesce(F.lag(value, offset).over(self._by_row), outside)
+        outside = F.get(self._beyond(value, offset, earlier=True), offset - self._row_in_piece)
+        return F.coalesce(self._in_rows(F.lag(value, offset).over(self._by_row)), outside)
 
-    def lead(self, value: Column | str, offset: int = 1) -> Column:
+    def lead(self, value: str, offset: int = 1) -> Column:
         """The value ``offset`` rows later in the group, or null."""
-        rows_after = F.count("*").over(self._by_row.rowsBetween(1, offset)).cast("int")
-        outside = F.get(self._beyond(value, offset, earlier=False), offset - rows_after - 1)
-        return F.coalesce(F.lead(value, offset).over(self._by_row), outside)
+        following = self._in_rows(F.count("*").over(self._by_row.rowsBetween(1, offset)))
+        index = (offset - 1 - following).cast("int")
+        outside = F.get(self._beyond(value, offset, earlier=False), index)
+        return F.coalesce(self._in_rows(F.lead(value, offset).over(self._by_row)), outside)
 
-    def moving_mean(self, value: Column | str, width: int) -> Column:
+    def moving_mean(self, value: str, width: int) -> Column:
         """The mean of the non-null values among this row and the ``width - 1`` before it."""
         frame = self._by_row.rowsBetween(1 - width, 0)
-        total, count = F.sum(value).over(frame).cast("double"), F.count(value).over(frame)
-        missing = width - F.row_number().over(self._by_row)
-        earlier = self._beyond(value, width - 1, earlier=True)
-        outside = F.when(missing > 0, F.array_compact(F.slice(earlier, 1, missing)))
+        total, count = (self._in_rows(of(value).over(frame)) for of in (F.sum, F.count))
+        missing, earlier = width - self._row_in_piece, self._beyond(value, width - 1, earlier=True)
+        outside = F.array_compact(F.slice(earlier, 1, missing))
         outside_total = F.aggregate(outside, F.lit(0.0), lambda so_far, v: so_far + v)
-        return F.try_divide(_add(outside_total, total), _add(F.array_size(outside), count))
+        completed = F.try_divide(_add(outside_total, total), _add(F.array_size(outside), count))
+        return F.when(missing > 0, completed).otherwise(F.try_divide(total.cast("double"), count))
+
+    @cached_property
+    def _row_in_piece(self) -> Column:
+        return self._in_rows(F.row_number().over(self._by_row))
+
+    @cached_property
+    def _rows_before(self) -> Column:
+        return self._rows_in(_before(_GROUP))
+
+    @cached_property
+    def _group_size(self) -> Column:
+        in_piece = self._in_rows(F.count("*").over(self._by_row.rowsBetween(*_ALL_ROWS)))
+        return F.greatest(self._rows_in(_in_order(_GROUP).rowsBetween(*_ALL_ROWS)), in_piece)
+
+    def _rows_in(self, pieces: WindowSpec) -> Column:
+        return F.coalesce(self._carry(F.sum(self._summary(F.count("*"))).over(pieces)), F.lit(0))
 
     def _over(
         self,
         frame: Frame,
         aggregate: Callable[[Column | str], Column],
-        value: Column | str,
+        value: str,
         combine: Callable[[Column, Column], Column],
-        in_piece: Column | None = None,
+        of_piece: Column | None = None,
     ) -> Column:
         """An aggregate over a frame; ``combine`` joins its results for earlier and later rows."""
-        of_pieces = aggregate(self._summary(aggregate(value) if in_piece is None else in_piece))
+        of_rows = aggregate(value)
+        of_pieces = aggregate(self._summary(of_rows if of_piece is None else of_piece))
         if frame is Frame.GROUP:
-            if_split = self._carry(of_pieces.over(_around(_GROUP)))
-            whole = self._by_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return F.coalesce(if_split, aggregate(value).over(whole))
+            if_split = self._carry(of_pieces.over(_in_order(_GROUP).rowsBetween(*_ALL_ROWS)))
+            if_whole = self._in_rows(of_rows.over(self._by_row.rowsBetween(*_ALL_ROWS)))
+            return F.coalesce(if_split, if_whole)
         before = self._carry(of_pieces.over(_before(_GROUP)))
         if frame is Frame.THROUGH_TIES:
-            through_piece = combine(before, aggregate(value).over(self._by_tie))
-            later_ties = Window.partitionBy(_GROUP, _TIE).orderBy(_PIECE)
-            later_ties = later_ties.rowsBetween(1, Window.unboundedFollowing)
+            through_piece = combine(before, self._in_ties(of_rows.over(self._by_tie)))
+            later_ties = _in_order(_GROUP, _TIE).rowsBetween(1, Window.unboundedFollowing)
             return combine(through_piece, self._carry(of_pieces.over(later_ties)))
         last_row = -1 if frame is Frame.BEFORE_ROW else 0
         here = self._by_row.rowsBetween(Window.unboundedPreceding, last_row)
-        return combine(before, aggregate(value).over(here))
+        return combine(before, self._in_rows(of_rows.over(here)))
 
-    def _count_over(self, pieces: WindowSpec) -> Column:
-        rows = self._carry(F.sum(self._summary(F.count("*"))).over(pieces))
-        return F.coalesce(rows, F.lit(0))
+    def _beyond(self, value: str, count: int, earlier: bool) -> Column:
+        """The values of the ``count`` rows just before or after each piece, nearest first."""
+        direction = F.desc if earlier else F.asc
+        outward = Window.partitionBy(_GROUP).orderBy(direction(_PIECE)).rowsBetween(1, max(count, 1))
 
-    def _summary(self, aggregate: Column) -> Column:
-        """Have ``aggregate`` computed for each piece of a split group."""
-        name = f"_window_summary_{len(self._summaries)}"
-        self._summaries.append(aggregate.alias(name))
-        return F.col(name)
+        def nearest(edge: Column | str) -> Column:
+            return F.slice(F.flatten(F.collect_list(edge).over(outward)), 1, count)
 
-    def _carry(self, across_pieces: Column) -> Column:
-        """Hand a figure about other pieces to each row; null in a group that is not split."""
-        name = f"_window_carried_{len(self._carried)}"
-        self._carried.append(across_pieces.alias(name))
-        return F.col(name)
+        if count <= 1:
+            outermost = F.max_by if earlier else F.min_by
+            return self._carry(nearest(self._summary(outermost(F.array(value), _KEY))))
 
-    def _beyond(self, value: Column | str, count: int, earlier: bool) -> Column:
-        """The values of the ``count`` rows just before or after each piece, nearest first."""
-        name = f"_window_edge_{len(self._edges)}"
-        inward = Window.partitionBy(_PIECE).orderBy(F.desc(_KEY) if earlier else F.asc(_KEY))
-        values = F.col(value) if isinstance(value, str) else value
+        # No aggregate keeps several outermost rows. Spark cuts this ranking short in each task.
+        depth = F.row_number().over(Window.partitionBy(_PIECE).orderBy(direction(_KEY)))
+        in_order = F.sort_array(F.collect_list(F.struct("depth", "value")))["value"]
         edges = (
             self._split_rows()
-            .select(_PIECE, F.row_number().over(inward).alias("depth"), values.alias("value"))
+            .select(_PIECE, depth.alias("depth"), F.array(value).alias("value"))
             .where(F.col("depth") <= count)
             .groupBy(_PIECE)
-            .agg(F.sort_array(F.collect_list(F.struct("depth", "value")))["value"].alias("edge"))
+            .agg(F.flatten(in_order).alias("edge"))
         )
-        outward = Window.partitionBy(_GROUP).orderBy(F.desc(_PIECE) if earlier else F.asc(_PIECE))
-        nearest = F.flatten(F.collect_list("edge").over(outward.rowsBetween(1, max(count, 1))))
-        self._edges.append(self._located(edges).select(_PIECE, F.slice(nearest, 1, count).alias(name)))
+        name = f"_window_edge_{len(self._edges)}"
+        self._edges.append(self._located(edges).select(_PIECE, nearest("edge").alias(name)))
         return F.col(name)
 
     def _piece(self) -> Column:
@@ -277,17 +301,16 @@ class SplitWindow:
 
 
 def _slice_count(rows: DataFrame, n_rows: int) -> int:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     return max(1, min(SLICES_PER_TASK * tasks, n_rows // MIN_SLICE_ROWS), n_rows // MAX_SLICE_ROWS)
 
 
-def _before(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+def _in_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_PIECE)
 
 
-def _around(*keys: str) -> WindowSpec:
-    ordered = Window.partitionBy(*keys).orderBy(_PIECE)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _before(*keys: str) -> WindowSpec:
+    return _in_order(*keys).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -220,7 +220,7 @@ def stream_auto_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             run.catch_up()
 
     small = table.files().where(F.col("size_bytes") < compaction.small_bytes)
-    rows = table.read(with_url=True).withColumn("file", table.root.relative_name(F.col(FILE_URL)))
+    rows = table.read(with_url=True).withColumn("file", table.root.relative_name(FILE_URL))
     return rows.join(small, F.col("file") == F.col("file_path"), "left").groupBy("country").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("record_id").alias("n_record_ids"),

@@ -162,7 +162,7 @@ def salary_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salary as a percentage of the whole payroll, alone and accumulated from the top."""
     staff, salary = load(spark, data_dir, "employees").select("id", "salary"), F.col("salary")
     window = SplitWindow(staff, [], [Descending("salary")], tie_break=["id"])
-    payroll = window.sum(salary, Frame.GROUP)
+    payroll = window.sum("salary", Frame.GROUP)
 
     def percentage(amount: Column) -> Column:
         return F.when(salary.isNotNull(), F.try_divide(amount * 100.0, payroll))
@@ -170,7 +170,7 @@ def salary_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return window.select(
         "*",
         percentage(salary).alias("percentage"),
-        percentage(window.sum(salary)).alias("cumulative_percentage"),
+        percentage(window.sum("salary")).alias("cumulative_percentage"),
     )
 
 

@@ -27,6 +27,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle. Asking for them keeps Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier values back."""

@@ -132,4 +132,6 @@ def _rescued(fields: Column, unknown: Column, misfits: dict[str, Column]) -> Col
         F.array(*(entry(F.lit(name), text) for name, text in misfits.items())),
     )
     present = F.sort_array(F.filter(entries, lambda e: e["text"].isNotNull()))
-    return F.get(F.array_remove(F.array(F.to_json(F.map_from_entries(present))), "{}"), 0)
+    as_object = F.get(F.array_remove(F.array(F.to_json(F.map_from_entries(present))), "{}"), 0)
+    may_have_any = (F.size(unknown) > 0) | F.coalesce(F.lit(None), *misfits.values()).isNotNull()
+    return F.when(may_have_any, as_object)

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from sluice.session import scoped_settings
 from sluice.sources.formats import provider
-from sluice.storage import Location
+from sluice.storage import Location, load_paths
 
 FILE = "_file"
 ARRIVAL = "_arrival"
@@ -78,8 +78,9 @@ class Landing:
     ) -> DataFrame:
         """The rows of the files that are there now, or only of those with the given names."""
         root = Location(spark, self.folder)
-        paths = [root.pattern] if names is None else [(root / name).pattern for name in names]
-        return _with_file(self._configure(spark.read, file_format, schema).load(paths), root)
+        paths = [root] if names is None else [root / name for name in names]
+        reader = self._configure(spark.read, file_format, schema)
+        return _with_file(load_paths(spark, reader, paths), root)
 
     def _configure(
         self,
@@ -106,14 +107,8 @@ def with_arrival(batch: DataFrame) -> DataFrame:
     Apply it to rows as they were read, before any shuffle: a task reads its split front to back,
     so a counter gives the same order each time that the split is read.
     """
-    file = F.col(FILE)
-    arrival = F.struct(
-        file["landed_at"].alias("landed_at"),
-        file["name"].alias("file_name"),
-        file["block"].alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return batch.withColumn(ARRIVAL, arrival)
+    file = (f"{FILE}.{field}" for field in ("landed_at", "name", "block"))
+    return batch.withColumn(ARRIVAL, F.struct(*file, F.monotonically_increasing_id()).cast(ARRIVAL_TYPE))
 
 
 def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
@@ -132,11 +127,10 @@ def byte_count(size: int | str) -> int:
 
 
 def _with_file(rows: DataFrame, root: Location) -> DataFrame:
-    metadata = rows.metadataColumn("_metadata")
     file = F.struct(
-        root.relative_name(metadata["file_path"]).alias("name"),
-        metadata["file_modification_time"].alias("landed_at"),
-        metadata["file_size"].alias("size"),
-        metadata["file_block_start"].alias("block"),
+        root.relative_name("_metadata.file_path").alias("name"),
+        F.expr("_metadata.file_modification_time AS landed_at"),
+        F.expr("_metadata.file_size AS size"),
+        F.expr("_metadata.file_block_start AS block"),
     )
     return rows.select("*", file.alias(FILE))

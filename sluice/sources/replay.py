@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.names import named
 from sluice.functions.times import utc_date
+from sluice.operators.ordering import ascending_key, into_ranges
+from sluice.session import shuffle_tasks, side_by_side
 from sluice.sources.formats import provider
 from sluice.storage import Location, concurrently
 
@@ -50,8 +52,8 @@ class Replay:
         """Land the files that are still waiting, or only those due before a UTC date."""
         due = [delivery for delivery in self._waiting if delivery.day < before]
         self._waiting = [delivery for delivery in self._waiting if delivery.day >= before]
+        concurrently(lambda delivery: delivery.staged.set_modified(max(delivery.millis, 0)), due)
         for delivery in due:
-            delivery.staged.set_modified(max(delivery.millis, 0))
             delivery.staged.move_to(self._landing / delivery.name)
 
     def land_through(self, day: date) -> None:
@@ -65,15 +67,17 @@ def replay_lines(lines: DataFrame, folder: str) -> Replay:
     A file gets the second at which its last line landed as its modification time. Files of the
     same second are a millisecond apart in arrival order, since Spark orders by that time alone.
     """
-    root = Location(lines.sparkSession, folder)
+    spark = lines.sparkSession
+    root, keyed = Location(spark, folder), lines.withColumn("key", F.md5("file_path"))
     staging = root / "waiting"
-    keyed = lines.withColumn("file", F.md5("file_path"))
-    in_order = keyed.repartition("file").sortWithinPartitions("file", "line_no")
-    in_order.select("file", "line").write.partitionBy("file").text(staging.path, lineSep="\n")
-
-    landings = keyed.groupBy("file_path").agg(F.unix_micros(F.max("landed_at")).alias("micros"))
-    files = sorted(landings.select("micros", "file_path", F.md5("file_path").alias("key")).collect())
-    staged = iter(concurrently(lambda file: _data_files(staging / f"file={file.key}")[0], files))
+    in_order = keyed.repartition(shuffle_tasks(spark), "key").sortWithinPartitions("key", "line_no")
+    writer = in_order.select("key", "line").write.partitionBy("key").option("lineSep", "\n")
+    landings = lines.groupBy("file_path").agg(F.unix_micros(F.max("landed_at")).alias("micros"))
+    listing = landings.select("micros", "file_path", F.md5("file_path").alias("key"))
+    _, files = side_by_side(spark, [lambda: writer.text(staging.path), listing.collect])
+
+    files.sort()
+    staged = iter(concurrently(lambda file: _data_files(staging / f"key={file.key}")[0], files))
     deliveries = [
         _Delivery(next(staged), file.file_path, second * 1000 + min(place, 999))
         for second, together in groupby(files, key=lambda file: file.micros // 1_000_000)
@@ -93,8 +97,9 @@ def replay_rows(
     root = Location(rows.sparkSession, folder)
     staging = root / "waiting"
     if in_order:
-        # The hash lets a time that very many rows share be spread over several files.
-        rows = rows.repartitionByRange(named(time), F.xxhash64(*map(named, rows.columns)))
+        # The number of the reading task divides a time that very many rows share.
+        key = F.struct(ascending_key(rows.schema, [time]), F.spark_partition_id())
+        rows = into_ranges(rows, key, shuffle_tasks(rows.sparkSession), rows.count())
     day = F.greatest(F.unix_date(utc_date(named(time))), F.lit(0))
     writer = rows.withColumn("_day", day).write.partitionBy("_day")
     writer.format(provider(file_format)).save(staging.path)

@@ -7,20 +7,26 @@ from __future__ import annotations
 
 import copy
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import scoped_settings
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_REQUESTS = 16
 _requests = ThreadPoolExecutor(CONCURRENT_REQUESTS, thread_name_prefix="sluice-storage")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
 
 def concurrently(request: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Make one storage request per item, several at a time, since each mostly waits."""
@@ -104,12 +110,12 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._handle(), epoch_millis, -1)
 
-    def relative_name(self, file_url: Column) -> Column:
-        """The plain path below this folder of a file URL such as ``_metadata.file_path``."""
+    def relative_name(self, file_url: str) -> Column:
+        """The plain path below this folder of a URL column such as ``_metadata.file_path``."""
         # URL decoding would read a plus as a space, which it is not in a path.
-        decoded = F.url_decode(F.replace(file_url, F.lit("+"), F.lit("%2B")))
-        plain = F.when(file_url.contains("%"), decoded).otherwise(file_url)
-        return F.substr(F.replace(plain, F.lit(":///"), F.lit(":/")), F.lit(len(self.path) + 2))
+        decoded = f"url_decode(replace({file_url}, '+', '%2B'))"
+        plain = f"if(contains({file_url}, '%'), {decoded}, {file_url})"
+        return F.expr(f"substr(replace({plain}, ':///', ':/'), {len(self.path) + 2})")
 
     def _at(self, path: str) -> Location:
         other = copy.copy(self)
@@ -118,3 +124,10 @@ class Location:
 
     def _handle(self):
         return self._hadoop_path(self.path)
+
+
+def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[Location]) -> DataFrame:
+    """Read the given files or folders, listing them with one task per core and not per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with _listing_lock, scoped_settings(spark, {_LISTING_TASKS: tasks}):
+        return reader.load([path.pattern for path in paths])

@@ -8,33 +8,36 @@ which neighbouring rows are close in every column.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.names import named
-from sluice.operators.ordering import Cuts, ascending_key
-from sluice.session import side_by_side
+from sluice.functions.names import quoted
+from sluice.operators.ordering import Cuts, ascending_key, into_ranges
+from sluice.session import scoped_settings, side_by_side
 from sluice.sources.rows import from_rows
+from sluice.storage import Location
 from sluice.tables.compaction import TARGET_FILE_BYTES, FileGroup, folder_of, group_by_folder, waves
-from sluice.tables.layout import spread
 from sluice.tables.table import FILE_URL, Table, list_files
 
 _Z = "_z_value"
 _MAX_RANK_BITS = 12
-_MIN_CUTS = 256
-_CUTS_PER_FILE = 8
+_MIN_RANKS = 256
+_RANKS_PER_FILE = 8
 
 
 def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], max_files: int) -> None:
     """Replace the table's rows, clustered on ``columns``, in at most ``max_files`` per partition."""
     table.recover()
-    rows = _with_z_value(table.conform(rows), columns, table.partition_by, max_files)
-    arranged = _arranged(table, rows, max_files, may_split=F.lit(True))
-    table.commit(table.stage(arranged), replaces=table.file_names())
+    rows = table.conform(rows)
+    n_rows = rows.count()
+    rows = _with_z_value(rows, n_rows, columns, table.partition_by, max_files)
+    dealt = _deal_by_range(table, rows, n_rows, max_files, may_split="true")
+    table.commit(_stage_sorted(table, dealt), replaces=table.file_names())
 
 
 def cluster(
@@ -45,21 +48,22 @@ def cluster(
     This compacts as well. A partition that has no new file since it was last clustered on these
     columns is left untouched, so the cost follows what was written and not the size of the table.
     """
-    runs, clustered_until = 0, -1
+    runs, newest = 0, -1
     while (notes := table.written(_run_id(columns, runs))) is not None:
-        runs, clustered_until = runs + 1, notes["newest_file_millis"]
-    new_files = table.files().where(F.unix_millis("modified_at") > clustered_until)
-    groups = group_by_folder(new_files)
+        runs, newest = runs + 1, notes["newest_file_millis"]
+    groups = group_by_folder(table.files().where(F.unix_millis("modified_at") > newest))
     if groups and runs:
         groups = group_by_folder(table.files([group.folder for group in groups]))
 
     for wave in waves(groups):
         names = [name for group in wave for name in group.names]
-        staged = table.stage(_clustered_wave(table, wave, names, columns, target_bytes))
-        (newest,) = list_files(table.spark, staged, [""]).agg(_newest_millis()).first()
+        rows = _deal_wave(table, table.read(names, with_url=True), wave, columns, target_bytes)
+        staged = _stage_sorted(table, rows)
+        written = list_files(table.spark, staged, [""]).agg(F.unix_millis(F.max("modified_at")))
+        newest = written.first()[0] or newest
         # Only the last wave may vouch for the whole table.
         run_id = _run_id(columns, runs) if wave[-1] is groups[-1] else None
-        table.commit(staged, run_id, replaces=names, newest_file_millis=newest or clustered_until)
+        table.commit(staged, run_id, replaces=names, newest_file_millis=newest)
     return groups
 
 
@@ -67,63 +71,53 @@ def _run_id(columns: Sequence[str], run: int) -> str:
     return f"cluster.{'.'.join(columns)}.{run}"
 
 
-def _newest_millis() -> Column:
-    return F.max(F.unix_millis("modified_at"))
-
-
-def _clustered_wave(
-    table: Table, wave: list[FileGroup], names: list[str], columns: Sequence[str], target_bytes: int
+def _deal_wave(
+    table: Table, rows: DataFrame, wave: list[FileGroup], columns: Sequence[str], target_bytes: int
 ) -> DataFrame:
+    """Give each large partition a task per file, and keep each of the others in one task."""
     files = {group.folder: group.files_needed(target_bytes) for group in wave}
-    rows = table.read(names, with_url=True)
-    rows = _with_z_value(rows, columns, table.partition_by, sum(files.values()))
-    tasks = -(-sum(group.size_bytes for group in wave) // target_bytes)
-    large = [(folder, True) for folder, n in files.items() if n > 1]
-    if not large:
-        cores = table.spark.sparkContext.defaultParallelism
-        return _arranged(table, rows, max(tasks, min(len(wave), cores)), may_split=None)
-    marked = rows.withColumn("_folder", folder_of(table.root.relative_name(F.col(FILE_URL)))).join(
-        from_rows(table.spark, large, "_folder string, _is_large boolean"), "_folder", "left"
-    )
-    return _arranged(table, marked, tasks, may_split=F.col("_is_large"))
-
-
-def _arranged(table: Table, rows: DataFrame, tasks: int, may_split: Column | None) -> DataFrame:
-    """Sort by partition and z-value. A partition stays in one task except where ``may_split``."""
-    partition = [named(name) for name in table.partition_by]
-    if may_split is None:
-        rows = rows.repartition(tasks, *partition)
-    else:
-        # The spread divides a z-value that more rows share than one file should hold.
-        rows = rows.withColumn("_spread", spread(table.schema))
-        place = [F.when(may_split, F.col(name)) for name in (_Z, "_spread")]
-        rows = rows.repartitionByRange(tasks, *partition, *place)
-    return rows.sortWithinPartitions(*partition, _Z).select(*map(named, table.schema.names))
+    n_rows, tasks = rows.count(), math.ceil(sum(group.size_bytes for group in wave) / target_bytes)
+    rows = _with_z_value(rows, n_rows, columns, table.partition_by, sum(files.values()))
+    if large := [(folder, True) for folder, n in files.items() if n > 1]:
+        rows = rows.withColumn("_folder", folder_of(table.root.relative_name(FILE_URL)))
+        marks = from_rows(table.spark, large, "_folder string, _is_large boolean")
+        return _deal_by_range(table, rows.join(marks, "_folder", "left"), n_rows, tasks, "_is_large")
+    tasks = max(tasks, min(len(wave), table.spark.sparkContext.defaultParallelism))
+    return rows.repartition(tasks, *map(quoted, table.partition_by))
+
+
+def _deal_by_range(table: Table, rows: DataFrame, n_rows: int, tasks: int, may_split: str) -> DataFrame:
+    """Shuffle into ranges of partition and z-value, dividing a partition only where ``may_split``."""
+    # The number of the reading task divides a z-value that very many rows share.
+    place = F.expr(f"if({may_split}, struct({_Z}, spark_partition_id() AS task), NULL) AS place")
+    key = F.struct(ascending_key(rows.schema, table.partition_by).alias("partition"), place)
+    return into_ranges(rows, key, tasks, n_rows)
+
+
+def _stage_sorted(table: Table, rows: DataFrame) -> Location:
+    in_order = rows.sortWithinPartitions(*map(quoted, table.partition_by), _Z)
+    # Fused into one method, the rank searches can outgrow the size that the JVM still compiles.
+    with scoped_settings(rows.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+        return table.stage(in_order.select(*map(quoted, table.schema.names)))
 
 
 def _with_z_value(
-    rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str], n_files: int
+    rows: DataFrame, n_rows: int, columns: Sequence[str], partition_by: Sequence[str], n_files: int
 ) -> DataFrame:
     bits = min(_MAX_RANK_BITS, 62 // len(columns))
     partition = ascending_key(rows.schema, partition_by).alias("partition")
     keys = [F.struct(partition, ascending_key(rows.schema, [c]).alias("value")) for c in columns]
-    slices, n_rows = max(_MIN_CUTS, _CUTS_PER_FILE * n_files), rows.count()
+    slices = max(_MIN_RANKS, _RANKS_PER_FILE * n_files)
     sampling = [partial(Cuts.from_sample, rows, key, slices, n_rows) for key in keys]
 
-    ranked = rows
+    ranked, below = rows.withColumn(_Z, F.lit(0)), F.col("_slice") - 1
     for index, (key, cuts) in enumerate(zip(keys, side_by_side(rows.sparkSession, sampling))):
-        below = F.col("_slice") - 1
-        ranks = F.from_json(F.lit(json.dumps(_ranks_in_partition(cuts, bits))), "array<bigint>")
+        spaced = [_spaced_bits(rank, len(columns)) << index for rank in _ranks_in_partition(cuts, bits)]
+        lookup = F.from_json(F.lit(json.dumps(spaced)), "array<bigint>")
         in_partition = cuts.at(below)["partition"] == F.col("_key.partition")
-        rank = F.when(in_partition, F.get(ranks, below)).otherwise(0)
-        ranked = cuts.locate(ranked, key, "_key", "_slice").withColumn(f"_rank_{index}", rank)
-
-    interleaved = " | ".join(
-        f"shiftleft(_rank_{index} & {1 << bit}, {bit * (len(columns) - 1) + index})"
-        for index in range(len(columns))
-        for bit in range(bits)
-    )
-    return ranked.select(*map(named, rows.columns), F.expr(interleaved).alias(_Z))
+        z_value = F.col(_Z).bitwiseOR(F.when(in_partition, F.get(lookup, below)).otherwise(0))
+        ranked = cuts.locate(ranked, key, "_key", "_slice").withColumn(_Z, z_value)
+    return ranked
 
 
 def _ranks_in_partition(cuts: Cuts, bits: int) -> list[int]:
@@ -133,3 +127,8 @@ def _ranks_in_partition(cuts: Cuts, bits: int) -> list[int]:
         n = len(list(group))
         ranks += [(place << bits) // (n + 1) for place in range(1, n + 1)]
     return ranks
+
+
+def _spaced_bits(rank: int, stride: int) -> int:
+    """``rank`` with its bits ``stride`` apart, which leaves room for those of the other columns."""
+    return int(("0" * (stride - 1)).join(f"{rank:b}"), 2)

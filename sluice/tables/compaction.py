@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.storage import concurrently
 from sluice.tables.layout import deal_into_files
 from sluice.tables.table import FILE_URL, Table
 
@@ -53,7 +55,7 @@ def compact(
         names = [name for group in wave for name in group.names]
         dealt = deal_into_files(
             table.read(names, with_url=True),
-            folder_of(table.root.relative_name(F.col(FILE_URL))),
+            folder_of(table.root.relative_name(FILE_URL)),
             {group.folder: group.files_needed(target_bytes) for group in wave},
             sum(group.size_bytes for group in wave) // target_bytes,
         )
@@ -70,13 +72,24 @@ class AutoCompaction:
 
     def after_write(self, table: Table, folders: Sequence[str] | None) -> None:
         """Check the folders that a write returned; after a skipped write, check all of them."""
-        folders = ("",) if folders is None else folders
+        folders = self._crowded(table, [""] if folders is None else folders)
         target_bytes = 2 * self.small_bytes
         while folders:
             merged = compact(table, target_bytes, self.small_bytes, self.max_small_files, folders)
             # Merged files can compress so well that they are small again.
             folders = [g.folder for g in merged if g.files_needed(target_bytes) > self.max_small_files]
 
+    def _crowded(self, table: Table, folders: Sequence[str]) -> list[str]:
+        """The partitions at or below ``folders`` with too many files of any size. Runs no job."""
+        crowded = []
+        while folders:
+            listings = concurrently(lambda folder: (table.root / folder).children(), folders)
+            entries = [(folder, e.name) for folder, found in zip(folders, listings) for e in found]
+            files = Counter(folder for folder, name in entries if "=" not in name)
+            crowded += [folder for folder, n in files.items() if n > self.max_small_files]
+            folders = [f"{folder}/{name}".lstrip("/") for folder, name in entries if "=" in name]
+        return crowded
+
 
 def group_by_folder(files: DataFrame) -> list[FileGroup]:
     """The entries of a file listing, by partition folder."""

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.names import named
-from sluice.functions.rules import all_hold, all_present
-from sluice.operators.joins import without_match
+from sluice.functions.rules import all_hold
+from sluice.operators.joins import MAX_BROADCAST_BYTES, without_match
 from sluice.operators.ranking import latest_per_key
 from sluice.session import cached
 from sluice.tables.table import FILE_URL, Table
 
 OLD, NEW = "_old", "_new"
 
+_BYTES_PER_FIELD = 16
+
 
 def merge(
     table: Table,
@@ -43,49 +46,79 @@ def merge(
         source = latest_per_key(source, keys, [order_by])
     rows = table.conform(source if is_order_stored or order_by is None else source.drop(order_by))
     with cached(rows.select(*map(named, keys), F.struct("*").alias(NEW))) as updates:
-        files, pairs = pair_with_stored(table, updates, keys)
+        match = match_stored(table, updates, keys)
         old, new = F.col(OLD), F.col(NEW)
-        is_stale = old[order_by] > new[order_by] if is_order_stored else F.lit(False)
-        winner = F.when(new.isNull() | is_stale, old).otherwise(new)
-        staged = table.stage(table.rebalanced(pairs.select(winner.alias("row")).select("row.*")))
-    return table.commit(staged, write_id, replaces=files)
+        winner = F.when(old[order_by] > new[order_by], old).otherwise(new) if is_order_stored else new
+        staged = table.stage(match.rewritten(winner))
+    return table.commit(staged, write_id, replaces=match.files)
+
+
+@dataclass(frozen=True)
+class Match:
+    """Where a table holds the keys of some updates.
+
+    Attributes:
+        files: The files that hold any of the keys.
+        pairs: ``_old`` and ``_new`` for rows of those files, and ``_new`` alone for each new key.
+        bystanders: The rows of those files that are not among the pairs.
+    """
+
+    table: Table
+    files: list[str]
+    pairs: DataFrame
+    bystanders: DataFrame
 
+    def rewritten(self, winner: Column) -> DataFrame:
+        """The rows that replace ``files``. A pair gives its ``winner``, or else its old row."""
+        paired = self.pairs.select(F.coalesce(winner, OLD).alias("row")).select("row.*")
+        return self.bystanders.union(self.table.rebalanced(paired))
 
-def pair_with_stored(
-    table: Table, updates: DataFrame, keys: Sequence[str]
-) -> tuple[list[str], DataFrame]:
-    """Find the files that hold a key of ``updates``, and pair their rows with those updates.
 
-    ``updates`` is cached and has one row per key, with its payload in ``_new``. The pairs are
-    ``_old`` and ``_new``: one for each row of those files, and one for each key that is not stored.
+def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Match:
+    """Match cached ``updates``, one row per key with its payload in ``_new``, against a table.
+
+    Only the key columns of the table are scanned in full. The updated keys are broadcast if they
+    measure small enough, as a micro-batch's do, and then no unchanged row is ever shuffled.
     """
-    key_columns = [named(key) for key in keys]
-    candidates = table.read(with_url=True).where(_key_range(updates, keys))
-    hits = candidates.select(*key_columns, FILE_URL).join(updates, list(keys), "left_semi")
-    names = hits.select(FILE_URL).distinct().select(table.root.relative_name(F.col(FILE_URL)))
+    keys, key_columns = list(keys), [named(key) for key in keys]
+    key_bytes, in_range = _measure_keys(updates, keys)
+    is_small = key_bytes <= MAX_BROADCAST_BYTES
+    wanted = F.broadcast(updates.select(key_columns)) if is_small else updates.select(key_columns)
+
+    hits = table.read(with_url=True).where(in_range).join(wanted, keys, "left_semi")
+    names = hits.select(FILE_URL).distinct().select(table.root.relative_name(FILE_URL))
     files = [name for (name,) in names.collect()]
 
-    # Two joins instead of a full outer one, which could neither broadcast nor split a hot key.
     stored = table.read(files).select(*key_columns, F.struct("*").alias(OLD))
-    matched = stored.join(updates, list(keys), "left").select(OLD, NEW)
-    inserted = without_match(updates, stored, keys).select(NEW)
-    return files, matched.unionByName(inserted, allowMissingColumns=True)
+    bystanders = stored.limit(0)
+    if is_small:
+        stored, bystanders = (stored.join(wanted, keys, how) for how in ("left_semi", "left_anti"))
+    # Two joins, since a full outer one could not split a hot key.
+    pairs = stored.join(updates, keys, "left").unionByName(
+        without_match(updates, stored, keys), allowMissingColumns=True
+    )
+    return Match(table, files, pairs, bystanders.select(f"{OLD}.*"))
 
 
-def _key_range(updates: DataFrame, keys: Sequence[str]) -> Column:
-    """A filter on the range of the updated keys, by which Parquet skips row groups.
+def _measure_keys(updates: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The bytes that the keys would take to broadcast, and a filter on their range.
 
-    The job also fills the cache, so the joins that follow are planned on the updates' true size.
+    Parquet uses the filter to skip row groups, which pays most on a table clustered by key.
     """
+    columns, schema = [named(key) for key in keys], updates.schema
     ranged = [
-        named(key)
-        for key in keys
-        if isinstance(updates.schema[key].dataType, T.StringType | T.IntegralType | T.DateType)
+        column
+        for key, column in zip(keys, columns)
+        if isinstance(schema[key].dataType, T.StringType | T.IntegralType | T.DateType)
     ]
-    incomplete = F.count_if(~all_present(*map(named, keys)))
-    n_incomplete, *ranges = updates.agg(
-        incomplete, *(F.array(F.min(key), F.max(key)) for key in ranged)
+    text_bytes = F.octet_length(F.concat(*(column.cast("string") for column in columns)))
+    n_rows, n_whole, key_bytes, *ranges = updates.agg(
+        F.count("*"),
+        F.count(text_bytes),
+        F.sum(text_bytes + _BYTES_PER_FIELD * len(keys)),
+        *(F.array(F.min(column), F.max(column)) for column in ranged),
     ).first()
-    if n_incomplete:
-        raise ValueError(f"The source has a null in its key {list(keys)}, which could never match")
-    return all_hold(key.between(F.lit(low), F.lit(high)) for key, (low, high) in zip(ranged, ranges))
+    if n_whole < n_rows:
+        raise ValueError(f"The source has a null in its key {keys}, which could never match")
+    in_range = all_hold(c.between(F.lit(low), F.lit(high)) for c, (low, high) in zip(ranged, ranges))
+    return key_bytes or 0, in_range

@@ -31,7 +31,7 @@ from sluice.functions.names import named
 from sluice.sources.formats import with_storable_partitions
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
-from sluice.storage import Location, concurrently
+from sluice.storage import Location, concurrently, load_paths
 from sluice.tables import catalog
 from sluice.tables.conform import schema_after_write
 
@@ -44,7 +44,8 @@ _NOTE = "complete.json"
 class Table:
     """The table in ``folder``. An existing one remembers its partition columns.
 
-    With a ``name``, the table is registered in the catalog and kept up to date there.
+    With a ``name``, the table is registered in the catalog and kept up to date there. Turn
+    ``rebalance_appends`` off if all rows of an append go to one partition, to spare a shuffle.
     """
 
     def __init__(
@@ -53,8 +54,10 @@ class Table:
         folder: str,
         partition_by: Sequence[str] = (),
         name: str | None = None,
+        rebalance_appends: bool = True,
     ):
         self.spark, self.name = spark, name
+        self._rebalance_appends = rebalance_appends
         self.root = Location(spark, folder)
         self.control = self.root / CONTROL_FOLDER
         self._schemas = SchemaStore(spark, (self.control / "schemas").path)
@@ -88,14 +91,13 @@ class Table:
 
     def read(self, files: Sequence[str] | None = None, with_url: bool = False) -> DataFrame:
         """All rows, or those of the named files; ``with_url`` adds each row's ``_file_url``."""
-        schema = self.schema
+        stored = self.schema
+        schema = T.StructType(list(stored)).add(FILE_URL, "string") if with_url else stored
         if files is not None and not files:
-            rows, url = from_rows(self.spark, [], schema), F.lit(None).cast("string")
-        else:
-            paths = [(self.root / name).pattern for name in files or [""]]
-            rows = self.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
-            url = rows.metadataColumn("_metadata")["file_path"]
-        return rows.select(*map(named, schema.names), *([url.alias(FILE_URL)] if with_url else []))
+            return from_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(stored).option("basePath", self.root.path)
+        rows = load_paths(self.spark, reader.format("parquet"), [self.root / f for f in files or [""]])
+        return (rows.selectExpr("*", f"_metadata.file_path AS {FILE_URL}") if with_url else rows).to(schema)
 
     def files(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The data files in use, in the whole table or only below some of its folders."""
@@ -116,7 +118,7 @@ class Table:
         if self.written(write_id) is not None:
             return None
         rows = self.conform(rows, add_columns)
-        staged = self.stage(self.rebalanced(rows) if self.partition_by else rows)
+        staged = self.stage(self.rebalanced(rows) if self.partition_by and self._rebalance_appends else rows)
         return self.commit(staged, write_id, **notes)
 
     def overwrite(self, rows: DataFrame, write_id: str | None = None) -> list[str] | None:
@@ -226,11 +228,11 @@ def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> D
     Spark lists large folders in parallel, and no file is opened.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([(root / name).pattern for name in folders if (root / name).exists()])
+    files = load_paths(spark, reader, [root / name for name in folders if (root / name).exists()])
     return files.select(
-        root.relative_name(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+        root.relative_name("_metadata.file_path").alias("file_path"),
+        F.expr("length AS size_bytes"),
+        F.expr("modificationTime AS modified_at"),
     )
 
 

@@ -3,7 +3,6 @@ from collections import Counter
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.tables import compaction
 from sluice.tables.clustering import cluster, write_clustered

@@ -27,9 +27,13 @@ def _rows(shops, items):
     return st.lists(st.tuples(*map(st.sampled_from, values)), min_size=6, max_size=12)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 @settings(max_examples=8)
 @given(stored=_rows(["a", "A", "", None], [1, 2, None]), source=_rows(["a", "b", ""], [1, 2]))
-def test_a_merge_equals_one_done_by_hand_and_can_be_repeated(spark, tmp_path_factory, stored, source):
+def test_a_merge_equals_one_done_by_hand_and_can_be_repeated(
+    spark, tmp_path_factory, monkeypatch, broadcast_bytes, stored, source
+):
+    monkeypatch.setattr("sluice.tables.merge.MAX_BROADCAST_BYTES", broadcast_bytes)
     latest = {row[:2]: row for row in source}
     expected = [latest.get(row[:2], row) for row in stored]
     expected += [row for key, row in latest.items() if key not in {row[:2] for row in stored}]
