@@ -91,7 +91,7 @@ class MemberLayers:
         return records.withColumns({**audit, "is_corrupt": F.isnotnull(CORRUPT)})
 
     def _settings(self, layer: str) -> StreamSettings:
-        return StreamSettings(f"{self._folder}/checkpoints/{layer}", name=f"{layer}_members")
+        return StreamSettings(f"{self._folder}/checkpoints/{layer}", name=f"{layer} of {self._folder}")
 
 
 def rescue_report(records: DataFrame, declared: Sequence[str]) -> DataFrame:

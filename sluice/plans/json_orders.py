@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json_text import string_member
+from sluice.functions.names import named
 from sluice.jobs.orders import item_count, order_time, total_quantity
+from sluice.operators.reshape import unpivot
 from sluice.plans.feed_sql import WEB_ORDERS
 from sluice.plans.workspace import Workspace, backlog
 from sluice.sources.datasets import ORDER_SCHEMA, load
 from sluice.sources.inference import field_paths, infer_json_schema
 from sluice.sources.json_lines import parse_json_lines
+from sluice.sources.landing import ARRIVAL
 from sluice.sources.records import CORRUPT, RESCUED
-from sluice.sources.rows import from_rows
+from sluice.sources.rows import as_schema, from_rows
 from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules
 from sluice.streaming.ingest import Ingest
 
@@ -51,16 +54,16 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, field_paths(schema), "field_path string, data_type string")
 
 
-def _ingest_orders(work: Workspace, new_columns: NewColumns) -> DataFrame:
+def _ingest_orders(work: Workspace, new_columns: NewColumns, bad_records: BadRecords) -> DataFrame:
     landing, table = backlog(work.replay_files("order_json_lines")), work.table("orders")
-    rules = SchemaRules(work.path("schemas"), ORDER_SCHEMA, new_columns, BadRecords.DROP)
-    Ingest(landing, rules, table).start_json(work.settings()).finish()
+    rules = SchemaRules(work.path("schemas"), ORDER_SCHEMA, new_columns, bad_records)
+    Ingest(landing, rules, table, work.table("rejects")).start_json(work.settings()).finish()
     return table.read()
 
 
 def json_drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders with their undeclared and ill-typed members rescued, and recover the coupon."""
-    orders = _ingest_orders(Workspace(spark, data_dir), NewColumns.RESCUE)
+    orders = _ingest_orders(Workspace(spark, data_dir), NewColumns.RESCUE, BadRecords.DROP)
     return orders.select(
         "file_name",
         "order_id",
@@ -69,3 +72,15 @@ def json_drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
         string_member(RESCUED, "coupon").alias("coupon"),
         RESCUED,
     )
+
+
+def json_drift_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the order table gain each new top-level member, and count the values in every column.
+
+    Orders that are malformed or hold an ill-typed value are set aside and do not count.
+    """
+    stored = _ingest_orders(Workspace(spark, data_dir), NewColumns.ADD, BadRecords.SET_ASIDE)
+    orders = stored.drop("file_name", ARRIVAL)
+    counts = orders.agg(*(F.count(named(name)).alias(name) for name in orders.columns))
+    is_new = ~F.col("column_name").isin(as_schema(ORDER_SCHEMA).names)
+    return unpivot(counts, [], "column_name", "n_values", "bigint").withColumn("is_new", is_new)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.nested import count_elements, sum_elements
 from sluice.functions.times import utc_date
+from sluice.jobs.order_relay import as_messages, relay_orders
 from sluice.jobs.orders import is_valid, line_totals, order_time, total_quantity
 from sluice.operators.ordering import Descending
 from sluice.operators.reshape import stack
@@ -227,3 +228,23 @@ def stream_auto_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         _line_count(),
         F.count_distinct("file_path").alias("n_small_files"),
     )
+
+
+def stream_continuous_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the order relay on the archived feed, and show where it sent each order.
+
+    Spark cannot read or write files continuously, so the rehearsal runs a batch every second.
+    Between topics, the same relay runs without batches.
+    """
+    work = Workspace(spark, data_dir)
+    messages, sent = as_messages(work.stream(work.replay_rows(_ORDERS), _ORDERS)), work.path("sent")
+    relay_orders(messages, work.path("checkpoint"), "parquet", schedule=every("1 second"), path=sent).finish()
+    record_id = F.from_json("value", "record_id bigint")["record_id"].alias("record_id")
+    relayed = read_folder(spark, sent, schema="topic string, key string, value string")
+    return relayed.select(record_id, F.col("key").alias("order_id"), "topic")
+
+
+STREAM_CONTINUOUS_RELAY_SQL = f"""
+WITH {SHOP_ORDERS}
+SELECT record_id, order_id, if(is_valid, 'orders_valid', 'orders_invalid') AS topic FROM placed
+"""

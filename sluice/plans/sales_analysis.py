@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.rules import all_present
 from sluice.functions.times import seconds_between
 from sluice.operators.aggregates import quantiles, summarize
 from sluice.operators.reshape import pivot, unpivot
@@ -59,7 +60,7 @@ FROM order_facts GROUP BY 1, 2
 
 def channel_quantities_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per product, with one column for each sales channel found in the data."""
-    lines = load(spark, data_dir, "order_facts").dropna(subset="channel")
+    lines = load(spark, data_dir, "order_facts").where(F.isnotnull("channel"))
     return pivot(lines, ["item_id"], "channel", F.sum("quantity"))
 
 
@@ -83,7 +84,7 @@ FROM (SELECT *, unnest((SELECT list(DISTINCT channel) FROM sold)) AS channel FRO
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders in time, with the spend so far and the gap since the previous one."""
     keys = ["customer_id", "order_id"]
-    lines = load(spark, data_dir, "order_facts").dropna(subset=[*keys, "order_timestamp"])
+    lines = load(spark, data_dir, "order_facts").where(all_present(*keys, "order_timestamp"))
     orders = lines.groupBy(*keys).agg(
         F.min("order_timestamp").alias("ordered_at"),
         F.coalesce(_gross_revenue(), F.lit(0.0)).alias("order_spend"),

@@ -54,8 +54,11 @@ FROM employees
 """
 
 
-def name_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name recased, measured, shortened, joined to its department, trimmed and rewritten."""
+def name_text_forms(spark: SparkSession, data_dir: str, rewrite: tuple[str, str] = ("o", "0")) -> DataFrame:
+    """Each name recased, measured, shortened, joined to its department, trimmed and rewritten.
+
+    ``rewrite`` is a regular expression and the text that replaces each of its matches.
+    """
     forms = {
         "upper_name": F.upper("name"),
         "lower_name": F.lower("name"),
@@ -63,7 +66,7 @@ def name_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_3_chars": F.left("name", F.lit(3)),
         "concat_result": F.concat("name", F.lit(" - "), "department"),
         "trimmed": F.trim("name"),
-        "replaced": F.replace("name", F.lit("o"), F.lit("0")),
+        "replaced": F.regexp_replace("name", *rewrite),
     }
     return load(spark, data_dir, "employees").withColumns(forms).select("id", *forms)
 

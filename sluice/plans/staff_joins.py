@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.rules import first_match
+from sluice.functions.rules import all_present, first_match
 from sluice.operators.joins import broadcast_if_small, look_up, reconcile, with_match, without_match
 from sluice.operators.reshape import stack
 from sluice.operators.sets import intersection, surplus
@@ -114,3 +114,23 @@ def employees_without_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMPLOYEES_WITHOUT_TEAM_SQL = "SELECT * FROM employees ANTI JOIN team_roster USING (id)"
+
+
+def teammate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member of each team, the number of teammates and of pairings with their entries.
+
+    Listing the pairs themselves would grow with the square of a team; counting them does not.
+    """
+    roster = load(spark, data_dir, "team_roster").where(all_present("team", "id"))
+    members = roster.groupBy("team", "id").agg(F.count("*").alias("n_entries"))
+    teams = members.groupBy("team").agg(F.count("*").alias("people"), F.sum("n_entries").alias("entries"))
+    return members.join(teams, "team").selectExpr(
+        "team", "id", "people - 1 AS n_teammates", "n_entries * (entries - n_entries) AS n_pairings"
+    )
+
+
+TEAMMATE_COUNTS_SQL = """
+SELECT team, id, count(*) OVER (PARTITION BY team) - 1 AS n_teammates,
+    (count(*) * (sum(count(*)) OVER (PARTITION BY team) - count(*)))::BIGINT AS n_pairings
+FROM team_roster WHERE team IS NOT NULL AND id IS NOT NULL GROUP BY team, id
+"""

@@ -25,9 +25,9 @@ def sample_orders(
     return spark.range(count).select(*_order(F.col("id"), now(clock), seed))
 
 
-def sample_order_stream(spark: SparkSession, per_second: int, seed: int = 0) -> DataFrame:
-    """An endless stream of such orders, which also runs under a continuous schedule."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+def sample_order_stream(spark: SparkSession, per_second: int, seed: int = 0, tasks: int = 1) -> DataFrame:
+    """An endless stream of such orders. Run continuously, each of its ``tasks`` holds a core for good."""
+    ticks = spark.readStream.format("rate").options(rowsPerSecond=per_second, numPartitions=tasks).load()
     return ticks.select(*_order(F.col("value"), F.col("timestamp"), seed))
 
 

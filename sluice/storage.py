@@ -10,7 +10,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -29,8 +29,10 @@ _listing_lock = threading.Lock()
 
 
 def concurrently(request: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Make one storage request per item, several at a time, since each mostly waits."""
-    return list(_requests.map(request, items))
+    """Make one storage request per item, several at a time. None is still running after an error."""
+    requests = [_requests.submit(request, item) for item in items]
+    wait(requests)
+    return [finished.result() for finished in requests]
 
 
 class Location:

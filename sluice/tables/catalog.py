@@ -34,11 +34,11 @@ def register(
     The entry is external: dropping it leaves the files alone.
     """
     table, path = _identifier(name), Location(spark, folder).path
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(table):
         registered = _description(spark, table).get("Location")
         if registered is None or Location(spark, registered).path != path:
             raise ValueError(f"{name} already names {registered or 'a view'}, not {path}")
-        known = spark.table(name).columns
+        known = spark.table(table).columns
         if added := [field for field in schema if field.name not in known]:
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
     else:
@@ -112,7 +112,7 @@ def _description(spark: SparkSession, subject: str) -> dict[str, str]:
 
 def _scalar_columns(spark: SparkSession, name: str) -> list[str]:
     nested = T.StructType | T.ArrayType | T.MapType | T.VariantType
-    return [f.name for f in spark.table(name).schema if not isinstance(f.dataType, nested)]
+    return [f.name for f in spark.table(_identifier(name)).schema if not isinstance(f.dataType, nested)]
 
 
 def _identifier(name: str) -> str:

@@ -12,7 +12,8 @@ Everything but the rows lies in ``_sluice/``, which Spark's readers pass over::
     done/      one entry per finished write, by which a repeated write is recognised
     retired/   replaced files, which ``retention`` lists once they are old enough to go
 
-A table takes one writer at a time, and a read that overlaps a swap can miss the swapped files.
+A table takes one writer at a time. ``read`` refuses to start during a swap, but a query that is
+already running, or one that reads the folder or its catalog name directly, is not isolated from it.
 """
 
 from __future__ import annotations
@@ -91,6 +92,8 @@ class Table:
 
     def read(self, files: Sequence[str] | None = None, with_url: bool = False) -> DataFrame:
         """All rows, or those of the named files; ``with_url`` adds each row's ``_file_url``."""
+        if self._unswapped():
+            raise RuntimeError(f"A write to {self.root.path} is half done; wait for its job, or recover()")
         stored = self.schema
         schema = T.StructType(list(stored)).add(FILE_URL, "string") if with_url else stored
         if files is not None and not files:
@@ -173,9 +176,11 @@ class Table:
 
     def recover(self) -> None:
         """Finish each write that was complete but not yet swapped in when its job died."""
-        for write in (self.control / "pending").children():
-            if (write / _NOTE).exists():
-                self._swap(write)
+        for write in self._unswapped():
+            self._swap(write)
+
+    def _unswapped(self) -> list[Location]:
+        return [write for write in (self.control / "pending").children() if (write / _NOTE).exists()]
 
     def _admit(self, given: T.StructType, add_columns: bool) -> T.StructType:
         saved = self._schemas.latest()

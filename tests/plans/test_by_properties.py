@@ -54,6 +54,29 @@ def test_json_drift_rescue(run, json_records):
     assert_same_rows(found, expected)
 
 
+def test_json_drift_add_columns(run, json_records):
+    schema = as_schema(ORDER_SCHEMA)
+    counts = dict.fromkeys([*schema.names, *(name for _, record in json_records for name in record)], 0)
+    for _, record in json_records:
+        if not set(rescued_members(record, schema) or ()) & set(schema.names):
+            for name, value in record.items():
+                counts[name] += value is not None
+    expected = [(name, n_values, name not in schema.names) for name, n_values in counts.items()]
+    assert_same_rows(run("json_drift_add_columns"), expected)
+
+
+def test_export_inferred_types(spark, data_dir, run, sql):
+    found, expected = run("export_inferred_types").where("n_values > 0"), []
+    for name, data_type in load(spark, data_dir, "employees").dtypes:
+        ((n_values, greatest),) = sql(f"SELECT count({name}), max({name}) FROM employees")
+        if n_values and data_type == "string":
+            expected += [(file_format, name, "string", n_values) for file_format in ("csv", "json")]
+        elif n_values:
+            narrowest = "int" if greatest < 2**31 else "bigint"
+            expected += [("csv", name, narrowest, n_values), ("json", name, "bigint", n_values)]
+    assert_same_rows(found, expected)
+
+
 def test_ingest_capped_batches(run, sql):
     files = sql(
         "SELECT file_path, count(*), sum(strlen(line) + 1) FROM order_json_lines "

@@ -50,6 +50,15 @@ def test_a_write_that_dies_at_any_rename_counts_once_when_retried(spark, tmp_pat
     assert renames >= 4
 
 
+def test_a_half_done_write_is_not_read_but_can_be_finished(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), ["part"]).create(SCHEMA), [(1, "a"), (2, "b")]
+    assert dies_after(2, partial(table.append, from_rows(spark, rows, SCHEMA)))
+    with pytest.raises(RuntimeError, match="half done"):
+        table.read()
+    table.recover()
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_write_whose_job_fails_changes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path)).create("n bigint")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
