@@ -37,7 +37,7 @@ def _line_count() -> Column:
 
 
 def _landing_date() -> Column:
-    return utc_date(F.col("landed_at")).alias("landing_date")
+    return utc_date("landed_at").alias("landing_date")
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         return window.select("*", window.rank().cast("int").alias("order_rank"))
 
     dashboard = work.table("dashboard").create(totals.withColumn("order_rank", F.lit(0)).schema)
-    replace_all_groups(totals, dashboard, work.settings(), finish=ranked).finish()
+    replace_all_groups(totals, dashboard, work.stateful_settings(), finish=ranked).finish()
     return dashboard.read()
 
 
@@ -82,9 +82,9 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("order_timestamp").alias("first_order_at"),
         F.max("order_timestamp").alias("last_order_at"),
     )
-    merge_changed_groups(totals, table, ["customer_id"], work.settings()).finish()
+    merge_changed_groups(totals, table, ["customer_id"], work.stateful_settings()).finish()
     feed.land()
-    merge_changed_groups(totals, table, ["customer_id"], work.settings()).finish()
+    merge_changed_groups(totals, table, ["customer_id"], work.stateful_settings()).finish()
     return table.read()
 
 
@@ -106,7 +106,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = [F.count("*").alias("n_events"), F.sum("value").alias("total_value")]
     hours = tumbling_windows(events, "ts", "1 hour", "2 hours", ["event_type"], totals)
     table = work.table("hours")
-    append_closed_windows(hours, table, work.settings()).finish()
+    append_closed_windows(hours, table, work.stateful_settings()).finish()
     return table.read().select("window_start", "event_type", "window_end", "n_events", "total_value")
 
 
@@ -125,7 +125,7 @@ def stream_windows_with_late_orders(spark: SparkSession, data_dir: str) -> DataF
     n_orders = [F.count("*").alias("n_orders")]
     hours = tumbling_windows(times, "order_timestamp", "1 hour", "2 hours", [], n_orders)
     table = work.table("hours")
-    append_closed_windows(hours, table, work.settings()).finish()
+    append_closed_windows(hours, table, work.stateful_settings()).finish()
     return table.read()
 
 

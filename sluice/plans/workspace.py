@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.jobs.order_load import BACKLOG_FILES_PER_BATCH
-from sluice.session import work_folder
+from sluice.session import shuffle_tasks, work_folder
 from sluice.sources.datasets import SCHEMAS, load
 from sluice.sources.landing import FILE, Landing
 from sluice.sources.replay import Replay, replay_lines, replay_rows
@@ -47,6 +48,11 @@ class Workspace:
     ) -> StreamSettings:
         return StreamSettings(self.path(f"checkpoints/{stream}"), schedule, name)
 
+    def stateful_settings(self) -> StreamSettings:
+        """Settings for a streaming aggregate, with no more state stores than there are cores."""
+        stores = min(shuffle_tasks(self._spark), self._spark.sparkContext.defaultParallelism)
+        return replace(self.settings(), state_partitions=stores)
+
     def replay_files(self, dataset: str, before: date = date.max) -> Replay:
         """Replay a dataset of archived text lines, landing the files that were due ``before``."""
         feed = replay_lines(load(self._spark, self._data_dir, dataset), self.path(dataset))

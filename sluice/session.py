@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
+_settings_lock = threading.RLock()
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a single-machine session for tests and trials. On a cluster, bring your own."""
@@ -20,6 +25,10 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # One batch of a merging stream generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        # A local disk is listed faster than a job can be started to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Recording the Python call site of every column costs milliseconds per expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -48,10 +57,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str], call: Callable[[], Result]) -> Result:
+    """Make one brief call under other settings. Threads that share a session take turns."""
+    with _settings_lock, scoped_settings(spark, settings):
+        return call()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Parts lost with an executor are computed again."""
-    rows.persist()
+    # Without this, a small cached result keeps every one of its shuffle's partitions.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with_settings(rows.sparkSession, coalescing, rows.persist)
     try:
         yield rows
     finally:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from sluice.functions.names import named
 from sluice.functions.times import utc_date
 from sluice.operators.ordering import ascending_key, into_ranges
-from sluice.session import shuffle_tasks, side_by_side
+from sluice.session import shuffle_tasks
 from sluice.sources.formats import provider
 from sluice.storage import Location, concurrently
 
 _EPOCH = date(1970, 1, 1)
 _MILLIS_PER_DAY = 86_400_000
+_MIN_TASK_ROWS = 5000
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,16 @@ def replay_lines(lines: DataFrame, folder: str) -> Replay:
     same second are a millisecond apart in arrival order, since Spark orders by that time alone.
     """
     spark = lines.sparkSession
-    root, keyed = Location(spark, folder), lines.withColumn("key", F.md5("file_path"))
-    staging = root / "waiting"
-    in_order = keyed.repartition(shuffle_tasks(spark), "key").sortWithinPartitions("key", "line_no")
-    writer = in_order.select("key", "line").write.partitionBy("key").option("lineSep", "\n")
     landings = lines.groupBy("file_path").agg(F.unix_micros(F.max("landed_at")).alias("micros"))
-    listing = landings.select("micros", "file_path", F.md5("file_path").alias("key"))
-    _, files = side_by_side(spark, [lambda: writer.text(staging.path), listing.collect])
+    key = F.md5("file_path").alias("key")
+    files = sorted(landings.select("micros", "file_path", key).collect())
+
+    root = Location(spark, folder)
+    staging, tasks = root / "waiting", max(1, min(len(files), shuffle_tasks(spark)))
+    by_file = lines.select(key, "line_no", "line").repartition(tasks, "key")
+    in_order = by_file.sortWithinPartitions("key", "line_no").drop("line_no")
+    in_order.write.partitionBy("key").text(staging.path, lineSep="\n")
 
-    files.sort()
     staged = iter(concurrently(lambda file: _data_files(staging / f"key={file.key}")[0], files))
     deliveries = [
         _Delivery(next(staged), file.file_path, second * 1000 + min(place, 999))
@@ -99,7 +101,9 @@ def replay_rows(
     if in_order:
         # The number of the reading task divides a time that very many rows share.
         key = F.struct(ascending_key(rows.schema, [time]), F.spark_partition_id())
-        rows = into_ranges(rows, key, shuffle_tasks(rows.sparkSession), rows.count())
+        n_rows = rows.count()
+        tasks = min(shuffle_tasks(rows.sparkSession), 1 + n_rows // _MIN_TASK_ROWS)
+        rows = into_ranges(rows, key, tasks, n_rows)
     day = F.greatest(F.unix_date(utc_date(named(time))), F.lit(0))
     writer = rows.withColumn("_day", day).write.partitionBy("_day")
     writer.format(provider(file_format)).save(staging.path)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import copy
 import re
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -16,7 +15,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import scoped_settings
+from sluice.session import with_settings
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,7 +24,6 @@ CONCURRENT_REQUESTS = 16
 _requests = ThreadPoolExecutor(CONCURRENT_REQUESTS, thread_name_prefix="sluice-storage")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
 
 
 def concurrently(request: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -130,6 +128,5 @@ class Location:
 
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[Location]) -> DataFrame:
     """Read the given files or folders, listing them with one task per core and not per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with _listing_lock, scoped_settings(spark, {_LISTING_TASKS: tasks}):
-        return reader.load([path.pattern for path in paths])
+    settings = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    return with_settings(spark, settings, lambda: reader.load([path.pattern for path in paths]))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluice.session import with_settings
 from sluice.sources.rows import from_rows
 
 _STATUS = (
@@ -50,11 +51,18 @@ def continuously(checkpoint_interval: str = "1 second") -> Schedule:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How one stream runs. Its ``checkpoint`` folder holds its progress and is never shared."""
+    """How one stream runs.
+
+    Attributes:
+        checkpoint: The folder for its progress, which no other stream may share.
+        state_partitions: How many state stores an aggregate gets, for the life of the checkpoint.
+            Each costs a commit per batch. By default, the session's shuffle partitions.
+    """
 
     checkpoint: str
     schedule: Schedule = AVAILABLE_NOW
     name: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -141,7 +149,10 @@ def for_each_batch(
             raise
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    started.set_result(_start(writer, settings))
+    # A stream keeps a copy of the session's settings as they are when it starts.
+    stores = settings.state_partitions
+    sizing = {"spark.sql.shuffle.partitions": str(stores)} if stores else {}
+    started.set_result(with_settings(stream.sparkSession, sizing, lambda: _start(writer, settings)))
     return StreamRun(started.result(), settings.schedule, errors)
 
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
+            # Test jobs are too short to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

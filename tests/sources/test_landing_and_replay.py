@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.session import scoped_settings
 from sluice.sources.datasets import SCHEMAS
 from sluice.sources.landing import Landing, byte_count, file_name
 from sluice.sources.replay import replay_lines, replay_rows
@@ -65,9 +64,8 @@ def test_an_archived_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path)
 
 def test_typed_rows_land_in_order_of_time(spark, tmp_path):
     time = F.timestamp_seconds(1_741_000_000 + F.pmod(F.hash("id"), 50) * 3600)
-    rows = spark.range(2000).withColumn("at", F.when(F.col("id") > 5, time))
-    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        feed = replay_rows(rows, "at", str(tmp_path), in_order=True)
+    rows = spark.range(40_000).withColumn("at", F.when(F.col("id") > 5, time))
+    feed = replay_rows(rows, "at", str(tmp_path), in_order=True)
     feed.land()
     landed = Landing(feed.folder).read(spark, "parquet", rows.schema)
     files = landed.dropna().groupBy("_file.landed_at").agg(F.min("at"), F.max("at"))
