@@ -101,12 +101,15 @@ def rescue_report(records: DataFrame, declared: Sequence[str]) -> DataFrame:
     """
     entries = F.explode(F.from_json(RESCUED, "map<string,string>")).alias("column_name", "value")
     values = records.select(f"{ARRIVAL}.landed_at", "file_name", entries)
+    by_value, by_file = ["column_name", "value"], ["column_name", "landed_at", "file_name"]
+    counts = values.groupingSets([by_value, by_file], *by_file, "value").count()
     reason = F.when(F.col("column_name").isin(*declared), "bad_value").otherwise("unknown_column")
-    return values.groupBy("column_name", reason.alias("reason")).agg(
-        F.count("*").alias("n_values"),
-        F.count_distinct("value").alias("n_distinct"),
-        F.count_distinct("file_name").alias("n_files"),
-        F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"),
+    file = F.when(F.isnotnull("file_name"), F.struct("landed_at", "file_name"))
+    return counts.groupBy("column_name", reason.alias("reason")).agg(
+        F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("n_values"),
+        F.count("value").alias("n_distinct"),
+        F.count("file_name").alias("n_files"),
+        F.min(file)["file_name"].alias("first_file"),
         F.min("value").alias("least_value"),
         F.max("value").alias("greatest_value"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.names import named
+from sluice.session import shuffle_tasks
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -30,6 +31,15 @@ def broadcast_if_small(
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
+def skew_safe(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join that is already grouped by the join key.
+
+    Spark would reuse that partitioning, but it splits the other side's hot keys only if both
+    sides come straight from a shuffle. This makes it forget the partitioning, and moves no rows.
+    """
+    return rows.coalesce(max(2, shuffle_tasks(rows.sparkSession)))
+
+
 def with_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left rows whose key occurs on the right, each once. A null key matches nothing."""
     return left.join(_distinct_keys(right, keys), list(keys), "left_semi")
@@ -60,4 +70,4 @@ def reconcile(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*map(named, keys)).distinct()
+    return skew_safe(rows.select(*map(named, keys)).distinct())

@@ -13,8 +13,7 @@ from sluice.functions.names import named
 
 MAX_SLICES = 50_000
 MAX_SAMPLES = 500_000
-SAMPLES_PER_SLICE = 16
-_SAMPLES_PER_TASK = 128
+SAMPLES_PER_SLICE = 128
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ class Cuts:
         slices = min(slices, MAX_SLICES)
         wanted = min(samples_per_slice * slices, MAX_SAMPLES)
         keys = rows.select(key.alias("key"))
-        sample = keys.sample(min(1.0, wanted / max(n_rows, 1)), seed=0)
+        sample = keys.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
         found = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
         slices = min(slices, len(found))
         values = [found[n * len(found) // slices][0] for n in range(1, slices)]
@@ -98,7 +97,7 @@ def into_ranges(rows: DataFrame, key: Column, tasks: int, n_rows: int) -> DataFr
 
     ``repartitionByRange`` reads every column once more to choose its ranges; this reads the key.
     """
-    cuts = Cuts.from_sample(rows, key, tasks, n_rows, _SAMPLES_PER_TASK)
+    cuts = Cuts.from_sample(rows, key, tasks, n_rows)
     located = cuts.locate(rows, key, "_range_key", "_range").drop("_range_key")
     return located.repartitionById(len(cuts.values) + 1, "_range").drop("_range")
 

@@ -4,7 +4,7 @@ Spark evaluates each window partition in a single task. That fails for a table-w
 handful of departments, and for one customer who holds a third of the rows. ``SplitWindow`` gives
 the same answers from bounded *pieces*:
 
-1. Cuts from a sample divide the rows, in window order, into even slices.
+1. Cuts from a sample divide the rows, in window order, into even slices, one per task.
 2. Within a slice, the rows that share a group or a tie with a neighbouring cut form pieces of
    their own. Only those groups and ties can continue in another slice.
 3. Those pieces are summarised, and each learns from the others what lies before and after it.
@@ -26,11 +26,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.names import named, quoted
 from sluice.operators.ordering import Cuts, SortKey, ascending_key, sort_columns
-from sluice.session import shuffle_tasks
 
 MIN_SLICE_ROWS = 100
 MAX_SLICE_ROWS = 2_000_000
-SLICES_PER_TASK = 4
 
 _KEY, _SLICE, _PIECE, _GROUP, _TIE, _CONTINUES = (
     f"_window_{name}" for name in ("key", "slice", "piece", "group", "tie", "continues")
@@ -94,7 +92,7 @@ class SplitWindow:
         n_rows = rows.count()
         self._cuts = Cuts.from_sample(rows, key, slices or _slice_count(rows, n_rows), n_rows)
         self._rows = self._cuts.locate(rows, key, _KEY, _SLICE).withColumn(_PIECE, self._piece())
-        piece = Window.partitionBy(_PIECE, *map(named, partition_by))
+        piece = Window.partitionBy(_PIECE, _SLICE, *map(named, partition_by))
         self._by_tie = piece.orderBy(*sort_columns(order_by))
         self._by_row = piece.orderBy(*sort_columns([*order_by, *tie_break]))
 
@@ -109,8 +107,9 @@ class SplitWindow:
         if self._carry.columns:
             summaries = self._split_rows().groupBy(_PIECE).agg(*self._summary.columns)
             learnt.append(self._located(summaries).select(_PIECE, *self._carry.columns))
+        rows = self._rows.repartitionById(len(self._cuts.values) + 1, _SLICE)
         # The finer order goes first, so that one sort serves both.
-        rows = self._rows.select("*", *self._in_rows.columns).select("*", *self._in_ties.columns)
+        rows = rows.select("*", *self._in_rows.columns).select("*", *self._in_ties.columns)
         for pieces in learnt:
             rows = rows.join(F.broadcast(pieces), _PIECE, "left")
         wanted = []
@@ -301,8 +300,9 @@ class SplitWindow:
 
 
 def _slice_count(rows: DataFrame, n_rows: int) -> int:
-    tasks = shuffle_tasks(rows.sparkSession)
-    return max(1, min(SLICES_PER_TASK * tasks, n_rows // MIN_SLICE_ROWS), n_rows // MAX_SLICE_ROWS)
+    """One slice per core, unless that would make them too small or too large."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, n_rows // MIN_SLICE_ROWS), n_rows // MAX_SLICE_ROWS)
 
 
 def _in_order(*keys: str) -> WindowSpec:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.rules import all_present, first_match
-from sluice.operators.joins import broadcast_if_small, look_up, reconcile, with_match, without_match
+from sluice.operators.joins import (
+    broadcast_if_small,
+    look_up,
+    reconcile,
+    skew_safe,
+    with_match,
+    without_match,
+)
 from sluice.operators.reshape import stack
 from sluice.operators.sets import intersection, surplus
 from sluice.sources.datasets import load
@@ -124,7 +131,7 @@ def teammate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = load(spark, data_dir, "team_roster").where(all_present("team", "id"))
     members = roster.groupBy("team", "id").agg(F.count("*").alias("n_entries"))
     teams = members.groupBy("team").agg(F.count("*").alias("people"), F.sum("n_entries").alias("entries"))
-    return members.join(teams, "team").selectExpr(
+    return members.join(skew_safe(teams), "team").selectExpr(
         "team", "id", "people - 1 AS n_teammates", "n_entries * (entries - n_entries) AS n_pairings"
     )
 

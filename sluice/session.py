@@ -25,6 +25,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.ui.explainMode": "simple",
         # One batch of a merging stream generates more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "1000",
         # A local disk is listed faster than a job can be started to do it.

@@ -28,6 +28,7 @@ _Z = "_z_value"
 _MAX_RANK_BITS = 12
 _MIN_RANKS = 256
 _RANKS_PER_FILE = 8
+_SAMPLES_PER_RANK = 8
 
 
 def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], max_files: int) -> None:
@@ -108,7 +109,7 @@ def _with_z_value(
     partition = ascending_key(rows.schema, partition_by).alias("partition")
     keys = [F.struct(partition, ascending_key(rows.schema, [c]).alias("value")) for c in columns]
     slices = max(_MIN_RANKS, _RANKS_PER_FILE * n_files)
-    sampling = [partial(Cuts.from_sample, rows, key, slices, n_rows) for key in keys]
+    sampling = [partial(Cuts.from_sample, rows, key, slices, n_rows, _SAMPLES_PER_RANK) for key in keys]
 
     ranked, below = rows.withColumn(_Z, F.lit(0)), F.col("_slice") - 1
     for index, (key, cuts) in enumerate(zip(keys, side_by_side(rows.sparkSession, sampling))):

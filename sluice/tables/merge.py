@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named
 from sluice.functions.rules import all_hold
-from sluice.operators.joins import MAX_BROADCAST_BYTES, without_match
+from sluice.operators.joins import MAX_BROADCAST_BYTES, skew_safe, without_match
 from sluice.operators.ranking import latest_per_key
 from sluice.session import cached
 from sluice.tables.table import FILE_URL, Table
@@ -82,7 +82,7 @@ def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Match
     """
     keys, key_columns = list(keys), [named(key) for key in keys]
     key_bytes, in_range = _measure_keys(updates, keys)
-    is_small = key_bytes <= MAX_BROADCAST_BYTES
+    is_small, updates = key_bytes <= MAX_BROADCAST_BYTES, skew_safe(updates)
     wanted = F.broadcast(updates.select(key_columns)) if is_small else updates.select(key_columns)
 
     hits = table.read(with_url=True).where(in_range).join(wanted, keys, "left_semi")

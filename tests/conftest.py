@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
-from sluice.session import local_session
+from sluice.session import local_session, scoped_settings
 from sluice.streaming.run import StreamSettings
 from sluice.tables.catalog import create_database
 from tests.awkward import write_awkward_datasets, write_empty_datasets
@@ -25,8 +26,6 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
-            # Test jobs are too short to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -51,6 +50,18 @@ def table_name(spark, tmp_path) -> str:
     return f"{database}.rows"
 
 
+@pytest.fixture
+def as_if_large(spark) -> Iterator[None]:
+    """Thresholds under which Spark plans a few thousand rows as it would plan billions."""
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with scoped_settings(spark, thresholds):
+        yield
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     """An empty landing folder."""

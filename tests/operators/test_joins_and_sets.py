@@ -48,3 +48,10 @@ def test_the_copies_of_one_row_are_written_out_by_many_tasks(spark):
     copies = spark.range(10_001).select(F.lit("same").alias("value"))
     sizes = dict(shard_sizes(surplus(copies, copies.limit(1), copies_per_task=100)).collect())
     assert sum(sizes.values()) == 10_000 and max(sizes.values()) < 3000
+
+
+@pytest.mark.parametrize("join", [with_match, without_match])
+def test_a_hot_left_key_is_split(spark, as_if_large, join):
+    joined = join(spark.range(60_000).selectExpr("if(id < 50, id, 0) AS id"), spark.range(20), ["id"])
+    joined.toArrow()
+    assert "skew=true" in plan_of(joined)

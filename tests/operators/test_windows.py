@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -126,5 +127,6 @@ def test_one_group_of_one_value_is_spread_over_the_tasks(spark):
         ranked = split.select(split.row_number().alias("n"))
         tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("n"), F.max("n")).collect()
     assert "SinglePartition" not in plan_of(ranked)
+    assert len(re.findall(r"Exchange .*_window_slice", plan_of(ranked))) == 1
     assert max(last for _, _, last in tasks) == 40_000
-    assert max(size for _, size, _ in tasks) < 40_000 / 3
+    assert max(size for _, size, _ in tasks) < 40_000 / 5

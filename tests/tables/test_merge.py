@@ -4,12 +4,14 @@ from itertools import count
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sluice.session import cached
 from sluice.sources.rows import from_rows
-from sluice.tables.merge import merge
+from sluice.tables.merge import NEW, match_stored, merge
 from sluice.tables.table import Table
 from tests.faults import dies_after
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 STORED = "shop string, item int, part string, amount int"
 SOURCE = f"{STORED}, arrival int"
@@ -85,3 +87,15 @@ def test_a_merge_that_dies_at_any_rename_can_be_run_again(spark, tmp_path):
         if not died:
             break
     assert renames >= 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_hot_stored_key_is_split(spark, tmp_path, monkeypatch, as_if_large, broadcast_bytes):
+    monkeypatch.setattr("sluice.tables.merge.MAX_BROADCAST_BYTES", broadcast_bytes)
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(60_000).selectExpr("if(id < 50, id, 0) AS id"))
+    source = spark.range(40).groupBy((F.col("id") % 20).alias("id")).agg(F.count("*").alias(NEW))
+    with cached(source) as updates:
+        pairs = match_stored(table, updates, ["id"]).pairs
+        pairs.toArrow()
+        assert "skew=true" in plan_of(pairs)
