@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named
 
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 MAX_SAMPLES = 500_000
 SAMPLES_PER_SLICE = 128
 

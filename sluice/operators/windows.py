@@ -91,7 +91,7 @@ class SplitWindow:
         )
         n_rows = rows.count()
         self._cuts = Cuts.from_sample(rows, key, slices or _slice_count(rows, n_rows), n_rows)
-        self._rows = self._cuts.locate(rows, key, _KEY, _SLICE).withColumn(_PIECE, self._piece())
+        self._rows = self._with_piece(self._cuts.locate(rows, key, _KEY, _SLICE))
         piece = Window.partitionBy(_PIECE, _SLICE, *map(named, partition_by))
         self._by_tie = piece.orderBy(*sort_columns(order_by))
         self._by_row = piece.orderBy(*sort_columns([*order_by, *tie_break]))
@@ -266,9 +266,10 @@ class SplitWindow:
         self._edges.append(self._located(edges).select(_PIECE, nearest("edge").alias(name)))
         return F.col(name)
 
-    def _piece(self) -> Column:
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
         key, index = F.col(_KEY), F.col(_SLICE)
-        lower, upper = self._cuts.at(index - 1), self._cuts.at(index)
+        cuts = {"_window_lower": self._cuts.at(index - 1), "_window_upper": self._cuts.at(index)}
+        lower, upper = map(F.col, cuts)
         in_lower, in_upper = lower["group"] == key["group"], upper["group"] == key["group"]
         place = (
             F.when(in_lower & (lower["tie"] == key["tie"]), _LOWER_TIE)
@@ -277,7 +278,7 @@ class SplitWindow:
             .when(in_upper, _UPPER_GROUP)
             .otherwise(_WHOLE_GROUPS)
         )
-        return index * _PIECES_PER_SLICE + place
+        return rows.withColumns(cuts).withColumn(_PIECE, index * _PIECES_PER_SLICE + place)
 
     def _split_rows(self) -> DataFrame:
         """The rows of the groups that may span several pieces."""

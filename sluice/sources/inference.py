@@ -97,12 +97,13 @@ def infer_json_schema(
     """The nested schema of all lines that are one whole JSON object. Names compare exactly.
 
     Whole numbers are ``bigint``; other numbers, or both kinds, ``double``. A member with values
-    of any other mix, or only nulls, is a string, as is every scalar without ``infer_types``.
+    of any other mix, or only nulls or empty objects, is a string, as is every scalar without
+    ``infer_types``.
     """
     with scoped_settings(lines.sparkSession, _EXACT_JSON):
         records = F.try_parse_json(whole_object(named(column)))
         (merged,) = lines.agg(F.schema_of_variant_agg(records)).first()
-    if not merged.startswith("OBJECT"):
+    if not merged.startswith("OBJECT") or merged == "OBJECT<>":
         return T.StructType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT(?=<)", lambda match: match[1] or "STRUCT", merged)
     return _json_type(T.DataType.fromDDL(ddl), infer_types)
@@ -135,7 +136,7 @@ def _common_type(found: set[T.DataType]) -> T.DataType:
 
 
 def _json_type(found: T.DataType, infer_types: bool) -> T.DataType:
-    if isinstance(found, T.StructType):
+    if isinstance(found, T.StructType) and found.fields:
         fields = [T.StructField(f.name, _json_type(f.dataType, infer_types)) for f in found]
         return T.StructType(fields)
     if isinstance(found, T.ArrayType):

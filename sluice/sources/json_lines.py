@@ -67,6 +67,8 @@ def whole_object(line: Column) -> Column:
 
 def _fitting_record(line: Column, schema: T.StructType) -> Column:
     """The line as a struct if it is one JSON object in which every declared value fits."""
+    if not schema.fields:
+        return F.lit(None).cast(schema)
     marked = T.StructType([*schema, T.StructField(_END, T.BooleanType())])
     return _only_value(line, marked, lambda last: last[_END], lambda first: first.dropFields(_END))
 

@@ -1,10 +1,10 @@
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.session import scoped_settings
 from sluice.sources.landing import Landing
 from sluice.streaming.aggregates import (
     append_closed_windows,
@@ -18,10 +18,9 @@ from tests.faults import dies_after
 from tests.support import assert_same_rows, land
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+@pytest.fixture
+def stream_settings(stream_settings):
+    return replace(stream_settings, state_partitions=2)
 
 
 @pytest.fixture
@@ -69,7 +68,8 @@ def test_a_window_is_appended_once_closed_and_then_takes_no_late_row(spark, inbo
         run = append_closed_windows(hours, table, stream_settings).finish()
         hour = (F.unix_seconds("window_start") / 3600).cast("int")
         assert_same_rows(table.read().select(hour, "n"), closed)
-    assert run.query.lastProgress.stateOperators[0].numRowsTotal == 3
+    (state,) = run.query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions) == (3, 2)
 
 
 @pytest.mark.parametrize("max_files", [1, None])

@@ -124,6 +124,17 @@ def test_names_that_differ_only_in_case_or_are_reserved_get_columns_of_their_own
     assert_same_rows(feed.stored().where("name = 'b'").select("NAME_2", "file_name_2"), [("A", "c")])
 
 
+@pytest.mark.parametrize("new_columns", [NewColumns.ADD, NewColumns.RESCUE])
+def test_a_json_ingest_can_begin_with_nothing_to_infer(spark, tmp_path, inbox, stream_settings, new_columns):
+    land(inbox, "1", ["not JSON", "{}"])
+    land(inbox, "2", ['{"n": 1, "hollow": {}}'], second=1)
+    table, rejects = (Table(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    rules = SchemaRules(str(tmp_path / "schemas"), new_columns=new_columns)
+    Ingest(Landing(str(inbox), max_files=1), rules, table, rejects).start_json(stream_settings).finish()
+    assert_same_rows(table.read().select("n", "hollow"), [(None, None), ("1", "{}")])
+    assert rejects.read().count() == 1
+
+
 def test_setting_aside_needs_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="rejects table"):
         Ingest(Landing("in"), SchemaRules("schemas"), Table(spark, str(tmp_path)))
