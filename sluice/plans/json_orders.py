@@ -17,7 +17,7 @@ from sluice.sources.json_lines import parse_json_lines
 from sluice.sources.landing import ARRIVAL
 from sluice.sources.records import CORRUPT, RESCUED
 from sluice.sources.rows import as_schema, from_rows
-from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules
+from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules, refusal_of
 from sluice.streaming.ingest import Ingest
 
 
@@ -54,11 +54,16 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, field_paths(schema), "field_path string, data_type string")
 
 
-def _ingest_orders(work: Workspace, new_columns: NewColumns, bad_records: BadRecords) -> DataFrame:
-    landing, table = backlog(work.replay_files("order_json_lines")), work.table("orders")
+def _order_ingest(work: Workspace, new_columns: NewColumns, bad_records: BadRecords) -> Ingest:
+    landing = backlog(work.replay_files("order_json_lines"))
     rules = SchemaRules(work.path("schemas"), ORDER_SCHEMA, new_columns, bad_records)
-    Ingest(landing, rules, table, work.table("rejects")).start_json(work.settings()).finish()
-    return table.read()
+    return Ingest(landing, rules, work.table("orders"), work.table("rejects"))
+
+
+def _ingest_orders(work: Workspace, new_columns: NewColumns, bad_records: BadRecords) -> DataFrame:
+    ingest = _order_ingest(work, new_columns, bad_records)
+    ingest.start_json(work.settings()).finish()
+    return ingest.table.read()
 
 
 def json_drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +89,13 @@ def json_drift_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = orders.agg(*(F.count(named(name)).alias(name) for name in orders.columns))
     is_new = ~F.col("column_name").isin(as_schema(ORDER_SCHEMA).names)
     return unpivot(counts, [], "column_name", "n_values", "bigint").withColumn("is_new", is_new)
+
+
+def json_drift_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the ingest at the first order file with an undeclared member, and report on every file.
+
+    Orders that are malformed or hold an ill-typed value are set aside and do not count as stored.
+    """
+    work = Workspace(spark, data_dir)
+    ingest = _order_ingest(work, NewColumns.FAIL, BadRecords.SET_ASIDE)
+    return ingest.file_report(refusal_of(ingest.start_json(work.settings())))

@@ -12,10 +12,10 @@ from sluice.plans.feed_sql import fitted, member_uploads
 from sluice.plans.workspace import CLOCK, RESTART_DAY, Workspace, backlog
 from sluice.sources.datasets import MEMBER_SCHEMA
 from sluice.sources.inference import pin_csv_schema, text_schema
-from sluice.sources.landing import FILE, Landing, file_name
+from sluice.sources.landing import Landing
 from sluice.sources.records import CORRUPT, RESCUED
 from sluice.sources.rows import from_rows
-from sluice.streaming.drift import BadRecords, FileRefused, NewColumns, SchemaRules
+from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules, refusal_of
 from sluice.streaming.ingest import Ingest
 
 _UPLOADS = "member_csv_lines"
@@ -236,32 +236,14 @@ FROM members
 """
 
 
-def _run_until_refused(
-    spark: SparkSession, work: Workspace, rules: SchemaRules, status: str
-) -> tuple[DataFrame, FileRefused | None]:
-    """Run a strict ingest, then say of each file whether it was loaded, stopped it, or waits."""
-    ingest, refusal = Ingest(_finished_uploads(work), rules, work.table("members")), None
-    try:
-        ingest.start_csv(work.settings()).finish()
-    except FileRefused as error:
-        refusal = error
-    place = F.struct(f"{FILE}.landed_at", f"{FILE}.name").alias("place")
-    files = ingest.landing.read(spark, "binaryFile").select(file_name(), place)
-    is_refused = F.col("file_name") == F.lit(refusal and refusal.file_name)
-    is_later = F.col("place") > files.where(is_refused).agg(F.min("place")).scalar()
-    outcome = F.when(is_refused, status).when(is_later, "waiting").otherwise("loaded")
-    stored = ingest.table.read().groupBy("file_name").agg(F.count("*").alias("rows_stored"))
-    report = files.select("file_name", outcome.alias("status")).join(stored, "file_name", "left")
-    return report.fillna(0), refusal
-
-
 def csv_drift_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest at the first upload with a new column, and report on every upload."""
     work = Workspace(spark, data_dir)
     rules = SchemaRules(work.path("schemas"), text_schema(_COLUMNS), NewColumns.FAIL, BadRecords.DROP)
-    report, refusal = _run_until_refused(spark, work, rules, "refused")
-    new_columns = ",".join(refusal.columns if refusal else [])
-    return report.withColumn("new_columns", F.when(F.col("status") == "refused", new_columns))
+    ingest = Ingest(_finished_uploads(work), rules, work.table("members"))
+    refusal = refusal_of(ingest.start_csv(work.settings()))
+    new_columns = F.when(F.col("status") == "refused", ",".join(refusal.columns if refusal else []))
+    return ingest.file_report(refusal).withColumn("new_columns", new_columns)
 
 
 CSV_DRIFT_STOP_SQL = f"""
@@ -286,8 +268,8 @@ def csv_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest at the first upload with a bad record, and report on every upload."""
     work = Workspace(spark, data_dir)
     rules = SchemaRules(work.path("schemas"), MEMBER_SCHEMA, bad_records=BadRecords.FAIL)
-    report, _ = _run_until_refused(spark, work, rules, "failed")
-    return report
+    ingest = Ingest(_finished_uploads(work), rules, work.table("members"))
+    return ingest.file_report(refusal_of(ingest.start_csv(work.settings())))
 
 
 CSV_FAIL_FAST_SQL = f"""

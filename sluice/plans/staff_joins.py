@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sluice.operators.joins import (
 from sluice.operators.reshape import stack
 from sluice.operators.sets import intersection, surplus
 from sluice.sources.datasets import load
+from sluice.sources.rows import from_rows
 
 
 def _people(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -57,13 +60,20 @@ ROSTER_SURPLUS_SQL = "SELECT id, name FROM team_roster EXCEPT ALL SELECT id, nam
 
 
 def employees_with_location(
-    spark: SparkSession, data_dir: str, departments: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    departments: Iterable[Sequence] | None = None,
+    schema: str | Sequence[str] = ("department", "location"),
 ) -> DataFrame:
     """The staff of listed departments with their location.
 
-    To use a list of your own, pass ``departments``, for example as ``from_rows`` builds it.
+    To use a list of your own, pass its rows as ``departments``. Its ``schema`` is DDL, or column
+    names whose types are to be inferred.
     """
-    listed = load(spark, data_dir, "departments") if departments is None else departments
+    if departments is None:
+        listed = load(spark, data_dir, "departments")
+    else:
+        listed = from_rows(spark, departments, schema)
     listed = listed.select(F.col("department").alias("listed_department"), "location")
     staff = load(spark, data_dir, "employees").select("id", "name", "salary", "department")
     return staff.join(broadcast_if_small(listed), F.col("department") == F.col("listed_department"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -18,6 +19,8 @@ _HISTORY = (
     "file_name string"
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SavedSchema:
@@ -49,6 +52,7 @@ class SchemaStore:
         version = len(self._files())
         text = json.dumps({"version": version, "schema": schema.jsonValue(), "notes": notes})
         (self._folder / f"{version:06d}.json").write_text(text)
+        log.info("Saved schema version %d in %s: %s", version, self._folder.path, schema.names)
         return SavedSchema(version, schema, notes)
 
     def history(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from sluice.sources.inference import with_hints
 from sluice.sources.rows import as_schema
 from sluice.sources.schema_store import SchemaStore
+from sluice.streaming.run import StreamRun
 
 
 class NewColumns(StrEnum):
@@ -60,6 +61,8 @@ class SchemaRules:
 class FileRefused(RuntimeError):
     """A file stopped an ingest. Nothing from it, or from any later file, was stored."""
 
+    status = "refused"
+
     def __init__(self, file_name: str, reason: str):
         super().__init__(f"{file_name} {reason}")
         self.file_name = file_name
@@ -76,6 +79,17 @@ class UnknownColumns(FileRefused):
 class BadRecord(FileRefused):
     """The file holds a corrupt ``record``."""
 
+    status = "failed"
+
     def __init__(self, file_name: str, record: str):
         self.record = record
         super().__init__(file_name, f"has a bad record: {record}")
+
+
+def refusal_of(run: StreamRun) -> FileRefused | None:
+    """Let a strict ingest finish, and return what stopped it, if anything did."""
+    try:
+        run.finish()
+    except FileRefused as refusal:
+        return refusal
+    return None

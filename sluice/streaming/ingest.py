@@ -17,7 +17,7 @@ from sluice.session import cached, side_by_side
 from sluice.sources.csv_lines import CsvFiles
 from sluice.sources.inference import infer_json_schema, profile_csv, with_hints
 from sluice.sources.json_lines import parse_json_lines, whole_object
-from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, Landing, with_arrival
+from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, file_name, with_arrival
 from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
@@ -34,11 +34,14 @@ from sluice.streaming.run import Batch, StreamRun, StreamSettings
 from sluice.tables.compaction import AutoCompaction
 from sluice.tables.table import Table
 
+# A file's landing time in microseconds and its name. It is a list because it is saved as JSON.
+_Place = list[int | str]
+
 
 class _Stop(NamedTuple):
     """The file at which a batch stops: its place in arrival order, and why."""
 
-    place: list
+    place: _Place
     error: FileRefused
 
 
@@ -86,6 +89,21 @@ class Ingest:
         absent = F.lit(None).cast("string")
         return self.table.read().select(*(stored.get(n, absent).alias(n) for n in names), "file_name")
 
+    def file_report(self, refusal: FileRefused | None = None) -> DataFrame:
+        """Each landed file's ``status`` and ``rows_stored`` after a run that ended in ``refusal``, if any.
+
+        A file is ``loaded``, is ``waiting`` behind the one that stopped the run, or is that one.
+        """
+        place = F.struct(f"{FILE}.landed_at", f"{FILE}.name").alias("place")
+        files = self.landing.read(self.table.spark, "binaryFile").select(file_name(), place)
+        status = F.lit("loaded")
+        if refusal is not None:
+            is_refused = F.col("file_name") == refusal.file_name
+            is_later = F.col("place") > files.where(is_refused).agg(F.min("place")).scalar()
+            status = F.when(is_refused, refusal.status).when(is_later, "waiting").otherwise(status)
+        stored = self.table.read().groupBy("file_name").agg(F.count("*").alias("rows_stored"))
+        return files.select("file_name", status.alias("status")).join(stored, "file_name", "left").fillna(0)
+
     @property
     def _misfits(self) -> Misfits:
         return Misfits.RESCUE if self.rules.new_columns == NewColumns.RESCUE else Misfits.CORRUPT
@@ -152,8 +170,9 @@ class Ingest:
         if stop is not None:
             raise stop.error
 
-    def _append(self, table: Table, rows: DataFrame, write_id: str, end: list | None) -> None:
+    def _append(self, table: Table, rows: DataFrame, write_id: str, end: _Place | None) -> None:
         """Append the files before ``end``, less those that an earlier try of this batch stored."""
+        # Each part notes where it ended; None means that it took the rest of the batch.
         part, start = 0, []
         while start is not None and (notes := table.written(f"{write_id}.{part}")) is not None:
             part, start = part + 1, notes["end"]
@@ -185,7 +204,7 @@ def _first_stop(rows: DataFrame, offence: Column, error: Callable[..., FileRefus
     return [_Stop([micros, name], error(name, what)) for micros, name, what in found.collect()]
 
 
-def _lands_before(place: list) -> Column:
-    micros, file_name = place
+def _lands_before(place: _Place) -> Column:
+    micros, last_name = place
     landed, name = F.unix_micros(F.col(ARRIVAL)["landed_at"]), F.col(ARRIVAL)["file_name"]
-    return (landed < micros) | ((landed == micros) & (name < file_name))
+    return (landed < micros) | ((landed == micros) & (name < last_name))

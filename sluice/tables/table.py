@@ -19,6 +19,7 @@ already running, or one that reads the folder or its catalog name directly, is n
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -41,6 +42,8 @@ FILE_URL = "_file_url"
 
 _NOTE = "complete.json"
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """The table in ``folder``. An existing one remembers its partition columns.
@@ -177,6 +180,7 @@ class Table:
     def recover(self) -> None:
         """Finish each write that was complete but not yet swapped in when its job died."""
         for write in self._unswapped():
+            log.warning("Finishing an interrupted write to %s", self.root.path)
             self._swap(write)
 
     def _unswapped(self) -> list[Location]:
@@ -203,6 +207,7 @@ class Table:
         concurrently(retire, enumerate(note["replaces"]))
         moved = _move_tree(write / "files", self.root)
         write.move_to(self._marker(note["id"]).parent)
+        log.info("Wrote %s to %s, replacing %d files", note["id"], self.root.path, len(note["replaces"]))
 
         new_folders = {name for name in moved if "=" in name.rpartition("/")[2]}
         self._is_registered &= not new_folders

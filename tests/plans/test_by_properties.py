@@ -12,7 +12,7 @@ from sluice.plans import all_queries
 from sluice.plans.feed_sql import SHOP_ORDERS
 from sluice.plans.staff_joins import employees_with_location
 from sluice.sources.datasets import ORDER_SCHEMA, load
-from sluice.sources.rows import as_schema, from_rows
+from sluice.sources.rows import as_schema
 from tests.by_hand import is_quantile, json_object, json_paths, rescued_members, typed_json
 from tests.support import assert_same_rows, duckdb_over, share_of_rows_scanned, tuples
 
@@ -24,8 +24,8 @@ def run(spark, data_dir):
 
 @pytest.fixture
 def sql(data_dir):
-    connection = duckdb_over(data_dir)
-    return lambda text: connection.sql(text).fetchall()
+    with duckdb_over(data_dir) as connection:
+        yield lambda text: connection.sql(text).fetchall()
 
 
 @pytest.fixture
@@ -65,6 +65,19 @@ def test_json_drift_add_columns(run, json_records):
     assert_same_rows(run("json_drift_add_columns"), expected)
 
 
+def test_json_drift_stop(run, sql, json_records):
+    schema, status, expected = as_schema(ORDER_SCHEMA), "loaded", []
+    for (name,) in sql("SELECT file_path FROM order_json_lines GROUP BY 1 ORDER BY max(landed_at), 1"):
+        records = [record for file, record in json_records if file == name]
+        if status != "loaded":
+            status = "waiting"
+        elif any(set(record) - set(schema.names) for record in records):
+            status = "refused"
+        n_fitting = sum(rescued_members(record, schema) is None for record in records)
+        expected.append((name, status, n_fitting if status == "loaded" else 0))
+    assert_same_rows(run("json_drift_stop"), expected)
+
+
 def test_export_inferred_types(spark, data_dir, run, sql):
     found, expected = run("export_inferred_types").where("n_values > 0"), []
     for name, data_type in load(spark, data_dir, "employees").dtypes:
@@ -220,6 +233,6 @@ def test_redistribute_employees(spark, run, sql):
 
 @pytest.mark.parametrize("schema", [["department", "location"], "department string, location string"])
 def test_the_department_list_may_be_the_callers_own(spark, data_dir, sql, schema):
-    found = employees_with_location(spark, data_dir, from_rows(spark, [("Sales", "Here")], schema))
+    found = employees_with_location(spark, data_dir, [("Sales", "Here")], schema)
     expected = sql("SELECT id, 'Here' FROM employees WHERE department = 'Sales'")
     assert_same_rows(found.select("id", "location"), expected)

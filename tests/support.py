@@ -43,7 +43,8 @@ def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> None:
     """A result has the names, types and rows that DuckDB gives for ``sql``."""
-    found, wanted = actual.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+    with duckdb_over(data_dir) as connection:
+        found, wanted = actual.toArrow(), connection.sql(sql).to_arrow_table()
     columns = [[(f.name, str(f.type)) for f in table.schema] for table in (found, wanted)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(found, wanted)
