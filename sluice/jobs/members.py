@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.times import now, utc_date
-from sluice.sources.datasets import MEMBER_SCHEMA
+from sluice.sources.datasets import LINE_END, MEMBER_SCHEMA
 from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, Landing
 from sluice.sources.records import CORRUPT, RESCUED
 from sluice.streaming.drift import NewColumns, SchemaRules
@@ -55,7 +55,7 @@ class MemberLayers:
     ) -> DataFrame:
         """Load the finished uploads that are new, stop, and report the stream's progress."""
         ingest = Ingest(
-            Landing(landing_folder, pattern="*.csv", max_files=max_files),
+            Landing(landing_folder, pattern="*.csv", max_files=max_files, line_end=LINE_END),
             SchemaRules(f"{self._folder}/schemas", MEMBER_SCHEMA, NewColumns.RESCUE),
             self.bronze,
             self.rejects,

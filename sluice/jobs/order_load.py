@@ -28,7 +28,7 @@ from sluice.jobs.orders import (
 from sluice.jobs.upkeep import UpkeepReport, run_upkeep
 from sluice.operators.reshape import stack
 from sluice.session import cached, side_by_side
-from sluice.sources.datasets import ORDER_LINE_SCHEMA, ORDER_SCHEMA
+from sluice.sources.datasets import LINE_END, ORDER_LINE_SCHEMA, ORDER_SCHEMA
 from sluice.sources.json_lines import parse_json_lines
 from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, with_arrival
 from sluice.sources.records import CORRUPT
@@ -195,7 +195,7 @@ def append_orders(
     clock: datetime | None = None,
 ) -> StreamRun:
     """Start appending each delivered item of each valid order to ``table``."""
-    landing, settings = Landing(landing_folder, max_files=max_files), StreamSettings(checkpoint, schedule)
+    landing, settings = _landing(landing_folder, max_files), StreamSettings(checkpoint, schedule)
     return OrderLoad(appended=table, clock=clock).from_files(table.spark, landing, settings)
 
 
@@ -208,7 +208,7 @@ def upsert_orders(
     clock: datetime | None = None,
 ) -> StreamRun:
     """Start merging orders into ``table``, so that a resent order replaces its lines."""
-    landing, settings = Landing(landing_folder, max_files=max_files), StreamSettings(checkpoint, schedule)
+    landing, settings = _landing(landing_folder, max_files), StreamSettings(checkpoint, schedule)
     return OrderLoad(merged=table, clock=clock).from_files(table.spark, landing, settings)
 
 
@@ -234,11 +234,15 @@ def run_order_load(
         clock=clock,
     )
     settings = StreamSettings(checkpoint, name=f"load {table_name}")
-    run = load.from_files(spark, Landing(landing_folder, max_files=max_files), settings).finish()
+    run = load.from_files(spark, _landing(landing_folder, max_files), settings).finish()
     tidied = run_upkeep(load.merged, CLUSTER_COLUMNS) if upkeep else None
     return LoadReport(load, stream_status(spark, [run.query]), tidied)
 
 
+def _landing(folder: str, max_files: int) -> Landing:
+    return Landing(folder, max_files=max_files, line_end=LINE_END)
+
+
 def _counts() -> list[Column]:
     """Aggregates in the order of ``COUNTS``. A record is malformed, invalid or valid."""
     malformed, valid, n_items = F.isnotnull(CORRUPT), is_valid(), count_elements(F.col("items"))

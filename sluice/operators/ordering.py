@@ -81,11 +81,13 @@ class Cuts:
         straight-line code. As a loop in a higher-order function it would be interpreted.
         """
         rows = rows.withColumns({key_name: key.cast(self.key_type), slice_name: F.lit(0)})
-        node = F.col(slice_name)
+        node, key = F.col(slice_name), F.col(key_name)
+        lower_half = F.shiftleft(node, 1)
+        upper_half = lower_half.bitwiseOR(1)
         for bit in reversed(range(len(self.values).bit_length())):
             middles = self._constant(self.values[(1 << bit) - 1 :: 2 << bit])
-            is_beyond = F.get(middles, node) <= F.col(key_name)
-            rows = rows.withColumn(slice_name, node * 2 + F.when(is_beyond, 1).otherwise(0))
+            half = F.call_function("if", F.get(middles, node) <= key, upper_half, lower_half)
+            rows = rows.withColumn(slice_name, half)
         return rows
 
     def _constant(self, values: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.names import named
+from sluice.functions.names import named, quoted
 from sluice.functions.rules import all_hold
 from sluice.operators.joins import broadcast_if_small
 from sluice.operators.ordering import SortKey, ascending_key, sort_columns
@@ -20,12 +20,11 @@ def latest_per_key(
 
     It is an aggregate, so a hot key shrinks to one row per task before anything is shuffled.
     """
-    others = [named(name) for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*map(named, order_by))).alias("_latest")
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    grouped = rows.groupBy(*map(named, keys)).agg(latest, *counts)
-    columns = [named(n) if n in keys else F.col("_latest")[n].alias(n) for n in rows.columns]
-    return grouped.select(*columns, *([named(count_as)] if count_as else []))
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    latest = F.max_by(F.struct(*others), F.struct(*map(quoted, order_by))).alias("_latest")
+    counted = [count_as] if count_as else []
+    grouped = rows.groupBy(*map(quoted, keys)).agg(latest, *(F.count("*").alias(name) for name in counted))
+    return grouped.select("*", "_latest.*").select(*map(quoted, rows.columns + counted))
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[SortKey], n: int, position: str) -> DataFrame:

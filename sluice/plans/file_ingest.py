@@ -16,7 +16,7 @@ from sluice.plans.feed_sql import SHOP_ORDERS, WEB_ORDERS
 from sluice.plans.workspace import RESTART_DAY, Workspace, backlog
 from sluice.session import side_by_side
 from sluice.sources.datasets import SCHEMAS
-from sluice.sources.landing import FILE, Landing, file_name
+from sluice.sources.landing import FILE, file_name
 from sluice.streaming.files import follow, ingest_files
 from sluice.streaming.run import Batch, StreamRun, finish_all
 
@@ -126,7 +126,7 @@ FROM placed WHERE landed_at::DATE >= DATE '{RESTART_DAY}'
 def ingest_capped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off a backlog by ten files, and by a quarter of its bytes; log which batch read what."""
     work = Workspace(spark, data_dir)
-    uncapped = Landing(work.replay_files("order_json_lines").folder)
+    uncapped = replace(backlog(work.replay_files("order_json_lines")), max_files=None)
     (n_bytes,) = uncapped.read(spark, "binaryFile").agg(F.sum("length")).first()
     landings = {
         "files": replace(uncapped, max_files=10),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.jobs.order_load import BACKLOG_FILES_PER_BATCH
 from sluice.session import shuffle_tasks, work_folder
-from sluice.sources.datasets import SCHEMAS, load
+from sluice.sources.datasets import LINE_END, SCHEMAS, load
 from sluice.sources.landing import FILE, Landing
 from sluice.sources.replay import Replay, replay_lines, replay_rows
 from sluice.streaming.run import AVAILABLE_NOW, Schedule, StreamSettings
@@ -80,4 +80,4 @@ class Workspace:
 
 def backlog(feed: Replay, pattern: str | None = None) -> Landing:
     """A replay's landing folder, read in the large batches that suit catching up."""
-    return Landing(feed.folder, pattern, max_files=BACKLOG_FILES_PER_BATCH)
+    return Landing(feed.folder, pattern, max_files=BACKLOG_FILES_PER_BATCH, line_end=LINE_END)

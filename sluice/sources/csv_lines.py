@@ -71,9 +71,7 @@ class CsvFiles:
         # No hint: Spark broadcasts this table while its known size allows, and shuffles beyond.
         bound = self._lines.join(from_rows(self._lines.sparkSession, bindings, _BINDING), "file_name")
         arrival, fields = F.col(ARRIVAL), F.col("fields")
-        is_header = (arrival["block"] == F.col("header_block")) & (
-            arrival["row"] == F.col("header_row")
-        )
+        is_header = (arrival["block"] == F.col("header_block")) & (arrival["row"] == F.col("header_row"))
         well_formed = F.when(F.array_size(fields) == F.col("width"), fields)
         # The generator keeps later filters above the split, which each would otherwise repeat.
         split = (

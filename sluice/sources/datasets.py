@@ -26,6 +26,9 @@ ORDER_LINE_SCHEMA = """
 
 MEMBER_SCHEMA = "id bigint, name string, age int, created_date date, balance double"
 
+# In the shop's feeds only this ends a line. A carriage return is part of the text.
+LINE_END = "\n"
+
 _ARCHIVED_LINES = "file_path string, line_no bigint, landed_at timestamp, line string"
 
 SCHEMAS = {

@@ -43,7 +43,7 @@ class Landing:
         max_files: The most files per batch, oldest first.
         max_bytes: The most bytes per batch, such as ``"10g"``; a larger file goes alone.
         include_existing: Whether a new stream takes the files that are there at its first start.
-        line_end: What ends a line in a text file.
+        line_end: What ends a line of text; by default a line feed, a carriage return or both.
     """
 
     folder: str
@@ -51,7 +51,7 @@ class Landing:
     max_files: int | None = None
     max_bytes: int | str | None = None
     include_existing: bool = True
-    line_end: str = "\n"
+    line_end: str | None = None
 
     def __post_init__(self) -> None:
         if self.max_files is not None and self.max_bytes is not None:
@@ -92,8 +92,8 @@ class Landing:
         if schema is None:
             raise ValueError(f"Declare a schema for the {file_format} files in {self.folder}")
         reader = reader.format(provider(file_format)).schema(schema)
-        reader = reader.options(recursiveFileLookup=True, lineSep=self.line_end)
-        return reader if self.pattern is None else reader.option("pathGlobFilter", self.pattern)
+        options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern, "lineSep": self.line_end}
+        return reader.options(**{key: value for key, value in options.items() if value is not None})
 
 
 def file_name() -> Column:

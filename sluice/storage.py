@@ -37,7 +37,9 @@ class Location:
     """A file or folder, reached with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -75,8 +77,9 @@ class Location:
         handle = self._handle()
         if not self._fs.exists(handle):
             return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(handle))
-        return [self / name for name in names]
+        # Joined in the JVM, a listing of any length reaches Python in one call.
+        paths = self._as_sequence(self._paths_of(self._fs.listStatus(handle))).mkString("\0").split("\0")
+        return [self / path.rpartition("/")[2] for path in sorted(paths) if path]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle())

@@ -141,7 +141,7 @@ def _member_files(pick: random.Random) -> dict[str, list[str]]:
         "balance": ["", "1", "-2.50", "1e3"],
         "opted_in": ["", "true", "false"],
     }
-    texts = ["", '""', " Ann ", '"Bo, ""B"""', 'in"side', "back\\slash", "Ünï 𠮷"]
+    texts = ["", '""', " Ann ", '"Bo, ""B"""', 'in"side', "back\\slash", "carriage\rreturn", "Ünï 𠮷"]
 
     def upload(header: str, separator: str = ",") -> list[str]:
         names = header.split(",")

@@ -66,6 +66,13 @@ def test_which_records_are_corrupt_does_not_depend_on_the_columns_read(files):
     assert files.records(as_schema(SCHEMA)).where("_corrupt_record IS NULL").count() == 3
 
 
+@pytest.mark.parametrize(("line_end", "names"), [(None, ["id", "name"]), ("\n", ["id", "name\r"])])
+def test_a_carriage_return_ends_a_line_unless_the_line_end_is_given(spark, tmp_path, line_end, names):
+    land(tmp_path, "spreadsheet.csv", ["\ufeffid,name\r", "1,Ann\r"])
+    (header,) = CsvFiles(Landing(str(tmp_path), line_end=line_end).read(spark, "text")).headers
+    assert header.names == names
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_path):
     land(tmp_path, "big.csv", [*[" " * 50] * 100, "name,id", *(f"n,{n}" for n in range(3000))])
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), stable_splits(spark):
