@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.names import named
+from sluice.functions.names import named, quoted
 from sluice.functions.rules import all_hold
 from sluice.operators.joins import MAX_BROADCAST_BYTES, skew_safe, without_match
 from sluice.operators.ranking import latest_per_key
@@ -30,8 +30,9 @@ def merge(
 ) -> list[str] | None:
     """Overwrite every stored row whose key is in ``source``, and insert the other source rows.
 
-    A row moves if its partition columns change. Returns the folders written to, or None if
-    ``write_id`` is done already.
+    A null overwrites like any value, but a column that the source lacks is left as it is. A row
+    moves if its partition columns change. Returns the folders written to, or None if ``write_id``
+    is done already.
 
     Args:
         keys: The columns that identify a row. A source row must have all of them.
@@ -48,11 +49,19 @@ def merge(
     with cached(rows.select(*map(named, keys), F.struct("*").alias(NEW))) as updates:
         match = match_stored(table, updates, keys)
         old, new = F.col(OLD), F.col(NEW)
+        for name in missing_columns(rows, source):
+            new = new.withField(quoted(name), old[name])
         winner = F.when(old[order_by] > new[order_by], old).otherwise(new) if is_order_stored else new
         staged = table.stage(match.rewritten(winner))
     return table.commit(staged, write_id, replaces=match.files)
 
 
+def missing_columns(stored: DataFrame, source: DataFrame) -> list[str]:
+    """The stored columns that the source does not have."""
+    given = {name.lower() for name in source.columns}
+    return [name for name in stored.columns if name.lower() not in given]
+
+
 @dataclass(frozen=True)
 class Match:
     """Where a table holds the keys of some updates.

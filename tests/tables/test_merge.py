@@ -56,6 +56,12 @@ def test_a_moved_row_leaves_no_copy_and_other_files_are_untouched(spark, tmp_pat
     assert untouched in table.file_names()
 
 
+def test_columns_that_the_source_lacks_keep_their_values(spark, tmp_path):
+    table = _table(spark, tmp_path, [("a", 1, "x", 1), ("a", 2, "x", 2)])
+    merge(table, from_rows(spark, [("a", 1, None), ("b", 1, 9)], "shop string, item int, amount int"), KEYS)
+    assert_same_rows(table.read(), [("a", 1, "x", None), ("a", 2, "x", 2), ("b", 1, None, 9)])
+
+
 def test_either_side_may_be_empty(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["part"]).create(STORED)
     for source in ([], [("a", 1, "x", 1)], []):

@@ -33,6 +33,17 @@ def test_a_refused_file_ends_an_ingest_with_its_name(spark, tmp_path, inbox):
     assert_same_rows(Table(spark, str(tmp_path / "t")).read().select("n", "extra"), [(1, None), (2, "x")])
 
 
+def test_member_uploads_reach_the_gold_table(spark, tmp_path, inbox, capsys):
+    land(inbox, "a.csv", ["id,created_date,balance", "1,2021-06-30,2.5"])
+    _run("load-members", "--landing", inbox, "--tables", tmp_path / "t")
+    assert "2021-06" in capsys.readouterr().out
+
+
+def test_upkeep_of_a_folder_without_a_table_says_so(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No table has been created"):
+        _run("upkeep", "--table", tmp_path)
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, data_root, capsys):
     _run("queries")
     assert "top_paid_employees: The best-paid" in capsys.readouterr().out
