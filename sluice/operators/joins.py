@@ -23,12 +23,12 @@ def broadcast_if_small(
 ) -> DataFrame:
     """``rows`` marked for broadcast if they measure within both bounds, else left to be shuffled.
 
-    Meant for narrow lookup tables. It fetches one row more than the bound at most.
+    Meant for narrow lookup tables. One row more than the bound is measured at most, by a task.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > max_bytes:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    sizes = rows.select(row_bytes.alias("bytes")).limit(max_rows + 1)
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    return F.broadcast(rows) if n_rows <= max_rows and (n_bytes or 0) <= max_bytes else rows
 
 
 def skew_safe(rows: DataFrame) -> DataFrame:

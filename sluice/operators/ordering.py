@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named
 
-MAX_SLICES = 20_000
-MAX_SAMPLES = 500_000
 SAMPLES_PER_SLICE = 128
 
+# Beyond this many samples in all, each slice gets fewer of them, and slices become less even.
+_AMPLE_SAMPLES = 500_000
+_MIN_SAMPLES_PER_SLICE = 4
+
 
 @dataclass(frozen=True)
 class Descending:
@@ -43,7 +45,7 @@ def ascending_key(schema: T.StructType, keys: Sequence[SortKey]) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Fewer than ``MAX_SLICES`` values of a struct key, as JSON, in ascending order.
+    """Values of a struct key, one per slice boundary, as JSON, in ascending order.
 
     They enter plans as constants, so a row falls in the same slice however often it is computed.
     """
@@ -55,20 +57,24 @@ class Cuts:
     def from_sample(
         cls,
         rows: DataFrame,
-        key: Column,
+        keys: Sequence[Column],
         slices: int,
         n_rows: int,
         samples_per_slice: int = SAMPLES_PER_SLICE,
-    ) -> Cuts:
-        """Cuts for at most ``slices`` slices. Luck decides how even those are, and nothing else."""
-        slices = min(slices, MAX_SLICES)
-        wanted = min(samples_per_slice * slices, MAX_SAMPLES)
-        keys = rows.select(key.alias("key"))
-        sample = keys.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
-        found = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
-        slices = min(slices, len(found))
-        values = [found[n * len(found) // slices][0] for n in range(1, slices)]
-        return cls(values, keys.schema.toNullable()["key"].dataType)
+    ) -> list[Cuts]:
+        """Cuts of each key into ``slices`` slices, from one pass. Luck decides only how even they are."""
+        wanted = max(min(samples_per_slice * slices, _AMPLE_SAMPLES), _MIN_SAMPLES_PER_SLICE * slices)
+        sample = rows.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
+        sample = sample.select(*(key.alias(f"key_{n}") for n, key in enumerate(keys)))
+
+        def evenly_spaced(name: str) -> Column:
+            found = f"bigint(size({name}))"
+            places = f"filter(sequence(0, least({slices}, {found}) - 1), n -> n > 0)"
+            return F.expr(f"transform({places}, n -> to_json({name}[n * {found} div least({slices}, {found})]))")
+
+        in_order = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in sample.columns))
+        cuts = in_order.select(*map(evenly_spaced, sample.columns)).first()
+        return [cls(values, field.dataType) for values, field in zip(cuts, sample.schema.toNullable())]
 
     def at(self, index: Column) -> Column:
         """The cut with this index, counting from 0; null beyond either end."""
@@ -94,16 +100,6 @@ class Cuts:
         return F.from_json(F.lit(f"[{','.join(values)}]"), T.ArrayType(self.key_type))
 
 
-def into_ranges(rows: DataFrame, key: Column, tasks: int, n_rows: int) -> DataFrame:
-    """Shuffle rows to at most ``tasks`` tasks that hold consecutive ranges of a struct key.
-
-    ``repartitionByRange`` reads every column once more to choose its ranges; this reads the key.
-    """
-    cuts = Cuts.from_sample(rows, key, tasks, n_rows)
-    located = cuts.locate(rows, key, "_range_key", "_range").drop("_range_key")
-    return located.repartitionById(len(cuts.values) + 1, "_range").drop("_range")
-
-
 def _plain(value: Column, data_type: T.DataType) -> tuple[Column, T.DataType]:
     """A number or byte string that sorts like ``value``."""
     if isinstance(data_type, T.StringType | T.BinaryType):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.names import named, storable_names
 
-MAX_PIVOT_COLUMNS = 10_000
 _LABEL = "pivot_label"
 
 
@@ -20,18 +19,20 @@ def pivot(
     column: str,
     cell: Column,
     labels: Sequence[str] | None = None,
+    max_columns: int | None = 10_000,
 ) -> DataFrame:
     """One row per group and one column per label in ``column``, holding the aggregate ``cell``.
 
-    Without ``labels``, all non-null ones are found in the data. Labels that Spark would take for
-    the same name get a numbered suffix, and each column keeps its label in its metadata.
+    Without ``labels``, all non-null ones are found in the data, and more than ``max_columns`` of
+    them are refused. Labels that Spark would take for the same name get a numbered suffix, and
+    each column keeps its label in its metadata.
     """
     rows = rows.withColumn("_label", named(column).cast("string"))
     if labels is None:
-        found = rows.select("_label").dropna().distinct().limit(MAX_PIVOT_COLUMNS + 1)
-        labels = sorted(label for (label,) in found.collect())
-    if len(labels) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{column} has too many values for columns; group by it instead")
+        found = rows.select("_label").dropna().distinct()
+        labels = sorted(label for (label,) in (found.take(max_columns + 1) if max_columns else found.collect()))
+        if max_columns and len(labels) > max_columns:
+            raise ValueError(f"{column} has too many values for columns; group by it instead")
     wide = rows.groupBy(*map(named, keys)).pivot("_label", list(labels)).agg(cell)
     names = storable_names(labels, reserved=keys)
     cells = [named(name).alias(name, metadata={_LABEL: label}) for name, label in zip(names, labels)]

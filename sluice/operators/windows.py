@@ -90,7 +90,7 @@ class SplitWindow:
             ascending_key(rows.schema, tie_break).alias("rest"),
         )
         n_rows = rows.count()
-        self._cuts = Cuts.from_sample(rows, key, slices or _slice_count(rows, n_rows), n_rows)
+        (self._cuts,) = Cuts.from_sample(rows, [key], slices or _slice_count(rows, n_rows), n_rows)
         self._rows = self._with_piece(self._cuts.locate(rows, key, _KEY, _SLICE))
         piece = Window.partitionBy(_PIECE, _SLICE, *map(named, partition_by))
         self._by_tie = piece.orderBy(*sort_columns(order_by))

@@ -61,7 +61,7 @@ FROM order_facts GROUP BY 1, 2
 def channel_quantities_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per product, with one column for each sales channel found in the data."""
     lines = load(spark, data_dir, "order_facts").where(F.isnotnull("channel"))
-    return pivot(lines, ["item_id"], "channel", F.sum("quantity"))
+    return pivot(lines, ["item_id"], "channel", F.sum("quantity"), max_columns=None)
 
 
 def channel_pivot_and_back(spark: SparkSession, data_dir: str) -> DataFrame:

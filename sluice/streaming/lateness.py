@@ -35,20 +35,21 @@ def log_late_rows(
     progress = Table(table.spark, f"{settings.checkpoint}/watermark")
     progress.create(T.StructType([stream.schema[arrival]]).add("latest", "timestamp"))
 
+    def log_and_advance(batch: Batch, marks: DataFrame) -> None:
+        watermark = F.col("watermark")
+        watermarks = marks.select(arrival, earlier_by(F.col("before"), delay).alias("watermark"))
+        late = batch.rows.join(broadcast_if_small(watermarks), arrival).where(named(time) < watermark)
+        table.append(late.withColumn("seconds_late", seconds_between(named(time), watermark)), batch.write_id)
+
+        # Two arrivals are kept, since more rows of the last one may come in the next batch.
+        so_far = marks.select(named(arrival), F.greatest("latest", "before").alias("latest"))
+        progress.overwrite(so_far.orderBy(named(arrival).desc()).limit(2), batch.write_id)
+
     def write(batch: Batch) -> None:
         times = batch.rows.select(named(arrival), named(time).alias("latest")).union(progress.read())
         with cached(times.groupBy(named(arrival)).agg(F.max("latest").alias("latest"))) as arrivals:
             window = SplitWindow(arrivals, [], [arrival])
-            before = window.select("*", window.max("latest", Frame.BEFORE_ROW).alias("before"))
-            marks = broadcast_if_small(before)
-            watermark = F.col("watermark")
-            watermarks = marks.select(arrival, earlier_by(F.col("before"), delay).alias("watermark"))
-            late = batch.rows.join(watermarks, arrival).where(named(time) < watermark)
-            seconds_late = seconds_between(named(time), watermark)
-            table.append(late.withColumn("seconds_late", seconds_late), batch.write_id)
-
-            # Two arrivals are kept, since more rows of the last one may come in the next batch.
-            so_far = marks.select(named(arrival), F.greatest("latest", "before").alias("latest"))
-            progress.overwrite(so_far.orderBy(named(arrival).desc()).limit(2), batch.write_id)
+            with cached(window.select("*", window.max("latest", Frame.BEFORE_ROW).alias("before"))) as marks:
+                log_and_advance(batch, marks)
 
     return for_each_batch(stream, write, settings)

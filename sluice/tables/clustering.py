@@ -10,22 +10,20 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.names import quoted
-from sluice.operators.ordering import Cuts, ascending_key, into_ranges
-from sluice.session import scoped_settings, side_by_side
+from sluice.operators.ordering import Cuts, ascending_key
+from sluice.session import scoped_settings
 from sluice.sources.rows import from_rows
 from sluice.storage import Location
-from sluice.tables.compaction import TARGET_FILE_BYTES, FileGroup, folder_of, group_by_folder, waves
+from sluice.tables.compaction import TARGET_FILE_BYTES, FileGroup, folder_of, waves
 from sluice.tables.table import FILE_URL, Table, list_files
 
 _Z = "_z_value"
-_MAX_RANK_BITS = 12
 _MIN_RANKS = 256
 _RANKS_PER_FILE = 8
 _SAMPLES_PER_RANK = 8
@@ -35,9 +33,8 @@ def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], max_f
     """Replace the table's rows, clustered on ``columns``, in at most ``max_files`` per partition."""
     table.recover()
     rows = table.conform(rows)
-    n_rows = rows.count()
-    rows = _with_z_value(rows, n_rows, columns, table.partition_by, max_files)
-    dealt = _deal_by_range(table, rows, n_rows, max_files, may_split="true")
+    rows = _with_z_value(rows, columns, table.partition_by, max_files)
+    dealt = _deal_by_range(table, rows, max_files, may_split="true")
     table.commit(_stage_sorted(table, dealt), replaces=table.file_names())
 
 
@@ -52,20 +49,20 @@ def cluster(
     runs, newest = 0, -1
     while (notes := table.written(_run_id(columns, runs))) is not None:
         runs, newest = runs + 1, notes["newest_file_millis"]
-    groups = group_by_folder(table.files().where(F.unix_millis("modified_at") > newest))
-    if groups and runs:
-        groups = group_by_folder(table.files([group.folder for group in groups]))
+    files = table.files().withColumn("folder", folder_of(F.col("file_path")))
+    changed = files.where(F.unix_millis("modified_at") > newest).select("folder").distinct()
 
-    for wave in waves(groups):
-        names = [name for group in wave for name in group.names]
-        rows = _deal_wave(table, table.read(names, with_url=True), wave, columns, target_bytes)
+    rewritten = []
+    for wave, following in pairwise(chain(waves(files.join(changed, "folder", "left_semi")), [None])):
+        rows = _deal_wave(table, table.read(wave.names, with_url=True), wave.groups, columns, target_bytes)
         staged = _stage_sorted(table, rows)
         written = list_files(table.spark, staged, [""]).agg(F.unix_millis(F.max("modified_at")))
         newest = written.first()[0] or newest
         # Only the last wave may vouch for the whole table.
-        run_id = _run_id(columns, runs) if wave[-1] is groups[-1] else None
-        table.commit(staged, run_id, replaces=names, newest_file_millis=newest)
-    return groups
+        run_id = _run_id(columns, runs) if following is None else None
+        table.commit(staged, run_id, replaces=wave.names, newest_file_millis=newest)
+        rewritten += wave.groups
+    return rewritten
 
 
 def _run_id(columns: Sequence[str], run: int) -> str:
@@ -77,22 +74,21 @@ def _deal_wave(
 ) -> DataFrame:
     """Give each large partition a task per file, and keep each of the others in one task."""
     files = {group.folder: group.files_needed(target_bytes) for group in wave}
-    n_rows, tasks = rows.count(), math.ceil(sum(group.size_bytes for group in wave) / target_bytes)
-    rows = _with_z_value(rows, n_rows, columns, table.partition_by, sum(files.values()))
+    tasks = math.ceil(sum(group.size_bytes for group in wave) / target_bytes)
+    rows = _with_z_value(rows, columns, table.partition_by, sum(files.values()))
     if large := [(folder, True) for folder, n in files.items() if n > 1]:
         rows = rows.withColumn("_folder", folder_of(table.root.relative_name(FILE_URL)))
         marks = from_rows(table.spark, large, "_folder string, _is_large boolean")
-        return _deal_by_range(table, rows.join(marks, "_folder", "left"), n_rows, tasks, "_is_large")
+        return _deal_by_range(table, rows.join(marks, "_folder", "left"), tasks, "_is_large")
     tasks = max(tasks, min(len(wave), table.spark.sparkContext.defaultParallelism))
     return rows.repartition(tasks, *map(quoted, table.partition_by))
 
 
-def _deal_by_range(table: Table, rows: DataFrame, n_rows: int, tasks: int, may_split: str) -> DataFrame:
+def _deal_by_range(table: Table, rows: DataFrame, tasks: int, may_split: str) -> DataFrame:
     """Shuffle into ranges of partition and z-value, dividing a partition only where ``may_split``."""
     # The number of the reading task divides a z-value that very many rows share.
-    place = F.expr(f"if({may_split}, struct({_Z}, spark_partition_id() AS task), NULL) AS place")
-    key = F.struct(ascending_key(rows.schema, table.partition_by).alias("partition"), place)
-    return into_ranges(rows, key, tasks, n_rows)
+    place = F.expr(f"if({may_split}, struct({_Z}, spark_partition_id() AS task), NULL)")
+    return rows.repartitionByRange(tasks, *map(quoted, table.partition_by), place)
 
 
 def _stage_sorted(table: Table, rows: DataFrame) -> Location:
@@ -103,16 +99,16 @@ def _stage_sorted(table: Table, rows: DataFrame) -> Location:
 
 
 def _with_z_value(
-    rows: DataFrame, n_rows: int, columns: Sequence[str], partition_by: Sequence[str], n_files: int
+    rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str], n_files: int
 ) -> DataFrame:
-    bits = min(_MAX_RANK_BITS, 62 // len(columns))
+    bits = 62 // len(columns)
     partition = ascending_key(rows.schema, partition_by).alias("partition")
     keys = [F.struct(partition, ascending_key(rows.schema, [c]).alias("value")) for c in columns]
     slices = max(_MIN_RANKS, _RANKS_PER_FILE * n_files)
-    sampling = [partial(Cuts.from_sample, rows, key, slices, n_rows, _SAMPLES_PER_RANK) for key in keys]
+    sampled = Cuts.from_sample(rows, keys, slices, rows.count(), _SAMPLES_PER_RANK)
 
     ranked, below = rows.withColumn(_Z, F.lit(0)), F.col("_slice") - 1
-    for index, (key, cuts) in enumerate(zip(keys, side_by_side(rows.sparkSession, sampling))):
+    for index, (key, cuts) in enumerate(zip(keys, sampled)):
         spaced = [_spaced_bits(rank, len(columns)) << index for rank in _ranks_in_partition(cuts, bits)]
         lookup = F.from_json(F.lit(json.dumps(spaced)), "array<bigint>")
         in_partition = cuts.at(below)["partition"] == F.col("_key.partition")

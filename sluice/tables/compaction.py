@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +17,31 @@ from sluice.tables.table import FILE_URL, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# A rewrite is committed in waves of about this many files, so a failure loses one wave at most.
+# A rewrite goes in waves of at most this many files. Only one wave's names are held at a time, and
+# a failure loses one wave at most.
 FILES_PER_WAVE = 20_000
 
 
 @dataclass
 class FileGroup:
-    """Files of one partition folder that are to be rewritten together."""
+    """Files of one partition folder that are rewritten together."""
 
     folder: str
-    names: list[str] = field(default_factory=list)
+    n_files: int = 0
     size_bytes: int = 0
 
     def files_needed(self, target_bytes: int) -> int:
         return math.ceil(self.size_bytes / target_bytes)
 
 
+@dataclass(frozen=True)
+class Wave:
+    """The names of some files, and their totals by folder."""
+
+    names: list[str]
+    groups: list[FileGroup]
+
+
 def compact(
     table: Table,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -46,21 +56,21 @@ def compact(
     """
     table.recover()
     small = table.files(folders).where(F.col("size_bytes") < (small_bytes or target_bytes))
-    groups = [
-        group
-        for group in group_by_folder(small)
-        if len(group.names) > max(max_small_files, group.files_needed(target_bytes))
-    ]
-    for wave in waves(groups):
-        names = [name for group in wave for name in group.names]
+    small = small.withColumn("folder", folder_of(F.col("file_path")))
+    needed = F.ceil(F.sum("size_bytes") / target_bytes)
+    is_crowded = (F.count("*") > F.greatest(needed, F.lit(max_small_files))).alias("is_crowded")
+    crowded = small.groupBy("folder").agg(is_crowded).where("is_crowded")
+    merged = []
+    for wave in waves(small.join(crowded, "folder", "left_semi")):
         dealt = deal_into_files(
-            table.read(names, with_url=True),
+            table.read(wave.names, with_url=True),
             folder_of(table.root.relative_name(FILE_URL)),
-            {group.folder: group.files_needed(target_bytes) for group in wave},
-            sum(group.size_bytes for group in wave) // target_bytes,
+            {group.folder: group.files_needed(target_bytes) for group in wave.groups},
+            sum(group.size_bytes for group in wave.groups) // target_bytes,
         )
-        table.commit(table.stage(dealt.drop(FILE_URL)), replaces=names)
-    return groups
+        table.commit(table.stage(dealt.drop(FILE_URL)), replaces=wave.names)
+        merged += wave.groups
+    return merged
 
 
 @dataclass(frozen=True)
@@ -72,6 +82,8 @@ class AutoCompaction:
 
     def after_write(self, table: Table, folders: Sequence[str] | None) -> None:
         """Check the folders that a write returned; after a skipped write, check all of them."""
+        if not table.properties.auto_compact:
+            return
         folders = self._crowded(table, [""] if folders is None else folders)
         target_bytes = 2 * self.small_bytes
         while folders:
@@ -91,27 +103,18 @@ class AutoCompaction:
         return crowded
 
 
-def group_by_folder(files: DataFrame) -> list[FileGroup]:
-    """The entries of a file listing, by partition folder."""
-    groups: dict[str, FileGroup] = {}
-    for name, size_bytes in sorted(files.select("file_path", "size_bytes").collect()):
-        folder = name.rpartition("/")[0]
-        group = groups.setdefault(folder, FileGroup(folder))
-        group.names.append(name)
-        group.size_bytes += size_bytes
-    return list(groups.values())
-
-
-def waves(groups: Iterable[FileGroup]) -> Iterator[list[FileGroup]]:
-    """Consecutive runs of whole groups with about ``FILES_PER_WAVE`` files each."""
-    wave, n_files = [], 0
-    for group in groups:
-        wave.append(group)
-        n_files += len(group.names)
-        if n_files >= FILES_PER_WAVE:
-            yield wave
-            wave, n_files = [], 0
-    if wave:
+def waves(files: DataFrame) -> Iterator[Wave]:
+    """A listing in name order and in waves. Only a folder that fills a wave is spread over several."""
+    listing = files.select("file_path", "size_bytes").orderBy("file_path").toLocalIterator()
+    wave = Wave([], [])
+    for folder, entries in groupby(listing, lambda entry: entry.file_path.rpartition("/")[0]):
+        while some := list(islice(entries, FILES_PER_WAVE)):
+            if len(wave.names) + len(some) > FILES_PER_WAVE:
+                yield wave
+                wave = Wave([], [])
+            wave.names.extend(entry.file_path for entry in some)
+            wave.groups.append(FileGroup(folder, len(some), sum(entry.size_bytes for entry in some)))
+    if wave.names:
         yield wave
 
 

@@ -41,10 +41,9 @@ def test_values_on_the_outlier_bounds_stay(spark):
     assert_same_rows(kept, [(value, 10.0, 20.0, -5.0, 35.0) for value in inside])
 
 
-def test_a_pivot_with_too_many_labels_is_refused_and_not_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 2)
+def test_a_pivot_with_too_many_labels_is_refused_and_not_cut_short(spark):
     with pytest.raises(ValueError, match="too many values"):
-        reshape.pivot(_values(spark, [1, 2, 3]), [], "v", F.count("*"))
+        reshape.pivot(_values(spark, [1, 2, 3]), [], "v", F.count("*"), max_columns=2)
 
 
 def test_sql_parameters_are_values_and_the_view_outlasts_the_query(spark):

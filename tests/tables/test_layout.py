@@ -57,6 +57,14 @@ def test_compaction_reaches_the_target_and_leaves_tidy_partitions_alone(fragment
     assert compact(fragmented, target_bytes=int(large_bytes / 2.5)) == []
 
 
+def test_an_unpartitioned_table_is_compacted_one_wave_of_files_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_WAVE", 4)
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(0, 100, numPartitions=10))
+    assert [group.n_files for group in compact(table)] == [4, 4, 2]
+    assert_same_rows(table.read(), spark.range(100))
+
+
 def test_auto_compaction_looks_only_at_the_folders_just_written(fragmented):
     folders = fragmented.append(fragmented.read().where("id IN (0, 1)"))
     AutoCompaction(max_small_files=3).after_write(fragmented, folders)
@@ -85,7 +93,7 @@ def test_clustering_splits_only_large_partitions_and_redoes_only_changed_ones(fr
 
     assert run() == []
     fragmented.append(fragmented.read().where("id = 1"))
-    assert [(group.folder, len(group.names)) for group in run()] == [("part=a%2Fb", 2)]
+    assert [(group.folder, group.n_files) for group in run()] == [("part=a%2Fb", 2)]
 
 
 @pytest.mark.parametrize(
