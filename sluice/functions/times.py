@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _LOCAL_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_SECOND = 1_000_000
 
@@ -45,6 +47,11 @@ def earlier_by(instant: Column, duration: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) - duration // timedelta(microseconds=1))
 
 
+def epoch_micros(clock: datetime | None = None) -> int:
+    """The microseconds from 1970 to ``clock``, or else to the current time."""
+    return ((clock or datetime.now(UTC)) - EPOCH) // timedelta(microseconds=1)
+
+
 def now(clock: datetime | None = None) -> Column:
     """The processing time: ``clock`` where a run must be repeatable, else the current time."""
     if clock is None:

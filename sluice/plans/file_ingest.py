@@ -42,13 +42,13 @@ FROM member_csv_lines WHERE ends_with(file_path, '.csv')
 def ingest_binary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each order file whole, and give the digest of the bytes that were stored."""
     work = Workspace(spark, data_dir)
-    landing, archive = backlog(work.replay_files("order_json_lines")), work.table("archive")
+    feed, archive = work.replay_files("order_json_lines"), work.table("archive")
+    times = feed.manifest(spark).withColumnRenamed("landed_at", "modified_at")
 
     def archived(files: DataFrame) -> DataFrame:
-        modified_at = F.date_trunc("second", "modificationTime").alias("modified_at")
-        return files.select(file_name(), modified_at, F.col("length").alias("n_bytes"), "content")
+        return times.join(files.select(file_name(), F.col("length").alias("n_bytes"), "content"), "file_name")
 
-    ingest_files(landing, "binaryFile", archive, work.settings(), transform=archived).finish()
+    ingest_files(backlog(feed), "binaryFile", archive, work.settings(), transform=archived).finish()
     return archive.read().withColumn("sha256", F.sha2("content", 256)).drop("content")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -73,9 +74,10 @@ class Workspace:
         feed.land(before)
         return feed
 
-    def stream(self, feed: Replay, dataset: str) -> DataFrame:
-        """The rows of a typed replay as a stream."""
-        return backlog(feed).stream(self._spark, "parquet", SCHEMAS[dataset]).drop(FILE)
+    def stream(self, feed: Replay, dataset: str, batches: int = 1) -> DataFrame:
+        """The rows of a typed replay as a stream, in ``batches`` if there are files enough, or more."""
+        max_files = min(max(math.ceil(feed.n_files / batches), 1), BACKLOG_FILES_PER_BATCH)
+        return Landing(feed.folder, max_files=max_files).stream(self._spark, "parquet", SCHEMAS[dataset]).drop(FILE)
 
 
 def backlog(feed: Replay, pattern: str | None = None) -> Landing:

@@ -6,6 +6,8 @@ import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sluice.session import scoped_settings
 from sluice.sources.formats import provider
-from sluice.storage import Location, load_paths
+from sluice.storage import Location, concurrently, load_paths
 
 FILE = "_file"
 ARRIVAL = "_arrival"
@@ -29,6 +31,12 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# Names that Spark's readers pass over.
+_HIDDEN = re.compile(r"^[.]|^_[^=]*$|^_(common_)?metadata|[.]_COPYING_$")
+
+# The codes of ``escaped_name``, in the order in which they are read back.
+_ESCAPES = {"~%00": "", "~%3A": ":", "~%7E": "~"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -36,7 +44,10 @@ class Landing:
 
     Rows read from it carry the struct ``_file``: the file's ``name`` below the folder, when it
     ``landed_at``, its ``size``, and the ``block`` offset of the split that the row came from.
-    Spark passes over empty files and over names that start with a dot or an underscore.
+
+    Spark passes over empty files and over names that start with a dot or an underscore, and cannot
+    open a name with a colon. ``hidden_names`` lists what is passed over. A file that lands under
+    its ``escaped_name`` is read whatever it is called, and its rows carry the original name.
 
     Attributes:
         pattern: Only files whose name matches this glob count.
@@ -78,10 +89,21 @@ class Landing:
     ) -> DataFrame:
         """The rows of the files that are there now, or only of those with the given names."""
         root = Location(spark, self.folder)
-        paths = [root] if names is None else [root / name for name in names]
+        paths = [root] if names is None else [root / escaped_name(name) for name in names]
+        if names:
+            paths = list(compress(paths, concurrently(Location.exists, paths)))
         reader = self._configure(spark.read, file_format, schema)
         return _with_file(load_paths(spark, reader, paths), root)
 
+    def hidden_names(self, spark: SparkSession) -> list[str]:
+        """The folders, and the files that match the pattern, that are not read because of their names."""
+        root, level, hidden = Location(spark, self.folder), "*", []
+        while entries := root.glob(level):
+            suspects = (entry for entry in entries if _HIDDEN.search(entry.name) and entry.name != "_SUCCESS")
+            hidden += [e for e in suspects if fnmatchcase(e.name, self.pattern or "*") or e.is_folder()]
+            level = f"[^_.]*/{level}"
+        return [entry.path.removeprefix(f"{root.path}/") for entry in hidden]
+
     def _configure(
         self,
         reader: DataFrameReader | DataStreamReader,
@@ -96,6 +118,16 @@ class Landing:
         return reader.options(**{key: value for key, value in options.items() if value is not None})
 
 
+def escaped_name(name: str) -> str:
+    """The path under which a file must land for Spark to read it. Most names stay as they are."""
+
+    def escaped(part: str) -> str:
+        part = re.sub("~(?=%(00|3A|7E))", "~%7E", part).replace(":", "~%3A")
+        return f"~%00{part}".replace("._COPYING_", ".~%00_COPYING_") if not part or _HIDDEN.search(part) else part
+
+    return "/".join(part if part == ".." else escaped(part) for part in name.split("/"))
+
+
 def file_name() -> Column:
     """The column ``file_name``: the path below the landing folder of the file a row came from."""
     return F.col(FILE)["name"].alias("file_name")
@@ -127,8 +159,11 @@ def byte_count(size: int | str) -> int:
 
 
 def _with_file(rows: DataFrame, root: Location) -> DataFrame:
+    name = root.relative_name("_metadata.file_path")
+    for code, meaning in _ESCAPES.items():
+        name = F.replace(name, F.lit(code), F.lit(meaning))
     file = F.struct(
-        root.relative_name("_metadata.file_path").alias("name"),
+        name.alias("name"),
         F.expr("_metadata.file_modification_time AS landed_at"),
         F.expr("_metadata.file_size AS size"),
         F.expr("_metadata.file_block_start AS block"),

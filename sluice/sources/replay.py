@@ -9,64 +9,73 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import groupby
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.names import named
-from sluice.functions.times import utc_date
-from sluice.operators.ordering import ascending_key, into_ranges
+from sluice.functions.times import EPOCH, utc_date
 from sluice.session import shuffle_tasks
 from sluice.sources.formats import provider
+from sluice.sources.landing import escaped_name
+from sluice.sources.rows import from_rows
 from sluice.storage import Location, concurrently
 
-_EPOCH = date(1970, 1, 1)
-_MILLIS_PER_DAY = 86_400_000
+_SECONDS_PER_DAY = 86_400
 _MIN_TASK_ROWS = 5000
 
 
 @dataclass(frozen=True)
-class _Delivery:
-    """A file that waits to land under ``name`` with the modification time ``millis``."""
+class Delivery:
+    """A file that waits to land under ``name``, and the ``second`` since 1970 in which it once did."""
 
     staged: Location
     name: str
-    millis: int
+    second: int
 
     @property
     def day(self) -> date:
-        return _EPOCH + timedelta(days=self.millis // _MILLIS_PER_DAY)
+        return (EPOCH + timedelta(seconds=self.second)).date()
 
 
 class Replay:
-    """The files of one feed, to be landed in ``folder`` all at once or day by day."""
+    """The files of one feed, in arrival order, to be landed in ``folder`` at once or day by day.
 
-    def __init__(self, landing: Location, deliveries: Sequence[_Delivery]):
+    Spark orders files by their modification time alone, so each gets a later one than the file
+    before it. That is its landing second wherever there is room; ``manifest`` always has the true one.
+    """
+
+    def __init__(self, landing: Location, deliveries: Sequence[Delivery]):
         landing.make_folder()
-        self.folder = landing.path
+        self.folder, self.n_files = landing.path, len(deliveries)
         self.days = sorted({delivery.day for delivery in deliveries})
-        self._landing = landing
-        self._waiting = list(deliveries)
+        self._landing, self._deliveries = landing, deliveries
+        _, *millis = accumulate(deliveries, lambda last, file: max(last + 1, 1000 * file.second), initial=0)
+        self._waiting = dict(zip(deliveries, millis))
 
     def land(self, before: date = date.max) -> None:
         """Land the files that are still waiting, or only those due before a UTC date."""
         due = [delivery for delivery in self._waiting if delivery.day < before]
-        self._waiting = [delivery for delivery in self._waiting if delivery.day >= before]
-        concurrently(lambda delivery: delivery.staged.set_modified(max(delivery.millis, 0)), due)
+        concurrently(lambda delivery: delivery.staged.set_modified(self._waiting[delivery]), due)
         for delivery in due:
-            delivery.staged.move_to(self._landing / delivery.name)
+            delivery.staged.move_to(self._landing / escaped_name(delivery.name))
+            del self._waiting[delivery]
 
     def land_through(self, day: date) -> None:
         """Land the files due up to the end of a UTC date."""
         self.land(before=day + timedelta(days=1))
 
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """Each ``file_name`` with the second in which it ``landed_at``."""
+        seconds = from_rows(spark, ((d.name, d.second) for d in self._deliveries), "file_name string, at bigint")
+        return seconds.select("file_name", F.timestamp_seconds("at").alias("landed_at"))
+
 
 def replay_lines(lines: DataFrame, folder: str) -> Replay:
     """Rebuild text files from rows of ``file_path``, ``line_no``, ``landed_at`` and ``line``.
 
-    A file gets the second at which its last line landed as its modification time. Files of the
-    same second are a millisecond apart in arrival order, since Spark orders by that time alone.
+    A file lands when its last line did, and files that land together do so in order of their names.
     """
     spark = lines.sparkSession
     landings = lines.groupBy("file_path").agg(F.unix_micros(F.max("landed_at")).alias("micros"))
@@ -79,12 +88,8 @@ def replay_lines(lines: DataFrame, folder: str) -> Replay:
     in_order = by_file.sortWithinPartitions("key", "line_no").drop("line_no")
     in_order.write.partitionBy("key").text(staging.path, lineSep="\n")
 
-    staged = iter(concurrently(lambda file: _data_files(staging / f"key={file.key}")[0], files))
-    deliveries = [
-        _Delivery(next(staged), file.file_path, second * 1000 + min(place, 999))
-        for second, together in groupby(files, key=lambda file: file.micros // 1_000_000)
-        for place, file in enumerate(together)
-    ]
+    staged = concurrently(lambda file: _data_files(staging / f"key={file.key}")[0], files)
+    deliveries = [Delivery(at, file.file_path, file.micros // 1_000_000) for at, file in zip(staged, files)]
     return Replay(root / "landing", deliveries)
 
 
@@ -99,20 +104,18 @@ def replay_rows(
     root = Location(rows.sparkSession, folder)
     staging = root / "waiting"
     if in_order:
+        tasks = min(shuffle_tasks(rows.sparkSession), 1 + rows.count() // _MIN_TASK_ROWS)
         # The number of the reading task divides a time that very many rows share.
-        key = F.struct(ascending_key(rows.schema, [time]), F.spark_partition_id())
-        n_rows = rows.count()
-        tasks = min(shuffle_tasks(rows.sparkSession), 1 + n_rows // _MIN_TASK_ROWS)
-        rows = into_ranges(rows, key, tasks, n_rows)
-    day = F.greatest(F.unix_date(utc_date(named(time))), F.lit(0))
+        rows = rows.repartitionByRange(tasks, named(time), F.spark_partition_id())
+    day = F.coalesce(F.unix_date(utc_date(named(time))), F.lit((date.min - EPOCH.date()).days))
     writer = rows.withColumn("_day", day).write.partitionBy("_day")
     writer.format(provider(file_format)).save(staging.path)
 
     days = {int(d.name.removeprefix("_day=")): d for d in staging.children() if "=" in d.name}
     deliveries = [
-        _Delivery(file, f"{_EPOCH + timedelta(number)}/{file.name}", number * _MILLIS_PER_DAY + place)
+        Delivery(file, f"{EPOCH.date() + timedelta(number)}/{file.name}", number * _SECONDS_PER_DAY)
         for number in sorted(days)
-        for place, file in enumerate(_data_files(days[number]))
+        for file in _data_files(days[number])
     ]
     return Replay(root / "landing", deliveries)
 

@@ -77,9 +77,12 @@ class Location:
         handle = self._handle()
         if not self._fs.exists(handle):
             return []
-        # Joined in the JVM, a listing of any length reaches Python in one call.
-        paths = self._as_sequence(self._paths_of(self._fs.listStatus(handle))).mkString("\0").split("\0")
-        return [self / path.rpartition("/")[2] for path in sorted(paths) if path]
+        return [self / path.rpartition("/")[2] for path in self._sorted_paths(self._fs.listStatus(handle))]
+
+    def glob(self, pattern: str) -> list[Location]:
+        """The entries whose path below this folder matches a pattern, in name order."""
+        found = self._fs.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}"))
+        return [self._at(path) for path in self._sorted_paths(found)]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle())
@@ -120,6 +123,10 @@ class Location:
         plain = f"if(contains({file_url}, '%'), {decoded}, {file_url})"
         return F.expr(f"substr(replace({plain}, ':///', ':/'), {len(self.path) + 2})")
 
+    def _sorted_paths(self, statuses) -> list[str]:
+        # Joined in the JVM, a listing of any length reaches Python in one call.
+        return sorted(filter(None, self._as_sequence(self._paths_of(statuses)).mkString("\0").split("\0")))
+
     def _at(self, path: str) -> Location:
         other = copy.copy(self)
         other.path = path

@@ -130,7 +130,8 @@ def _order_files(pick: random.Random) -> dict[str, list[str]]:
         return pick.choice([*[text] * 8, misfit, text[:40], f"{text} and more", f"[{text}]", " \t"])
 
     files = {f"d {n % 3}/{99 - n}+%.json": [line() for _ in range(14)] for n in range(13)}
-    return {**files, "blank.json": ["", " "]}
+    hidden = ("_b.json", ".c.json", "_e/f.json", "d/10:30:00.json", "~%3A._COPYING_")
+    return {**files, "blank.json": ["", " "], **{name: [line(), line()] for name in hidden}}
 
 
 def _member_files(pick: random.Random) -> dict[str, list[str]]:
@@ -157,6 +158,7 @@ def _member_files(pick: random.Random) -> dict[str, list[str]]:
         "header only.csv": ["phone,id,Zone,phone"],
         "tabs.tsv": upload("region,id,name,age,created_date,balance", "\t"),
         "draft.csv.tmp": upload("id,secret"),
+        "_late/.csv": ["id,name", "9,Hidden"],
         "wide.csv": upload("id,Email,email,opted_in,age,NAME,file_name"),
     }
 

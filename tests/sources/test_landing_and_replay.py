@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sluice.sources.datasets import SCHEMAS
 from sluice.sources.landing import Landing, byte_count, file_name
-from sluice.sources.replay import replay_lines, replay_rows
+from sluice.sources.replay import Delivery, Replay, replay_lines, replay_rows
 from sluice.sources.rows import from_rows
+from sluice.storage import Location
 from tests.support import land, tuples, utc
 
 ARCHIVE = SCHEMAS["order_json_lines"]
@@ -31,6 +32,39 @@ def test_file_names_come_back_as_they_are_on_disk(spark, tmp_path):
     assert landing.read(spark, "text", names=names).count() == len(names)
 
 
+def test_names_that_spark_passes_over_are_reported(spark, tmp_path):
+    folder = tmp_path / "in [box]"
+    for name in ("a.json", "_SUCCESS", "d/_b.json", "d/e/.c.json", "d/.draft.tmp", "_e/f.json", "_k=1/g.json"):
+        land(folder, name, ["{}"])
+    landing = Landing(str(folder), pattern="*.json")
+    assert landing.hidden_names(spark) == ["_e", "d/_b.json", "d/e/.c.json"]
+    assert tuples(landing.read(spark, "text").select(file_name())) == [("_k=1/g.json",), ("a.json",)]
+
+
+def test_replayed_files_are_read_under_their_own_names_whatever_those_are(spark, tmp_path):
+    names = ["d/_b.json", "d/.c.json", "_e/f.json", "d/10:30:00.json", ".json", "~%3A~%00.json", "/x//y.json"]
+    feed = replay_lines(from_rows(spark, [(n, 1, utc(2025, 3, 1), n) for n in names], ARCHIVE), str(tmp_path))
+    feed.land()
+    landing = Landing(feed.folder, pattern="*.json")
+    for chosen in (None, names):
+        found = landing.read(spark, "text", names=chosen).select(file_name(), "value")
+        assert sorted(found.collect()) == sorted(zip(names, names))
+    assert landing.hidden_names(spark) == []
+
+
+def test_any_number_of_files_of_one_second_keep_their_order_and_time(spark, tmp_path):
+    names = [f"{9999 - n}.txt" for n in range(1005)]
+    seconds = [-2, -1, *[1_741_000_000] * 1002, 1_741_000_001]
+    root = Location(spark, str(tmp_path))
+    staged = [root / land(tmp_path, name, [name]).name for name in names]
+    feed = Replay(root / "landing", [*map(Delivery, staged, names, seconds)])
+    feed.land()
+    assert list(_landed(feed)) == names
+    assert dict(feed.manifest(spark).select("file_name", F.unix_seconds("landed_at")).collect()) == dict(
+        zip(names, seconds)
+    )
+
+
 def test_sizes_and_caps_are_checked():
     assert [byte_count(size) for size in (7, "2k", "10g", "1 MiB")] == [7, 2048, 10 * 2**30, 2**20]
     with pytest.raises(ValueError, match="size"):
