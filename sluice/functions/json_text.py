@@ -5,6 +5,9 @@ look the same. The functions here therefore walk a document together with its *s
 JSON with every string value emptied. In the shape, a string reads as empty text and every other
 value reads as itself.
 
+``from_json`` also passes numbers through a double, which would turn ``1.10`` into ``1.1``. While a
+document is taken apart, its numbers therefore travel as marked strings.
+
 The expressions grow with the schema, so they are composed as SQL text, which reaches Spark in one
 call. Arguments are SQL expressions too, usually column names.
 """
@@ -19,6 +22,9 @@ from sluice.functions.names import literal, quoted
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})'
+_NUMBER_MARK = "\ufdd0number\ufdd0"
 
 
 def shape_of(text: str) -> Column:
@@ -29,15 +35,15 @@ def shape_of(text: str) -> Column:
 def typed_value(text: str, shape: str, data_type: T.DataType) -> Column:
     """A JSON value as ``data_type``, with null for each part that does not fit.
 
-    A string field takes any other value as its JSON text. A quoted number is not a number, and a
-    number with a fraction or an exponent is not whole.
+    A string field takes any other value as its JSON text, with numbers as they were written. A
+    quoted number is not a number, and a number with a fraction or an exponent is not whole.
     """
-    return F.expr(_typed(text, shape, data_type))
+    return F.expr(_typed(_marked(text), shape, data_type))
 
 
 def has_misfit(text: str, shape: str, data_type: T.DataType) -> Column:
     """Whether a JSON value, or any declared value inside it, does not fit its type."""
-    return F.expr(_misfit(text, shape, data_type))
+    return F.expr(_misfit(_marked(text), shape, data_type))
 
 
 def string_member(text: str, name: str) -> Column:
@@ -63,9 +69,10 @@ def unexpected_members(text: str, schema: T.StructType, may_misfit: str = "true"
         "AS array<struct<name: string, text: string, shape: string>>)"
     )
     chosen = f"filter({members}, (m, place) -> {is_unexpected} AND {is_last})"
-    pair = f"{_json_string('m.name')} || ':' || if(m.shape = '', {_json_string('m.text')}, m.text)"
+    value = f"if(m.shape = '', {_json_string('m.text')}, {_unmarked('m.text')})"
+    pair = f"{_json_string('m.name')} || ':' || {value}"
     as_object = f"'{{' || array_join(transform({chosen}, m -> {pair}), ',') || '}}'"
-    maps = (f"from_json({json}, 'map<string,string>')" for json in (text, _shape(text)))
+    maps = (f"from_json({json}, 'map<string,string>')" for json in (_marked(text), _shape(text)))
     rescued = f"get(array_remove({_once(*maps, f'(texts, shapes) -> {as_object}')}, '{{}}'), 0)"
     # Listing the names is far cheaper than the above, and settles the usual record.
     undeclared = f"array_except(json_object_keys({text}), array({', '.join(map(literal, schema.names))}))"
@@ -76,7 +83,21 @@ def _shape(text: str) -> str:
     return f"regexp_replace({text}, {literal(_NAME_OR_STRING)}, '$1$2$3')"
 
 
+def _marked(text: str) -> str:
+    """Well-formed JSON with each number turned into a marked string."""
+    replacement = f'$1"{_NUMBER_MARK}$2"'
+    return f"regexp_replace({text}, {literal(_UP_TO_NUMBER)}, {literal(replacement)})"
+
+
+def _unmarked(text: str) -> str:
+    """A marked number, or JSON that holds some, with the numbers as they were written."""
+    marked = f'"?{_NUMBER_MARK}([^"]*)"?'
+    return f"regexp_replace({text}, {literal(marked)}, '$1')"
+
+
 def _typed(text: str, shape: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return _unmarked(text)
     if isinstance(data_type, T.ArrayType):
         return _each_element(text, shape, _typed("t", "s", data_type.elementType))
     if isinstance(data_type, T.StructType) and data_type.fields:
@@ -88,8 +109,8 @@ def _typed(text: str, shape: str, data_type: T.DataType) -> str:
     elif isinstance(data_type, T.StructType):
         value = "named_struct()"
     else:
-        value = f"try_cast({text} AS {data_type.simpleString()})"
-    return text if isinstance(data_type, T.StringType) else f"if({_is_kind(shape, data_type)}, {value}, NULL)"
+        value = f"try_cast({_unmarked(text)} AS {data_type.simpleString()})"
+    return f"if({_is_kind(shape, data_type)}, {value}, NULL)"
 
 
 def _misfit(text: str, shape: str, data_type: T.DataType) -> str:

@@ -22,6 +22,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# How a string field begins if ``from_json`` filled it from a value whose numbers it may have respelt.
+_MAY_BE_RESPELT = r'\n(?:[\[{"]|-?\d+\.\d|0\n)'
+
 
 def parse_json_lines(
     lines: DataFrame,
@@ -60,17 +63,32 @@ def parse_json_lines(
 
 
 def whole_object(line: Column) -> Column:
-    """The line as compact JSON if it is exactly one JSON object, else null."""
-    value = _only_value(line, T.StringType(), lambda last: last == _END_MARKER)
-    return F.when(line.rlike(r"\A\s*\{"), value)
+    """The line without leading white space if it is exactly one JSON object, else null."""
+    is_one_value = _only_value(line, T.StringType(), lambda last: last == _END_MARKER).isNotNull()
+    return F.when(line.rlike(r"\A\s*\{") & is_one_value, F.ltrim(line, F.lit(" \t\r\n")))
 
 
 def _fitting_record(line: Column, schema: T.StructType) -> Column:
-    """The line as a struct if it is one JSON object in which every declared value fits."""
+    """The line as a struct if it is one JSON object whose declared values all fit as they stand."""
     if not schema.fields:
         return F.lit(None).cast(schema)
     marked = T.StructType([*schema, T.StructField(_END, T.BooleanType())])
-    return _only_value(line, marked, lambda last: last[_END], lambda first: first.dropFields(_END))
+
+    def as_written(first: Column) -> Column:
+        texts = _strings_in(first.cast(stored_schema(marked)), stored_schema(schema))
+        lines = F.concat_ws("\n", F.lit(""), *texts, F.lit(""))
+        return F.when(~lines.rlike(_MAY_BE_RESPELT), first.dropFields(_END))
+
+    return _only_value(line, marked, lambda last: last[_END], as_written)
+
+
+def _strings_in(value: Column, data_type: T.DataType) -> list[Column]:
+    """The strings at any depth of a value, as strings and as arrays of lines."""
+    if isinstance(data_type, T.StructType):
+        return [text for field in data_type for text in _strings_in(value[field.name], field.dataType)]
+    if isinstance(data_type, T.ArrayType):
+        return [F.transform(value, lambda each: F.concat_ws("\n", *_strings_in(each, data_type.elementType)))]
+    return [value] if isinstance(data_type, T.StringType) else []
 
 
 def _only_value(

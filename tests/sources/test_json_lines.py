@@ -81,6 +81,15 @@ def test_parsing_and_rescue_agree_with_reading_each_line_by_hand(spark):
         assert json.loads(found[RESCUED] or "null") == rescued_members(record or {}, schema), line
 
 
+def test_numbers_are_kept_as_they_were_written(spark):
+    numbers = ["1.10", "1.1", "1e3", "-0", "1E+400", "12345678901234567.89", '[2.50,{"a":"1.0","b":1e-400}]']
+    lines = [f'{{"id": {n}, "tags": [{{"value": {n}}}], "extra": {n}}}' for n in numbers]
+    schema = "id string, tags array<struct<value: string>>"
+    parsed = parse_json_lines(_lines(spark, lines), schema, misfits=Misfits.RESCUE)
+    found = parsed.orderBy("n").select("id", "tags.value", RESCUED).collect()
+    assert found == [(n, [n], f'{{"extra":{n}}}') for n in numbers]
+
+
 def test_blank_lines_are_not_records(spark):
     assert parse_json_lines(_lines(spark, ["", " ", "\t "]), "a int").count() == 0
 
