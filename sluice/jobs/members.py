@@ -18,7 +18,7 @@ from sluice.streaming.ingest import Ingest
 from sluice.streaming.run import Batch, StreamSettings, stream_status
 from sluice.tables.compaction import AutoCompaction
 from sluice.tables.merge import merge
-from sluice.tables.table import Table
+from sluice.tables.table import Table, TableProperties
 
 FILES_PER_BATCH = 100
 
@@ -35,8 +35,9 @@ class MemberLayers:
 
     def __init__(self, spark: SparkSession, folder: str, clock: datetime | None = None):
         self._spark, self._folder, self._clock = spark, folder, clock
-        self.bronze = Table(spark, f"{folder}/bronze", ["ingestion_date"], rebalance_appends=False)
-        self.rejects = Table(spark, f"{folder}/rejects", ["ingestion_date"], rebalance_appends=False)
+        one_day_per_write = TableProperties(sized_writes=False)
+        self.bronze = Table(spark, f"{folder}/bronze", ["ingestion_date"], properties=one_day_per_write)
+        self.rejects = Table(spark, f"{folder}/rejects", ["ingestion_date"], properties=one_day_per_write)
         self.silver = Table(spark, f"{folder}/silver")
         self.gold = Table(spark, f"{folder}/gold")
 

@@ -47,11 +47,14 @@ class SchemaStore:
         saved = self.latest()
         return saved.schema if saved else T.StructType()
 
-    def save(self, schema: T.StructType, **notes: Any) -> SavedSchema:
-        """Add the next version. ``file_name`` is the note for the input file that caused it."""
+    def save(self, schema: T.StructType, staging: Location | None = None, **notes: Any) -> SavedSchema:
+        """Add the next version, or put it in a ``staging`` folder that is moved in later.
+
+        ``file_name`` is the note for the input file that caused the version.
+        """
         version = len(self._files())
         text = json.dumps({"version": version, "schema": schema.jsonValue(), "notes": notes})
-        (self._folder / f"{version:06d}.json").write_text(text)
+        ((staging or self._folder) / f"{version:06d}.json").write_text(text)
         log.info("Saved schema version %d in %s: %s", version, self._folder.path, schema.names)
         return SavedSchema(version, schema, notes)
 

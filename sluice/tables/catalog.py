@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from sluice.sources.rows import from_rows
 from sluice.storage import Location
 
 _STATISTICS = ("col_name", "data_type", "num_nulls", "distinct_count", "min", "max", "max_col_len")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
@@ -29,34 +31,43 @@ def register(
     partition_by: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Name a Parquet folder if the name is free, and bring its columns and partitions up to date.
+    """Name a Parquet folder if the name is free, and bring its entry up to date.
 
     The entry is external: dropping it leaves the files alone.
     """
     table, path = _identifier(name), Location(spark, folder).path
     if spark.catalog.tableExists(table):
-        registered = _description(spark, table).get("Location")
-        if registered is None or Location(spark, registered).path != path:
-            raise ValueError(f"{name} already names {registered or 'a view'}, not {path}")
-        known = spark.table(table).columns
-        if added := [field for field in schema if field.name not in known]:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
-    else:
-        if "." in name:
-            create_database(spark, name.rpartition(".")[0])
-        clauses = [f"LOCATION {literal(path)}"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        if properties:
-            pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        columns = schema.toDDL()
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {' '.join(clauses)}")
+        _update_columns(spark, name, path, schema)
+    elif "." in name:
+        create_database(spark, name.rpartition(".")[0])
+    clauses = [f"LOCATION {literal(path)}"]
+    if partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {' '.join(clauses)}")
+    if properties:
+        pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({', '.join(pairs)})")
     if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     refresh(spark, name)
 
 
+def add_partitions(spark: SparkSession, name: str, root: Location, folders: Sequence[str]) -> None:
+    """Enter new partition folders below a named table's ``root``, without listing the others."""
+
+    def assignment(part: str) -> str:
+        column, value = map(unquote, part.split("="))
+        return f"{quoted(column)} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
+
+    clauses = [
+        f"PARTITION ({', '.join(map(assignment, folder.split('/')))}) LOCATION {literal((root / folder).path)}"
+        for folder in folders
+    ]
+    if clauses:
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+    refresh(spark, name)
+
+
 def refresh(spark: SparkSession, name: str) -> None:
     """Make the session list a named table's files afresh."""
     spark.catalog.refreshTable(_identifier(name))
@@ -97,6 +108,21 @@ def column_statistics(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
+def _update_columns(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Add the columns that an entry lacks. Types cannot be altered, so such an entry is dropped."""
+    table = _identifier(name)
+    entry = _description(spark, table)
+    registered = entry.get("Location")
+    if registered is None or Location(spark, registered).path != path:
+        raise ValueError(f"{name} already names {registered or 'a view'}, not {path}")
+    known = dict(spark.table(table).dtypes)
+    is_retyped = any(f.name in known and known[f.name] != f.dataType.simpleString() for f in schema)
+    if is_retyped and entry["Type"] == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
+    elif added := [field for field in schema if field.name not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
+
+
 def _as_number(text: Column, data_type: Column) -> Column:
     instant = F.regexp_replace(text, r" (?=[+-]\d+$)", "").try_cast("timestamp")
     return (

@@ -7,13 +7,14 @@ dies before the note has changed nothing, and one that dies after it is finished
 
 Everything but the rows lies in ``_sluice/``, which Spark's readers pass over::
 
-    schemas/   the table's schema, one file per version
+    schemas/   the table's schema and properties, one file per version
     pending/   writes that are being staged or swapped in
     done/      one entry per finished write, by which a repeated write is recognised
-    retired/   replaced files, which ``retention`` lists once they are old enough to go
+    retired/   replaced files by time of replacement, which ``retention`` lists once that is long ago
 
-A table takes one writer at a time. ``read`` refuses to start during a swap, but a query that is
-already running, or one that reads the folder or its catalog name directly, is not isolated from it.
+A table takes one writer at a time. ``read`` refuses to start during a swap. A named table also puts
+a file that is not Parquet into each partition that it rewrites, for as long as the swap takes, so
+that other readers fail instead of missing rows. A query that is already running is not isolated.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
 from typing import Any
 from urllib.parse import quote
 
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.names import named
+from sluice.functions.times import epoch_micros
 from sluice.sources.formats import with_storable_partitions
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
@@ -41,15 +45,32 @@ CONTROL_FOLDER = "_sluice"
 FILE_URL = "_file_url"
 
 _NOTE = "complete.json"
+_GUARD = "write-half-done"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class TableProperties:
+    """Settings that a table keeps, and that the jobs which write to it obey.
+
+    Attributes:
+        record_changes: Streamed merges make numbered versions and publish their changes.
+        sized_writes: Partitioned appends are rebalanced first. Turn this off to spare a shuffle if
+            all rows of an append go to one partition.
+        auto_compact: Streams that are able to merge small files do so after each write.
+    """
+
+    record_changes: bool = False
+    sized_writes: bool = True
+    auto_compact: bool = True
+
+
 class Table:
-    """The table in ``folder``. An existing one remembers its partition columns.
+    """The table in ``folder``. An existing one remembers its partition columns and properties.
 
-    With a ``name``, the table is registered in the catalog and kept up to date there. Turn
-    ``rebalance_appends`` off if all rows of an append go to one partition, to spare a shuffle.
+    With a ``name``, the table is registered in the catalog and kept up to date there. Given
+    ``properties`` replace the remembered ones at the next write.
     """
 
     def __init__(
@@ -58,16 +79,16 @@ class Table:
         folder: str,
         partition_by: Sequence[str] = (),
         name: str | None = None,
-        rebalance_appends: bool = True,
+        properties: TableProperties | None = None,
     ):
         self.spark, self.name = spark, name
-        self._rebalance_appends = rebalance_appends
         self.root = Location(spark, folder)
         self.control = self.root / CONTROL_FOLDER
         self._schemas = SchemaStore(spark, (self.control / "schemas").path)
         self._is_registered = False
-        saved = self._schemas.latest()
-        self.partition_by = list(saved.notes["partition_by"] if saved else partition_by)
+        notes = saved.notes if (saved := self._schemas.latest()) else {}
+        self.properties = properties or TableProperties(**notes.get("properties", {}))
+        self.partition_by = list(notes.get("partition_by", partition_by))
         if partition_by and list(partition_by) != self.partition_by:
             raise ValueError(f"{folder} is partitioned by {self.partition_by}, not {partition_by}")
 
@@ -87,9 +108,9 @@ class Table:
 
         Parquet files that are in the folder already become its rows.
         """
+        self.recover()
         if add_columns or not self.exists:
             self._admit(as_schema(schema), add_columns)
-        self.recover()
         self._update_catalog()
         return self
 
@@ -124,8 +145,9 @@ class Table:
         if self.written(write_id) is not None:
             return None
         rows = self.conform(rows, add_columns)
-        staged = self.stage(self.rebalanced(rows) if self.partition_by and self._rebalance_appends else rows)
-        return self.commit(staged, write_id, **notes)
+        if self.partition_by and self.properties.sized_writes:
+            rows = self.rebalanced(rows)
+        return self.commit(self.stage(rows), write_id, **notes)
 
     def overwrite(self, rows: DataFrame, write_id: str | None = None) -> list[str] | None:
         """Replace all rows. The new ones may be computed from the old."""
@@ -163,69 +185,104 @@ class Table:
         rows.write.options(**options).partitionBy(*self.partition_by).parquet(staged.path)
         return staged
 
+    def stage_schema(self, staged: Location, schema: T.StructType) -> None:
+        """Let a staged write bring a new schema, which then takes effect together with its files."""
+        self._schemas.save(schema.toNullable(), staged / CONTROL_FOLDER / "schemas", **self._notes())
+        self._is_registered = False
+
     def commit(
         self,
         staged: Location,
         write_id: str | None = None,
         replaces: Sequence[str] = (),
+        clock: datetime | None = None,
         **notes: Any,
     ) -> list[str]:
-        """Swap staged files in for the files they replace; return the folders written to."""
+        """Swap staged files in for the files they replace; return the folders written to.
+
+        The replaced files count as retired at ``clock``, by default now.
+        """
         if not all(concurrently(lambda name: (self.root / name).exists(), replaces)):
             raise RuntimeError(f"Another job rewrote {self.root.path} meanwhile; run this one again")
         note = {"id": write_id or uuid.uuid4().hex, "replaces": list(replaces), "notes": notes}
+        if self.name and replaces:
+            losing = {name.rpartition("/")[0] for name in replaces}
+            note["guarded"] = sorted(losing.union(self._partitions_below(staged, [""])))
         (staged.parent / _NOTE).write_text(json.dumps(note))
-        return self._swap(staged.parent)
+        return self._swap(staged.parent, clock)
 
     def recover(self) -> None:
         """Finish each write that was complete but not yet swapped in when its job died."""
         for write in self._unswapped():
             log.warning("Finishing an interrupted write to %s", self.root.path)
+            self._is_registered = False
             self._swap(write)
 
     def _unswapped(self) -> list[Location]:
         return [write for write in (self.control / "pending").children() if (write / _NOTE).exists()]
 
+    def _notes(self) -> dict[str, Any]:
+        return {"partition_by": self.partition_by, "properties": asdict(self.properties)}
+
     def _admit(self, given: T.StructType, add_columns: bool) -> T.StructType:
         saved = self._schemas.latest()
         schema = schema_after_write(saved.schema, given, add_columns) if saved else given.toNullable()
-        if saved is None or schema != saved.schema:
-            self._schemas.save(schema, partition_by=self.partition_by)
+        if saved is None or (schema, self._notes()) != (saved.schema, saved.notes):
+            self._schemas.save(schema, **self._notes())
             self._is_registered = False
         return schema
 
-    def _swap(self, write: Location) -> list[str]:
+    def _swap(self, write: Location, clock: datetime | None = None) -> list[str]:
         """Carry out a complete write. Each rename is skipped if an earlier attempt made it."""
         note = json.loads((write / _NOTE).read_text())
-        retired = self.control / "retired" / uuid.uuid4().hex
+        retired = self.control / "retired" / f"{epoch_micros(clock)}_{uuid.uuid4().hex}"
+        guarded = note.get("guarded", [])
 
-        def retire(numbered: tuple[int, str]) -> None:
-            file = self.root / numbered[1]
+        def guard(folder: str) -> None:
+            if not (self.root / folder / _GUARD).exists():
+                (self.root / folder / _GUARD).write_text("Wait for the job that writes here, or run it again.")
+
+        def retire(numbered: tuple[int, Location]) -> None:
+            number, file = numbered
             if file.exists():
-                file.move_to(retired / f"{numbered[0]}-{file.name}")
+                file.move_to(retired / f"{number}-{file.name}")
 
-        concurrently(retire, enumerate(note["replaces"]))
+        concurrently(guard, guarded)
         moved = _move_tree(write / "files", self.root)
+        concurrently(retire, enumerate(self.root / name for name in note["replaces"]))
+        new_folders = {name for name in moved if "=" in name.rpartition("/")[2]}
+        self._update_catalog([*new_folders, *guarded])
+        concurrently(retire, enumerate(self.root / folder / _GUARD for folder in guarded))
         write.move_to(self._marker(note["id"]).parent)
         log.info("Wrote %s to %s, replacing %d files", note["id"], self.root.path, len(note["replaces"]))
-
-        new_folders = {name for name in moved if "=" in name.rpartition("/")[2]}
-        self._is_registered &= not new_folders
-        self._update_catalog()
         return sorted(new_folders | {name.rpartition("/")[0] for name in set(moved) - new_folders})
 
     def _marker(self, write_id: str) -> Location:
         return self.control / "done" / f"write-{quote(write_id, safe='')}" / _NOTE
 
-    def _update_catalog(self) -> None:
+    def _update_catalog(self, new_folders: Sequence[str] = ()) -> None:
         if self.name is None:
             return
         if self._is_registered:
-            catalog.refresh(self.spark, self.name)
+            partitions = self._partitions_below(self.root, new_folders) if self.partition_by else []
+            catalog.add_partitions(self.spark, self.name, self.root, partitions)
         else:
-            catalog.register(self.spark, self.name, self.root.path, self.schema, self.partition_by)
+            properties = {f"sluice.{key}": json.dumps(on) for key, on in asdict(self.properties).items()}
+            catalog.register(self.spark, self.name, self.root.path, self.schema, self.partition_by, properties)
             self._is_registered = True
 
+    def _partitions_below(self, root: Location, folders: Sequence[str]) -> list[str]:
+        """The innermost partition folders at or below some folders of ``root``."""
+
+        def deeper(folder: str) -> list[str]:
+            if folder.count("=") == len(self.partition_by):
+                return [folder]
+            return [f"{folder}/{c.name}".lstrip("/") for c in (root / folder).children() if "=" in c.name]
+
+        for _ in self.partition_by:
+            folders = [folder for found in concurrently(deeper, folders) for folder in found]
+        return sorted(set(folders))
+
 
 def write_id_of(application: str, version: int) -> str:
     """The write id for one version of one application's output."""
@@ -247,7 +304,7 @@ def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> D
 
 
 def _move_tree(source: Location, target: Location) -> list[str]:
-    """Move all that is in one folder into another, whole folders where it can; name what moved."""
+    """Move all that is in one folder into another, whole folders where it can; name the data moved."""
 
     def move(name: str) -> bool:
         is_free = not (target / name).exists()
@@ -266,4 +323,4 @@ def _move_tree(source: Location, target: Location) -> list[str]:
         outcomes = concurrently(move, names)
         moved += [name for name, has_moved in zip(names, outcomes) if has_moved]
         shared = [name for name, has_moved in zip(names, outcomes) if not has_moved]
-    return moved
+    return [name for name in moved if name.split("/")[0] != CONTROL_FOLDER]

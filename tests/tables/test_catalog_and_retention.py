@@ -52,6 +52,16 @@ def test_only_unused_files_strictly_past_the_retention_expire(spark):
     assert_same_rows(found.select("file_path", "age_hours"), [("old", 168), ("a%20b", 169)])
 
 
+def test_a_replaced_file_ages_from_its_replacement_and_not_from_its_writing(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(3).coalesce(1))
+    (table.root / table.file_names()[0]).set_modified(0)
+    table.overwrite(table.read())
+    assert expired_table_files(table).isEmpty()
+    later = datetime.now(UTC) + timedelta(hours=169)
+    assert_same_rows(expired_table_files(table, clock=later).select("age_hours"), [(169,)])
+
+
 def test_upkeep_lists_replaced_and_abandoned_files_and_removes_none(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for _ in range(2):

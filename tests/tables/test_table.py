@@ -1,11 +1,13 @@
+from datetime import date
 from functools import partial
 from itertools import count
 
 import pytest
 
 from sluice.sources.rows import as_schema, from_rows
+from sluice.tables.compaction import AutoCompaction
 from sluice.tables.conform import SchemaMismatch, schema_after_write
-from sluice.tables.table import Table, write_id_of
+from sluice.tables.table import Table, TableProperties, write_id_of
 from tests.faults import dies_after
 from tests.support import assert_same_rows
 
@@ -50,6 +52,43 @@ def test_a_write_that_dies_at_any_rename_counts_once_when_retried(spark, tmp_pat
     assert renames >= 4
 
 
+def test_a_named_table_reads_whole_or_fails_after_a_crash_at_any_rename(spark, tmp_path, table_name):
+    old, new, outcomes = [(1, "a"), (2, "b")], [(3, "a"), (4, "c")], set()
+    for renames in count():
+        table = Table(spark, str(tmp_path / str(renames)), ["part"], f"{table_name}{renames}")
+        table.append(from_rows(spark, old, SCHEMA))
+        write = partial(table.overwrite, from_rows(spark, new, SCHEMA), "w")
+        died = dies_after(renames, write)
+        spark.catalog.refreshTable(table.name)
+        try:
+            outcomes.add(tuple(sorted(spark.table(table.name).collect())))
+        except Exception as error:
+            assert "write-half-done" in str(error)
+            outcomes.add("refused")
+        write()
+        assert_same_rows(spark.table(table.name), new)
+        if not died:
+            break
+    assert outcomes == {tuple(old), "refused", tuple(new)}
+
+
+def test_new_partitions_are_entered_without_listing_the_table(spark, tmp_path, table_name, monkeypatch):
+    schema, rows = "n bigint, day date, part string", [(1, date(2025, 3, 1), "a:b"), (2, None, None)]
+    table = Table(spark, str(tmp_path / "t"), ["day", "part"], table_name).create(schema)
+    monkeypatch.delattr("sluice.tables.catalog.register")
+    table.append(from_rows(spark, rows, schema))
+    assert_same_rows(spark.table(table_name), rows)
+
+
+def test_properties_are_remembered_and_shown_in_the_catalog(spark, tmp_path, table_name):
+    folder, properties = str(tmp_path / "t"), TableProperties(record_changes=True, auto_compact=False)
+    table = Table(spark, folder, name=table_name, properties=properties)
+    table.append(spark.range(0, 3, numPartitions=3))
+    AutoCompaction(max_small_files=1).after_write(Table(spark, folder), None)
+    assert Table(spark, folder).properties == properties and len(table.file_names()) == 3
+    assert dict(spark.sql(f"SHOW TBLPROPERTIES {table_name}").collect())["sluice.record_changes"] == "true"
+
+
 def test_a_half_done_write_is_not_read_but_can_be_finished(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path), ["part"]).create(SCHEMA), [(1, "a"), (2, "b")]
     assert dies_after(2, partial(table.append, from_rows(spark, rows, SCHEMA)))
