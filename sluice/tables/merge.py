@@ -1,7 +1,12 @@
-"""Upserts on Parquet: only the files that hold a matching key are read in full and rewritten."""
+"""Upserts on Parquet: only the files that hold a matching key are read in full and rewritten.
+
+A large table is written in ranges of its key, and its files are chosen by their recorded ranges, so
+the cost of a merge follows the batch. For a small table that would take longer than reading all keys.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +19,14 @@ from sluice.functions.rules import all_hold
 from sluice.operators.joins import MAX_BROADCAST_BYTES, skew_safe, without_match
 from sluice.operators.ranking import latest_per_key
 from sluice.session import cached
+from sluice.tables.compaction import TARGET_FILE_BYTES
+from sluice.tables.key_ranges import files_in_range
 from sluice.tables.table import FILE_URL, Table
 
 OLD, NEW = "_old", "_new"
 
 _BYTES_PER_FIELD = 16
+_MIN_FILES_FOR_RANGES = 8
 
 
 def merge(
@@ -37,7 +45,7 @@ def merge(
     Args:
         keys: The columns that identify a row. A source row must have all of them.
         order_by: The column by which the greatest source row of a key is chosen. Without it,
-            the source must hold each key once. If the table has this column too, a row never
+            a repeated source key is refused. If the table has this column too, a row never
             replaces a later one, so the order in which batches are merged does not matter.
     """
     if table.written(write_id) is not None:
@@ -47,6 +55,8 @@ def merge(
         source = latest_per_key(source, keys, [order_by])
     rows = table.conform(source if is_order_stored or order_by is None else source.drop(order_by))
     with cached(rows.select(*map(named, keys), F.struct("*").alias(NEW))) as updates:
+        if order_by is None:
+            _refuse_repeats(updates, keys)
         match = match_stored(table, updates, keys)
         old, new = F.col(OLD), F.col(NEW)
         for name in missing_columns(rows, source):
@@ -70,43 +80,73 @@ class Match:
         files: The files that hold any of the keys.
         pairs: ``_old`` and ``_new`` for rows of those files, and ``_new`` alone for each new key.
         bystanders: The rows of those files that are not among the pairs.
+        size_bytes: About how much it takes to store those files' rows and the updates.
     """
 
     table: Table
+    keys: list[str]
     files: list[str]
     pairs: DataFrame
     bystanders: DataFrame
+    size_bytes: int
 
     def rewritten(self, winner: Column) -> DataFrame:
         """The rows that replace ``files``. A pair gives its ``winner``, or else its old row."""
         paired = self.pairs.select(F.coalesce(winner, OLD).alias("row")).select("row.*")
-        return self.bystanders.union(self.table.rebalanced(paired))
+        rows, order = self.bystanders.union(paired), [*map(named, self.table.partition_by + self.keys)]
+        if self.size_bytes <= TARGET_FILE_BYTES:
+            return self.table.rebalanced(rows).sortWithinPartitions(*order)
+        # The number of the reading task divides a key that very many rows share.
+        tasks = math.ceil(self.size_bytes / TARGET_FILE_BYTES)
+        return rows.repartitionByRange(tasks, *order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
 def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Match:
     """Match cached ``updates``, one row per key with its payload in ``_new``, against a table.
 
-    Only the key columns of the table are scanned in full. The updated keys are broadcast if they
-    measure small enough, as a micro-batch's do, and then no unchanged row is ever shuffled.
+    Of files that hold none of the keys, only the key columns are read, if anything. The updated
+    keys are broadcast if they measure small enough, as a micro-batch's do, and then no unchanged
+    row goes through a join's shuffle.
     """
     keys, key_columns = list(keys), [named(key) for key in keys]
     key_bytes, in_range = _measure_keys(updates, keys)
+    update_bytes = _planned_bytes(updates.select("*"))
     is_small, updates = key_bytes <= MAX_BROADCAST_BYTES, skew_safe(updates)
     wanted = F.broadcast(updates.select(key_columns)) if is_small else updates.select(key_columns)
 
-    hits = table.read(with_url=True).where(in_range).join(wanted, keys, "left_semi")
+    candidates = table.read(with_url=True)
+    is_large = _planned_bytes(candidates) > _MIN_FILES_FOR_RANGES * TARGET_FILE_BYTES
+    if is_large and _has_range(updates.schema[keys[0]].dataType):
+        candidates = table.read(files_in_range(table, updates, keys[0]), with_url=True)
+    hits = candidates.where(in_range).join(wanted, keys, "left_semi")
     names = hits.select(FILE_URL).distinct().select(table.root.relative_name(FILE_URL))
     files = [name for (name,) in names.collect()]
 
     stored = table.read(files).select(*key_columns, F.struct("*").alias(OLD))
-    bystanders = stored.limit(0)
+    size_bytes, bystanders = _planned_bytes(stored) + update_bytes, stored.limit(0)
     if is_small:
         stored, bystanders = (stored.join(wanted, keys, how) for how in ("left_semi", "left_anti"))
     # Two joins, since a full outer one could not split a hot key.
     pairs = stored.join(updates, keys, "left").unionByName(
         without_match(updates, stored, keys), allowMissingColumns=True
     )
-    return Match(table, files, pairs, bystanders.select(f"{OLD}.*"))
+    return Match(table, keys, files, pairs, bystanders.select(f"{OLD}.*"), size_bytes)
+
+
+def _refuse_repeats(updates: DataFrame, keys: Sequence[str]) -> None:
+    counts = updates.groupBy(F.struct(*map(named, keys)).alias("key")).count()
+    if repeated := counts.where("count > 1").first():
+        raise ValueError(f"The source repeats the key {repeated.key.asDict()}; give order_by to choose a row")
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size of the files or cached blocks that ``rows`` come from. Runs no job."""
+    source = rows._jdf.queryExecution().withCachedData().collectLeaves().head()
+    return int(str(source.stats().sizeInBytes()))
+
+
+def _has_range(key_type: T.DataType) -> bool:
+    return isinstance(key_type, T.StringType | T.IntegralType | T.DateType)
 
 
 def _measure_keys(updates: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
@@ -115,11 +155,7 @@ def _measure_keys(updates: DataFrame, keys: Sequence[str]) -> tuple[int, Column]
     Parquet uses the filter to skip row groups, which pays most on a table clustered by key.
     """
     columns, schema = [named(key) for key in keys], updates.schema
-    ranged = [
-        column
-        for key, column in zip(keys, columns)
-        if isinstance(schema[key].dataType, T.StringType | T.IntegralType | T.DateType)
-    ]
+    ranged = [named(key) for key in keys if _has_range(schema[key].dataType)]
     text_bytes = F.octet_length(F.concat(*(column.cast("string") for column in columns)))
     n_rows, n_whole, key_bytes, *ranges = updates.agg(
         F.count("*"),

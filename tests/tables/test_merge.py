@@ -1,5 +1,5 @@
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.session import cached
 from sluice.sources.rows import from_rows
+from sluice.tables.key_ranges import key_ranges
 from sluice.tables.merge import NEW, match_stored, merge
 from sluice.tables.table import Table
 from tests.faults import dies_after
@@ -82,6 +83,34 @@ def test_a_source_row_without_a_key_is_refused(spark, tmp_path):
         merge(table, from_rows(spark, [("a", None, "x", 1)], STORED), KEYS)
 
 
+def test_a_repeated_source_key_is_refused_unless_an_order_settles_it(spark, tmp_path):
+    table = _table(spark, tmp_path, [("a", 1, "x", 1)])
+    with pytest.raises(ValueError, match="repeats the key"):
+        merge(table, from_rows(spark, [("a", 1, "x", 2), ("a", 1, "x", 3)], STORED), KEYS)
+    assert_same_rows(table.read(), [("a", 1, "x", 1)])
+
+
+def test_in_a_large_table_a_small_batch_opens_only_the_files_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluice.tables.merge.TARGET_FILE_BYTES", 40_000)
+    rows = spark.range(20_000).selectExpr("id * 7919 % 20000 AS id", "md5(string(id)) AS code")
+    table = Table(spark, str(tmp_path)).create(rows.schema)
+    merge(table, rows, ["id"])
+    ranges = sorted(key_ranges(table, "id").select("low", "high", "file_path").collect())
+    assert len(ranges) > 10 and all(one.high < other.low for one, other in pairwise(ranges))
+
+    untouched = {tmp_path / entry.file_path: (tmp_path / entry.file_path).read_bytes() for entry in ranges[1:-1]}
+    for file, content in untouched.items():
+        # Deliberately unreadable, so that the merge fails if it opens the file.
+        file.write_bytes(bytes(len(content)))
+    batch = [(3, "new"), (19_990, "new"), (50_000, "new")]
+    merge(table, from_rows(spark, batch, rows.schema), ["id"])
+    assert all(file.exists() for file in untouched)
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert_same_rows(table.read().where("code = 'new'"), batch)
+    assert table.read().count() == 20_001
+
+
 def test_a_merge_that_dies_at_any_rename_can_be_run_again(spark, tmp_path):
     stored, source = [("a", 1, "x", 1), ("a", 2, "x", 2), ("b", 1, "y", 3)], [("a", 1, "y", 9)]
     for renames in count():
