@@ -101,6 +101,23 @@ merged AS (
     )
 )"""
 
+# From the `stored` lines and each version's new `images`: the change rows of all versions.
+CHANGES = """
+steps AS (
+    SELECT version, order_id, item_id, later.image AS new, coalesce(earlier, stored.image) AS old
+    FROM (
+        SELECT *, lag(image) OVER (PARTITION BY order_id, item_id ORDER BY version) AS earlier
+        FROM images
+    ) later LEFT JOIN stored USING (order_id, item_id)
+),
+changes AS (
+    SELECT version, if(old IS NULL, 'insert', 'update_after') AS change_type, order_id, item_id,
+        unnest(new)
+    FROM steps
+    UNION ALL
+    SELECT version, 'update_before', order_id, item_id, unnest(old) FROM steps WHERE old IS NOT NULL
+)"""
+
 _TEXT_FORMS = {
     "INT": r"-?\d+",
     "BIGINT": r"-?\d+",

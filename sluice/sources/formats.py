@@ -47,7 +47,7 @@ def read_options(file_format: str) -> dict[str, str]:
         return write_options(file_format)
     # Null is written as nothing and empty text as two quotes. The reader keeps them apart only
     # if its marker for null is something other than empty text, so it gets one that never occurs.
-    return {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    return {**_CSV, "nullValue": uuid.uuid4().hex}
 
 
 def with_storable_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -71,9 +71,15 @@ def read_folder(
     folder: str,
     file_format: str = "parquet",
     schema: T.StructType | str | None = None,
+    line_feeds: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Read a folder of files. Without a schema, CSV and JSON take an extra pass to infer one."""
+    """Read a folder of files. Without a schema, CSV and JSON take an extra pass to infer one.
+
+    Set ``line_feeds`` if values may hold any. A CSV file can then not be read in parallel splits.
+    """
+    if line_feeds and file_format == "csv":
+        options["multiLine"] = "true"
     reader = spark.read.format(provider(file_format)).options(**read_options(file_format) | options)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     return reader.load(Location(spark, folder).pattern)

@@ -2,7 +2,9 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluice.session import scoped_settings
 from sluice.sources.formats import read_folder, write_folder
 from sluice.sources.rows import from_rows
 from tests.support import assert_same_rows, utc
@@ -22,7 +24,16 @@ def test_every_short_text_survives_a_write_and_a_read(spark, tmp_path, file_form
         "first string, at timestamp, last string",
     )
     write_folder(rows, str(tmp_path), file_format)
-    assert_same_rows(read_folder(spark, str(tmp_path), file_format, rows.schema), rows)
+    assert_same_rows(read_folder(spark, str(tmp_path), file_format, rows.schema, line_feeds=True), rows)
+
+
+def test_a_csv_file_is_read_in_splits_unless_it_may_hold_line_feeds(spark, tmp_path):
+    write_folder(spark.range(5000).coalesce(1), str(tmp_path), "csv")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        for line_feeds in (False, True):
+            rows = read_folder(spark, str(tmp_path), "csv", "id bigint", line_feeds)
+            assert (rows.select(F.spark_partition_id()).distinct().count() == 1) == line_feeds
+            assert rows.count() == 5000
 
 
 def test_an_export_replaces_the_last_one_and_keeps_odd_partition_values(spark, tmp_path):

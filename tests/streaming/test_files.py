@@ -117,7 +117,7 @@ def test_an_export_resumes_without_repeats(spark, tmp_path, inbox, stream_settin
     for name in ("a", "b"):
         land(inbox, name, lines)
         export_stream(stream, folder, file_format, stream_settings, ["file_name"]).finish()
-    found = read_folder(spark, folder, file_format, stream.schema)
+    found = read_folder(spark, folder, file_format, stream.schema, line_feeds=True)
     assert_same_rows(found, [(line, name) for line in lines for name in "ab"])
 
 
