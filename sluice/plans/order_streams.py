@@ -31,6 +31,9 @@ from sluice.tables.table import FILE_URL
 
 _ORDERS = "shop_orders"
 
+# Stateful streams take a replay in several batches, so that state and watermarks are carried over.
+_BATCHES = 3
+
 
 def _line_count() -> Column:
     return F.sum(count_elements(F.col("items"))).alias("n_lines")
@@ -43,7 +46,7 @@ def _landing_date() -> Column:
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a ranked dashboard of order totals per country, rewritten after every batch."""
     work = Workspace(spark, data_dir)
-    orders = work.stream(work.replay_rows(_ORDERS), _ORDERS).where(is_valid())
+    orders = work.stream(work.replay_rows(_ORDERS), _ORDERS, _BATCHES).where(is_valid())
     totals = orders.groupBy("customer.address.country").agg(
         F.count("*").alias("n_orders"),
         _line_count(),
@@ -102,9 +105,9 @@ FROM placed WHERE is_valid GROUP BY 1
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the event log's hourly totals by type, each once the watermark has closed its hour."""
     work = Workspace(spark, data_dir)
-    events = work.stream(work.replay_rows("events", "ts", in_order=True), "events")
+    events = work.stream(work.replay_rows("events", "ts", in_order=True), "events", _BATCHES)
     totals = [F.count("*").alias("n_events"), F.sum("value").alias("total_value")]
-    hours = tumbling_windows(events, "ts", "1 hour", "2 hours", ["event_type"], totals)
+    hours = tumbling_windows(events, "ts", "1 hour", "2 hours", ["event_type"], totals, before_1970=True)
     table = work.table("hours")
     append_closed_windows(hours, table, work.stateful_settings()).finish()
     return table.read().select("window_start", "event_type", "window_end", "n_events", "total_value")
@@ -121,9 +124,9 @@ WHERE window_start + INTERVAL 3 HOURS <= (SELECT max(ts) FROM events) GROUP BY 1
 def stream_windows_with_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orders per hour in which they were placed, waiting two hours for late ones."""
     work = Workspace(spark, data_dir)
-    times = work.stream(work.replay_rows(_ORDERS, in_order=True), _ORDERS).select(order_time())
+    times = work.stream(work.replay_rows(_ORDERS, in_order=True), _ORDERS, _BATCHES).select(order_time())
     n_orders = [F.count("*").alias("n_orders")]
-    hours = tumbling_windows(times, "order_timestamp", "1 hour", "2 hours", [], n_orders)
+    hours = tumbling_windows(times, "order_timestamp", "1 hour", "2 hours", [], n_orders, before_1970=True)
     table = work.table("hours")
     append_closed_windows(hours, table, work.stateful_settings()).finish()
     return table.read()
@@ -132,7 +135,7 @@ def stream_windows_with_late_orders(spark: SparkSession, data_dir: str) -> DataF
 def stream_late_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each order that was placed over two hours before one that had landed earlier."""
     work = Workspace(spark, data_dir)
-    orders = work.stream(work.replay_rows(_ORDERS, in_order=True), _ORDERS)
+    orders = work.stream(work.replay_rows(_ORDERS, in_order=True), _ORDERS, _BATCHES)
     times, log = orders.select("record_id", "order_id", "landed_at", order_time()), work.table("late")
     delay = timedelta(hours=2)
     log_late_rows(times, "landed_at", "order_timestamp", delay, log, work.settings()).finish()
@@ -195,7 +198,7 @@ def stream_to_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         export_stream(flat, work.path(name), name, work.settings(name), ["landing_date"])
         for name in formats
     )
-    folders = {name: read_folder(spark, work.path(name), name, flat.schema) for name in formats}
+    folders = {f: read_folder(spark, work.path(f), f, flat.schema, line_feeds=True) for f in formats}
     return stack("file_format", folders)
 
 

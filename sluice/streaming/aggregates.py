@@ -14,6 +14,8 @@ from sluice.streaming.run import Batch, StreamRun, StreamSettings, for_each_batc
 from sluice.tables.merge import merge
 from sluice.tables.table import Table
 
+_MICROS_BEFORE_1970 = 1970 * 366 * 86_400 * 10**6
+
 
 def tumbling_windows(
     stream: DataFrame,
@@ -22,13 +24,26 @@ def tumbling_windows(
     delay: str,
     keys: Sequence[str],
     aggregates: Sequence[Column],
+    before_1970: bool = False,
 ) -> DataFrame:
     """Aggregates per ``window_start``, ``window_end`` and keys, waiting ``delay`` for late rows.
 
     Once the watermark passes a window, its state is dropped, as is any row that still comes for it.
+    Spark's watermark starts in 1970. With ``before_1970`` earlier rows count too: times are moved
+    forward by whole windows and back again, which shows only in the stream's progress reports.
     """
-    windows = stream.withWatermark(time, delay).groupBy(F.window(time, size), *map(named, keys))
-    bounds = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+    shift = 0
+    if before_1970:
+        first = stream.sparkSession.range(1).select(F.window(F.timestamp_micros("id"), size))
+        (micros,) = first.select(F.unix_micros("window.end")).first()
+        shift = micros * (_MICROS_BEFORE_1970 // micros + 1)
+
+    def moved(instant: Column, by: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(instant) + by)
+
+    marked = stream.withColumn("_event_time", moved(named(time), shift)).withWatermark("_event_time", delay)
+    windows = marked.groupBy(F.window("_event_time", size), *map(named, keys))
+    bounds = [moved(F.col(f"window.{edge}"), -shift).alias(f"window_{edge}") for edge in ("start", "end")]
     return windows.agg(*aggregates).select(*bounds, "*").drop("window")
 
 
