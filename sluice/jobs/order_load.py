@@ -44,8 +44,9 @@ from sluice.streaming.run import (
     stream_status,
 )
 from sluice.tables.compaction import AutoCompaction
+from sluice.tables.history import VersionedTable
 from sluice.tables.merge import merge
-from sluice.tables.table import Table
+from sluice.tables.table import Table, TableProperties
 
 FILES_PER_BATCH = 10
 BACKLOG_FILES_PER_BATCH = 1000
@@ -73,7 +74,8 @@ class OrderLoad:
 
     Attributes:
         appended: Every item of every valid order, as often as it was delivered.
-        merged: The last delivered line of each order and item.
+        merged: The last delivered line of each order and item. If its properties say to record
+            changes, each batch makes one version, which ``VersionedTable`` can read.
         quarantine: Invalid and malformed orders, still nested.
         file_ledger: For each input file, the counts of what it held.
         batch_audit: For each batch, its stream, counts and duration.
@@ -132,6 +134,12 @@ class OrderLoad:
             side_by_side(orders.sparkSession, loads)
             if self.batch_audit is not None:
                 write("batch_audit")
+            batch.count(orders, self._rows_given())
+
+    def _rows_given(self) -> Column:
+        """How many rows an order hands to the line tables or the quarantine."""
+        n_lines = count_elements(F.col("items")) if self.appended or self.merged else F.lit(0)
+        return F.when(is_valid(), n_lines).otherwise(int(self.quarantine is not None))
 
     def _append_lines(self, batch: Batch) -> list[str] | None:
         lines = order_lines(batch.rows.where(is_valid()), self.clock)
@@ -139,6 +147,8 @@ class OrderLoad:
 
     def _merge_lines(self, batch: Batch) -> list[str] | None:
         lines = mergeable_lines(batch.rows, ARRIVAL, self.clock)
+        if self.merged.properties.record_changes:
+            return VersionedTable(self.merged, LINE_KEY).merge(lines, SEQUENCE, batch.write_id)
         return merge(self.merged, lines, LINE_KEY, SEQUENCE, batch.write_id)
 
     def _quarantine(self, batch: Batch) -> list[str] | None:
@@ -181,9 +191,11 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     return parse_json_lines(lines, ORDER_SCHEMA)
 
 
-def line_table(spark: SparkSession, folder: str, name: str | None = None) -> Table:
+def line_table(
+    spark: SparkSession, folder: str, name: str | None = None, properties: TableProperties | None = None
+) -> Table:
     """An order-line table, partitioned by processing date and country."""
-    return Table(spark, folder, LINE_PARTITIONS, name)
+    return Table(spark, folder, LINE_PARTITIONS, name, properties)
 
 
 def append_orders(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,15 @@ from pyspark.sql import types as T
 from sluice.operators.joins import without_match
 from sluice.sources.formats import provider, with_storable_partitions, write_options
 from sluice.sources.landing import ANY_FILE_AGE, FILE, Landing, stable_splits
+from sluice.streaming.monitor import logged
 from sluice.streaming.run import Batch, StreamRun, StreamSettings, for_each_batch, start
 from sluice.tables.compaction import AutoCompaction
 from sluice.tables.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -32,6 +36,10 @@ def follow(
     transform: Transform = unchanged,
 ) -> StreamRun:
     """Hand ``write`` the rows of each batch of new files, after a row-by-row ``transform``."""
+    if hidden := landing.hidden_names(spark):
+        log.warning("%d names in %s are hidden and not read: %s", len(hidden), landing.folder, hidden[:20])
+    if settings.log_folder is not None:
+        write, transform = logged(_after(transform, write), settings.log_folder), unchanged
     if landing.include_existing:
         return for_each_batch(transform(landing.stream(spark, file_format, schema)), write, settings)
 
@@ -52,6 +60,10 @@ def follow(
     return for_each_batch(landing.stream(spark, "binaryFile").select(name), write_new_files, settings)
 
 
+def _after(transform: Transform, write: Callable[[Batch], object]) -> Callable[[Batch], object]:
+    return lambda batch: write(batch.with_rows(transform(batch.rows)))
+
+
 def appender(
     table: Table, compaction: AutoCompaction | None = None, add_columns: bool = False
 ) -> Callable[[Batch], None]:
@@ -59,6 +71,7 @@ def appender(
 
     def append(batch: Batch) -> None:
         folders = table.append(batch.rows, batch.write_id, add_columns)
+        batch.count(batch.rows, F.lit(1))
         if compaction is not None:
             compaction.after_write(table, folders)
 

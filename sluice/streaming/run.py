@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluice.session import with_settings
@@ -57,21 +57,29 @@ class StreamSettings:
         checkpoint: The folder for its progress, which no other stream may share.
         state_partitions: How many state stores an aggregate gets, for the life of the checkpoint.
             Each costs a commit per batch. By default, the session's shuffle partitions.
+        log_folder: Where a stream of landed files records each batch's counts and duration.
+            Streams may share it, and ``running_batches`` reports from it.
     """
 
     checkpoint: str
     schedule: Schedule = AVAILABLE_NOW
     name: str | None = None
     state_partitions: int | None = None
+    log_folder: str | None = None
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure it comes again with the same rows and ``write_id``."""
+    """One micro-batch. After a failure it comes again with the same rows and ``write_id``.
+
+    A writer calls ``count`` with its records and the number of rows that each of them gave. That
+    does nothing unless the stream keeps a log.
+    """
 
     rows: DataFrame
     number: int
     query: StreamingQuery
+    count: Callable[[DataFrame, Column], None] = lambda records, n_written: None
 
     @property
     def write_id(self) -> str:

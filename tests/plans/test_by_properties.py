@@ -4,15 +4,17 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
 from sluice.plans import all_queries
 from sluice.plans.feed_sql import SHOP_ORDERS
+from sluice.plans.order_loads import STREAM_BATCH_COUNTS_SQL
 from sluice.plans.staff_joins import employees_with_location
-from sluice.sources.datasets import ORDER_SCHEMA, load
-from sluice.sources.rows import as_schema
+from sluice.sources.datasets import ORDER_SCHEMA, SCHEMAS, load
+from sluice.sources.rows import as_schema, from_rows
 from tests.by_hand import is_quantile, json_object, json_paths, rescued_members, typed_json
 from tests.support import assert_same_rows, duckdb_over, share_of_rows_scanned, tuples
 
@@ -106,6 +108,26 @@ def test_ingest_capped_batches(run, sql):
         assert all(sum(one + other) > limit for one, other in pairwise(batches.values()))
 
 
+def test_active_streams_report(spark, run, sql):
+    report = run("active_streams_report")
+    counts = report.select("stream_name", "batch_no", "n_files", "n_input_rows", "n_output_rows")
+    assert_same_rows(counts, sql(STREAM_BATCH_COUNTS_SQL))
+    rows = report.collect()
+    assert len({row.stream_id for row in rows}) == len({(row.stream_name, row.stream_id) for row in rows}) <= 3
+    for row in rows:
+        assert row.is_active and row.status and row.rows_per_second == 1000 * row.n_input_rows / row.duration_ms
+    assert spark.streams.active == []
+
+
+def test_sql_well_paid_departments_by_hand(spark, tmp_path):
+    pay = [("A", 5000), ("A", 5001), ("B", 5000), ("C", None), (None, 9000), (None, None)]
+    staff = [(n, None, department, salary, None) for n, (department, salary) in enumerate(pay)]
+    from_rows(spark, staff, SCHEMAS["employees"]).write.parquet(str(tmp_path / "employees.parquet"))
+    query = partial(all_queries()["sql_well_paid_departments"], spark, str(tmp_path))
+    assert_same_rows(query(), [("A", 2, 5000.5), (None, 2, 9000.0)])
+    assert_same_rows(query("SELECT department FROM employees GROUP BY 1 HAVING count(*) = 1"), [("B",), ("C",)])
+
+
 def test_write_sized_partitions(run, sql):
     found = tuples(run("write_sized_partitions", max_rows=50))
     totals = sql("SELECT nullif(country, ''), count(*), sum(line_total) FROM order_facts GROUP BY 1")
