@@ -17,8 +17,10 @@ from sluice.sources.landing import Landing
 from sluice.sources.synthetic import sample_orders
 from sluice.streaming.drift import BadRecords, FileRefused, NewColumns, SchemaRules
 from sluice.streaming.ingest import Ingest
+from sluice.streaming.promotion import promote_rescued
 from sluice.streaming.run import AVAILABLE_NOW, StreamSettings, every, stream_status
 from sluice.tables.compaction import AutoCompaction
+from sluice.tables.conform import SchemaMismatch
 from sluice.tables.retention import DEFAULT_RETENTION
 from sluice.tables.table import Table
 
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (FileRefused, FileNotFoundError) as error:
+    except (FileRefused, FileNotFoundError, SchemaMismatch) as error:
         raise SystemExit(f"sluice: {error}") from None
 
 
@@ -64,6 +66,12 @@ def _ingest(options: argparse.Namespace) -> None:
     stream_status(spark, [run.wait().query]).show(truncate=False)
 
 
+def _promote(options: argparse.Namespace) -> None:
+    """Add or widen columns of an ingested CSV table, and fill them from its rescue column."""
+    table = Table(_session(), options.table, name=options.table_name)
+    promote_rescued(table, SchemaRules(f"{options.state}/schemas"), options.columns)
+
+
 def _upkeep(options: argparse.Namespace) -> None:
     """Compact or cluster a table, refresh its statistics, and list its expired files."""
     table = Table(_session(), options.table, name=options.table_name)
@@ -130,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-files", **max_files)
     option("--every", metavar="INTERVAL", help='keep running, with a batch every "30 seconds" or so')
 
+    option = command(_promote, table="the table to change", state="the state folder of its ingest")
+    option("--table-name", help="catalog name of the table")
+    option("--columns", required=True, help="DDL of the new and the widened columns")
+
     option = command(_upkeep, table="the table to tidy")
     option("--table-name", help="catalog name under which statistics are kept")
     option("--cluster-by", nargs="+", default=(), metavar="COLUMN")

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sluice.functions.names import named
 from sluice.jobs.members import MemberLayers, rescue_report
 from sluice.plans.feed_sql import fitted, member_uploads
 from sluice.plans.workspace import CLOCK, RESTART_DAY, Workspace, backlog
 from sluice.sources.datasets import MEMBER_SCHEMA
 from sluice.sources.inference import pin_csv_schema, text_schema
 from sluice.sources.landing import Landing
-from sluice.sources.records import CORRUPT, RESCUED
+from sluice.sources.records import CORRUPT, RESCUED, Misfits
 from sluice.sources.rows import from_rows
 from sluice.streaming.drift import BadRecords, NewColumns, SchemaRules, refusal_of
 from sluice.streaming.ingest import Ingest
+from sluice.streaming.promotion import promote_rescued
 
 _UPLOADS = "member_csv_lines"
 _COLUMNS = ["id", "name", "age", "created_date", "balance"]
 _LATER_COLUMNS = ["email", "phone", "region", "opted_in", "renewal_date"]
+_HINTS = "id bigint, created_date date"
+_PROMOTED = "email string, opted_in boolean, renewal_date date, age double"
 _CSV_FILES = member_uploads()
 
 
@@ -111,7 +116,7 @@ def ingest_tab_separated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tab-separated uploads into typed columns; a value that does not fit is null."""
     work = Workspace(spark, data_dir)
     landing, table = backlog(work.replay_files(_UPLOADS), "*.tsv"), work.table("members")
-    rules = SchemaRules(work.path("schemas"), MEMBER_SCHEMA, NewColumns.RESCUE, BadRecords.DROP)
+    rules = SchemaRules(work.path("schemas"), MEMBER_SCHEMA, bad_records=BadRecords.DROP, misfits=Misfits.NULL)
     Ingest(landing, rules, table).start_csv(work.settings(), separator="\t").finish()
     return table.read().select(*_COLUMNS, "file_name")
 
@@ -125,8 +130,8 @@ SELECT id, name, age, created_date, balance, file_name FROM members WHERE NOT is
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer one schema from all uploads, force the types of id and date, and save it."""
-    work, hints = Workspace(spark, data_dir), "id bigint, created_date date"
-    saved = pin_csv_schema(spark, _finished_uploads(work), work.path("schemas"), hints=hints)
+    work = Workspace(spark, data_dir)
+    saved = pin_csv_schema(spark, _finished_uploads(work), work.path("schemas"), hints=_HINTS)
     saved_types = (field.dataType.simpleString() for field in saved.schema)
     return from_rows(
         spark,
@@ -154,6 +159,99 @@ FROM named LEFT JOIN valued USING (name)
 """
 
 
+def csv_inferred_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load uploads in two runs under a schema inferred from the first, flagging corrupt records."""
+    work = Workspace(spark, data_dir)
+    feed = work.replay_files(_UPLOADS, before=RESTART_DAY)
+    rules = SchemaRules(work.path("schemas"), None, NewColumns.RESCUE, BadRecords.FLAG, True, _HINTS)
+    ingest = Ingest(backlog(feed, "*.csv"), rules, work.table("members"))
+    types = {field.name: field.dataType for field in ingest.pin_csv_schema()}
+    ingest.start_csv(work.settings()).finish()
+    feed.land()
+    ingest.start_csv(work.settings()).finish()
+
+    def if_saved_as(name: str, kind: type[T.DataType], shown_as: str) -> Column:
+        return (F.col(name) if isinstance(types.get(name), kind) else F.lit(None)).cast(shown_as)
+
+    saved = F.lit(",".join(f"{name}:{types[name].simpleString()}" for name in sorted(types)))
+    others = saved.alias("saved_schema"), *map(F.col, (RESCUED, "is_corrupt", CORRUPT))
+    return ingest.read_columns(["id", "created_date", "name", "balance"], *others).withColumns(
+        {
+            "name": if_saved_as("name", T.StringType, "string"),
+            "balance": if_saved_as("balance", T.NumericType, "double"),
+        }
+    )
+
+
+def _rescued_under(types: str) -> str:
+    """SQL for ``still_rescued``: the cells that a table of ``name`` and ``type`` has no place for."""
+    fits = " ".join(
+        f"WHEN '{name}' THEN {fitted('text', name.upper())} IS NOT NULL"
+        for name in ("int", "bigint", "double", "date", "boolean")
+    )
+    return f"""still_rescued AS (
+    SELECT file_name, line_no,
+        to_json(map_from_entries(list((name, text) ORDER BY name)))::VARCHAR AS _rescued_data
+    FROM cells LEFT JOIN {types} USING (name)
+    WHERE NOT CASE type {fits} WHEN 'string' THEN true ELSE false END GROUP BY file_name, line_no
+)"""
+
+
+CSV_INFERRED_INGEST_SQL = f"""
+WITH {_CSV_FILES},
+early AS (
+    SELECT file_path AS file_name FROM member_csv_lines GROUP BY 1
+    HAVING max(landed_at)::DATE < DATE '{RESTART_DAY}'
+),
+valued AS (
+    SELECT name, CASE {_NARROWEST_TYPE} END AS found FROM cells SEMI JOIN early USING (file_name) GROUP BY name
+),
+saved AS (
+    SELECT name, CASE name WHEN 'id' THEN 'bigint' WHEN 'created_date' THEN 'date'
+        ELSE coalesce(found, 'string') END AS type
+    FROM (
+        SELECT unnest(names) AS name FROM headers SEMI JOIN early USING (file_name)
+        UNION SELECT unnest(['id', 'created_date'])
+    ) LEFT JOIN valued USING (name)
+),
+{_rescued_under("saved")}
+SELECT id, created_date,
+    CASE WHEN 'name' IN (SELECT name FROM saved WHERE type = 'string') THEN name END AS name,
+    CASE (SELECT type FROM saved WHERE saved.name = 'balance')
+        WHEN 'int' THEN {fitted("cell['balance']", "INT")}::DOUBLE
+        WHEN 'bigint' THEN {fitted("cell['balance']", "BIGINT")}::DOUBLE
+        WHEN 'double' THEN balance END AS balance,
+    file_name, (SELECT string_agg(name || ':' || type, ',' ORDER BY name) FROM saved) AS saved_schema,
+    _rescued_data, is_malformed AS is_corrupt, CASE WHEN is_malformed THEN line END AS _corrupt_record
+FROM members LEFT JOIN still_rescued USING (file_name, line_no)
+"""
+
+
+def promote_rescued_columns(spark: SparkSession, data_dir: str, columns: str = _PROMOTED) -> DataFrame:
+    """Load uploads with a rescue column, then widen the schema and fill it from what was rescued."""
+    work = Workspace(spark, data_dir)
+    rules = SchemaRules(work.path("schemas"), MEMBER_SCHEMA, NewColumns.RESCUE, BadRecords.DROP)
+    ingest = Ingest(_finished_uploads(work), rules, work.table("members"))
+    ingest.start_csv(work.settings()).finish()
+    promote_rescued(ingest.table, rules, columns)
+    names = rules.open(spark).schema().names
+    return ingest.read_columns(names, F.col(RESCUED)).select(*map(named, names), RESCUED, "file_name")
+
+
+PROMOTE_RESCUED_COLUMNS_SQL = f"""
+WITH {_CSV_FILES},
+promoted AS (
+    SELECT split_part(declared, ' ', 1) AS name, split_part(declared, ' ', 2) AS type
+    FROM (SELECT unnest(split('{MEMBER_SCHEMA}, {_PROMOTED}', ', ')) AS declared) WHERE declared <> 'age int'
+),
+{_rescued_under("promoted")}
+SELECT id, name, {fitted("cell['age']", "DOUBLE")} AS age, created_date, balance, cell['email'] AS email,
+    {fitted("cell['opted_in']", "BOOLEAN")} AS opted_in,
+    {fitted("cell['renewal_date']", "DATE")} AS renewal_date, _rescued_data, file_name
+FROM members LEFT JOIN still_rescued USING (file_name, line_no) WHERE NOT is_malformed
+"""
+
+
 def _growing_ingest(work: Workspace, landing: Landing) -> Ingest:
     rules = SchemaRules(work.path("schemas"), None, NewColumns.ADD, BadRecords.DROP)
     return Ingest(landing, rules, work.table("members"))

@@ -2,63 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.delimited import is_blank, parse_field, split_fields
+from sluice.session import cached
 from sluice.sources.landing import ARRIVAL, with_arrival
 from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
-from sluice.sources.rows import from_rows
-
-_BINDING = (
-    "file_name string, header_block bigint, header_row bigint, width int, "
-    "places array<int>, unknown array<struct<name: string, place: int>>"
-)
 
 
 @dataclass(frozen=True)
 class Header:
-    """The first non-blank line of a file, and where in the file it stands."""
+    """The names in a first non-blank line, the first file to arrive with them, and how many did."""
 
     landed_micros: int
     file_name: str
-    block: int
-    row: int
     names: Sequence[str]
+    n_files: int
 
     def beyond(self, known: Sequence[str]) -> list[str]:
         """The distinct names that are not ``known``, in the order of the header."""
         return [name for name in dict.fromkeys(self.names) if name not in known]
 
 
-class CsvFiles:
-    """The files behind a batch of text lines from a landing folder.
+@contextmanager
+def csv_files(lines: DataFrame, separator: str = ",") -> Iterator[CsvFiles]:
+    """The files behind text lines from a landing folder, for the length of a block.
+
+    Each file's header is found once, kept on the executors and joined back to the lines, so a large
+    file is still read in parallel splits. Both reads must see the same splits; outside a stream,
+    use ``stable_splits``.
+    """
+    lines = with_arrival(lines.where(~is_blank(F.col("value"))))
+    lines = lines.select("value", ARRIVAL, F.col(ARRIVAL)["file_name"].alias("file_name"))
+    first = lines.groupBy("file_name").agg(F.min(F.struct(ARRIVAL, "value")).alias("line"))
+    names = F.coalesce(split_fields(F.col("line.value"), separator), F.array())
+    with cached(first.select("file_name", F.col("line")[ARRIVAL].alias("header"), names.alias("names"))) as found:
+        yield CsvFiles(lines, found, separator)
+
 
-    Headers are found by one job and joined back to the lines, so a large file is still read in
-    parallel splits. Both must see the same splits; outside a stream, use ``stable_splits``.
+class CsvFiles:
+    """Lines with the headers of their files, as ``csv_files`` gives them.
 
     Attributes:
-        headers: One entry per file that has a header, in arrival order.
+        headers: The distinct headers, in order of first arrival.
     """
 
-    def __init__(self, lines: DataFrame, separator: str = ","):
-        self._separator = separator
-        self._lines = with_arrival(lines.where(~is_blank(F.col("value")))).select(
-            "value", ARRIVAL, F.col(ARRIVAL)["file_name"].alias("file_name")
-        )
-        first = self._lines.groupBy("file_name").agg(F.min(F.struct(ARRIVAL, "value")).alias("line"))
-        found = first.select(
-            F.unix_micros(f"line.{ARRIVAL}.landed_at"),
-            "file_name",
-            f"line.{ARRIVAL}.block",
-            f"line.{ARRIVAL}.row",
-            split_fields(F.col("line.value"), separator),
-        )
-        self.headers = [Header(*place, names or ()) for *place, names in sorted(found.collect())]
+    def __init__(self, lines: DataFrame, file_headers: DataFrame, separator: str):
+        self._lines, self._file_headers, self._separator = lines, file_headers, separator
+        first = F.min(F.struct(F.unix_micros("header.landed_at"), "file_name"))
+        distinct = sorted(file_headers.groupBy("names").agg(first, F.count("*")).collect(), key=itemgetter(1))
+        self.headers = [Header(*place, names, n_files) for names, place, n_files in distinct]
 
     def records(self, schema: T.StructType, misfits: Misfits = Misfits.CORRUPT) -> DataFrame:
         """One row per record: the columns of ``schema``, ``file_name`` and ``_corrupt_record``.
@@ -67,9 +67,8 @@ class CsvFiles:
         lacks are null. A record is corrupt, with all columns null, if its quoting is broken or
         its field count is not its header's. A value that does not fit its type is null.
         """
-        bindings = [_binding(header, schema) for header in self.headers]
-        # No hint: Spark broadcasts this table while its known size allows, and shuffles beyond.
-        bound = self._lines.join(from_rows(self._lines.sparkSession, bindings, _BINDING), "file_name")
+        # No hint: Spark broadcasts the headers while their known size allows, and shuffles beyond.
+        bound = self._lines.join(self._file_headers.select(*_binding(schema)), "file_name")
         arrival, fields = F.col(ARRIVAL), F.col("fields")
         is_header = (arrival["block"] == F.col("header_block")) & (arrival["row"] == F.col("header_row"))
         well_formed = F.when(F.array_size(fields) == F.col("width"), fields)
@@ -106,12 +105,24 @@ class CsvFiles:
         )
 
 
-def _binding(header: Header, schema: T.StructType) -> tuple:
-    """A row that tells where a file keeps each column, or -1, and where its other columns."""
-    place = {name: index for index, name in reversed(list(enumerate(header.names)))}
-    places = [place.get(name, -1) for name in schema.names]
-    unknown = [{"name": name, "place": place[name]} for name in header.beyond(schema.names)]
-    return header.file_name, header.block, header.row, len(header.names), places, unknown
+def _binding(schema: T.StructType) -> list[Column | str]:
+    """For a file: where its header stands, where it keeps each column, or -1, and its other columns."""
+    declared = F.lit(schema.names).cast("array<string>")
+
+    def place(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    def entry(name: Column) -> Column:
+        return F.struct(name.alias("name"), place(name).alias("place"))
+
+    return [
+        "file_name",
+        F.col("header.block").alias("header_block"),
+        F.col("header.row").alias("header_row"),
+        F.size("names").alias("width"),
+        F.transform(declared, place).alias("places"),
+        F.transform(F.array_except("names", declared), entry).alias("unknown"),
+    ]
 
 
 def _field(fields: Column, place: Column) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.delimited import parse_field
+from sluice.functions.json_text import has_misfit, shape_of
 from sluice.functions.names import named
 from sluice.session import scoped_settings
-from sluice.sources.csv_lines import CsvFiles
+from sluice.sources.csv_lines import CsvFiles, csv_files
 from sluice.sources.json_lines import whole_object
 from sluice.sources.landing import Landing, stable_splits
 from sluice.sources.records import stored_schema
@@ -22,8 +23,8 @@ from sluice.sources.rows import as_schema
 from sluice.sources.schema_store import SavedSchema, SchemaStore
 
 # From narrow to wide: a value of one of these types also fits the ones after it.
-_NUMBER_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType())
-_CSV_TYPES = (*_NUMBER_TYPES, T.DateType(), T.BooleanType(), T.StringType())
+NUMBER_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType())
+_CSV_TYPES = (*NUMBER_TYPES, T.DateType(), T.BooleanType(), T.StringType())
 
 _EXACT_JSON = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -45,7 +46,9 @@ def text_schema(names: list[str]) -> T.StructType:
 
 def profile_csv(files: CsvFiles) -> list[ColumnProfile]:
     """Profile each header name, in order of first arrival. Malformed records are not counted."""
-    n_files = Counter(name for header in files.headers for name in dict.fromkeys(header.names))
+    n_files = Counter()
+    for header in files.headers:
+        n_files.update(dict.fromkeys(header.names, header.n_files))
     if not n_files:
         return []
     schema, text = text_schema(list(n_files)), F.col("text")
@@ -71,22 +74,24 @@ def pin_csv_schema(
     separator: str = ",",
     infer_types: bool = True,
     hints: str | None = None,
+    add_hinted: bool = False,
 ) -> SavedSchema:
     """The schema saved in ``schema_folder``; the first call infers it from all landed files.
 
     With ``infer_types``, the note ``profile`` keeps the evidence: per column its name, number of
     files, number of values and inferred type. Without it, columns that have no hint are text.
+    With ``add_hinted``, hinted columns that no file has yet come last.
     """
     store = SchemaStore(spark, schema_folder)
     if saved := store.latest():
         return saved
-    with stable_splits(spark):
-        files = CsvFiles(landing.read(spark, "text"), separator)
+    with stable_splits(spark), csv_files(landing.read(spark, "text"), separator) as files:
         profile = profile_csv(files) if infer_types else []
     names = dict.fromkeys(name for header in files.headers for name in header.names)
     inferred = T.StructType([T.StructField(column.name, column.data_type) for column in profile])
+    found = with_hints(with_hints(text_schema(list(names)), inferred), hints)
     return store.save(
-        with_hints(with_hints(text_schema(list(names)), inferred), hints),
+        widened(found, as_schema(hints)) if hints and add_hinted else found,
         profile=[[c.name, c.n_files, c.n_values, c.data_type.simpleString()] for c in profile],
     )
 
@@ -109,6 +114,36 @@ def infer_json_schema(
     return _json_type(T.DataType.fromDDL(ddl), infer_types)
 
 
+def widen_json_schema(known: T.StructType, lines: DataFrame, hints: str | None = None) -> T.StructType:
+    """``known`` with the members, at any depth, that the lines in the column ``value`` bring."""
+    found = with_hints(infer_json_schema(lines), hints)
+    containers = {path for path, kind in field_paths(known) if kind in ("struct", "array")}
+    if any(kind == "string" and path in containers for path, kind in field_paths(found)):
+        # Values of another kind hide what the fitting values of that member hold.
+        objects = lines.select(F.explode(F.array(whole_object(F.col("value")))).alias("value"))
+        fitting = objects.withColumn("shape", shape_of("value")).where(~has_misfit("value", "shape", known))
+        return widened(widened(known, found), with_hints(infer_json_schema(fitting), hints))
+    return widened(known, found)
+
+
+def json_member_names(lines: DataFrame, column: str = "value") -> list[str]:
+    """The top-level names, sorted, of all lines that are one whole JSON object."""
+    names = lines.select(F.explode(F.json_object_keys(whole_object(named(column))))).distinct()
+    return sorted(name for (name,) in names.collect())
+
+
+def widened(known: T.DataType, found: T.DataType) -> T.DataType:
+    """``known`` with the fields that only ``found`` has, at any depth. No known type changes."""
+    if isinstance(known, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(widened(known.elementType, found.elementType))
+    if isinstance(known, T.StructType) and isinstance(found, T.StructType):
+        types = {field.name: field.dataType for field in known}
+        for field in found:
+            types[field.name] = widened(types.get(field.name, field.dataType), field.dataType)
+        return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+    return known
+
+
 def with_hints(schema: T.StructType, hints: T.StructType | str | None) -> T.StructType:
     """Force the types of the columns that ``hints`` names. Other hints have no effect."""
     forced = {field.name: field.dataType for field in as_schema(hints)} if hints else {}
@@ -130,8 +165,8 @@ def field_paths(data_type: T.DataType, path: str | None = None) -> Iterator[tupl
 
 
 def _common_type(found: set[T.DataType]) -> T.DataType:
-    if found and found <= set(_NUMBER_TYPES):
-        return max(found, key=_NUMBER_TYPES.index)
+    if found and found <= set(NUMBER_TYPES):
+        return max(found, key=NUMBER_TYPES.index)
     return found.pop() if len(found) == 1 else T.StringType()
 
 

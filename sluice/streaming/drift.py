@@ -9,7 +9,8 @@ from enum import StrEnum
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from sluice.sources.inference import with_hints
+from sluice.sources.inference import widened, with_hints
+from sluice.sources.records import Misfits
 from sluice.sources.rows import as_schema
 from sluice.sources.schema_store import SchemaStore
 from sluice.streaming.run import StreamRun
@@ -28,6 +29,7 @@ class BadRecords(StrEnum):
     """What to do with a corrupt record."""
 
     SET_ASIDE = "set-aside"
+    FLAG = "flag"
     DROP = "drop"
     FAIL = "fail"
 
@@ -38,9 +40,11 @@ class SchemaRules:
 
     Attributes:
         folder: Holds the schema's versions. Once it has one, that overrides ``declared``.
-        declared: The first version; if there is none, the first files supply it.
+        declared: The first version; if there is none, all files that wait at the start supply it.
         infer_types: Whether discovered columns get types from their values or are text.
         hints: DDL that forces the types of named columns, such as ``"id bigint"``.
+        misfits: What becomes of a value that does not fit its type. By default it is rescued if
+            new columns are, and otherwise makes its record corrupt.
     """
 
     folder: str
@@ -49,6 +53,21 @@ class SchemaRules:
     bad_records: BadRecords = BadRecords.SET_ASIDE
     infer_types: bool = False
     hints: str | None = None
+    misfits: Misfits | None = None
+
+    def __post_init__(self) -> None:
+        if self.new_columns == NewColumns.RESCUE and self.misfits not in (None, Misfits.RESCUE):
+            raise ValueError("Where new columns are rescued, values that do not fit are rescued too")
+
+    @property
+    def misfit_rule(self) -> Misfits:
+        return self.misfits or (Misfits.RESCUE if self.new_columns == NewColumns.RESCUE else Misfits.CORRUPT)
+
+    def allow(self, spark: SparkSession, columns: T.StructType | str) -> None:
+        """Save a version with further columns, so that the next run takes the files that have them."""
+        store = self.open(spark)
+        if (schema := widened(store.schema(), as_schema(columns))) != store.schema():
+            store.save(schema)
 
     def open(self, spark: SparkSession) -> SchemaStore:
         """The saved versions, starting with the declared one."""

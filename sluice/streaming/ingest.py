@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -14,13 +15,22 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named
 from sluice.session import cached, side_by_side
-from sluice.sources.csv_lines import CsvFiles
-from sluice.sources.inference import infer_json_schema, profile_csv, with_hints
+from sluice.sources.csv_lines import CsvFiles, csv_files
+from sluice.sources.inference import (
+    json_member_names,
+    pin_csv_schema,
+    profile_csv,
+    text_schema,
+    widen_json_schema,
+    widened,
+    with_hints,
+)
 from sluice.sources.json_lines import parse_json_lines, whole_object
-from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, file_name, with_arrival
+from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, file_name, stable_splits, with_arrival
 from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
+from sluice.storage import Location
 from sluice.streaming.drift import (
     BadRecord,
     BadRecords,
@@ -51,6 +61,7 @@ class Ingest:
 
     A rule that fails stops the stream at the first offending file in arrival order. The files
     before it are stored, and a restart stops there again until the file or the rule is changed.
+    Columns and types are inferred from all files that are waiting, so batch caps change no row.
 
     Attributes:
         rejects: Takes the records that are set aside, with their text in ``_corrupt_record``.
@@ -70,24 +81,30 @@ class Ingest:
 
     def start_csv(self, settings: StreamSettings, separator: str = ",") -> StreamRun:
         """Ingest delimited files, each by its own header."""
-        store = self.rules.open(self.table.spark)
-        self._create_tables(store.schema())
-        write = partial(self._write_csv, store, separator)
-        return follow(self.table.spark, self.landing, "text", write, settings)
+        return self._start(partial(self._write_csv, separator), settings)
 
     def start_json(self, settings: StreamSettings) -> StreamRun:
-        """Ingest JSON lines. Drift is judged on the top-level members."""
-        store = self.rules.open(self.table.spark)
-        self._create_tables(store.schema())
-        write = partial(self._write_json, store)
-        return follow(self.table.spark, self.landing, "text", write, settings)
+        """Ingest JSON lines. Drift is judged on the top-level members.
+
+        A discovered member is stored as its JSON text. If types are inferred, it gets its nested
+        type instead, and where columns are added its structs also gain the fields that appear later.
+        """
+        return self._start(self._write_json, settings)
+
+    def pin_csv_schema(self, separator: str = ",") -> T.StructType:
+        """The saved schema. If there is none, it is inferred now from all landed files."""
+        spark, rules = self.table.spark, self.rules
+        rules.open(spark)
+        return pin_csv_schema(
+            spark, self.landing, rules.folder, separator, rules.infer_types, rules.hints, add_hinted=True
+        ).schema
 
-    def read_columns(self, names: Sequence[str]) -> DataFrame:
+    def read_columns(self, names: Sequence[str], *others: Column) -> DataFrame:
         """``file_name`` and the stored columns with exactly these header names; null if unseen."""
         schema = self.rules.open(self.table.spark).schema()
         stored = dict(zip(schema.names, map(named, stored_schema(schema).names)))
         absent = F.lit(None).cast("string")
-        return self.table.read().select(*(stored.get(n, absent).alias(n) for n in names), "file_name")
+        return self.table.read().select(*(stored.get(n, absent).alias(n) for n in names), "file_name", *others)
 
     def file_report(self, refusal: FileRefused | None = None) -> DataFrame:
         """Each landed file's ``status`` and ``rows_stored`` after a run that ended in ``refusal``, if any.
@@ -104,71 +121,105 @@ class Ingest:
         stored = self.table.read().groupBy("file_name").agg(F.count("*").alias("rows_stored"))
         return files.select("file_name", status.alias("status")).join(stored, "file_name", "left").fillna(0)
 
-    @property
-    def _misfits(self) -> Misfits:
-        return Misfits.RESCUE if self.rules.new_columns == NewColumns.RESCUE else Misfits.CORRUPT
+    def _start(self, write: Callable[[SchemaStore, Batch], _Stop | None], settings: StreamSettings) -> StreamRun:
+        spark = self.table.spark
+        store = self.rules.open(spark)
+        self._create_tables(store.schema())
 
-    def _write_csv(self, store: SchemaStore, separator: str, batch: Batch) -> None:
-        files = CsvFiles(batch.rows, separator)
-        if not files.headers:
-            return
-        schema, stops = self._csv_schema(store, files), []
-        if self.rules.new_columns == NewColumns.FAIL:
-            stops = [
-                _Stop([header.landed_micros, header.file_name], UnknownColumns(header.file_name, new))
-                for header in files.headers
-                if (new := header.beyond(schema.names))
-            ]
-        self._store(files.records(schema, self._misfits), batch.write_id, stops)
-
-    def _csv_schema(self, store: SchemaStore, files: CsvFiles) -> T.StructType:
+        def write_waiting_files(batch: Batch) -> None:
+            """A stopped batch notes which of its files still wait, and its next try reads only those."""
+            session, stops = batch.rows.sparkSession, Location(spark, f"{settings.checkpoint}/stops/{batch.number}")
+            earlier = [note for note in stops.children() if note.name.endswith(".json")]
+            if earlier:
+                batch = batch.with_rows(self.landing.read(session, "text", names=json.loads(earlier[-1].read_text())))
+            with stable_splits(session):
+                stop = write(store, batch)
+            if stop is not None:
+                waiting = with_arrival(batch.rows).where(~_lands_before(stop.place)).select(file_name())
+                names = [name for (name,) in waiting.distinct().collect()]
+                (stops / f"{len(earlier):06d}.json").write_text(json.dumps(names))
+                raise stop.error
+
+        return follow(spark, self.landing, "text", write_waiting_files, settings)
+
+    def _write_csv(self, separator: str, store: SchemaStore, batch: Batch) -> _Stop | None:
+        with csv_files(batch.rows, separator) as files:
+            if not files.headers:
+                return None
+            schema, stops = self._csv_schema(store, files, batch, separator), []
+            if self.rules.new_columns == NewColumns.FAIL:
+                stops = [
+                    _Stop([header.landed_micros, header.file_name], UnknownColumns(header.file_name, new))
+                    for header in files.headers
+                    if (new := header.beyond(schema.names))
+                ]
+            return self._store(files.records(schema, self.rules.misfit_rule), batch, stops)
+
+    def _csv_schema(self, store: SchemaStore, files: CsvFiles, batch: Batch, separator: str) -> T.StructType:
         """Save a version for each header that may add columns, before any of its rows is stored."""
-        schema = store.schema()
-        types: dict[str, T.DataType] = {}
+        if self.rules.new_columns != NewColumns.ADD:
+            return self.pin_csv_schema(separator)
+        schema, types = store.schema(), {}
+        if self.rules.infer_types and any(header.beyond(schema.names) for header in files.headers):
+            with csv_files(self._from_batch_on(batch), separator) as waiting:
+                types = {column.name: column.data_type for column in profile_csv(waiting)}
         for header in files.headers:
-            may_grow = not schema.names or self.rules.new_columns == NewColumns.ADD
-            if may_grow and (new := header.beyond(schema.names)):
-                if self.rules.infer_types and not types:
-                    types = {column.name: column.data_type for column in profile_csv(files)}
+            if new := header.beyond(schema.names):
                 fields = [T.StructField(name, types.get(name, T.StringType())) for name in new]
                 schema = T.StructType([*schema, *with_hints(T.StructType(fields), self.rules.hints)])
                 store.save(schema, file_name=header.file_name)
         return schema
 
-    def _write_json(self, store: SchemaStore, batch: Batch) -> None:
+    def _write_json(self, store: SchemaStore, batch: Batch) -> _Stop | None:
         lines = with_arrival(batch.rows).select("value", f"{ARRIVAL}.file_name", ARRIVAL)
-        schema, stops = self._json_schema(store, lines), []
+        schema, stops = self._json_schema(store, batch), []
         if self.rules.new_columns == NewColumns.FAIL:
             members = F.json_object_keys(whole_object(F.col("value")))
             new = F.array_except(members, F.lit(schema.names).cast("array<string>"))
             stops = _first_stop(lines, F.when(F.size(new) > 0, new), UnknownColumns)
-        self._store(parse_json_lines(lines, schema, misfits=self._misfits), batch.write_id, stops)
+        return self._store(parse_json_lines(lines, schema, misfits=self.rules.misfit_rule), batch, stops)
 
-    def _json_schema(self, store: SchemaStore, lines: DataFrame) -> T.StructType:
+    def _json_schema(self, store: SchemaStore, batch: Batch) -> T.StructType:
         """Save a version if this batch may add columns and has some, before its rows are stored."""
-        schema = store.schema()
-        if not schema.names or self.rules.new_columns == NewColumns.ADD:
-            found = infer_json_schema(lines, infer_types=self.rules.infer_types)
-            if new := [f for f in with_hints(found, self.rules.hints) if f.name not in schema.names]:
-                schema = T.StructType([*schema, *new])
-                store.save(schema)
-        return schema
+        schema, rules = store.schema(), self.rules
 
-    def _store(self, records: DataFrame, write_id: str, stops: list[_Stop]) -> None:
-        """Store the records of the files before the first stop, then raise that stop's error."""
+        def grown_by(lines: DataFrame) -> T.StructType:
+            if rules.infer_types:
+                return widen_json_schema(schema, lines, rules.hints)
+            return widened(schema, with_hints(text_schema(json_member_names(lines)), rules.hints))
+
+        if (schema.names and rules.new_columns != NewColumns.ADD) or (grown := grown_by(batch.rows)) == schema:
+            return schema
+        if rules.infer_types or not schema.names:
+            grown = grown_by(self._from_batch_on(batch))
+        return store.save(grown).schema
+
+    def _from_batch_on(self, batch: Batch) -> DataFrame:
+        """The lines of a batch's files and of all that wait behind them."""
+        landed = F.col(FILE)["landed_at"]
+        (micros,) = batch.rows.agg(F.unix_micros(F.min(landed))).first()
+        return self.landing.read(batch.rows.sparkSession, "text").where(landed >= F.timestamp_micros(F.lit(micros)))
+
+    def _store(self, records: DataFrame, batch: Batch, stops: list[_Stop]) -> _Stop | None:
+        """Store the records of the files before the first stop, and return that stop."""
         policy, is_corrupt = self.rules.bad_records, F.isnotnull(CORRUPT)
         records = self.finish(records)
-        with nullcontext() if policy == BadRecords.DROP else cached(records):
+        with cached(records) if policy in (BadRecords.SET_ASIDE, BadRecords.FAIL) else nullcontext():
             if policy == BadRecords.FAIL:
                 stops = [*stops, *_first_stop(records, F.col(CORRUPT), BadRecord)]
             stop = min(stops, key=lambda candidate: candidate.place, default=None)
-            outputs = [(self.table, records.where(~is_corrupt).drop(CORRUPT))]
+            outputs = [(self.table, self._for_table(records))]
             if policy == BadRecords.SET_ASIDE:
                 outputs.append((self.rejects, records.where(is_corrupt)))
-            writes = [partial(self._append, *output, write_id, stop and stop.place) for output in outputs]
+            writes = [partial(self._append, *output, batch.write_id, stop and stop.place) for output in outputs]
             side_by_side(records.sparkSession, writes)
-        if stop is not None:
-            raise stop.error
+            batch.count(records, (~is_corrupt | F.lit(policy == BadRecords.FLAG)).cast("int"))
+        return stop
+
+    def _for_table(self, records: DataFrame) -> DataFrame:
+        if self.rules.bad_records == BadRecords.FLAG:
+            return records.withColumn("is_corrupt", F.isnotnull(CORRUPT))
+        return records.where(F.isnull(CORRUPT)).drop(CORRUPT)
 
     def _append(self, table: Table, rows: DataFrame, write_id: str, end: _Place | None) -> None:
         """Append the files before ``end``, less those that an earlier try of this batch stored."""
@@ -186,11 +237,11 @@ class Ingest:
 
     def _create_tables(self, schema: T.StructType) -> None:
         """Let the tables be read even before the first file has landed."""
-        rescued = f"{RESCUED} string," if self._misfits is Misfits.RESCUE else ""
+        rescued = f"{RESCUED} string," if self.rules.misfit_rule is Misfits.RESCUE else ""
         added = as_schema(f"{rescued} file_name string, {ARRIVAL} {ARRIVAL_TYPE}, {CORRUPT} string")
         columns = T.StructType([*stored_schema(schema), *added])
         records = self.finish(from_rows(self.table.spark, [], columns))
-        self.table.create(records.drop(CORRUPT).schema)
+        self.table.create(self._for_table(records).schema)
         if self.rejects is not None:
             self.rejects.create(records.schema)
 

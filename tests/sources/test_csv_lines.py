@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from sluice.session import scoped_settings
-from sluice.sources.csv_lines import CsvFiles
+from sluice.sources.csv_lines import csv_files
 from sluice.sources.landing import ARRIVAL, Landing, stable_splits
 from sluice.sources.records import Misfits
 from sluice.sources.rows import as_schema
@@ -21,7 +21,8 @@ def files(spark, tmp_path):
     land(tmp_path, "a/drifted.csv", drifted, second=1)
     land(tmp_path, "a/header only.csv", ["phone"], second=1)
     land(tmp_path, "a/no header.csv", ["", " "], second=2)
-    return CsvFiles(Landing(str(tmp_path)).read(spark, "text"))
+    with csv_files(Landing(str(tmp_path)).read(spark, "text")) as found:
+        yield found
 
 
 def test_headers_come_in_arrival_order(files):
@@ -69,14 +70,15 @@ def test_which_records_are_corrupt_does_not_depend_on_the_columns_read(files):
 @pytest.mark.parametrize(("line_end", "names"), [(None, ["id", "name"]), ("\n", ["id", "name\r"])])
 def test_a_carriage_return_ends_a_line_unless_the_line_end_is_given(spark, tmp_path, line_end, names):
     land(tmp_path, "spreadsheet.csv", ["\ufeffid,name\r", "1,Ann\r"])
-    (header,) = CsvFiles(Landing(str(tmp_path), line_end=line_end).read(spark, "text")).headers
+    with csv_files(Landing(str(tmp_path), line_end=line_end).read(spark, "text")) as files:
+        (header,) = files.headers
     assert header.names == names
 
 
 def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_path):
     land(tmp_path, "big.csv", [*[" " * 50] * 100, "name,id", *(f"n,{n}" for n in range(3000))])
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), stable_splits(spark):
-        records = CsvFiles(Landing(str(tmp_path)).read(spark, "text")).records(as_schema(SCHEMA))
-        found = records.orderBy(ARRIVAL).select("id", f"{ARRIVAL}.block").collect()
+        with csv_files(Landing(str(tmp_path)).read(spark, "text")) as files:
+            found = files.records(as_schema(SCHEMA)).orderBy(ARRIVAL).select("id", f"{ARRIVAL}.block").collect()
     assert [row.id for row in found] == list(range(3000))
     assert len({row.block for row in found}) > 10

@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from sluice.sources.landing import ARRIVAL, Landing
+from sluice.sources.records import Misfits
 from sluice.streaming.drift import BadRecord, BadRecords, NewColumns, SchemaRules, UnknownColumns
 from sluice.streaming.ingest import Ingest
 from sluice.tables.table import Table
@@ -66,6 +67,18 @@ def test_bad_records_can_be_dropped(feed):
     assert feed.rejects.read().count() == 0
 
 
+def test_bad_records_can_stay_in_the_table_with_a_flag(feed):
+    feed.run(bad_records=BadRecords.FLAG, misfits=Misfits.NULL)
+    found = feed.stored().where("file_name = 'x'").select("id", "name", "is_corrupt", "_corrupt_record")
+    malformed = feed.lines["x"][-2]
+    assert_same_rows(found, [(None, "Cy", False, None), (None, None, True, malformed), (5, None, False, None)])
+
+
+def test_without_a_declared_schema_all_waiting_files_supply_it(feed):
+    feed.run(max_files=1, declared=None, infer_types=True, hints="id int")
+    assert_same_rows(feed.stored().select("id", "tier"), [(1, None), (2, 3), (5, None)])
+
+
 def test_rescue_loses_no_value(feed):
     feed.run(new_columns=NewColumns.RESCUE)
     tier = '{"tier":"3"}' if feed.is_csv else '{"tier":3}'
@@ -96,6 +109,15 @@ def test_a_new_column_stops_the_stream_until_the_rule_is_relaxed(feed, max_files
     assert feed.rejects.read().count() == 2
 
 
+def test_a_widened_schema_resumes_without_reading_loaded_files_again(spark, feed):
+    with pytest.raises(UnknownColumns):
+        feed.run(new_columns=NewColumns.FAIL)
+    land(feed.inbox, "z", ["unread", "1"] if feed.is_csv else ['{"unread": 1}'])
+    feed.rules.allow(spark, "tier string")
+    feed.run(new_columns=NewColumns.FAIL)
+    assert_same_rows(feed.stored().select("id", "tier"), [(1, None), (2, "3"), (5, None)])
+
+
 def test_a_bad_record_stops_the_stream_until_its_file_is_mended(feed):
     for _ in ("first run", "restart"):
         with pytest.raises(BadRecord) as stop:
@@ -135,6 +157,27 @@ def test_a_json_ingest_can_begin_with_nothing_to_infer(spark, tmp_path, inbox, s
     assert rejects.read().count() == 1
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_added_json_members_do_not_depend_on_the_batch_cap(spark, tmp_path, inbox, stream_settings, infer_types):
+    gifts = ['{"wrap":true}', '"yes"', '{"wrap":false,"note":"hi"}']
+    for number, gift in enumerate(gifts):
+        land(inbox, str(number), [f'{{"id": {number}, "gift": {gift}}}'], number)
+    rules = SchemaRules(str(tmp_path / "schemas"), "id bigint", NewColumns.ADD, BadRecords.FAIL, infer_types)
+    table = Table(spark, str(tmp_path / "t"))
+    Ingest(Landing(str(inbox), max_files=1), rules, table).start_json(stream_settings).finish()
+    assert_same_rows(table.read().select("id", "gift"), enumerate(gift.strip('"') for gift in gifts))
+
+
+def test_an_inferred_struct_gains_the_fields_of_later_runs(spark, tmp_path, inbox, stream_settings, table_name):
+    rules = SchemaRules(str(tmp_path / "schemas"), None, NewColumns.ADD, BadRecords.FAIL, True, None, Misfits.RESCUE)
+    ingest = Ingest(Landing(str(inbox)), rules, Table(spark, str(tmp_path / "t"), name=table_name))
+    for number, gifts in enumerate([['{"wrap":true}'], ['{"note":"hi"}', '"yes"']]):
+        land(inbox, str(number), [f'{{"gift": {gift}}}' for gift in gifts], number)
+        ingest.start_json(stream_settings).finish()
+    expected = [(True, None, None), (None, "hi", None), (None, None, '{"gift":"yes"}')]
+    assert_same_rows(spark.table(table_name).select("gift.*", "_rescued_data"), expected)
+
+
 def test_setting_aside_needs_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="rejects table"):
         Ingest(Landing("in"), SchemaRules("schemas"), Table(spark, str(tmp_path)))

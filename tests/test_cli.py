@@ -33,6 +33,14 @@ def test_a_refused_file_ends_an_ingest_with_its_name(spark, tmp_path, inbox):
     assert_same_rows(Table(spark, str(tmp_path / "t")).read().select("n", "extra"), [(1, None), (2, "x")])
 
 
+def test_rescued_columns_can_be_promoted(spark, tmp_path, inbox):
+    land(inbox, "a.csv", ["n,extra", "1,2.5"])
+    places = ("--table", tmp_path / "t", "--state", tmp_path / "s")
+    _run("ingest", *places, "--landing", inbox, "--format", "csv", "--schema", "n int", "--new-columns", "rescue")
+    _run("promote", *places, "--columns", "extra double")
+    assert_same_rows(Table(spark, str(tmp_path / "t")).read().select("n", "extra"), [(1, 2.5)])
+
+
 def test_member_uploads_reach_the_gold_table(spark, tmp_path, inbox, capsys):
     land(inbox, "a.csv", ["id,created_date,balance", "1,2021-06-30,2.5"])
     _run("load-members", "--landing", inbox, "--tables", tmp_path / "t")
