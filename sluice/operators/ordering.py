@@ -69,8 +69,9 @@ class Cuts:
 
         def evenly_spaced(name: str) -> Column:
             found = f"bigint(size({name}))"
-            places = f"filter(sequence(0, least({slices}, {found}) - 1), n -> n > 0)"
-            return F.expr(f"transform({places}, n -> to_json({name}[n * {found} div least({slices}, {found})]))")
+            possible = f"least({slices}, {found})"
+            places = f"filter(sequence(0, {possible} - 1), n -> n > 0)"
+            return F.expr(f"transform({places}, n -> to_json({name}[n * {found} div {possible}]))")
 
         in_order = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in sample.columns))
         cuts = in_order.select(*map(evenly_spaced, sample.columns)).first()

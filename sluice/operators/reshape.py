@@ -30,7 +30,8 @@ def pivot(
     rows = rows.withColumn("_label", named(column).cast("string"))
     if labels is None:
         found = rows.select("_label").dropna().distinct()
-        labels = sorted(label for (label,) in (found.take(max_columns + 1) if max_columns else found.collect()))
+        found = found.limit(max_columns + 1) if max_columns else found
+        labels = sorted(label for (label,) in found.collect())
         if max_columns and len(labels) > max_columns:
             raise ValueError(f"{column} has too many values for columns; group by it instead")
     wide = rows.groupBy(*map(named, keys)).pivot("_label", list(labels)).agg(cell)

@@ -116,7 +116,9 @@ def ingest_tab_separated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tab-separated uploads into typed columns; a value that does not fit is null."""
     work = Workspace(spark, data_dir)
     landing, table = backlog(work.replay_files(_UPLOADS), "*.tsv"), work.table("members")
-    rules = SchemaRules(work.path("schemas"), MEMBER_SCHEMA, bad_records=BadRecords.DROP, misfits=Misfits.NULL)
+    rules = SchemaRules(
+        work.path("schemas"), MEMBER_SCHEMA, bad_records=BadRecords.DROP, misfits=Misfits.NULL
+    )
     Ingest(landing, rules, table).start_csv(work.settings(), separator="\t").finish()
     return table.read().select(*_COLUMNS, "file_name")
 
@@ -204,7 +206,8 @@ early AS (
     HAVING max(landed_at)::DATE < DATE '{RESTART_DAY}'
 ),
 valued AS (
-    SELECT name, CASE {_NARROWEST_TYPE} END AS found FROM cells SEMI JOIN early USING (file_name) GROUP BY name
+    SELECT name, CASE {_NARROWEST_TYPE} END AS found
+    FROM cells SEMI JOIN early USING (file_name) GROUP BY name
 ),
 saved AS (
     SELECT name, CASE name WHEN 'id' THEN 'bigint' WHEN 'created_date' THEN 'date'

@@ -77,7 +77,8 @@ class Workspace:
     def stream(self, feed: Replay, dataset: str, batches: int = 1) -> DataFrame:
         """The rows of a typed replay as a stream, in ``batches`` if there are files enough, or more."""
         max_files = min(max(math.ceil(feed.n_files / batches), 1), BACKLOG_FILES_PER_BATCH)
-        return Landing(feed.folder, max_files=max_files).stream(self._spark, "parquet", SCHEMAS[dataset]).drop(FILE)
+        landing = Landing(feed.folder, max_files=max_files)
+        return landing.stream(self._spark, "parquet", SCHEMAS[dataset]).drop(FILE)
 
 
 def backlog(feed: Replay, pattern: str | None = None) -> Landing:

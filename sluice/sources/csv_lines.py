@@ -43,7 +43,8 @@ def csv_files(lines: DataFrame, separator: str = ",") -> Iterator[CsvFiles]:
     lines = lines.select("value", ARRIVAL, F.col(ARRIVAL)["file_name"].alias("file_name"))
     first = lines.groupBy("file_name").agg(F.min(F.struct(ARRIVAL, "value")).alias("line"))
     names = F.coalesce(split_fields(F.col("line.value"), separator), F.array())
-    with cached(first.select("file_name", F.col("line")[ARRIVAL].alias("header"), names.alias("names"))) as found:
+    found = first.select("file_name", F.col("line")[ARRIVAL].alias("header"), names.alias("names"))
+    with cached(found):
         yield CsvFiles(lines, found, separator)
 
 

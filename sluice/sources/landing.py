@@ -123,7 +123,9 @@ def escaped_name(name: str) -> str:
 
     def escaped(part: str) -> str:
         part = re.sub("~(?=%(00|3A|7E))", "~%7E", part).replace(":", "~%3A")
-        return f"~%00{part}".replace("._COPYING_", ".~%00_COPYING_") if not part or _HIDDEN.search(part) else part
+        if part and not _HIDDEN.search(part):
+            return part
+        return f"~%00{part}".replace("._COPYING_", ".~%00_COPYING_")
 
     return "/".join(part if part == ".." else escaped(part) for part in name.split("/"))
 

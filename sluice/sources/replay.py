@@ -68,7 +68,8 @@ class Replay:
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Each ``file_name`` with the second in which it ``landed_at``."""
-        seconds = from_rows(spark, ((d.name, d.second) for d in self._deliveries), "file_name string, at bigint")
+        rows = ((delivery.name, delivery.second) for delivery in self._deliveries)
+        seconds = from_rows(spark, rows, "file_name string, at bigint")
         return seconds.select("file_name", F.timestamp_seconds("at").alias("landed_at"))
 
 

@@ -26,7 +26,15 @@ from sluice.sources.inference import (
     with_hints,
 )
 from sluice.sources.json_lines import parse_json_lines, whole_object
-from sluice.sources.landing import ARRIVAL, ARRIVAL_TYPE, FILE, Landing, file_name, stable_splits, with_arrival
+from sluice.sources.landing import (
+    ARRIVAL,
+    ARRIVAL_TYPE,
+    FILE,
+    Landing,
+    file_name,
+    stable_splits,
+    with_arrival,
+)
 from sluice.sources.records import CORRUPT, RESCUED, Misfits, stored_schema
 from sluice.sources.rows import as_schema, from_rows
 from sluice.sources.schema_store import SchemaStore
@@ -104,7 +112,8 @@ class Ingest:
         schema = self.rules.open(self.table.spark).schema()
         stored = dict(zip(schema.names, map(named, stored_schema(schema).names)))
         absent = F.lit(None).cast("string")
-        return self.table.read().select(*(stored.get(n, absent).alias(n) for n in names), "file_name", *others)
+        columns = (stored.get(name, absent).alias(name) for name in names)
+        return self.table.read().select(*columns, "file_name", *others)
 
     def file_report(self, refusal: FileRefused | None = None) -> DataFrame:
         """Each landed file's ``status`` and ``rows_stored`` after a run that ended in ``refusal``, if any.
@@ -121,17 +130,21 @@ class Ingest:
         stored = self.table.read().groupBy("file_name").agg(F.count("*").alias("rows_stored"))
         return files.select("file_name", status.alias("status")).join(stored, "file_name", "left").fillna(0)
 
-    def _start(self, write: Callable[[SchemaStore, Batch], _Stop | None], settings: StreamSettings) -> StreamRun:
+    def _start(
+        self, write: Callable[[SchemaStore, Batch], _Stop | None], settings: StreamSettings
+    ) -> StreamRun:
         spark = self.table.spark
         store = self.rules.open(spark)
         self._create_tables(store.schema())
 
         def write_waiting_files(batch: Batch) -> None:
             """A stopped batch notes which of its files still wait, and its next try reads only those."""
-            session, stops = batch.rows.sparkSession, Location(spark, f"{settings.checkpoint}/stops/{batch.number}")
+            session = batch.rows.sparkSession
+            stops = Location(spark, f"{settings.checkpoint}/stops/{batch.number}")
             earlier = [note for note in stops.children() if note.name.endswith(".json")]
             if earlier:
-                batch = batch.with_rows(self.landing.read(session, "text", names=json.loads(earlier[-1].read_text())))
+                names = json.loads(earlier[-1].read_text())
+                batch = batch.with_rows(self.landing.read(session, "text", names=names))
             with stable_splits(session):
                 stop = write(store, batch)
             if stop is not None:
@@ -188,7 +201,8 @@ class Ingest:
                 return widen_json_schema(schema, lines, rules.hints)
             return widened(schema, with_hints(text_schema(json_member_names(lines)), rules.hints))
 
-        if (schema.names and rules.new_columns != NewColumns.ADD) or (grown := grown_by(batch.rows)) == schema:
+        may_grow = not schema.names or rules.new_columns == NewColumns.ADD
+        if not may_grow or (grown := grown_by(batch.rows)) == schema:
             return schema
         if rules.infer_types or not schema.names:
             grown = grown_by(self._from_batch_on(batch))
@@ -198,7 +212,8 @@ class Ingest:
         """The lines of a batch's files and of all that wait behind them."""
         landed = F.col(FILE)["landed_at"]
         (micros,) = batch.rows.agg(F.unix_micros(F.min(landed))).first()
-        return self.landing.read(batch.rows.sparkSession, "text").where(landed >= F.timestamp_micros(F.lit(micros)))
+        lines = self.landing.read(batch.rows.sparkSession, "text")
+        return lines.where(landed >= F.timestamp_micros(F.lit(micros)))
 
     def _store(self, records: DataFrame, batch: Batch, stops: list[_Stop]) -> _Stop | None:
         """Store the records of the files before the first stop, and return that stop."""
@@ -211,7 +226,8 @@ class Ingest:
             outputs = [(self.table, self._for_table(records))]
             if policy == BadRecords.SET_ASIDE:
                 outputs.append((self.rejects, records.where(is_corrupt)))
-            writes = [partial(self._append, *output, batch.write_id, stop and stop.place) for output in outputs]
+            end = stop and stop.place
+            writes = [partial(self._append, *output, batch.write_id, end) for output in outputs]
             side_by_side(records.sparkSession, writes)
             batch.count(records, (~is_corrupt | F.lit(policy == BadRecords.FLAG)).cast("int"))
         return stop

@@ -39,7 +39,8 @@ def logged(write: Callable[[Batch], object], log_folder: str) -> Callable[[Batch
         file = Location(batch.rows.sparkSession, log_folder) / batch.query.id / f"{batch.number}.json"
         if not file.exists():
             entry["duration_ms"] = math.ceil(1000 * (time.monotonic() - started))
-            file.write_text(json.dumps({**entry, "n_files": batch.rows.select(file_name()).distinct().count()}))
+            entry["n_files"] = batch.rows.select(file_name()).distinct().count()
+            file.write_text(json.dumps(entry))
 
     return write_and_record
 

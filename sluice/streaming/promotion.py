@@ -49,7 +49,8 @@ def promote_rescued(table: Table, rules: SchemaRules, columns: T.StructType | st
         return F.coalesce(present.cast(field.dataType), values[field.name])
 
     left = F.map_filter("_texts", lambda name, _: ~F.array_contains(moving, name))
-    changed = {stored_name[f.name]: filled(f) for f in columns} | {RESCUED: F.when(F.size(left) > 0, F.to_json(left))}
+    changed = {stored_name[field.name]: filled(field) for field in columns}
+    changed[RESCUED] = F.when(F.size(left) > 0, F.to_json(left))
     rows = table.read(files).withColumn("_texts", rescued).withColumns(changed).drop("_texts")
     if files or rows.schema.toNullable() != table.schema:
         staged = table.stage(rows)
@@ -62,5 +63,5 @@ def promote_rescued(table: Table, rules: SchemaRules, columns: T.StructType | st
 def _refuse_narrowing(saved: T.StructField, wanted: T.DataType) -> None:
     narrower = NUMBER_TYPES[: NUMBER_TYPES.index(wanted)] if wanted in NUMBER_TYPES else ()
     if saved.dataType not in (wanted, *narrower):
-        problem = f"is saved as {saved.dataType.simpleString()}, which does not widen to {wanted.simpleString()}"
-        raise SchemaMismatch(saved.name, problem)
+        old, new = saved.dataType.simpleString(), wanted.simpleString()
+        raise SchemaMismatch(saved.name, f"is saved as {old}, which does not widen to {new}")

@@ -59,12 +59,12 @@ def add_partitions(spark: SparkSession, name: str, root: Location, folders: Sequ
         column, value = map(unquote, part.split("="))
         return f"{quoted(column)} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
 
-    clauses = [
-        f"PARTITION ({', '.join(map(assignment, folder.split('/')))}) LOCATION {literal((root / folder).path)}"
-        for folder in folders
-    ]
-    if clauses:
-        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+    def clause(folder: str) -> str:
+        values = ", ".join(map(assignment, folder.split("/")))
+        return f"PARTITION ({values}) LOCATION {literal((root / folder).path)}"
+
+    if folders:
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {' '.join(map(clause, folders))}")
     refresh(spark, name)
 
 

@@ -53,7 +53,8 @@ class ChangeSummary:
             if isinstance(self._source.table.schema[column].dataType, T.IntegralType):
                 value = exact.cast("bigint")
             else:
-                value = exact + F.when(named(f"{name}_n_outsized") > 0, named(f"{name}_outsized")).otherwise(0.0)
+                has_outsized = named(f"{name}_n_outsized") > 0
+                value = exact + F.when(has_outsized, named(f"{name}_outsized")).otherwise(0.0)
             return F.when(named(f"{name}_n") > 0, value).alias(name)
 
         totals = (total(name, column) for name, column in self._sums.items())

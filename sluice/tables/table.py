@@ -239,8 +239,8 @@ class Table:
         guarded = note.get("guarded", [])
 
         def guard(folder: str) -> None:
-            if not (self.root / folder / _GUARD).exists():
-                (self.root / folder / _GUARD).write_text("Wait for the job that writes here, or run it again.")
+            if not (file := self.root / folder / _GUARD).exists():
+                file.write_text("Wait for the job that writes here, or run it again.")
 
         def retire(numbered: tuple[int, Location]) -> None:
             number, file = numbered
@@ -268,7 +268,9 @@ class Table:
             catalog.add_partitions(self.spark, self.name, self.root, partitions)
         else:
             properties = {f"sluice.{key}": json.dumps(on) for key, on in asdict(self.properties).items()}
-            catalog.register(self.spark, self.name, self.root.path, self.schema, self.partition_by, properties)
+            catalog.register(
+                self.spark, self.name, self.root.path, self.schema, self.partition_by, properties
+            )
             self._is_registered = True
 
     def _partitions_below(self, root: Location, folders: Sequence[str]) -> list[str]:

@@ -113,9 +113,11 @@ def test_active_streams_report(spark, run, sql):
     counts = report.select("stream_name", "batch_no", "n_files", "n_input_rows", "n_output_rows")
     assert_same_rows(counts, sql(STREAM_BATCH_COUNTS_SQL))
     rows = report.collect()
-    assert len({row.stream_id for row in rows}) == len({(row.stream_name, row.stream_id) for row in rows}) <= 3
+    streams = {(row.stream_name, row.stream_id) for row in rows}
+    assert len(streams) == len(dict(streams)) == len({row.stream_id for row in rows})
     for row in rows:
-        assert row.is_active and row.status and row.rows_per_second == 1000 * row.n_input_rows / row.duration_ms
+        assert row.is_active and row.status
+        assert row.rows_per_second == 1000 * row.n_input_rows / row.duration_ms
     assert spark.streams.active == []
 
 
@@ -125,7 +127,9 @@ def test_sql_well_paid_departments_by_hand(spark, tmp_path):
     from_rows(spark, staff, SCHEMAS["employees"]).write.parquet(str(tmp_path / "employees.parquet"))
     query = partial(all_queries()["sql_well_paid_departments"], spark, str(tmp_path))
     assert_same_rows(query(), [("A", 2, 5000.5), (None, 2, 9000.0)])
-    assert_same_rows(query("SELECT department FROM employees GROUP BY 1 HAVING count(*) = 1"), [("B",), ("C",)])
+    assert_same_rows(
+        query("SELECT department FROM employees GROUP BY 1 HAVING count(*) = 1"), [("B",), ("C",)]
+    )
 
 
 def test_write_sized_partitions(run, sql):

@@ -79,6 +79,7 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_its_order(spark, tmp_pa
     land(tmp_path, "big.csv", [*[" " * 50] * 100, "name,id", *(f"n,{n}" for n in range(3000))])
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), stable_splits(spark):
         with csv_files(Landing(str(tmp_path)).read(spark, "text")) as files:
-            found = files.records(as_schema(SCHEMA)).orderBy(ARRIVAL).select("id", f"{ARRIVAL}.block").collect()
+            records = files.records(as_schema(SCHEMA))
+            found = records.orderBy(ARRIVAL).select("id", f"{ARRIVAL}.block").collect()
     assert [row.id for row in found] == list(range(3000))
     assert len({row.block for row in found}) > 10

@@ -34,7 +34,7 @@ def test_file_names_come_back_as_they_are_on_disk(spark, tmp_path):
 
 def test_names_that_spark_passes_over_are_reported(spark, tmp_path):
     folder = tmp_path / "in [box]"
-    for name in ("a.json", "_SUCCESS", "d/_b.json", "d/e/.c.json", "d/.draft.tmp", "_e/f.json", "_k=1/g.json"):
+    for name in "a.json _SUCCESS d/_b.json d/e/.c.json d/.draft.tmp _e/f.json _k=1/g.json".split():
         land(folder, name, ["{}"])
     landing = Landing(str(folder), pattern="*.json")
     assert landing.hidden_names(spark) == ["_e", "d/_b.json", "d/e/.c.json"]

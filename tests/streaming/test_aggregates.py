@@ -75,7 +75,9 @@ def test_a_window_is_appended_once_closed_and_then_takes_no_late_row(spark, inbo
 def test_windows_before_1970_can_be_counted(spark, inbox, table, stream_settings):
     land(inbox, "1", ["-1441", "-1", "0", "500"])
     events = _lines(spark, inbox).select(_minutes(F.col("value")).alias("at"))
-    windows = tumbling_windows(events, "at", "7 minutes", "1 hour", [], [F.count("*").alias("n")], before_1970=True)
+    windows = tumbling_windows(
+        events, "at", "7 minutes", "1 hour", [], [F.count("*").alias("n")], before_1970=True
+    )
     append_closed_windows(windows, table, stream_settings).finish()
     minute = (F.unix_seconds("window_start") / 60).cast("int")
     assert_same_rows(table.read().select(minute, "n"), [(-1442, 1), (-7, 1), (0, 1)])

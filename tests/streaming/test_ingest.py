@@ -71,7 +71,9 @@ def test_bad_records_can_stay_in_the_table_with_a_flag(feed):
     feed.run(bad_records=BadRecords.FLAG, misfits=Misfits.NULL)
     found = feed.stored().where("file_name = 'x'").select("id", "name", "is_corrupt", "_corrupt_record")
     malformed = feed.lines["x"][-2]
-    assert_same_rows(found, [(None, "Cy", False, None), (None, None, True, malformed), (5, None, False, None)])
+    assert_same_rows(
+        found, [(None, "Cy", False, None), (None, None, True, malformed), (5, None, False, None)]
+    )
 
 
 def test_without_a_declared_schema_all_waiting_files_supply_it(feed):
@@ -158,7 +160,9 @@ def test_a_json_ingest_can_begin_with_nothing_to_infer(spark, tmp_path, inbox, s
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
-def test_added_json_members_do_not_depend_on_the_batch_cap(spark, tmp_path, inbox, stream_settings, infer_types):
+def test_added_json_members_do_not_depend_on_the_batch_cap(
+    spark, tmp_path, inbox, stream_settings, infer_types
+):
     gifts = ['{"wrap":true}', '"yes"', '{"wrap":false,"note":"hi"}']
     for number, gift in enumerate(gifts):
         land(inbox, str(number), [f'{{"id": {number}, "gift": {gift}}}'], number)
@@ -168,8 +172,12 @@ def test_added_json_members_do_not_depend_on_the_batch_cap(spark, tmp_path, inbo
     assert_same_rows(table.read().select("id", "gift"), enumerate(gift.strip('"') for gift in gifts))
 
 
-def test_an_inferred_struct_gains_the_fields_of_later_runs(spark, tmp_path, inbox, stream_settings, table_name):
-    rules = SchemaRules(str(tmp_path / "schemas"), None, NewColumns.ADD, BadRecords.FAIL, True, None, Misfits.RESCUE)
+def test_an_inferred_struct_gains_the_fields_of_later_runs(
+    spark, tmp_path, inbox, stream_settings, table_name
+):
+    rules = SchemaRules(
+        str(tmp_path / "schemas"), None, NewColumns.ADD, BadRecords.FAIL, True, None, Misfits.RESCUE
+    )
     ingest = Ingest(Landing(str(inbox)), rules, Table(spark, str(tmp_path / "t"), name=table_name))
     for number, gifts in enumerate([['{"wrap":true}'], ['{"note":"hi"}', '"yes"']]):
         land(inbox, str(number), [f'{{"gift": {gift}}}' for gift in gifts], number)

@@ -17,7 +17,8 @@ def test_the_report_spans_restarts_and_covers_only_running_streams(spark, tmp_pa
     assert running_batches(spark, log_folder).isEmpty()
 
     land(inbox, "c", ["four"], second=1)
-    with ingest_files(Landing(str(inbox)), "text", table, replace(settings, schedule=every("1 second"))) as run:
+    settings = replace(settings, schedule=every("1 second"))
+    with ingest_files(Landing(str(inbox)), "text", table, settings) as run:
         run.catch_up()
         report = running_batches(spark, log_folder)
     found = report.select("stream_name", "stream_id", "batch_no", "n_files", "n_input_rows", "n_output_rows")

@@ -18,7 +18,9 @@ def ingest(spark, tmp_path, inbox, stream_settings):
     # Made up for the test, the ill-typed values included.
     land(inbox, "a", ["id,age", "1,30"])
     land(inbox, "b", ["id,age,member,zone", "2,30.5,true,", "3,old,maybe,north"], second=1)
-    rules = SchemaRules(str(tmp_path / "schemas"), "id bigint, age bigint", NewColumns.RESCUE, BadRecords.DROP)
+    rules = SchemaRules(
+        str(tmp_path / "schemas"), "id bigint, age bigint", NewColumns.RESCUE, BadRecords.DROP
+    )
     ingest = Ingest(Landing(str(inbox), max_files=1), rules, Table(spark, str(tmp_path / "t")))
     ingest.start_csv(stream_settings).finish()
     return ingest

@@ -98,7 +98,9 @@ def test_in_a_large_table_a_small_batch_opens_only_the_files_of_its_keys(spark,
     ranges = sorted(key_ranges(table, "id").select("low", "high", "file_path").collect())
     assert len(ranges) > 10 and all(one.high < other.low for one, other in pairwise(ranges))
 
-    untouched = {tmp_path / entry.file_path: (tmp_path / entry.file_path).read_bytes() for entry in ranges[1:-1]}
+    untouched = {
+        tmp_path / entry.file_path: (tmp_path / entry.file_path).read_bytes() for entry in ranges[1:-1]
+    }
     for file, content in untouched.items():
         # Deliberately unreadable, so that the merge fails if it opens the file.
         file.write_bytes(bytes(len(content)))

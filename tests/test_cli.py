@@ -36,7 +36,9 @@ def test_a_refused_file_ends_an_ingest_with_its_name(spark, tmp_path, inbox):
 def test_rescued_columns_can_be_promoted(spark, tmp_path, inbox):
     land(inbox, "a.csv", ["n,extra", "1,2.5"])
     places = ("--table", tmp_path / "t", "--state", tmp_path / "s")
-    _run("ingest", *places, "--landing", inbox, "--format", "csv", "--schema", "n int", "--new-columns", "rescue")
+    _run(
+        "ingest", *places, "--landing", inbox, "--format", "csv", "--schema", "n int", "--new-columns", "rescue"
+    )
     _run("promote", *places, "--columns", "extra double")
     assert_same_rows(Table(spark, str(tmp_path / "t")).read().select("n", "extra"), [(1, 2.5)])
 
