@@ -171,7 +171,8 @@ class _Tokens:
         opens = np.append(changes(kinds) | (kinds == _WORD), True)
         opens[self.bounds] = True
         firsts = np.flatnonzero(opens[:-1])
-        return _Tokens(np.add.reduceat(self.values, firsts), kinds[firsts], np.searchsorted(firsts, self.bounds))
+        values = np.add.reduceat(self.values, firsts)
+        return _Tokens(values, kinds[firsts], np.searchsorted(firsts, self.bounds))
 
 
 def _windows(
@@ -228,7 +229,8 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     opens = np.zeros(len(codes), bool)
     opens[characters.bounds] = True
 
-    between = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT) & ~opens[1:-1] & ~opens[2:]) + 1
+    is_digit = classes == _DIGIT
+    between = np.flatnonzero(is_digit[:-2] & is_digit[2:] & ~opens[1:-1] & ~opens[2:]) + 1
     classes[between[np.isin(codes[between], [ord("."), ord(",")])]] = _DIGIT
 
     runs = np.flatnonzero(opens | changes(classes) | (classes >= _SIGN))

@@ -86,7 +86,8 @@ def train_classifier(
     """
     documents = keyed(docs)
     chosen = (
-        labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels[label].cast("double").alias("label"))
+        labels.select(labels["doc_id"].cast("long"), labels[label].cast("double"))
+        .toDF("doc_id", "label")
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))

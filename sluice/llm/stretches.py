@@ -65,7 +65,8 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch, shard_bytes: int)
             .select(*KEY, F.inline(let(F.col("text"), _stretch_texts)))
             .groupBy("shard")
             .applyInArrow(
-                lambda shard: _search_shard(search, parts, shard), packed_schema(*_SPAN_COLUMNS, "high", "low")
+                lambda shard: _search_shard(search, parts, shard),
+                packed_schema(*_SPAN_COLUMNS, "high", "low"),
             )
         )
         settled = searched.where(F.col("part") == _SETTLED).select(F.inline(F.arrays_zip(*_SPAN_COLUMNS)))
@@ -97,7 +98,9 @@ def cut_out(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
     return pa.array(remaining, pa.binary()), pa.array(removed, pa.list_(span_type))
 
 
-def _route(runs: DataFrame, search: WindowSearch, shard_bytes: int, scratch: Scratch) -> tuple[DataFrame, int]:
+def _route(
+    runs: DataFrame, search: WindowSearch, shard_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
     """Each document's list of stretches, and a bound on the bytes of the homes that were split."""
     block = F.xxhash64(*KEY, F.expr(f"start div {_BLOCK_BYTES}"))
     recurs = F.min("doc") < F.max("doc") if search.spare_first else F.sum("occurrences") > 1

@@ -75,7 +75,9 @@ class TokenCounter:
         list or edit changes nothing. ``n_encoded`` becomes the number of characters encoded again.
         """
 
-        def update(count: CountTokens, text: str, chars: list, tokens: list, listed: list | None) -> SegmentTree:
+        def update(
+            count: CountTokens, text: str, chars: list, tokens: list, listed: list | None
+        ) -> SegmentTree:
             tree = SegmentTree(text, chars, tokens)
             for edit in filter(None, listed or ()):
                 start = len(tree.text) if edit["start"] is None else edit["start"]
@@ -84,7 +86,7 @@ class TokenCounter:
 
         edits = indexed[edits] if isinstance(edits, str) else edits
         edits = edits.cast("array<struct<start: long, length: long, replacement: string>>")
-        return self._with_trees(indexed, update, F.col("text"), F.col("char_sums"), F.col("token_sums"), edits)
+        return self._with_trees(indexed, update, *map(F.col, ("text", "char_sums", "token_sums")), edits)
 
     def _with_trees(self, rows: DataFrame, make: Callable[..., SegmentTree], *inputs: Column) -> DataFrame:
         ranks = rows.sparkSession.sparkContext.broadcast(self._ranks)
@@ -189,7 +191,8 @@ def _counter(rank_file: bytes) -> CountTokens:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
     def encoder(pattern: str) -> Callable[[str], list[int]]:
-        return tiktoken.Encoding("sluice", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("sluice", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return encoding.encode_ordinary
 
     encode, encode_whole = encoder(PRE_TOKEN), encoder("(?s).+")
 

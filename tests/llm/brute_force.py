@@ -82,7 +82,9 @@ def without_similar_lines(docs: Sequence[Doc], width: int = 8) -> list[tuple]:
         for number, line in enumerate((doc[1] or "").split("\n")):
             if words_of(line):
                 places.setdefault(line, (doc, number))
-    groups = similar_groups([{line[at : at + width] for at in range(len(line) - width + 1)} for line in places])
+    groups = similar_groups(
+        [{line[at : at + width] for at in range(len(line) - width + 1)} for line in places]
+    )
     staying = {place for index, place in enumerate(places.values()) if index == min(groups[index])}
     rows = []
     for doc in docs:

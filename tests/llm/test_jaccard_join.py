@@ -26,7 +26,9 @@ def test_odd_rows_chains_and_the_exact_threshold_match_brute_force(spark):
 
 def test_dense_chance_overlaps_match_brute_force(spark):
     chance = random.Random(0)
-    docs = [(n, " ".join(chance.choices("abcdefghijklmnopqrst", k=chance.randint(3, 12)))) for n in range(300)]
+    docs = [
+        (n, " ".join(chance.choices("abcdefghijklmnopqrst", k=chance.randint(3, 12)))) for n in range(300)
+    ]
     expected = near_duplicates(docs, 1, 60)
     assert 30 < len({component for _, _, component in expected}) < 270
     assert_same_rows(find_near_duplicates(frame(spark, docs), words=1, threshold=0.6), expected)

@@ -49,7 +49,9 @@ def test_odd_rows_are_mixed_as_accounted(spark):
     assert_same_rows(account.select("doc_id", "size"), [(n, len(words_of(text))) for n, text in docs])
     assert_near_targets(account)
     assert mixed.columns == rows.columns
-    assert_same_rows(mixed.select("doc_id"), [row[:1] for row in account.collect() for _ in range(row.copies)])
+    assert_same_rows(
+        mixed.select("doc_id"), [row[:1] for row in account.collect() for _ in range(row.copies)]
+    )
 
 
 def test_too_many_sources_are_refused(spark):

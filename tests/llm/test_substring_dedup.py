@@ -10,7 +10,9 @@ from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
 def summary(result):
-    return [(row.doc_id, row.n_words, row.n_removed, b" ".join(words_of(row.text))) for row in result.collect()]
+    return [
+        (row.doc_id, row.n_words, row.n_removed, b" ".join(words_of(row.text))) for row in result.collect()
+    ]
 
 
 @pytest.mark.parametrize("shard_bytes", [1_500_000, 20_000], ids=["whole", "split"])
@@ -37,4 +39,6 @@ def test_empty_table(spark):
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.repeated_passages(spark, sample_dir), queries.REPEATED_PASSAGES_SQL, sample_dir)
+    assert_matches_sql(
+        queries.repeated_passages(spark, sample_dir), queries.REPEATED_PASSAGES_SQL, sample_dir
+    )
