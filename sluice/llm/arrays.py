@@ -68,6 +68,14 @@ def owners_of(bounds: np.ndarray, units: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, units, "right") - 1
 
 
+def distinct_per_text(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's hashes without repeats. ``owners`` ascend, and ``hashes`` is sorted in place."""
+    for start, stop in pairwise(group_bounds(owners).tolist()):
+        hashes[start:stop].sort()
+    distinct = changes(owners, hashes)
+    return owners[distinct], hashes[distinct]
+
+
 def lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """``values`` cut at ``bounds``, as an Arrow column."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

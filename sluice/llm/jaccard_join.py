@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import Words, bounds_of, changes, expand, text_slices, window_hashes
+from sluice.llm.arrays import Words, distinct_per_text, expand, text_slices, window_hashes
 from sluice.llm.components import least_in_group, similar_groups
 from sluice.llm.corpus import KEY, boxed, key_of, keyed, listed, unlisted
 from sluice.llm.packing import pack, part_of, shared_keys
@@ -147,13 +146,8 @@ def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(firsts[-1], np.uint64)
     padded[np.arange(len(words.starts)) + (width - 1) * words.owners()] = words.hashes()
     lengths = np.diff(words.bounds)
-    counts = np.maximum(lengths - width + 1, lengths > 0)
-    owners, places = expand(counts)
-    hashes = window_hashes(padded, width)[firsts[owners] + places]
-    for start, stop in pairwise(bounds_of(counts).tolist()):
-        hashes[start:stop].sort()
-    distinct = changes(owners, hashes)
-    return owners[distinct], hashes[distinct]
+    owners, places = expand(np.maximum(lengths - width + 1, lengths > 0))
+    return distinct_per_text(owners, window_hashes(padded, width)[firsts[owners] + places])
 
 
 def _segments(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

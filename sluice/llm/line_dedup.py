@@ -1,25 +1,30 @@
 """Removing lines that repeat, or nearly repeat, anywhere in the corpus.
 
 Equal lines collapse first. The distinct ones get MinHash signatures of their character shingles,
-lines that agree in a band of the signature are compared exactly, and union-find joins the links
-into components. Each component keeps its first line.
+lines that agree in a band of the signature are compared by their whole shingle sets, and union-find
+joins the links into components. Each component keeps its first line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import Characters, changes, scramble, window_hashes, windows
+from sluice.llm.arrays import Characters, distinct_per_text, lists, scramble, slices, window_hashes, windows
 from sluice.llm.components import least_in_group, similar_groups
-from sluice.llm.corpus import KEY, WORD, keyed, let
+from sluice.llm.corpus import KEY, attach, keyed, let
 from sluice.llm.packing import shared_keys
 from sluice.llm.scratch import Scratch, stored
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -42,29 +47,32 @@ class LineSimilarity:
         """The chance that two lines of this similarity agree in some band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def links(self, one: str, other: str) -> bool:
-        """The exact test, for lines of at least ``shingle`` characters."""
-        ours, theirs = (
-            {line[at : at + self.shingle] for at in range(len(line) - self.shingle + 1)}
-            for line in (one, other)
-        )
-        overlap = len(ours & theirs)
-        return overlap / (len(ours) + len(theirs) - overlap) >= self.threshold
+    def shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The line and the 64-bit hash of every distinct shingle."""
+        characters = Characters(lines)
+        owners, starts = windows(characters.bounds, self.shingle)
+        return distinct_per_text(owners, window_hashes(scramble(characters.codes + 1), self.shingle)[starts])
 
     def band_keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One key per band for each line that has a shingle, and the line that it belongs to."""
-        characters = Characters(lines)
-        owners, starts = windows(characters.bounds, self.shingle)
-        hashes = scramble(window_hashes(characters.codes, self.shingle)).astype(np.uint32)[starts]
-        firsts, permuted = np.flatnonzero(changes(owners)), np.empty_like(hashes)
+        long = np.flatnonzero(pc.utf8_length(lines).to_numpy() >= self.shingle)
+        characters = Characters(lines.take(long))
+        hashes, firsts = np.ones_like(characters.codes), characters.bounds[:-1]
+        for ahead in range(self.shingle):
+            hashes[: len(hashes) - ahead] ^= characters.codes[ahead:]
+            hashes *= 0x9E3779B1
+            hashes ^= hashes >> 15
+        # Shingles that run past the end of a line are replaced by one that the line has anyway.
+        hashes[characters.bounds[1:, None] - np.arange(1, self.shingle)] = hashes[firsts, None]
+
         multipliers = scramble(np.arange(1, self.bands * self.rows + 1)).astype(np.uint32) | 1
-        signatures = np.empty((len(multipliers), len(firsts)), np.uint32)
+        signatures, permuted = np.empty((len(multipliers), len(long)), np.uint32), np.empty_like(hashes)
         for multiplier, least in zip(multipliers, signatures):
             np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), firsts, out=least)
         keys = scramble(np.arange(1, self.bands + 1))[:, None]
-        for row in signatures.reshape(self.rows, self.bands, len(firsts)):
+        for row in signatures.reshape(self.rows, self.bands, len(long)):
             keys = scramble(keys + row)
-        return np.repeat(owners[firsts], self.bands), keys.T.ravel()
+        return np.repeat(long, self.bands), keys.T.ravel()
 
 
 def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -81,7 +89,7 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.store(
             documents.select(*KEY, F.posexplode(lines).alias("number", "line"))
-            .where(F.col("line").rlike(WORD))
+            .where(~_is_blank(F.col("line")))
             .groupBy(F.make_valid_utf8("line").alias("text"))
             .agg(F.min(F.struct(*KEY, "number")).alias("first"))
             .withColumn("node", F.monotonically_increasing_id())
@@ -102,23 +110,60 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
 def _link_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """Rows ``(node, root)`` for the distinct lines that link with another."""
     bands = shared_keys(lines, similarity.band_keys, lines.count() * similarity.bands, scratch)
-    candidates = scratch.store(bands.join(lines.select("node", "text"), "node"))
+    bands = bands.select("node", F.explode("keys").alias("bucket"))
+    # The line with the fullest buckets lies nearest the middle of its group, and sorts first.
+    ranked = attach(bands, bands.groupBy("bucket").count(), "bucket").groupBy("node")
+    ranked = ranked.agg((-F.sum("count")).alias("rank"), F.collect_list("bucket").alias("buckets"))
+    candidates = scratch.store(
+        ranked.join(lines.select("node", "text"), "node").mapInArrow(
+            partial(_with_parities, similarity),
+            "node long, rank long, buckets array<long>, text string, size long, parities array<long>",
+        )
+    )
     texts = candidates.select("node", "text")
 
-    @F.arrow_udf("boolean")
-    def links(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(similarity.links, ones.to_pylist(), others.to_pylist()), pa.bool_())
-
     def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("b", "line_b"), "b").join(texts.toDF("a", "line_a"), "a")
-        return both.where(links("line_a", "line_b")).select("a", "b")
+        both = pairs.join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "text"), "a")
+        return both.mapInArrow(partial(_true_links, similarity), "a long, b long")
+
+    # Each parity bit that differs stands for at least one shingle that only one of the lines has.
+    def may_link(one: Column, other: Column) -> Column:
+        words = (one["parities"][n].bitwiseXOR(other["parities"][n]) for n in range(_PARITY_WORDS))
+        apart = F.greatest(sum(map(F.bit_count, words)), F.abs(one["size"] - other["size"]))
+        sizes = one["size"] + other["size"]
+        return (sizes - apart) / (sizes + apart) >= similarity.threshold
+
+    member = F.struct("rank", "node", "size", "parities").alias("member")
+    members = candidates.select(F.explode("buckets").alias("bucket"), member)
+    return similar_groups(members, verify, scratch, may_link)
+
+
+def _with_parities(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's number of shingles, and for each hash class whether it has an odd number."""
+    bits = 64 * _PARITY_WORDS
+    for batch in slices(batches):
+        owners, hashes = similarity.shingles(batch["text"])
+        counts = np.bincount(owners * bits + (hashes % bits).view(np.int64), minlength=len(batch) * bits)
+        parities = lists(np.arange(len(batch) + 1) * _PARITY_WORDS, np.packbits(counts & 1).view(np.int64))
+        sized = batch.append_column("size", pa.array(np.bincount(owners)))
+        yield sized.append_column("parities", parities)
+
+
+def _true_links(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        side_by_side = np.arange(2 * len(batch)).reshape(2, -1).T.ravel()
+        lines = pa.concat_arrays([batch["text"], batch["other"]]).take(side_by_side)
+        owners, hashes = similarity.shingles(lines)
+        sizes, unions = np.bincount(owners // 2), np.bincount(distinct_per_text(owners // 2, hashes)[0])
+        yield batch.select(["a", "b"]).filter((sizes - unions) / unions >= similarity.threshold)
+
 
-    members = candidates.select(F.explode("keys").alias("bucket"), F.struct("node").alias("member"))
-    return similar_groups(members, verify, scratch)
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\v\f\r")) == ""
 
 
 def _keep_lines(lines: Column, numbers: Column) -> Column:
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
 
     def edited(blank: Column) -> Column:
         staying = F.transform(F.sort_array(F.concat(numbers, blank)), lambda number: F.get(lines, number))
