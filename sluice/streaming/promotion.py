@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +15,7 @@ from sluice.sources.records import RESCUED, stored_schema
 from sluice.sources.rows import as_schema
 from sluice.streaming.drift import SchemaRules
 from sluice.tables.conform import SchemaMismatch
-from sluice.tables.table import FILE_URL, Table
+from sluice.tables.table import FILES_PER_WAVE, Table
 
 
 def promote_rescued(table: Table, rules: SchemaRules, columns: T.StructType | str) -> None:
@@ -33,33 +35,38 @@ def promote_rescued(table: Table, rules: SchemaRules, columns: T.StructType | st
 
     table.recover()
     stored_types = {field.name: field.dataType for field in table.schema}
-    rescued = F.from_json(RESCUED, "map<string,string>")
     values = {f.name: parse_field(F.try_element_at("_texts", F.lit(f.name)), f.dataType) for f in columns}
     moving = F.array_compact(F.array(*(F.when(value.isNotNull(), name) for name, value in values.items())))
-    if any(stored_types.get(stored_name[f.name], f.dataType) != f.dataType for f in columns):
-        files = table.file_names()
-    else:
-        hits = table.read(with_url=True).withColumn("_texts", rescued).where(F.size(moving) > 0)
-        names = hits.select(FILE_URL).distinct().select(table.root.relative_name(FILE_URL))
-        files = [name for (name,) in names.collect()]
 
     def filled(field: T.StructField) -> Column:
         name = stored_name[field.name]
         present = named(name) if name in stored_types else F.lit(None)
         return F.coalesce(present.cast(field.dataType), values[field.name])
 
-    left = F.map_filter("_texts", lambda name, _: ~F.array_contains(moving, name))
-    changed = {stored_name[field.name]: filled(field) for field in columns}
-    changed[RESCUED] = F.when(F.size(left) > 0, F.to_json(left))
-    rows = table.read(files).withColumn("_texts", rescued).withColumns(changed).drop("_texts")
-    if files or rows.schema.toNullable() != table.schema:
-        staged = table.stage(rows)
-        table.stage_schema(staged, rows.schema)
-        table.commit(staged, replaces=files)
+    def promoted(files: list[str]) -> DataFrame:
+        left = F.map_filter("_texts", lambda name, _: ~F.array_contains(moving, name))
+        changed = {stored_name[field.name]: filled(field) for field in columns}
+        changed[RESCUED] = F.when(F.size(left) > 0, F.to_json(left))
+        return _with_texts(table.read(files)).withColumns(changed).drop("_texts")
+
+    is_retyped = any(stored_types.get(stored_name[f.name], f.dataType) != f.dataType for f in columns)
+    hits = None if is_retyped else _with_texts(table.read(with_url=True)).where(F.size(moving) > 0)
+    names, staged, schema = table.each_file_name(hits), None, promoted([]).schema.toNullable()
+    while files := list(islice(names, FILES_PER_WAVE)):
+        staged = table.stage(promoted(files), replaces=files, into=staged)
+    if schema != table.schema:
+        staged = staged or table.stage(promoted([]))
+        table.stage_schema(staged, schema)
+    if staged is not None:
+        table.commit(staged)
     if after != before:
         store.save(after)
 
 
+def _with_texts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_texts", F.from_json(RESCUED, "map<string,string>"))
+
+
 def _refuse_narrowing(saved: T.StructField, wanted: T.DataType) -> None:
     narrower = NUMBER_TYPES[: NUMBER_TYPES.index(wanted)] if wanted in NUMBER_TYPES else ()
     if saved.dataType not in (wanted, *narrower):

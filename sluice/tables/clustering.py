@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, groupby, pairwise
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ def write_clustered(table: Table, rows: DataFrame, columns: Sequence[str], max_f
     rows = table.conform(rows)
     rows = _with_z_value(rows, columns, table.partition_by, max_files)
     dealt = _deal_by_range(table, rows, max_files, may_split="true")
-    table.commit(_stage_sorted(table, dealt), replaces=table.file_names())
+    table.commit(_stage_sorted(table, dealt, table.each_file_name()))
 
 
 def cluster(
@@ -55,12 +55,12 @@ def cluster(
     rewritten = []
     for wave, following in pairwise(chain(waves(files.join(changed, "folder", "left_semi")), [None])):
         rows = _deal_wave(table, table.read(wave.names, with_url=True), wave.groups, columns, target_bytes)
-        staged = _stage_sorted(table, rows)
+        staged = _stage_sorted(table, rows, wave.names)
         written = list_files(table.spark, staged, [""]).agg(F.unix_millis(F.max("modified_at")))
         newest = written.first()[0] or newest
         # Only the last wave may vouch for the whole table.
         run_id = _run_id(columns, runs) if following is None else None
-        table.commit(staged, run_id, replaces=wave.names, newest_file_millis=newest)
+        table.commit(staged, run_id, newest_file_millis=newest)
         rewritten += wave.groups
     return rewritten
 
@@ -91,11 +91,11 @@ def _deal_by_range(table: Table, rows: DataFrame, tasks: int, may_split: str) ->
     return rows.repartitionByRange(tasks, *map(quoted, table.partition_by), place)
 
 
-def _stage_sorted(table: Table, rows: DataFrame) -> Location:
+def _stage_sorted(table: Table, rows: DataFrame, replaces: Iterable[str]) -> Location:
     in_order = rows.sortWithinPartitions(*map(quoted, table.partition_by), _Z)
     # Fused into one method, the rank searches can outgrow the size that the JVM still compiles.
     with scoped_settings(rows.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
-        return table.stage(in_order.select(*map(quoted, table.schema.names)))
+        return table.stage(in_order.select(*map(quoted, table.schema.names)), replaces=replaces)
 
 
 def _with_z_value(

@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from sluice.storage import concurrently
 from sluice.tables.layout import deal_into_files
-from sluice.tables.table import FILE_URL, Table
+from sluice.tables.table import FILE_URL, FILES_PER_WAVE, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# A rewrite goes in waves of at most this many files. Only one wave's names are held at a time, and
-# a failure loses one wave at most.
-FILES_PER_WAVE = 20_000
-
 
 @dataclass
 class FileGroup:
@@ -52,7 +48,8 @@ def compact(
     """Merge small files towards ``target_bytes`` each, and return the groups that were merged.
 
     A file is small below ``small_bytes``, by default the target. A partition is left untouched
-    unless it has more than ``max_small_files`` of them and they would fit into fewer.
+    unless it has more than ``max_small_files`` of them and they would fit into fewer. Each wave of
+    files is committed by itself, so a failure loses one wave at most.
     """
     table.recover()
     small = table.files(folders).where(F.col("size_bytes") < (small_bytes or target_bytes))

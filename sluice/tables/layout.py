@@ -30,7 +30,7 @@ def write_sized(table: Table, rows: DataFrame, max_rows_per_file: int) -> None:
         for key, n in counts.items()
     }
     dealt = deal_into_files(rows, partition, files, sum(counts.values()) // max_rows_per_file)
-    table.commit(table.stage(dealt, max_rows_per_file), replaces=table.file_names())
+    table.commit(table.stage(dealt, max_rows_per_file, replaces=table.each_file_name()))
 
 
 def deal_into_files(

@@ -7,8 +7,9 @@ the cost of a merge follows the batch. For a small table that would take longer
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sluice.operators.ranking import latest_per_key
 from sluice.session import cached
 from sluice.tables.compaction import TARGET_FILE_BYTES
 from sluice.tables.key_ranges import files_in_range
-from sluice.tables.table import FILE_URL, Table
+from sluice.tables.table import FILES_PER_WAVE, Table
 
 OLD, NEW = "_old", "_new"
 
@@ -57,13 +58,14 @@ def merge(
     with cached(rows.select(*map(named, keys), F.struct("*").alias(NEW))) as updates:
         if order_by is None:
             _refuse_repeats(updates, keys)
-        match = match_stored(table, updates, keys)
         old, new = F.col(OLD), F.col(NEW)
         for name in missing_columns(rows, source):
             new = new.withField(quoted(name), old[name])
         winner = F.when(old[order_by] > new[order_by], old).otherwise(new) if is_order_stored else new
-        staged = table.stage(match.rewritten(winner))
-    return table.commit(staged, write_id, replaces=match.files)
+        staged = None
+        for match in match_stored(table, updates, keys):
+            staged = table.stage(match.rewritten(winner), replaces=match.files, into=staged)
+    return table.commit(staged, write_id)
 
 
 def missing_columns(stored: DataFrame, source: DataFrame) -> list[str]:
@@ -77,8 +79,9 @@ class Match:
     """Where a table holds the keys of some updates.
 
     Attributes:
-        files: The files that hold any of the keys.
-        pairs: ``_old`` and ``_new`` for rows of those files, and ``_new`` alone for each new key.
+        files: One wave of the files that hold any of the keys.
+        pairs: ``_old`` and ``_new`` for rows of those files. The last wave also has ``_new``
+            alone for each new key.
         bystanders: The rows of those files that are not among the pairs.
         size_bytes: About how much it takes to store those files' rows and the updates.
     """
@@ -101,7 +104,7 @@ class Match:
         return rows.repartitionByRange(tasks, *order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
-def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Match:
+def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Iterator[Match]:
     """Match cached ``updates``, one row per key with its payload in ``_new``, against a table.
 
     Of files that hold none of the keys, only the key columns are read, if anything. The updated
@@ -119,18 +122,22 @@ def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Match
     if is_large and _has_range(updates.schema[keys[0]].dataType):
         candidates = table.read(files_in_range(table, updates, keys[0]), with_url=True)
     hits = candidates.where(in_range).join(wanted, keys, "left_semi")
-    names = hits.select(FILE_URL).distinct().select(table.root.relative_name(FILE_URL))
-    files = [name for (name,) in names.collect()]
-
-    stored = table.read(files).select(*key_columns, F.struct("*").alias(OLD))
-    size_bytes, bystanders = _planned_bytes(stored) + update_bytes, stored.limit(0)
-    if is_small:
-        stored, bystanders = (stored.join(wanted, keys, how) for how in ("left_semi", "left_anti"))
-    # Two joins, since a full outer one could not split a hot key.
-    pairs = stored.join(updates, keys, "left").unionByName(
-        without_match(updates, stored, keys), allowMissingColumns=True
-    )
-    return Match(table, keys, files, pairs, bystanders.select(f"{OLD}.*"), size_bytes)
+
+    names, files, is_only_wave = table.each_file_name(hits), None, True
+    while files is None or len(files) == FILES_PER_WAVE:
+        files = list(islice(names, FILES_PER_WAVE))
+        stored = table.read(files).select(*key_columns, F.struct("*").alias(OLD))
+        size_bytes, bystanders = _planned_bytes(stored), stored.limit(0)
+        if is_small:
+            stored, bystanders = (stored.join(wanted, keys, how) for how in ("left_semi", "left_anti"))
+        # Two joins, since a full outer one could not split a hot key.
+        pairs = stored.join(updates, keys, "left")
+        if len(files) < FILES_PER_WAVE:
+            inserts = without_match(updates, stored if is_only_wave else hits, keys)
+            pairs = pairs.unionByName(inserts, allowMissingColumns=True)
+            size_bytes += update_bytes
+        yield Match(table, keys, files, pairs, bystanders.select(f"{OLD}.*"), size_bytes)
+        is_only_wave = False
 
 
 def _refuse_repeats(updates: DataFrame, keys: Sequence[str]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.names import named, quoted
 from sluice.session import cached
+from sluice.sources.formats import write_options
 from sluice.tables.history import UPDATE_BEFORE, VersionedTable
 from sluice.tables.merge import NEW, OLD, match_stored
 from sluice.tables.table import CONTROL_FOLDER, Table
@@ -66,16 +67,18 @@ class ChangeSummary:
         deltas = rows.groupBy(*keys).agg(
             *(addend.alias(name) for name, addend in addends.items()), F.max("version").alias("changed_in")
         )
-        group = F.to_json(F.struct(*keys), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        group = F.to_json(F.struct(*keys), write_options("json"))
         deltas = table.conform(deltas.withColumn(_GROUP, group))
+        staged, summed = None, F.col(NEW)
+        for name in addends:
+            both = (F.col(OLD)[name] + F.col(NEW)[name]).cast(deltas.schema[name].dataType)
+            summed = summed.withField(quoted(name), F.coalesce(both, F.col(NEW)[name]))
         with cached(deltas.select(_GROUP, F.struct("*").alias(NEW))) as updates:
-            match, summed = match_stored(table, updates, [_GROUP]), F.col(NEW)
-            for name in addends:
-                both = (F.col(OLD)[name] + F.col(NEW)[name]).cast(deltas.schema[name].dataType)
-                summed = summed.withField(quoted(name), F.coalesce(both, F.col(NEW)[name]))
-            staged = table.stage(match.rewritten(summed).where("n_rows > 0"))
+            for match in match_stored(table, updates, [_GROUP]):
+                remaining = match.rewritten(summed).where("n_rows > 0")
+                staged = table.stage(remaining, replaces=match.files, into=staged)
         (staged / CONTROL_FOLDER / "applied" / str(version)).make_folder()
-        table.commit(staged, replaces=match.files)
+        table.commit(staged)
 
     def _addends(self, sign: Column) -> dict[str, Column]:
         """The stored columns that add up. A value that no decimal can hold is summed as a double."""

@@ -22,9 +22,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import islice
 from typing import Any
 from urllib.parse import quote
 
@@ -44,7 +45,11 @@ from sluice.tables.conform import schema_after_write
 CONTROL_FOLDER = "_sluice"
 FILE_URL = "_file_url"
 
+# Jobs hold the names of at most this many files at a time.
+FILES_PER_WAVE = 20_000
+
 _NOTE = "complete.json"
+_WAVE = "replaces-"
 _GUARD = "write-half-done"
 
 log = logging.getLogger(__name__)
@@ -132,7 +137,15 @@ class Table:
 
     def file_names(self) -> list[str]:
         """The paths below the table's folder of the data files in use."""
-        return sorted(name for (name,) in self.files().select("file_path").collect())
+        return sorted(self.each_file_name())
+
+    def each_file_name(self, rows: DataFrame | None = None) -> Iterator[str]:
+        """The files in use, or those that some ``rows`` with a ``_file_url`` lie in, a few at a time."""
+        if rows is None:
+            names = self.files().select("file_path").hint("rebalance")
+        else:
+            names = rows.select(FILE_URL).distinct().select(self.root.relative_name(FILE_URL))
+        return (name for (name,) in names.toLocalIterator())
 
     def append(
         self, rows: DataFrame, write_id: str | None = None, add_columns: bool = False, **notes: Any
@@ -153,8 +166,8 @@ class Table:
         """Replace all rows. The new ones may be computed from the old."""
         if self.written(write_id) is not None:
             return None
-        staged = self.stage(self.rebalanced(self.conform(rows)))
-        return self.commit(staged, write_id, replaces=self.file_names())
+        rows = self.rebalanced(self.conform(rows))
+        return self.commit(self.stage(rows, replaces=self.each_file_name()), write_id)
 
     def written(self, write_id: str | None) -> dict[str, Any] | None:
         """The notes of the finished write with this id, or None. Finishes interrupted writes."""
@@ -176,13 +189,26 @@ class Table:
         """``rows`` in evenly sized tasks that each touch few of the table's partitions."""
         return rows.hint("rebalance", *map(named, self.partition_by))
 
-    def stage(self, rows: DataFrame, max_rows_per_file: int = 0) -> Location:
-        """Write conforming rows, partitioned as they are, to a folder that readers do not see."""
-        staged = self.control / "pending" / uuid.uuid4().hex / "files"
+    def stage(
+        self,
+        rows: DataFrame,
+        max_rows_per_file: int = 0,
+        replaces: Iterable[str] = (),
+        into: Location | None = None,
+    ) -> Location:
+        """Write conforming rows, partitioned as they are, to a folder that readers do not see.
+
+        The names in ``replaces`` are noted beside them. A write of any size can be staged
+        piece by piece ``into`` one folder, and still be committed as a whole.
+        """
+        staged = into or self.control / "pending" / uuid.uuid4().hex / "files"
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         if max_rows_per_file:
             options["maxRecordsPerFile"] = str(max_rows_per_file)
-        rows.write.options(**options).partitionBy(*self.partition_by).parquet(staged.path)
+        rows.write.options(**options).partitionBy(*self.partition_by).parquet(staged.path, mode="append")
+        names = iter(replaces)
+        while wave := list(islice(names, FILES_PER_WAVE)):
+            (staged.parent / f"{_WAVE}{uuid.uuid4().hex}").write_text(json.dumps(wave))
         return staged
 
     def stage_schema(self, staged: Location, schema: T.StructType) -> None:
@@ -200,13 +226,15 @@ class Table:
     ) -> list[str]:
         """Swap staged files in for the files they replace; return the folders written to.
 
-        The replaced files count as retired at ``clock``, by default now.
+        Those are the files noted by ``stage`` and any in ``replaces``. They count as retired at
+        ``clock``, by default now.
         """
-        if not all(concurrently(lambda name: (self.root / name).exists(), replaces)):
-            raise RuntimeError(f"Another job rewrote {self.root.path} meanwhile; run this one again")
-        note = {"id": write_id or uuid.uuid4().hex, "replaces": list(replaces), "notes": notes}
-        if self.name and replaces:
-            losing = {name.rpartition("/")[0] for name in replaces}
+        note, losing = {"id": write_id or uuid.uuid4().hex, "replaces": list(replaces), "notes": notes}, set()
+        for wave in _replaced_waves(staged.parent, note):
+            if not all(concurrently(lambda name: (self.root / name).exists(), wave)):
+                raise RuntimeError(f"Another job rewrote {self.root.path} meanwhile; run this one again")
+            losing.update(name.rpartition("/")[0] for name in wave)
+        if self.name and losing:
             note["guarded"] = sorted(losing.union(self._partitions_below(staged, [""])))
         (staged.parent / _NOTE).write_text(json.dumps(note))
         return self._swap(staged.parent, clock)
@@ -235,28 +263,34 @@ class Table:
     def _swap(self, write: Location, clock: datetime | None = None) -> list[str]:
         """Carry out a complete write. Each rename is skipped if an earlier attempt made it."""
         note = json.loads((write / _NOTE).read_text())
-        retired = self.control / "retired" / f"{epoch_micros(clock)}_{uuid.uuid4().hex}"
         guarded = note.get("guarded", [])
 
         def guard(folder: str) -> None:
             if not (file := self.root / folder / _GUARD).exists():
                 file.write_text("Wait for the job that writes here, or run it again.")
 
-        def retire(numbered: tuple[int, Location]) -> None:
-            number, file = numbered
-            if file.exists():
-                file.move_to(retired / f"{number}-{file.name}")
-
         concurrently(guard, guarded)
         moved = _move_tree(write / "files", self.root)
-        concurrently(retire, enumerate(self.root / name for name in note["replaces"]))
+        n_replaced = sum(self._retire(wave, clock) for wave in _replaced_waves(write, note))
         new_folders = {name for name in moved if "=" in name.rpartition("/")[2]}
         self._update_catalog([*new_folders, *guarded])
-        concurrently(retire, enumerate(self.root / folder / _GUARD for folder in guarded))
+        self._retire([f"{folder}/{_GUARD}".lstrip("/") for folder in guarded], clock)
         write.move_to(self._marker(note["id"]).parent)
-        log.info("Wrote %s to %s, replacing %d files", note["id"], self.root.path, len(note["replaces"]))
+        log.info("Wrote %s to %s, replacing %d files", note["id"], self.root.path, n_replaced)
         return sorted(new_folders | {name.rpartition("/")[0] for name in set(moved) - new_folders})
 
+    def _retire(self, names: Sequence[str], clock: datetime | None) -> int:
+        """Move those of the files that are still in place out of use, and count them."""
+        retired = self.control / "retired" / f"{epoch_micros(clock)}_{uuid.uuid4().hex}"
+
+        def retire(number: int) -> bool:
+            file = self.root / names[number]
+            if is_in_place := file.exists():
+                file.move_to(retired / f"{number}-{file.name}")
+            return is_in_place
+
+        return sum(concurrently(retire, range(len(names))))
+
     def _marker(self, write_id: str) -> Location:
         return self.control / "done" / f"write-{quote(write_id, safe='')}" / _NOTE
 
@@ -305,6 +339,11 @@ def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> D
     )
 
 
+def _replaced_waves(write: Location, note: dict[str, Any]) -> Iterator[list[str]]:
+    yield note["replaces"]
+    yield from (json.loads(file.read_text()) for file in write.children() if file.name.startswith(_WAVE))
+
+
 def _move_tree(source: Location, target: Location) -> list[str]:
     """Move all that is in one folder into another, whole folders where it can; name the data moved."""
 

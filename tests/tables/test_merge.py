@@ -113,6 +113,17 @@ def test_in_a_large_table_a_small_batch_opens_only_the_files_of_its_keys(spark,
     assert table.read().count() == 20_001
 
 
+@pytest.mark.parametrize("n_files", [4, 5])
+def test_a_merge_of_many_files_is_staged_in_waves_and_committed_once(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr("sluice.tables.merge.FILES_PER_WAVE", 2)
+    stored = [(shop, n, f"p{n}", 0) for n in range(n_files) for shop in "ab"]
+    source = [("a", n, "moved", 1) for n in range(n_files + 1)]
+    table = _table(spark, tmp_path, stored)
+    merge(table, from_rows(spark, source, STORED), KEYS)
+    assert_same_rows(table.read(), source + stored[1::2])
+    assert table.write_count() == 2
+
+
 def test_a_merge_that_dies_at_any_rename_can_be_run_again(spark, tmp_path):
     stored, source = [("a", 1, "x", 1), ("a", 2, "x", 2), ("b", 1, "y", 3)], [("a", 1, "y", 9)]
     for renames in count():
@@ -133,6 +144,6 @@ def test_a_hot_stored_key_is_split(spark, tmp_path, monkeypatch, as_if_large, br
     table.append(spark.range(60_000).selectExpr("if(id < 50, id, 0) AS id"))
     source = spark.range(40).groupBy((F.col("id") % 20).alias("id")).agg(F.count("*").alias(NEW))
     with cached(source) as updates:
-        pairs = match_stored(table, updates, ["id"]).pairs
+        pairs = next(match_stored(table, updates, ["id"])).pairs
         pairs.toArrow()
         assert "skew=true" in plan_of(pairs)
