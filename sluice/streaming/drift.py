@@ -41,6 +41,7 @@ class SchemaRules:
     Attributes:
         folder: Holds the schema's versions. Once it has one, that overrides ``declared``.
         declared: The first version; if there is none, all files that wait at the start supply it.
+            Where new columns fail, delimited files are held to the first header instead.
         infer_types: Whether discovered columns get types from their values or are text.
         hints: DDL that forces the types of named columns, such as ``"id bigint"``.
         misfits: What becomes of a value that does not fit its type. By default it is rescued if

@@ -170,13 +170,17 @@ class Ingest:
 
     def _csv_schema(self, store: SchemaStore, files: CsvFiles, batch: Batch, separator: str) -> T.StructType:
         """Save a version for each header that may add columns, before any of its rows is stored."""
-        if self.rules.new_columns != NewColumns.ADD:
+        schema, types, policy = store.schema(), {}, self.rules.new_columns
+        if policy == NewColumns.ADD:
+            adding = files.headers
+        elif policy == NewColumns.FAIL and not schema.names:
+            adding = [header for header in files.headers if header.names][:1]
+        else:
             return self.pin_csv_schema(separator)
-        schema, types = store.schema(), {}
-        if self.rules.infer_types and any(header.beyond(schema.names) for header in files.headers):
+        if self.rules.infer_types and any(header.beyond(schema.names) for header in adding):
             with csv_files(self._from_batch_on(batch), separator) as waiting:
                 types = {column.name: column.data_type for column in profile_csv(waiting)}
-        for header in files.headers:
+        for header in adding:
             if new := header.beyond(schema.names):
                 fields = [T.StructField(name, types.get(name, T.StringType())) for name in new]
                 schema = T.StructType([*schema, *with_hints(T.StructType(fields), self.rules.hints)])

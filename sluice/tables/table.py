@@ -269,12 +269,15 @@ class Table:
             if not (file := self.root / folder / _GUARD).exists():
                 file.write_text("Wait for the job that writes here, or run it again.")
 
+        def lift_guard(folder: str) -> None:
+            (self.root / folder / _GUARD).move_to(write / f"{_GUARD}-{uuid.uuid4().hex}")
+
         concurrently(guard, guarded)
         moved = _move_tree(write / "files", self.root)
         n_replaced = sum(self._retire(wave, clock) for wave in _replaced_waves(write, note))
         new_folders = {name for name in moved if "=" in name.rpartition("/")[2]}
         self._update_catalog([*new_folders, *guarded])
-        self._retire([f"{folder}/{_GUARD}".lstrip("/") for folder in guarded], clock)
+        concurrently(lift_guard, guarded)
         write.move_to(self._marker(note["id"]).parent)
         log.info("Wrote %s to %s, replacing %d files", note["id"], self.root.path, n_replaced)
         return sorted(new_folders | {name.rpartition("/")[0] for name in set(moved) - new_folders})
