@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,9 +21,12 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sluice.llm.arrays import text_slices
-from sluice.llm.corpus import boxed, text_of
+from sluice.functions.names import named
+from sluice.llm.arrays import slices
+from sluice.llm.corpus import text_of
 
 # The pre-token pattern of the byte-level vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,8 +35,7 @@ SEGMENT_CHARS = 128
 
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 _LONG_SEGMENT = 100_000
-_INDEXED = "text string, n_tokens long, n_encoded long, char_sums array<int>, token_sums array<int>"
-_INDEXED_ARROW = pa.struct(
+_INDEXED = pa.schema(
     {
         "text": pa.string(),
         "n_tokens": pa.int64(),
@@ -88,22 +91,24 @@ class TokenCounter:
         edits = edits.cast("array<struct<start: long, length: long, replacement: string>>")
         return self._with_trees(indexed, update, *map(F.col, ("text", "char_sums", "token_sums")), edits)
 
-    def _with_trees(self, rows: DataFrame, make: Callable[..., SegmentTree], *inputs: Column) -> DataFrame:
-        ranks = rows.sparkSession.sparkContext.broadcast(self._ranks)
+    def _with_trees(
+        self, rows: DataFrame, make: Callable[..., SegmentTree], text: Column, *inputs: Column
+    ) -> DataFrame:
+        """Replace the indexed columns by those of the tree that ``make`` gives for each row."""
+        ranks, others = rows.sparkSession.sparkContext.broadcast(self._ranks), rows.drop(*_INDEXED.names)
+        n_inputs = 1 + len(inputs)
+        names = [*others.columns, *_INDEXED.names]
 
-        @F.arrow_udf(_INDEXED)
-        def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def with_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = _counter(ranks.value)
-            for batch in batches:
-                done, results = 0, []
-                for texts in text_slices(batch.field(0)):
-                    made = (make(count, *row.values()) for row in batch.slice(done, len(texts)).to_pylist())
-                    results.append(pa.array([tree.as_row() for tree in made], _INDEXED_ARROW))
-                    done += len(texts)
-                yield pa.concat_arrays(results)
+            for batch in slices(batches):
+                given = zip(*(column.to_pylist() for column in batch.columns[:n_inputs]))
+                trees = pa.array([make(count, *row).as_row() for row in given], pa.struct(_INDEXED))
+                yield pa.record_batch([*batch.columns[n_inputs:], *trees.flatten()], names)
 
-        others = boxed(rows.drop(*_INDEXED_ARROW.names)).alias("row")
-        return rows.select(others, trees(F.struct(*inputs)).alias("tree")).select("row.*", "tree.*")
+        schema = T.StructType([*others.schema, *from_arrow_schema(_INDEXED)]).toNullable()
+        rest = (column.alias(f"_{n}") for n, column in enumerate([*inputs, *map(named, others.columns)]))
+        return rows.select(text.alias("text"), *rest).mapInArrow(with_trees, schema)
 
 
 @dataclass
@@ -190,16 +195,15 @@ def _with_leaves(heap: list[int], replaced: range, leaves: Iterable[int]) -> lis
 def _counter(rank_file: bytes) -> CountTokens:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
+    @cache
     def encoder(pattern: str) -> Callable[[str], list[int]]:
         encoding = tiktoken.Encoding("sluice", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         return encoding.encode_ordinary
 
-    encode, encode_whole = encoder(PRE_TOKEN), encoder("(?s).+")
-
     def count(segment: str) -> int:
         if len(segment) < _LONG_SEGMENT:
-            return len(encode(segment))
+            return len(encoder(PRE_TOKEN)(segment))
         # The tokenizer's own matcher runs out of stack on a very long run of white space.
-        return sum(len(encode_whole(piece)) for piece in regex.findall(PRE_TOKEN, segment))
+        return sum(len(encoder("(?s).+")(piece)) for piece in regex.findall(PRE_TOKEN, segment))
 
     return count
