@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,16 @@ from sluice.llm.scratch import Scratch
 
 LINKS_PER_TASK = 1_000_000
 
+MayLink = Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class Sketches:
+    """Rows ``(node, sketch)``, too wide to carry in every bucket, and a test of two sketches."""
+
+    rows: DataFrame
+    may_link: MayLink
+
 
 def connected_components(
     links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
@@ -52,7 +63,8 @@ def similar_groups(
     members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
-    may_link: Callable[[Column, Column], Column] = lambda one, other: F.lit(True),
+    may_link: MayLink = lambda one, other: F.lit(True),
+    sketches: Sketches | None = None,
 ) -> DataFrame:
     """Rows ``(node, root)``: the components that verifying every pair of every bucket would give.
 
@@ -61,7 +73,7 @@ def similar_groups(
 
     Each member is first compared with the least member of its bucket, which joins a group of near
     copies of any size in linear work. After that, only pairs that share a bucket and still lie in
-    different components can add anything, and all of those are verified.
+    different components can add anything, and all that ``sketches`` cannot rule out are verified.
     """
     one, other = F.col("member"), F.col("other")
     pivots = members.groupBy("bucket").agg(F.min("member").alias("other"))
@@ -79,13 +91,19 @@ def similar_groups(
         .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n_roots"))
         .where("n_roots > 1")
     )
-    unsettled = scratch.store(attach(rooted, divided, "bucket"))
+    unsettled = attach(rooted, divided, "bucket")
+    is_open = (F.col("root") != F.col("other_root")) & may_link(one, other)
+    if sketches is not None:
+        sketched = unsettled.withColumn("node", one["node"]).join(sketches.rows, "node")
+        unsettled = sketched.withColumn("member", one.withField("sketch", F.col("sketch")))
+        is_open &= sketches.may_link(one["sketch"], other["sketch"])
+    unsettled = scratch.store(unsettled.select("bucket", "member", "root", "largest"))
     others = unsettled.select("bucket", one.alias("other"), F.col("root").alias("other_root"))
     ends = one["node"], other["node"]
     pairs = (
         unsettled.where("root <> largest")
         .join(others, "bucket")
-        .where((F.col("root") != F.col("other_root")) & may_link(one, other))
+        .where(is_open)
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )

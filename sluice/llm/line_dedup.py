@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import Characters, distinct_per_text, lists, scramble, slices, window_hashes, windows
-from sluice.llm.components import least_in_group, similar_groups
+from sluice.llm.components import Sketches, least_in_group, similar_groups
 from sluice.llm.corpus import KEY, attach, keyed, let
 from sluice.llm.packing import shared_keys
 from sluice.llm.scratch import Scratch, stored
@@ -111,9 +111,16 @@ def _link_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch)
     """Rows ``(node, root)`` for the distinct lines that link with another."""
     bands = shared_keys(lines, similarity.band_keys, lines.count() * similarity.bands, scratch)
     bands = bands.select("node", F.explode("keys").alias("bucket"))
+    # Alike lines agree in many bands, and one of the buckets with the same lines is enough.
+    buckets = (
+        bands.groupBy("bucket")
+        .agg(F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("lines"), F.count("*").alias("n"))
+        .groupBy("lines")
+        .agg(F.min("bucket").alias("bucket"), F.sum("n").alias("weight"))
+    )
     # The line with the fullest buckets lies nearest the middle of its group, and sorts first.
-    ranked = attach(bands, bands.groupBy("bucket").count(), "bucket").groupBy("node")
-    ranked = ranked.agg((-F.sum("count")).alias("rank"), F.collect_list("bucket").alias("buckets"))
+    ranked = bands.join(buckets, "bucket").groupBy("node")
+    ranked = ranked.agg((-F.sum("weight")).alias("rank"), F.collect_list("bucket").alias("buckets"))
     candidates = scratch.store(
         ranked.join(lines.select("node", "text"), "node").mapInArrow(
             partial(_with_parities, similarity),
@@ -133,9 +140,9 @@ def _link_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch)
         sizes = one["size"] + other["size"]
         return (sizes - apart) / (sizes + apart) >= similarity.threshold
 
-    member = F.struct("rank", "node", "size", "parities").alias("member")
-    members = candidates.select(F.explode("buckets").alias("bucket"), member)
-    return similar_groups(members, verify, scratch, may_link)
+    sketches = Sketches(candidates.select("node", F.struct("size", "parities").alias("sketch")), may_link)
+    members = candidates.selectExpr("explode(buckets) AS bucket", "struct(rank, node) AS member")
+    return similar_groups(members, verify, scratch, sketches=sketches)
 
 
 def _with_parities(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
