@@ -61,7 +61,7 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch, shard_bytes: int)
         places, split_bytes = _route(runs, search, shard_bytes, scratch)
         parts = part_count(docs.sparkSession, split_bytes)
         searched = scratch.store(
-            documents.join(places, KEY)
+            _beside(documents, places, "inner")
             .select(*KEY, F.inline(let(F.col("text"), _stretch_texts)))
             .groupBy("shard")
             .applyInArrow(
@@ -78,7 +78,7 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch, shard_bytes: int)
         )
         span_list = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
         spans = stored(settled.union(across).groupBy(*KEY).agg(span_list))
-    return documents.join(spans, KEY, "left").select("doc_id", "text", "spans")
+    return _beside(documents, spans, "left").select("doc_id", "text", "spans")
 
 
 def cut_out(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
@@ -98,6 +98,11 @@ def cut_out(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
     return pa.array(remaining, pa.binary()), pa.array(removed, pa.list_(span_type))
 
 
+def _beside(documents: DataFrame, offsets: DataFrame, how: str) -> DataFrame:
+    """Offsets grow with the corpus, so they are never broadcast. Hashing them spares sorting texts."""
+    return documents.join(offsets.hint("shuffle_hash"), KEY, how)
+
+
 def _route(
     runs: DataFrame, search: WindowSearch, shard_bytes: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:
