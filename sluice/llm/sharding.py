@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.names import quoted
 from sluice.llm.corpus import boxed, let
-from sluice.operators.windows import SplitWindow
-from sluice.session import shuffle_tasks
+from sluice.llm.scratch import stored
+from sluice.sources.rows import from_rows
 
 _ROUNDS = 6
 
@@ -27,11 +28,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard")
     docs = docs.drop("row_number", "shard", "slot")
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), boxed(docs).alias("row"))
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    window = SplitWindow(rows, [], ["doc_id"], ["content"], slices=shuffle_tasks(docs.sparkSession))
-    numbered = window.select("row", (window.row_number() - 1).cast("long").alias("row_number"))
-    placed = numbered.withColumn("place", shuffled_place(F.col("row_number"), docs.count(), seed))
+    numbered, n_rows = _numbered(docs)
+    placed = numbered.withColumn("place", shuffled_place(F.col("row_number"), n_rows, seed))
     return placed.select(
         *(f"row.{quoted(name)}" for name in docs.columns),
         "row_number",
@@ -71,5 +69,22 @@ def shuffled_place(row_number: Column, n_rows: int, seed: int = 0) -> Column:
     return let(encipher(row_number.cast("long")), walk)
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``row_number``, and how many there are.
+
+    Tasks count through consecutive ranges of the order. Storing the rows fixes those ranges, and
+    one offset per task then makes the counts global.
+    """
+    rows = docs.select(docs["doc_id"].alias("doc_id"), boxed(docs).alias("row"))
+    rows, order = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"))), ("doc_id", "content")
+    counters = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("counter")
+    counted = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).select("row", *counters))
+    tasks = sorted(counted.groupBy("task").agg(F.min("counter"), F.count("*")).collect())
+    before = [0, *accumulate(n_rows for _, _, n_rows in tasks)]
+    shifts = [(task, rows_before - first) for (task, first, _), rows_before in zip(tasks, before)]
+    offsets = F.broadcast(from_rows(docs.sparkSession, shifts, "task int, shift bigint"))
+    return counted.join(offsets, "task").selectExpr("row", "counter + shift AS row_number"), before[-1]
+
+
 def _divide(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
