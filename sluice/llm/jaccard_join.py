@@ -80,6 +80,7 @@ def _grouped(docs: DataFrame, words: int, threshold: float, segments: int) -> Da
         classes = stored(leaders.select("digest", "size", F.coalesce("least", F.struct(*KEY)).alias("least")))
 
     leader = F.when(F.col("size") > 0, F.col("least")).otherwise(F.struct(*KEY))
+    first_id = F.when(leader["doc"] < F.col("doc"), leader["doc"]).otherwise(F.col("doc_id"))
     return (
         documents.select("doc_id", *KEY, digest)
         .join(classes, "digest")
@@ -87,13 +88,15 @@ def _grouped(docs: DataFrame, words: int, threshold: float, segments: int) -> Da
             "doc_id",
             *KEY,
             F.col("size").alias("n_shingles"),
-            F.when(leader["doc"] < F.col("doc"), leader["doc"]).otherwise(F.col("doc_id")).alias("component_id"),
+            first_id.alias("component_id"),
             (leader == F.struct(*KEY)).alias("leads"),
         )
     )
 
 
-def _link_texts(texts: DataFrame, words: int, threshold: Fraction, segments: int, scratch: Scratch) -> DataFrame:
+def _link_texts(
+    texts: DataFrame, words: int, threshold: Fraction, segments: int, scratch: Scratch
+) -> DataFrame:
     """Rows ``(node, root)`` for the distinct texts that link with another."""
     part, whole = threshold.as_integer_ratio()
 
