@@ -78,7 +78,9 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     rows = docs.select(docs["doc_id"].alias("doc_id"), boxed(docs).alias("row"))
     rows, order = rows.withColumn("content", F.xxhash64(F.col("row").cast("string"))), ("doc_id", "content")
     counters = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("counter")
-    counted = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).select("row", *counters))
+    # Equal rows can stand in for each other, so the number of the reading task may divide them.
+    ranges = rows.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order, "reader")
+    counted = stored(ranges.sortWithinPartitions(*order).select("row", *counters))
     tasks = sorted(counted.groupBy("task").agg(F.min("counter"), F.count("*")).collect())
     before = [0, *accumulate(n_rows for _, _, n_rows in tasks)]
     shifts = [(task, rows_before - first) for (task, first, _), rows_before in zip(tasks, before)]

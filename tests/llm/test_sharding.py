@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import queries
 from sluice.llm.sharding import assign_shards, shuffled_place, write_shards
+from sluice.session import scoped_settings
 from tests.llm.corpora import frame, odd_docs
 from tests.support import assert_same_rows
 
@@ -42,6 +43,14 @@ def test_odd_rows_each_get_a_slot_however_they_are_partitioned(spark):
     assert_same_rows(again.select(*assigned.column_names), assigned)
 
 
+def test_a_row_repeated_throughout_is_numbered_by_several_tasks(spark):
+    docs = spark.range(0, 4000, 1, 8).select(F.lit(1).alias("doc_id"), F.lit("text").alias("text"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(docs, 3)
+    assert len(assigned.inputFiles()) >= 4
+    assert_same_rows(assigned.select("shard", "slot"), dealt_in_turn(4000, 3))
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
     write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
