@@ -15,6 +15,7 @@ from sluice.llm.corpus import attach
 from sluice.llm.scratch import Scratch
 
 LINKS_PER_TASK = 1_000_000
+TILE_SIDE = 2_000
 
 MayLink = Callable[[Column, Column], Column]
 
@@ -88,31 +89,34 @@ def similar_groups(
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n_roots"))
-        .where("n_roots > 1")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            _grid(F.sum("count") - F.max("count"), F.sum("count")),
+        )
+        .where("grid.down > 0")
     )
-    unsettled = attach(rooted, divided, "bucket")
-    is_open = (F.col("root") != F.col("other_root")) & may_link(one, other)
+    unsettled = attach(rooted, divided, "bucket").withColumn("member", one.withField("root", F.col("root")))
+    is_open = (one["root"] != other["root"]) & may_link(one, other)
     if sketches is not None:
         sketched = unsettled.withColumn("node", one["node"]).join(sketches.rows, "node")
         unsettled = sketched.withColumn("member", one.withField("sketch", F.col("sketch")))
         is_open &= sketches.may_link(one["sketch"], other["sketch"])
-    unsettled = scratch.store(unsettled.select("bucket", "member", "root", "largest"))
-    others = unsettled.select("bucket", one.alias("other"), F.col("root").alias("other_root"))
-    ends = one["node"], other["node"]
-    pairs = (
-        unsettled.where("root <> largest")
-        .join(others, "bucket")
-        .where(is_open)
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
-    bridges = scratch.store(verify(pairs))
+    unsettled = scratch.store(unsettled.select("bucket", "member", "grid", "largest"))
+    outsiders = unsettled.where("member.root <> largest")
+    bridges = scratch.store(verify(_tiled_pairs(outsiders, unsettled, is_open)))
     if bridges.isEmpty():
         return roots
     return connected_components(bridges.union(roots.select("root", "node")), scratch)
 
 
+def candidate_pairs(members: DataFrame, scratch: Scratch, may_link: MayLink) -> DataFrame:
+    """Pairs ``(a, b)`` of members, as in ``similar_groups``, that share a bucket and may link."""
+    one, other, size = F.col("member"), F.col("other"), F.count("*")
+    grids = members.groupBy("bucket").agg(size.alias("size"), _grid(size, size)).where("size > 1")
+    crowded = scratch.store(attach(members, grids.drop("size"), "bucket"))
+    return _tiled_pairs(crowded, crowded, (one["node"] < other["node"]) & may_link(one, other))
+
+
 def least_in_group(roots: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
     """Rows ``(node, least)`` for the nodes of ``roots``: the least ``value`` in their component."""
     valued = roots.join(nodes.select("node", value.alias("value")), "node")
@@ -120,6 +124,30 @@ def least_in_group(roots: DataFrame, nodes: DataFrame, value: Column) -> DataFra
     return attach(roots, least, "root").select("node", "least")
 
 
+def _grid(n_ones: Column, n_others: Column) -> Column:
+    """How many tiles, ``down`` and ``across``, it takes to compare so many members of a bucket."""
+    down, across = F.ceil(n_ones / TILE_SIDE), F.ceil(n_others / TILE_SIDE)
+    return F.struct(down.alias("down"), across.alias("across")).alias("grid")
+
+
+def _tiled_pairs(ones: DataFrame, others: DataFrame, is_wanted: Column) -> DataFrame:
+    """The distinct pairs ``(a, b)`` within a bucket whose ``member`` and ``other`` are wanted.
+
+    Each of ``ones`` goes to a row of its bucket's ``grid`` and each of ``others`` to a column. Any
+    two meet in exactly one tile, and a bucket of any size is spread over tiles of bounded work.
+    """
+
+    def dealt(members: DataFrame, hashed: str, repeated: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("member.node"), F.col("grid")[hashed])
+        every = F.explode(F.sequence(F.lit(0), F.col("grid")[repeated] - 1))
+        return members.select("bucket", "member", own.alias(hashed), every.alias(repeated))
+
+    others = dealt(others, "across", "down").withColumnRenamed("member", "other")
+    met = dealt(ones, "down", "across").join(others, ["bucket", "down", "across"]).where(is_wanted)
+    ends = "member.node", "other.node"
+    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not links:

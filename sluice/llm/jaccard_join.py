@@ -8,11 +8,14 @@
    by segment and summed, so no row ever holds two whole sets.
 
 Shingles are compared by 64-bit hashes. Nothing is sampled and no list of candidates is cut short.
+``find_similar_pairs`` gives every link. ``find_near_duplicates`` gives the groups that the links
+make, and saves comparing texts that are already known to lie in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -23,12 +26,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import Words, distinct_per_text, expand, text_slices, window_hashes
-from sluice.llm.components import least_in_group, similar_groups
+from sluice.llm.components import candidate_pairs, least_in_group, similar_groups
 from sluice.llm.corpus import KEY, boxed, key_of, keyed, listed, unlisted
 from sluice.llm.packing import pack, part_of, shared_keys
 from sluice.llm.scratch import Scratch, stored
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """A join's result, in which the rows with one text form a class named by their smallest id.
+
+    Attributes:
+        links: ``class_id``, ``other_class_id``, ``overlap`` and ``similarity``, once for each two
+            classes that link, with the smaller id first and a null one last.
+        members: ``doc_id``, ``class_id``, ``n_shingles`` and ``n_links`` for each input row.
+            ``n_links`` counts the other rows that it links with, its own copies included.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def find_similar_pairs(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, segments: int = 8
+) -> SimilarPairs:
+    """Every link between different texts, by the rules of ``find_near_duplicates``.
+
+    Copies are not expanded into pairs, but the work grows with the links that there are. A class
+    id is null only if all its ids are, and classes share an id only if different texts do. Null
+    and blank texts link with nothing, repeated rows are copies, and other columns are ignored.
+    """
+    documents, ends = keyed(docs), F.sort_array(F.array("one", "other"))
+    with Scratch(docs.sparkSession) as scratch:
+        index = _ShingleIndex(documents, words, threshold, segments, scratch)
+        classes = index.texts.select("node", F.struct("doc", "class_id", "node", "copies"))
+        links = stored(
+            index.links(candidate_pairs(index.members(), scratch, index.may_link))
+            .join(classes.toDF("a", "one"), "a")
+            .join(classes.toDF("b", "other"), "b")
+            .select(ends[0].alias("one"), ends[1].alias("other"), "overlap", "similarity")
+        )
+        partners = links.select("one.node", "other.copies").union(links.select("other.node", "one.copies"))
+        linked = partners.groupBy("node").agg(F.sum("copies").alias("linked"))
+        n_links = "if(size > 0, copies - 1 + coalesce(linked, 0), 0) AS n_links"
+        counted = index.texts.join(linked, "node", "left")
+        counted = stored(counted.selectExpr("digest", "class_id", "size AS n_shingles", n_links))
+    return SimilarPairs(
+        links.selectExpr("one.class_id", "other.class_id AS other_class_id", "overlap", "similarity"),
+        documents.select("doc_id", _digest()).join(counted, "digest").drop("digest"),
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, segments: int = 8
 ) -> DataFrame:
@@ -59,30 +107,19 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, words: int, threshold: float, segments: int) -> DataFrame:
-    if words < 1 or segments < 1 or not 0 < threshold <= 1:
-        raise ValueError("Words and segments must be positive, and the threshold within (0, 1]")
-    documents, digest = keyed(docs), F.unhex(F.sha2("text", 256)).alias("digest")
-
-    @F.arrow_udf("long")
-    def count_shingles(texts: pa.Array) -> pa.Array:
-        counts = [np.bincount(_shingles(words, some)[0], minlength=len(some)) for some in text_slices(texts)]
-        return pa.array(np.concatenate(counts))
-
+    documents = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
-        distinct = documents.groupBy("variant", "text").agg(F.min("doc").alias("doc"))
-        texts = scratch.store(
-            distinct.select("*", digest, count_shingles("text").alias("size")).withColumn(
-                "node", F.monotonically_increasing_id()
-            )
+        index = _ShingleIndex(documents, words, threshold, segments, scratch)
+        roots = similar_groups(
+            index.members(), lambda pairs: index.links(pairs).select("a", "b"), scratch, index.may_link
         )
-        roots = _link_texts(texts, words, Fraction(threshold).limit_denominator(10**6), segments, scratch)
-        leaders = texts.join(least_in_group(roots, texts, F.struct(*KEY)), "node", "left")
+        leaders = index.texts.join(least_in_group(roots, index.texts, F.struct(*KEY)), "node", "left")
         classes = stored(leaders.select("digest", "size", F.coalesce("least", F.struct(*KEY)).alias("least")))
 
     leader = F.when(F.col("size") > 0, F.col("least")).otherwise(F.struct(*KEY))
     first_id = F.when(leader["doc"] < F.col("doc"), leader["doc"]).otherwise(F.col("doc_id"))
     return (
-        documents.select("doc_id", *KEY, digest)
+        documents.select("doc_id", *KEY, _digest())
         .join(classes, "digest")
         .select(
             "doc_id",
@@ -94,51 +131,77 @@ def _grouped(docs: DataFrame, words: int, threshold: float, segments: int) -> Da
     )
 
 
-def _link_texts(
-    texts: DataFrame, words: int, threshold: Fraction, segments: int, scratch: Scratch
-) -> DataFrame:
-    """Rows ``(node, root)`` for the distinct texts that link with another."""
-    part, whole = threshold.as_integer_ratio()
-
-    def suffices(overlap: Column, sizes: Column) -> Column:
-        return overlap * whole >= (sizes - overlap) * part
-
-    n_shingles = texts.agg(F.sum("size")).first()[0] or 0
-    sets = scratch.store(
-        shared_keys(texts, partial(_shingles, words), n_shingles, scratch)
-        .join(texts.select("node", "size"), "node")
-        .withColumn("shared", F.size("keys").cast("long"))
-        .where(F.col("shared") * whole >= F.col("size") * part)
-    )
-    cut = scratch.store(
-        sets.mapInArrow(partial(_segments, segments), "node long, size long, segment int, keys array<long>")
-    )
+class _ShingleIndex:
+    """The distinct texts and the shingles that they share, stored for as long as ``scratch`` lasts.
+
+    Attributes:
+        texts: Each text with a unique ``node``, its ``digest``, its number of ``copies``, the least
+            ``KEY`` and id (``class_id``) among those, and the ``size`` of its set.
+    """
+
+    def __init__(self, documents: DataFrame, words: int, threshold: float, segments: int, scratch: Scratch):
+        if words < 1 or segments < 1 or not 0 < threshold <= 1:
+            raise ValueError("Words and segments must be positive, and the threshold within (0, 1]")
+        self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        self.texts = scratch.store(_distinct_texts(documents, words))
+        n_shingles = self.texts.agg(F.sum("size")).first()[0] or 0
+        self._sets = scratch.store(
+            shared_keys(self.texts, partial(_shingles, words), n_shingles, scratch)
+            .join(self.texts.select("node", "size"), "node")
+            .withColumn("shared", F.size("keys").cast("long"))
+            .where(F.col("shared") * self._whole >= F.col("size") * self._part)
+        )
+        schema = "node long, size long, segment int, keys array<long>"
+        self._segments = scratch.store(self._sets.mapInArrow(partial(_segments, segments), schema))
+
+    def members(self) -> DataFrame:
+        """Each text as a ``member`` of one ``bucket`` for each of its rarest shingles."""
+        needed = F.expr(f"(size * {self._part} + {self._whole - 1}) div {self._whole}")
+        rarest = F.slice("keys", 1, (F.col("shared") - needed + 1).cast("int"))
+        # The text with the least that is its own lies nearest the middle of its group, and sorts first.
+        member = F.struct(
+            (1 - F.col("shared") / F.col("size")).alias("own"),
+            "node",
+            "size",
+            (F.col("shared") - F.col("place")).alias("onward"),
+        )
+        members = self._sets.select("node", "size", "shared", F.posexplode(rarest).alias("place", "bucket"))
+        return members.select("bucket", member.alias("member"))
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """The first shingle that two linked texts share is followed, in both, by all the others."""
+        return self._suffices(F.least(one["onward"], other["onward"]), one["size"] + other["size"])
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``(a, b)`` that link, with their ``overlap`` and ``similarity``."""
         return (
-            pairs.join(cut.toDF("b", "size_b", "segment", "keys_b"), "b")
-            .join(cut.toDF("a", "size_a", "segment", "keys_a"), ["a", "segment"])
+            pairs.join(self._segments.toDF("b", "size_b", "segment", "keys_b"), "b")
+            .join(self._segments.toDF("a", "size_a", "segment", "keys_a"), ["a", "segment"])
             .groupBy("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
             .agg(F.sum(F.size(F.array_intersect("keys_a", "keys_b"))).alias("overlap"))
-            .where(suffices(F.col("overlap"), F.col("sizes")))
-            .select("a", "b")
+            .where(self._suffices(F.col("overlap"), F.col("sizes")))
+            .selectExpr("a", "b", "overlap", "overlap / (sizes - overlap) AS similarity")
         )
 
-    # The first shingle that two linked texts share is followed, in both, by all the others.
-    def may_link(one: Column, other: Column) -> Column:
-        return suffices(F.least(one["onward"], other["onward"]), one["size"] + other["size"])
-
-    needed = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
-    rarest = F.slice("keys", 1, (F.col("shared") - needed + 1).cast("int"))
-    # The text with the least that is its own lies nearest the middle of its group, and sorts first.
-    member = F.struct(
-        (1 - F.col("shared") / F.col("size")).alias("own"),
-        "node",
-        "size",
-        (F.col("shared") - F.col("place")).alias("onward"),
+    def _suffices(self, overlap: Column, sizes: Column) -> Column:
+        return overlap * self._whole >= (sizes - overlap) * self._part
+
+
+def _distinct_texts(documents: DataFrame, words: int) -> DataFrame:
+    @F.arrow_udf("long")
+    def count_shingles(texts: pa.Array) -> pa.Array:
+        counts = [np.bincount(_shingles(words, some)[0], minlength=len(some)) for some in text_slices(texts)]
+        return pa.array(np.concatenate(counts))
+
+    distinct = documents.groupBy("variant", "text").agg(
+        F.min("doc").alias("doc"), F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
     )
-    members = sets.select("node", "size", "shared", F.posexplode(rarest).alias("place", "bucket"))
-    return similar_groups(members.select("bucket", member.alias("member")), verify, scratch, may_link)
+    measured = distinct.select("*", _digest(), count_shingles("text").alias("size"))
+    return measured.withColumn("node", F.monotonically_increasing_id())
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
 def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -63,12 +63,31 @@ def similar_groups(sets: Sequence[set], percent: int = 80) -> list[set[int]]:
     return groups
 
 
+def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
+    words = [word.lower() for word in words_of(text)]
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def similar_pairs(docs: Sequence[Doc], width: int = 5, percent: int = 80) -> tuple[list[tuple], list[tuple]]:
+    """Rows of both classes, overlap and similarity; and rows of id, class, shingles and links."""
+    ids: dict[str, list] = {}
+    for doc_id, text in sorted(docs, key=lambda doc: rank(doc[0])):
+        ids.setdefault(text or "", []).append(doc_id)
+    sets = {text: shingles_of(text, width) for text in ids}
+    links, n_links = [], Counter({text: len(ids[text]) - 1 for text in ids if sets[text]})
+    for ours, theirs in combinations(ids, 2):
+        overlap = len(sets[ours] & sets[theirs])
+        union = len(sets[ours]) + len(sets[theirs]) - overlap
+        if overlap and 100 * overlap >= percent * union:
+            links.append((ids[ours][0], ids[theirs][0], overlap, overlap / union))
+            n_links.update({ours: len(ids[theirs]), theirs: len(ids[ours])})
+    members = [(doc_id, ids[text][0], len(sets[text]), n_links[text]) for text in ids for doc_id in ids[text]]
+    return links, members
+
+
 def near_duplicates(docs: Sequence[Doc], width: int = 5, percent: int = 80) -> list[tuple]:
     """Rows of id, shingles and component."""
-    sets = []
-    for _, text in docs:
-        words = [word.lower() for word in words_of(text)]
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
+    sets = [shingles_of(text, width) for _, text in docs]
     return [
         (doc_id, len(shingles), min((docs[index][0] for index in group), key=rank))
         for (doc_id, _), shingles, group in zip(docs, sets, similar_groups(sets, percent))

@@ -1,12 +1,13 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import queries
-from sluice.llm.components import connected_components
-from sluice.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from sluice.llm.components import TILE_SIDE, connected_components
+from sluice.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 from sluice.llm.scratch import Scratch
-from tests.llm.brute_force import near_duplicates
+from tests.llm.brute_force import near_duplicates, similar_pairs
 from tests.llm.corpora import frame, odd_docs, prose, with_words_changed
 from tests.support import assert_same_rows, tuples
 
@@ -24,7 +25,9 @@ def test_odd_rows_chains_and_the_exact_threshold_match_brute_force(spark):
     assert_same_rows(find_near_duplicates(frame(spark, docs)), expected)
 
 
-def test_dense_chance_overlaps_match_brute_force(spark):
+@pytest.mark.parametrize("tile_side", [TILE_SIDE, 7])
+def test_dense_chance_overlaps_match_brute_force(spark, monkeypatch, tile_side):
+    monkeypatch.setattr("sluice.llm.components.TILE_SIDE", tile_side)
     chance = random.Random(0)
     docs = [
         (n, " ".join(chance.choices("abcdefghijklmnopqrst", k=chance.randint(3, 12)))) for n in range(300)
@@ -34,6 +37,17 @@ def test_dense_chance_overlaps_match_brute_force(spark):
     assert_same_rows(find_near_duplicates(frame(spark, docs), words=1, threshold=0.6), expected)
 
 
+def test_every_link_and_every_count_of_links_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("sluice.llm.components.TILE_SIDE", 7)
+    crowd = [(400 + n, with_words_changed(prose(21, 90, 90), [n], str(n))) for n in range(40)]
+    docs = odd_docs() + crowd + [(None, with_words_changed(prose(1, 300), [7]))]
+    links, members = similar_pairs(docs)
+    assert 40 < len(links) < 40 * 39 / 2 and any(other is None for _, other, _, _ in links)
+    found = find_similar_pairs(frame(spark, docs))
+    assert_same_rows(found.links, links)
+    assert_same_rows(found.members, members)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = frame(spark, odd_docs())
     kept = drop_near_duplicates(docs)
@@ -52,6 +66,8 @@ def test_long_chains_are_joined_across_tasks(spark):
 
 def test_empty_table(spark):
     assert find_near_duplicates(frame(spark, [])).isEmpty()
+    pairs = find_similar_pairs(frame(spark, []))
+    assert pairs.links.isEmpty() and pairs.members.isEmpty()
 
 
 def test_query_matches_brute_force(spark, sample_dir, sample_docs):
