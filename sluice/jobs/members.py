@@ -17,7 +17,8 @@ from sluice.streaming.files import follow_appends
 from sluice.streaming.ingest import Ingest
 from sluice.streaming.run import Batch, StreamSettings, stream_status
 from sluice.tables.compaction import AutoCompaction
-from sluice.tables.merge import merge
+from sluice.tables.file_totals import totals_by_file
+from sluice.tables.merge import is_large, merge
 from sluice.tables.table import Table, TableProperties
 
 FILES_PER_BATCH = 100
@@ -77,14 +78,30 @@ class MemberLayers:
         follow_appends(self.bronze, write, self._settings("silver")).finish()
 
     def refresh_gold(self) -> None:
-        """Total silver again, unless gold was already made from its present state."""
+        """Total silver by month, unless gold was already made from its present state.
+
+        Of a large silver table, only the files written since the last refresh are read.
+        """
+        write_id = f"silver.{self.silver.write_count()}"
+        if self.gold.written(write_id) is not None:
+            return
         month = F.date_format("created_date", "yyyy-MM").alias("created_month")
-        totals = self.silver.read().groupBy(month).agg(
+        addends = [
             F.count("*").alias("n_members"),
-            F.avg("age").alias("avg_age"),
+            F.count("age").alias("n_ages"),
+            F.sum("age").alias("total_age"),
             F.sum("balance").alias("total_balance"),
+        ]
+        if is_large(members := self.silver.read()):
+            parts = totals_by_file(self.silver, "monthly_totals", addends, [month])
+        else:
+            parts = members.groupBy(month).agg(*addends)
+        totals = parts.groupBy("created_month").agg(
+            F.sum("n_members").alias("n_members"),
+            F.try_divide(F.sum("total_age"), F.sum("n_ages")).alias("avg_age"),
+            F.sum("total_balance").alias("total_balance"),
         )
-        self.gold.overwrite(totals, write_id=f"silver.{self.silver.write_count()}")
+        self.gold.overwrite(totals, write_id)
 
     def _with_audit_columns(self, records: DataFrame) -> DataFrame:
         moment = now(self._clock)

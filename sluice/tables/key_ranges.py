@@ -6,13 +6,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions.names import named
 from sluice.operators.windows import SplitWindow
 from sluice.session import cached
-from sluice.tables.compaction import AutoCompaction, waves
-from sluice.tables.table import FILE_URL, Table
+from sluice.tables.file_totals import totals_by_file
+from sluice.tables.table import Table
 
 
 def files_in_range(table: Table, wanted: DataFrame, key: str) -> list[str]:
@@ -31,13 +30,5 @@ def files_in_range(table: Table, wanted: DataFrame, key: str) -> list[str]:
 
 def key_ranges(table: Table, key: str) -> DataFrame:
     """``file_path``, ``low`` and ``high`` for the files in use. Each file is measured only once."""
-    key_type = table.schema[key].dataType
-    ranges = Table(table.spark, (table.control / "key_ranges" / f"of-{quote(key, safe='')}").path)
-    ranges.create(T.StructType().add("file_path", "string").add("low", key_type).add("high", key_type))
-    in_use = table.files()
-    for wave in waves(in_use.join(ranges.read(), "file_path", "left_anti")):
-        by_file = table.read(wave.names, with_url=True).groupBy(FILE_URL)
-        measured = by_file.agg(F.min(named(key)).alias("low"), F.max(named(key)).alias("high"))
-        entries = measured.select(table.root.relative_name(FILE_URL).alias("file_path"), "low", "high")
-        AutoCompaction().after_write(ranges, ranges.append(entries))
-    return ranges.read().join(in_use, "file_path", "left_semi")
+    ends = F.min(named(key)).alias("low"), F.max(named(key)).alias("high")
+    return totals_by_file(table, f"key_ranges/of-{quote(key, safe='')}", ends)

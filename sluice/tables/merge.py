@@ -27,7 +27,7 @@ from sluice.tables.table import FILES_PER_WAVE, Table
 OLD, NEW = "_old", "_new"
 
 _BYTES_PER_FIELD = 16
-_MIN_FILES_FOR_RANGES = 8
+_MIN_FILES_FOR_TOTALS = 8
 
 
 def merge(
@@ -118,8 +118,7 @@ def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Itera
     wanted = F.broadcast(updates.select(key_columns)) if is_small else updates.select(key_columns)
 
     candidates = table.read(with_url=True)
-    is_large = _planned_bytes(candidates) > _MIN_FILES_FOR_RANGES * TARGET_FILE_BYTES
-    if is_large and _has_range(updates.schema[keys[0]].dataType):
+    if is_large(candidates) and _has_range(updates.schema[keys[0]].dataType):
         candidates = table.read(files_in_range(table, updates, keys[0]), with_url=True)
     hits = candidates.where(in_range).join(wanted, keys, "left_semi")
 
@@ -140,6 +139,11 @@ def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Itera
         is_only_wave = False
 
 
+def is_large(stored: DataFrame) -> bool:
+    """Whether scanning a table's rows takes longer than keeping totals by file. Runs no job."""
+    return _planned_bytes(stored) > _MIN_FILES_FOR_TOTALS * TARGET_FILE_BYTES
+
+
 def _refuse_repeats(updates: DataFrame, keys: Sequence[str]) -> None:
     counts = updates.groupBy(F.struct(*map(named, keys)).alias("key")).count()
     if repeated := counts.where("count > 1").first():

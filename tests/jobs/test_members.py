@@ -34,3 +34,24 @@ def test_layers_follow_each_members_last_record(spark, tmp_path, inbox):
             ("email", "unknown_column", 1, 1, 1, "a.csv", "ann@mail.example", "ann@mail.example"),
         ],
     )
+
+
+def test_gold_reads_only_the_new_files_of_a_large_silver(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr("sluice.tables.merge.TARGET_FILE_BYTES", 1_500)
+    layers = MemberLayers(spark, str(tmp_path / "members"))
+    months = {n: "2019-12" if n == 0 else "2020-01" for n in range(600)}
+    land(inbox, "a.csv", [HEADER, *(f"{n},Member {n},30,{month}-05,1" for n, month in months.items())])
+    layers.refresh(str(inbox))
+    assert_same_rows(layers.gold.read(), [("2019-12", 1, 30.0, 1.0), ("2020-01", 599, 30.0, 599.0)])
+
+    before = layers.silver.file_names()
+    land(inbox, "b.csv", [HEADER, "0,Moved,,,2.5", "1,Older,629,2020-01-05,"], second=1)
+    layers.refresh_bronze(str(inbox), compaction=None)
+    layers.refresh_silver()
+    untouched = set(before) & set(layers.silver.file_names())
+    assert len(untouched) == len(before) - 1 > 2
+    # Zeroed for the test, so that reading any of them would fail.
+    for file in (tmp_path / "members" / "silver" / name for name in untouched):
+        file.write_bytes(bytes(file.stat().st_size))
+    layers.refresh_gold()
+    assert_same_rows(layers.gold.read(), [("2020-01", 599, 31.0, 598.0), (None, 1, None, 2.5)])
