@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from sluice.tables.file_totals import totals_by_file
 from sluice.tables.table import Table
 
 
-def files_in_range(table: Table, wanted: DataFrame, key: str) -> list[str]:
-    """The files whose range of the column ``key`` holds one of its values in ``wanted``.
+def files_in_range(table: Table, wanted: DataFrame, key: str) -> Iterator[str]:
+    """The files whose range of the column ``key`` holds one of its values in ``wanted``, a few at a time.
 
     Values and the files' upper ends are put in one order. A range holds a value exactly if the
     nearest one before its upper end is not below its lower end, so no value meets every file.
@@ -25,7 +26,8 @@ def files_in_range(table: Table, wanted: DataFrame, key: str) -> list[str]:
     with cached(values.unionByName(ends, allowMissingColumns=True)) as points:
         window = SplitWindow(points, [], ["at"], tie_break=["file_path"])
         nearest = window.select("file_path", "low", window.max("value").alias("nearest"))
-        return [name for (name,) in nearest.where("nearest >= low").select("file_path").collect()]
+        names = nearest.where("nearest >= low").select("file_path").hint("rebalance")
+        yield from (name for (name,) in names.toLocalIterator())
 
 
 def key_ranges(table: Table, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ the cost of a merge follows the batch. For a small table that would take longer
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -19,10 +19,10 @@ from sluice.functions.names import named, quoted
 from sluice.functions.rules import all_hold
 from sluice.operators.joins import MAX_BROADCAST_BYTES, skew_safe, without_match
 from sluice.operators.ranking import latest_per_key
-from sluice.session import cached
+from sluice.session import cached, work_folder
 from sluice.tables.compaction import TARGET_FILE_BYTES
 from sluice.tables.key_ranges import files_in_range
-from sluice.tables.table import FILES_PER_WAVE, Table
+from sluice.tables.table import FILE_URL, FILES_PER_WAVE, Table
 
 OLD, NEW = "_old", "_new"
 
@@ -117,10 +117,14 @@ def match_stored(table: Table, updates: DataFrame, keys: Sequence[str]) -> Itera
     is_small, updates = key_bytes <= MAX_BROADCAST_BYTES, skew_safe(updates)
     wanted = F.broadcast(updates.select(key_columns)) if is_small else updates.select(key_columns)
 
-    candidates = table.read(with_url=True)
-    if is_large(candidates) and _has_range(updates.schema[keys[0]].dataType):
-        candidates = table.read(files_in_range(table, updates, keys[0]), with_url=True)
-    hits = candidates.where(in_range).join(wanted, keys, "left_semi")
+    def hits_among(rows: DataFrame) -> DataFrame:
+        return rows.where(in_range).join(wanted, keys, "left_semi").select(*key_columns, FILE_URL)
+
+    all_rows = table.read(with_url=True)
+    if is_large(all_rows) and _has_range(updates.schema[keys[0]].dataType):
+        hits = _search_in_waves(table, files_in_range(table, updates, keys[0]), hits_among)
+    else:
+        hits = hits_among(all_rows)
 
     names, files, is_only_wave = table.each_file_name(hits), None, True
     while files is None or len(files) == FILES_PER_WAVE:
@@ -144,6 +148,21 @@ def is_large(stored: DataFrame) -> bool:
     return _planned_bytes(stored) > _MIN_FILES_FOR_TOTALS * TARGET_FILE_BYTES
 
 
+def _search_in_waves(
+    table: Table, names: Iterator[str], search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``search`` finds in the named files. Beyond one wave, it is gathered in the shared folder."""
+    wave = list(islice(names, FILES_PER_WAVE))
+    if len(wave) < FILES_PER_WAVE:
+        return search(table.read(wave, with_url=True))
+    folder = work_folder(table.spark, "merge-hits")
+    while wave:
+        found = search(table.read(wave, with_url=True))
+        found.hint("rebalance").write.parquet(folder, mode="append")
+        wave = list(islice(names, FILES_PER_WAVE))
+    return table.spark.read.schema(found.schema).parquet(folder)
+
+
 def _refuse_repeats(updates: DataFrame, keys: Sequence[str]) -> None:
     counts = updates.groupBy(F.struct(*map(named, keys)).alias("key")).count()
     if repeated := counts.where("count > 1").first():

@@ -1,5 +1,6 @@
 from functools import partial
 from itertools import count, pairwise
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -124,6 +125,19 @@ def test_a_merge_of_many_files_is_staged_in_waves_and_committed_once(spark, tmp_
     assert table.write_count() == 2
 
 
+def test_the_files_in_range_of_a_large_table_are_searched_in_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluice.tables.merge.FILES_PER_WAVE", 2)
+    monkeypatch.setattr("sluice.tables.compaction.FILES_PER_WAVE", 2)
+    monkeypatch.setattr("sluice.tables.merge.is_large", lambda stored: True)
+    stored = [(shop, n, f"p{n}", 0) for n in range(5) for shop in "ac"]
+    source = [("a", n, "moved", 1) for n in range(3)] + [("b", 4, "new", 1)]
+    table = _table(spark, tmp_path, stored)
+    with patch.object(table, "read", wraps=table.read) as read:
+        merge(table, from_rows(spark, source, STORED), KEYS)
+    assert max(len(call.args[0]) for call in read.call_args_list if call.args) == 2
+    assert_same_rows(table.read(), source + stored[1:6:2] + stored[6:])
+
+
 def test_a_merge_that_dies_at_any_rename_can_be_run_again(spark, tmp_path):
     stored, source = [("a", 1, "x", 1), ("a", 2, "x", 2), ("b", 1, "y", 3)], [("a", 1, "y", 9)]
     for renames in count():
