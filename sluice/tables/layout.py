@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from typing import Any
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.names import named
+from sluice.session import cached
 from sluice.sources.rows import from_rows
 from sluice.tables.table import Table
 
@@ -24,13 +24,15 @@ def write_sized(table: Table, rows: DataFrame, max_rows_per_file: int) -> None:
     rows = table.conform(rows)
     columns = [named(name) for name in table.partition_by]
     partition = F.xxhash64(F.lit(0), *columns, *map(F.isnull, columns))
-    counts = dict(rows.groupBy(partition).count().collect())
-    files = {
-        key: 1 if n <= max_rows_per_file else math.ceil(n / (_FILL * max_rows_per_file))
-        for key, n in counts.items()
-    }
-    dealt = deal_into_files(rows, partition, files, sum(counts.values()) // max_rows_per_file)
-    table.commit(table.stage(dealt, max_rows_per_file, replaces=table.each_file_name()))
+    size = F.count("*")
+    files = F.when(size > max_rows_per_file, F.ceil(size / (_FILL * max_rows_per_file))).otherwise(1)
+    plan = rows.groupBy(partition.alias("_partition")).agg(size.alias("_rows"), files.alias("_files"))
+    with cached(plan):
+        n_rows, n_files, most = plan.agg(F.sum("_rows"), F.sum("_files"), F.max("_files")).fillna(0).first()
+        quotas = plan.where("_files > 1").drop("_rows") if most > 1 else None
+        dealt = _dealt(rows, partition, quotas, n_files, max(n_rows // max_rows_per_file, most))
+        staged = table.stage(dealt, max_rows_per_file, replaces=table.each_file_name())
+    table.commit(staged)
 
 
 def deal_into_files(
@@ -41,14 +43,21 @@ def deal_into_files(
     ``full_files`` is how many files all rows would fill. It sets the number of tasks, so that many
     tiny partitions share a task and a large one is spread.
     """
-    spark = rows.sparkSession
-    keyed = rows.withColumns({"_partition": partition, "_spread": spread(rows.schema)})
-    quota_schema = T.StructType([keyed.schema["_partition"]]).add("_files", "integer")
-    if quotas := [(key, n) for key, n in files.items() if n > 1]:
-        keyed = keyed.join(from_rows(spark, quotas, quota_schema), "_partition", "left")
-    share = F.pmod("_spread", F.coalesce("_files", F.lit(1))) if quotas else F.lit(0)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, full_files, min(sum(files.values()), cores), *files.values())
+    schema = rows.select(partition.alias("_partition"), F.lit(1).alias("_files")).schema
+    several = [(key, n) for key, n in files.items() if n > 1]
+    quotas = from_rows(rows.sparkSession, several, schema) if several else None
+    return _dealt(rows, partition, quotas, sum(files.values()), max([full_files, *files.values()]))
+
+
+def _dealt(
+    rows: DataFrame, partition: Column, quotas: DataFrame | None, n_files: int, least_tasks: int
+) -> DataFrame:
+    """``quotas`` gives the number of ``_files`` of each ``_partition`` that is to have more than one."""
+    keyed, share = rows.withColumns({"_partition": partition, "_spread": spread(rows.schema)}), F.lit(0)
+    if quotas is not None:
+        keyed = keyed.join(quotas, "_partition", "left")
+        share = F.pmod("_spread", F.coalesce("_files", F.lit(1)))
+    tasks = max(1, least_tasks, min(n_files, rows.sparkSession.sparkContext.defaultParallelism))
     task = F.pmod(F.hash("_partition").cast("bigint") + share, F.lit(tasks)).cast("int")
     return keyed.repartitionById(tasks, task).select(*map(named, rows.columns))
 

@@ -42,6 +42,14 @@ def test_a_skewed_table_gets_few_and_even_files(spark, tmp_path):
         assert len(sizes) <= math.ceil(n_rows / 1000) + 1
 
 
+@pytest.mark.parametrize("n_rows", [0, 12])
+def test_small_partitions_get_one_file_each(spark, tmp_path, n_rows):
+    table = Table(spark, str(tmp_path), ["part"])
+    write_sized(table, spark.range(n_rows).selectExpr("id", "id % 4 AS part"), max_rows_per_file=3)
+    assert _files_per_folder(table) == {f"part={n}": 1 for n in range(n_rows // 3)}
+    assert table.read().count() == n_rows
+
+
 def test_compaction_reaches_the_target_and_leaves_tidy_partitions_alone(fragmented, monkeypatch):
     monkeypatch.setattr(compaction, "FILES_PER_WAVE", 10)
     rows, before = tuples(fragmented.read()), dict(fragmented.files().drop("modified_at").collect())
