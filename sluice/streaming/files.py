@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from sluice.sources.landing import ANY_FILE_AGE, FILE, Landing, stable_splits
 from sluice.streaming.monitor import logged
 from sluice.streaming.run import Batch, StreamRun, StreamSettings, for_each_batch, start
 from sluice.tables.compaction import AutoCompaction
-from sluice.tables.table import Table
+from sluice.tables.table import FILES_PER_WAVE, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -57,7 +58,9 @@ def follow(
                 rows = landing.read(session, file_format, schema, sorted(names))
                 write(batch.with_rows(transform(rows)))
 
-    return for_each_batch(landing.stream(spark, "binaryFile").select(name), write_new_files, settings)
+    is_capped = landing.max_files is not None or landing.max_bytes is not None
+    in_waves = landing if is_capped else replace(landing, max_files=FILES_PER_WAVE)
+    return for_each_batch(in_waves.stream(spark, "binaryFile").select(name), write_new_files, settings)
 
 
 def _after(transform: Transform, write: Callable[[Batch], object]) -> Callable[[Batch], object]:

@@ -81,6 +81,15 @@ def test_files_present_at_the_first_start_are_skipped_for_good(spark, inbox, str
         assert _batches(spark, landing, stream_settings) == [name]
 
 
+def test_new_files_without_a_cap_come_in_waves(spark, inbox, stream_settings, monkeypatch):
+    monkeypatch.setattr("sluice.streaming.files.FILES_PER_WAVE", 1)
+    landing = Landing(str(inbox), include_existing=False)
+    assert _batches(spark, landing, stream_settings) == []
+    for second, name in enumerate("abc"):
+        land(inbox, name, ["taken"], second)
+    assert _batches(spark, landing, stream_settings) == ["a", "b", "c"]
+
+
 def test_a_batch_replayed_after_a_compaction_adds_nothing(spark, inbox, table, stream_settings):
     for second in range(5):
         land(inbox, str(second), [str(second)], second)
