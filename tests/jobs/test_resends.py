@@ -46,3 +46,7 @@ def test_a_backlog_rewrites_a_versioned_table_once_and_still_makes_a_version_per
     changes = VersionedTable(table, LINE_KEY).changes(first=3).groupBy("version", "change_type").count()
     kinds = {"insert": 1, "update_before": 7, "update_after": 7}
     assert_same_rows(changes, [(version, *kind) for version in (3, 4, 5) for kind in kinds.items()])
+
+
+def test_a_backlog_rewrites_a_plain_table_once(load_backlog):
+    assert _rows_replaced(load_backlog(TableProperties())) < N_STORED + 50
