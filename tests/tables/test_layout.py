@@ -9,6 +9,7 @@ from sluice.tables.clustering import cluster, write_clustered
 from sluice.tables.compaction import AutoCompaction, compact
 from sluice.tables.layout import write_sized
 from sluice.tables.table import FILE_URL, Table
+from tests.effort import measured
 from tests.faults import dies_after
 from tests.support import assert_same_rows, share_of_rows_scanned, tuples
 
@@ -121,3 +122,12 @@ def test_lookups_on_either_clustered_column_skip_half_the_rows(spark, tmp_path,
     assert len(table.file_names()) <= 32 and table.read().count() == 20_000
     for column in ("o", "c"):
         assert share_of_rows_scanned(table.read(with_url=True), FILE_URL, column) <= 0.5
+
+
+def test_a_large_partition_is_compacted_without_a_shuffle_of_its_rows(spark, fragmented):
+    rows = tuples(fragmented.read())
+    with measured(spark) as effort:
+        compact(fragmented, target_bytes=4 * 2**20)
+    assert 0 < effort.shuffled_rows < 1_000
+    assert set(_files_per_folder(fragmented).values()) == {1}
+    assert_same_rows(fragmented.read(), rows)
