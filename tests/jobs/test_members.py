@@ -1,4 +1,6 @@
 from sluice.jobs.members import MemberLayers, rescue_report
+from sluice.tables.compaction import compact
+from tests.effort import measured
 from tests.support import assert_same_rows, land
 
 HEADER = "id,name,age,created_date,balance"
@@ -55,3 +57,16 @@ def test_gold_reads_only_the_new_files_of_a_large_silver(spark, tmp_path, inbox,
         file.write_bytes(bytes(file.stat().st_size))
     layers.refresh_gold()
     assert_same_rows(layers.gold.read(), [("2020-01", 599, 31.0, 598.0), (None, 1, None, 2.5)])
+
+
+def test_rescued_values_outlive_a_compaction_that_shuffles_no_record(spark, tmp_path, inbox):
+    # Made up for the test, the ages that are no numbers included.
+    for file in range(3):
+        land(inbox, f"{file}.csv", [HEADER, *(f"{n},Member,x{file},2020-01-05,1" for n in range(400))], file)
+    layers = MemberLayers(spark, str(tmp_path / "members"))
+    layers.refresh_bronze(str(inbox), max_files=1)
+    with measured(spark) as effort:
+        compact(layers.bronze, target_bytes=2**18)
+    assert effort.shuffled_rows < 100 and len(layers.bronze.file_names()) == 1
+    report = rescue_report(layers.bronze.read(), HEADER.split(","))
+    assert_same_rows(report, [("age", "bad_value", 1_200, 3, 3, "0.csv", "x0", "x2")])
