@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from sluice.operators.joins import without_match
 from sluice.sources.formats import provider, with_storable_partitions, write_options
 from sluice.sources.landing import ANY_FILE_AGE, FILE, Landing, stable_splits
-from sluice.streaming.monitor import logged
+from sluice.streaming.monitor import logged, logged_records, with_file_names
 from sluice.streaming.run import Batch, StreamRun, StreamSettings, for_each_batch, start
 from sluice.tables.compaction import AutoCompaction
 from sluice.tables.table import FILES_PER_WAVE, Table
@@ -40,7 +40,7 @@ def follow(
     if hidden := landing.hidden_names(spark):
         log.warning("%d names in %s are hidden and not read: %s", len(hidden), landing.folder, hidden[:20])
     if settings.log_folder is not None:
-        write, transform = logged(_after(transform, write), settings.log_folder), unchanged
+        write, transform = _with_log(write, transform, file_format, settings.log_folder)
     if landing.include_existing:
         return for_each_batch(transform(landing.stream(spark, file_format, schema)), write, settings)
 
@@ -63,6 +63,15 @@ def follow(
     return for_each_batch(in_waves.stream(spark, "binaryFile").select(name), write_new_files, settings)
 
 
+def _with_log(
+    write: Callable[[Batch], object], transform: Transform, file_format: str, log_folder: str
+) -> tuple[Callable[[Batch], object], Transform]:
+    """The writer and transform of a stream that keeps a log. Only parsed text is worth caching."""
+    if file_format == "text" and transform is not unchanged:
+        return logged_records(write, log_folder), lambda lines: with_file_names(transform(lines), lines)
+    return logged(_after(transform, write), log_folder), unchanged
+
+
 def _after(transform: Transform, write: Callable[[Batch], object]) -> Callable[[Batch], object]:
     return lambda batch: write(batch.with_rows(transform(batch.rows)))
 

@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import cached
 from sluice.sources.landing import file_name
 from sluice.storage import Location, load_paths
 from sluice.streaming.run import Batch, stream_status
@@ -22,25 +23,26 @@ _ENTRY = (
     "stream_id string, batch_no bigint, n_files bigint, n_input_rows bigint, n_output_rows bigint, "
     "duration_ms bigint"
 )
+_READ_FROM = "_read_from"
 
 
 def logged(write: Callable[[Batch], object], log_folder: str) -> Callable[[Batch], None]:
     """A writer of landed rows that also records each batch, once, after it is written."""
+    return lambda batch: _write_and_record(write, batch, _file_names(batch.rows), log_folder)
 
-    def write_and_record(batch: Batch) -> None:
-        started = time.monotonic()
-        entry = {"stream_id": batch.query.id, "batch_no": batch.number, "n_input_rows": 0, "n_output_rows": 0}
 
-        def count(records: DataFrame, n_written: Column) -> None:
-            n_input, n_output = records.agg(F.count("*"), F.sum(n_written)).first()
-            entry.update(n_input_rows=n_input, n_output_rows=n_output or 0)
+def with_file_names(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``records`` parsed from ``landed`` rows, plus rows that name every file, even one without any."""
+    return records.unionByName(_file_names(landed), allowMissingColumns=True)
+
 
-        write(replace(batch, count=count))
-        file = Location(batch.rows.sparkSession, log_folder) / batch.query.id / f"{batch.number}.json"
-        if not file.exists():
-            entry["duration_ms"] = math.ceil(1000 * (time.monotonic() - started))
-            entry["n_files"] = batch.rows.select(file_name()).distinct().count()
-            file.write_text(json.dumps(entry))
+def logged_records(write: Callable[[Batch], object], log_folder: str) -> Callable[[Batch], None]:
+    """As ``logged``, for a stream made by ``with_file_names``. Each batch is parsed only once."""
+
+    def write_and_record(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            records = rows.where(F.isnull(_READ_FROM)).drop(_READ_FROM)
+            _write_and_record(write, batch.with_rows(records), rows.select(_READ_FROM), log_folder)
 
     return write_and_record
 
@@ -62,3 +64,28 @@ def running_batches(spark: SparkSession, log_folder: str) -> DataFrame:
         "duration_ms",
         (1000 * F.col("n_input_rows") / F.col("duration_ms")).alias("rows_per_second"),
     )
+
+
+def _file_names(landed: DataFrame) -> DataFrame:
+    return landed.select(file_name().alias(_READ_FROM))
+
+
+def _write_and_record(
+    write: Callable[[Batch], object], batch: Batch, names: DataFrame, log_folder: str
+) -> None:
+    started, n_files = time.monotonic(), F.size(F.collect_set(_READ_FROM))
+    entry = {"stream_id": batch.query.id, "batch_no": batch.number, "n_input_rows": 0, "n_output_rows": 0}
+
+    def count(records: DataFrame, n_written: Column) -> None:
+        counted = records.select(F.lit(1).alias("n_read"), n_written.alias("n_written"))
+        both = counted.unionByName(names, allowMissingColumns=True)
+        files, n_input, n_output = both.agg(n_files, F.count("n_read"), F.sum("n_written")).first()
+        entry.update(n_files=files, n_input_rows=n_input, n_output_rows=n_output or 0)
+
+    write(replace(batch, count=count))
+    file = Location(batch.rows.sparkSession, log_folder) / batch.query.id / f"{batch.number}.json"
+    if not file.exists():
+        entry["duration_ms"] = math.ceil(1000 * (time.monotonic() - started))
+        if "n_files" not in entry:
+            (entry["n_files"],) = names.agg(n_files).first()
+        file.write_text(json.dumps(entry))

@@ -1,5 +1,7 @@
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from sluice.sources.landing import Landing
 from sluice.streaming.files import ingest_files
 from sluice.streaming.monitor import running_batches
@@ -23,3 +25,26 @@ def test_the_report_spans_restarts_and_covers_only_running_streams(spark, tmp_pa
         report = running_batches(spark, log_folder)
     found = report.select("stream_name", "stream_id", "batch_no", "n_files", "n_input_rows", "n_output_rows")
     assert_same_rows(found, [("lines", run.query.id, 0, 2, 3, 3), ("lines", run.query.id, 1, 1, 1, 1)])
+
+
+def test_a_logged_batch_is_parsed_once_and_counts_blank_files(spark, tmp_path, inbox, stream_settings):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def length(text):
+        n_parsed.add(1)
+        return len(text)
+
+    def parse(lines):
+        return lines.where("value <> ''").select(length.asNondeterministic()("value").alias("n")).dropna()
+
+    log_folder, table = str(tmp_path / "log"), Table(spark, str(tmp_path / "t"))
+    settings = replace(stream_settings, schedule=every("1 second"), log_folder=log_folder)
+    land(inbox, "a", ["one", "two", "three"])
+    land(inbox, "b", [""])
+    with ingest_files(Landing(str(inbox)), "text", table, settings, transform=parse) as run:
+        run.catch_up()
+        report = running_batches(spark, log_folder)
+    assert_same_rows(report.select("n_files", "n_input_rows", "n_output_rows"), [(2, 3, 3)])
+    assert_same_rows(table.read(), [(3,), (3,), (5,)])
+    assert n_parsed.value == 3
