@@ -131,3 +131,14 @@ def test_a_large_partition_is_compacted_without_a_shuffle_of_its_rows(spark, fra
     assert 0 < effort.shuffled_rows < 1_000
     assert set(_files_per_folder(fragmented).values()) == {1}
     assert_same_rows(fragmented.read(), rows)
+
+
+@pytest.mark.parametrize("renames", [0, 2, 8])
+def test_joining_files_into_several_can_be_interrupted_and_run_again(spark, fragmented, renames):
+    rows, job = tuples(fragmented.read()), partial(compact, fragmented, target_bytes=450_000)
+    with measured(spark) as effort:
+        assert dies_after(renames, job)
+        job()
+    assert effort.shuffled_rows < 1_000
+    assert sorted(_files_per_folder(fragmented).values()) == [1, 1, 1, 3]
+    assert_same_rows(fragmented.read(), rows)
