@@ -142,3 +142,10 @@ def test_joining_files_into_several_can_be_interrupted_and_run_again(spark, frag
     assert effort.shuffled_rows < 1_000
     assert sorted(_files_per_folder(fragmented).values()) == [1, 1, 1, 3]
     assert_same_rows(fragmented.read(), rows)
+
+
+def test_auto_compaction_sends_no_partition_through_a_shuffle(spark, fragmented):
+    with measured(spark) as effort:
+        AutoCompaction(max_small_files=3, small_bytes=2**19).after_write(fragmented, None)
+    assert effort.shuffled_rows < 1_000 and max(_files_per_folder(fragmented).values()) <= 3
+    assert_same_rows(fragmented.read().select("id"), spark.range(30_000))
