@@ -20,7 +20,14 @@ from sluice.operators.ordering import Cuts, ascending_key
 from sluice.session import scoped_settings
 from sluice.sources.rows import from_rows
 from sluice.storage import Location
-from sluice.tables.compaction import TARGET_FILE_BYTES, FileGroup, folder_of, waves
+from sluice.tables.compaction import (
+    SORTED_BYTES_PER_TASK,
+    TARGET_FILE_BYTES,
+    FileGroup,
+    folder_of,
+    runs_to_join,
+    waves,
+)
 from sluice.tables.table import FILE_URL, Table, list_files
 
 _Z = "_z_value"
@@ -45,6 +52,7 @@ def cluster(
 
     This compacts as well. A partition that has no new file since it was last clustered on these
     columns is left untouched, so the cost follows what was written and not the size of the table.
+    A large file is sorted in slices by several tasks, and the slices are then joined.
     """
     runs, newest = 0, -1
     while (notes := table.written(_run_id(columns, runs))) is not None:
@@ -56,6 +64,7 @@ def cluster(
     for wave, following in pairwise(chain(waves(files.join(changed, "folder", "left_semi")), [None])):
         rows = _deal_wave(table, table.read(wave.names, with_url=True), wave.groups, columns, target_bytes)
         staged = _stage_sorted(table, rows, wave.names)
+        _join_slices(table, staged, wave.groups, target_bytes)
         written = list_files(table.spark, staged, [""]).agg(F.unix_millis(F.max("modified_at")))
         newest = written.first()[0] or newest
         # Only the last wave may vouch for the whole table.
@@ -72,11 +81,12 @@ def _run_id(columns: Sequence[str], run: int) -> str:
 def _deal_wave(
     table: Table, rows: DataFrame, wave: list[FileGroup], columns: Sequence[str], target_bytes: int
 ) -> DataFrame:
-    """Give each large partition a task per file, and keep each of the others in one task."""
-    files = {group.folder: group.files_needed(target_bytes) for group in wave}
-    tasks = math.ceil(sum(group.size_bytes for group in wave) / target_bytes)
-    rows = _with_z_value(rows, columns, table.partition_by, sum(files.values()))
-    if large := [(folder, True) for folder, n in files.items() if n > 1]:
+    """Give each large partition a task per slice, and keep each of the others in one task."""
+    slice_bytes = min(target_bytes, SORTED_BYTES_PER_TASK)
+    tasks = math.ceil(sum(group.size_bytes for group in wave) / slice_bytes)
+    n_files = sum(group.files_needed(target_bytes) for group in wave)
+    rows = _with_z_value(rows, columns, table.partition_by, n_files)
+    if large := [(group.folder, True) for group in wave if group.size_bytes > slice_bytes]:
         rows = rows.withColumn("_folder", folder_of(table.root.relative_name(FILE_URL)))
         marks = from_rows(table.spark, large, "_folder string, _is_large boolean")
         return _deal_by_range(table, rows.join(marks, "_folder", "left"), tasks, "_is_large")
@@ -84,6 +94,15 @@ def _deal_wave(
     return rows.repartition(tasks, *map(quoted, table.partition_by))
 
 
+def _join_slices(table: Table, staged: Location, wave: list[FileGroup], target_bytes: int) -> None:
+    """Join neighbouring slices, until no partition has more files than its size calls for."""
+    needed = {g.folder: g.files_needed(target_bytes) for g in wave if g.size_bytes > SORTED_BYTES_PER_TASK}
+    if needed and target_bytes > SORTED_BYTES_PER_TASK:
+        for slices in waves(list_files(table.spark, staged, list(needed))):
+            runs = (runs_to_join(sizes, needed[folder]) for folder, sizes in slices.sizes.items())
+            table.join_staged(staged, list(chain.from_iterable(runs)))
+
+
 def _deal_by_range(table: Table, rows: DataFrame, tasks: int, may_split: str) -> DataFrame:
     """Shuffle into ranges of partition and z-value, dividing a partition only where ``may_split``."""
     # The number of the reading task divides a z-value that very many rows share.

@@ -149,3 +149,21 @@ def test_auto_compaction_sends_no_partition_through_a_shuffle(spark, fragmented)
         AutoCompaction(max_small_files=3, small_bytes=2**19).after_write(fragmented, None)
     assert effort.shuffled_rows < 1_000 and max(_files_per_folder(fragmented).values()) <= 3
     assert_same_rows(fragmented.read().select("id"), spark.range(30_000))
+
+
+def test_clustering_sorts_a_large_file_in_slices_and_joins_them(spark, fragmented, monkeypatch):
+    monkeypatch.setattr("sluice.tables.clustering.SORTED_BYTES_PER_TASK", 100_000)
+    rows, stage, rows_per_task = tuples(fragmented.read()), fragmented.stage, []
+
+    def counting_stage(*args, **options):
+        staged = stage(*args, **options)
+        files = spark.read.parquet(staged.path).groupBy("_metadata.file_name").count()
+        rows_per_task.extend(n_rows for _, n_rows in files.collect())
+        return staged
+
+    monkeypatch.setattr(fragmented, "stage", counting_stage)
+    run = partial(cluster, fragmented, ["id", "code"], 450_000)
+    assert len(run()) == 4 and max(rows_per_task) < 5_000
+    assert sorted(_files_per_folder(fragmented).values()) == [1, 1, 1, 3]
+    assert_same_rows(fragmented.read(), rows)
+    assert run() == []
