@@ -12,6 +12,7 @@ from sluice.sources.rows import from_rows
 from sluice.tables.key_ranges import key_ranges
 from sluice.tables.merge import NEW, match_stored, merge
 from sluice.tables.table import Table
+from tests.effort import measured
 from tests.faults import dies_after
 from tests.support import assert_same_rows, plan_of
 
@@ -161,3 +162,17 @@ def test_a_hot_stored_key_is_split(spark, tmp_path, monkeypatch, as_if_large, br
         pairs = next(match_stored(table, updates, ["id"])).pairs
         pairs.toArrow()
         assert "skew=true" in plan_of(pairs)
+
+
+def test_a_large_merge_writes_unchanged_rows_back_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluice.tables.merge.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("sluice.tables.merge.TARGET_FILE_BYTES", 2**20)
+    columns = "nullif(id div 2, 7) AS id", "id % 50 AS part", "sha2(string(id), 512) AS code"
+    stored, table = spark.range(20_000).selectExpr(*columns), Table(spark, str(tmp_path), ["part"])
+    table.append(stored)
+    source = spark.range(9_900, 10_100).selectExpr("id", "id % 60 AS part", "'new' AS code")
+    with measured(spark) as effort:
+        merge(table, source, ["id"])
+    assert effort.shuffled_bytes < 20_000 * 128 / 4
+    kept, second_copies = stored.where("id IS NULL OR id < 9900"), source.where("id < 10000")
+    assert_same_rows(table.read(), kept.union(source).union(second_copies))
