@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from sluice.jobs.members import MemberLayers, rescue_report
+from sluice.session import scoped_settings
 from sluice.tables.compaction import compact
 from tests.effort import measured
 from tests.support import assert_same_rows, land
@@ -70,3 +73,20 @@ def test_rescued_values_outlive_a_compaction_that_shuffles_no_record(spark, tmp_
     assert effort.shuffled_rows < 100 and len(layers.bronze.file_names()) == 1
     report = rescue_report(layers.bronze.read(), HEADER.split(","))
     assert_same_rows(report, [("age", "bad_value", 1_200, 3, 3, "0.csv", "x0", "x2")])
+
+
+def test_a_compacted_day_is_reported_on_by_several_tasks(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr("sluice.tables.table._JOINED_ROW_GROUP_BYTES", 2**14, raising=False)
+    # Made up for the test, the ages that are no numbers included.
+    for file in range(2):
+        records = (f"{n},Member,x{file}-{n:04},2020-01-05,1" for n in range(2_000))
+        land(inbox, f"{file}.csv", [HEADER, *records], file)
+    layers = MemberLayers(spark, str(tmp_path / "members"))
+    layers.refresh_bronze(str(inbox), max_files=1)
+    compact(layers.bronze, target_bytes=2**20)
+    assert len(layers.bronze.file_names()) == 1
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        tasks = layers.bronze.read().groupBy(F.spark_partition_id()).count().collect()
+        assert max(task["count"] for task in tasks) < 2_000
+        report = rescue_report(layers.bronze.read(), HEADER.split(","))
+        assert_same_rows(report, [("age", "bad_value", 4_000, 4_000, 2, "0.csv", "x0-0000", "x1-1999")])
