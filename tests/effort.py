@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Effort:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    most_rows_written_from_memory: int = 0
 
 
 @contextmanager
@@ -33,3 +34,6 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
     for stage in map(store.lastStageAttempt, stages):
         effort.shuffled_rows += stage.shuffleWriteRecords()
         effort.shuffled_bytes += stage.shuffleWriteBytes()
+        if stage.peakExecutionMemory():
+            written = stage.outputRecords()
+            effort.most_rows_written_from_memory = max(effort.most_rows_written_from_memory, written)
