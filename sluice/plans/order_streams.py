@@ -224,13 +224,14 @@ def stream_auto_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             run.catch_up()
 
     small = table.files().where(F.col("size_bytes") < compaction.small_bytes)
-    rows = table.read(with_url=True).withColumn("file", table.root.relative_name(FILE_URL))
-    return rows.join(small, F.col("file") == F.col("file_path"), "left").groupBy("country").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("record_id").alias("n_record_ids"),
-        _line_count(),
-        F.count_distinct("file_path").alias("n_small_files"),
+    # Files are joined instead of rows, since all rows of a merged file would meet in one task.
+    files = table.read(with_url=True).select(F.col("country").alias("partition"), FILE_URL).distinct()
+    sized = files.join(small, table.root.relative_name(FILE_URL) == F.col("file_path"), "left")
+    file_counts = sized.groupBy("partition").agg(F.count("file_path").alias("n_small_files"))
+    totals = table.read().groupBy("country").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("record_id").alias("n_record_ids"), _line_count()
     )
+    return totals.join(file_counts, F.col("country").eqNullSafe(F.col("partition"))).drop("partition")
 
 
 def stream_continuous_relay(spark: SparkSession, data_dir: str) -> DataFrame:
