@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.session import cached
+from sluice.session import cached, materialize
 from sluice.sources.rows import from_rows
 from sluice.tables.key_ranges import key_ranges
 from sluice.tables.merge import NEW, match_stored, merge
@@ -176,3 +176,18 @@ def test_a_large_merge_writes_unchanged_rows_back_without_a_shuffle(spark, tmp_p
     assert effort.shuffled_bytes < 20_000 * 128 / 4
     kept, second_copies = stored.where("id IS NULL OR id < 9900"), source.where("id < 10000")
     assert_same_rows(table.read(), kept.union(source).union(second_copies))
+
+
+def test_of_a_large_source_only_repeated_keys_are_shuffled_to_choose_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluice.tables.merge.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("sluice.tables.merge.TARGET_FILE_BYTES", 2**20)
+    code = "array_join(transform(sequence(1, 8), n -> sha2(string(id * 8 + n), 512)), '') AS code"
+    rows = spark.range(2_000).selectExpr("id % 1950 AS key", code, "if(id > 59, id, NULL) AS n")
+    source, table = materialize(rows), Table(spark, str(tmp_path))
+    table.append(from_rows(spark, [(0, "old"), (0, "old"), (None, "old")], "key bigint, code string"))
+    with measured(spark) as effort:
+        merge(table, source, ["key"], "n")
+    assert effort.shuffled_bytes < 1.6 * 2_000 * 1_024
+    latest = source.where("n IS NOT NULL OR key >= 50").drop("n")
+    kept = from_rows(spark, [(None, "old")], table.schema)
+    assert_same_rows(table.read(), latest.union(latest.where("key = 0")).union(kept))
