@@ -15,6 +15,7 @@ class Effort:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_rows_written_from_memory: int = 0
+    most_rows_held_by_a_task: int = 0
 
 
 @contextmanager
@@ -31,9 +32,15 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark may already have forgotten the stages that it skipped.
     stages = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    highest = context._gateway.new_array(context._jvm.double, 1)
+    highest[0] = 1.0
     for stage in map(store.lastStageAttempt, stages):
         effort.shuffled_rows += stage.shuffleWriteRecords()
         effort.shuffled_bytes += stage.shuffleWriteBytes()
         if stage.peakExecutionMemory():
             written = stage.outputRecords()
             effort.most_rows_written_from_memory = max(effort.most_rows_written_from_memory, written)
+            if (tasks := store.taskSummary(stage.stageId(), stage.attemptId(), highest)).isDefined():
+                received = tasks.get().shuffleReadMetrics().readRecords().head()
+                sent = tasks.get().shuffleWriteMetrics().writeRecords().head()
+                effort.most_rows_held_by_a_task = int(max(effort.most_rows_held_by_a_task, received, sent))
